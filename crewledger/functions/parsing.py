@@ -11,65 +11,71 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.text import Text, column, trimmed
 
-_INTEGER = r"[+-]?\d+"
-_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-_DATE = r"(?!0000)\d{4}-\d\d?-\d\d?"
-_LOCAL_TIME = _DATE + r" \d\d?:\d\d?:\d\d?"
-_INSTANT = rf"^({_DATE})(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_SPACE = r"\p{IsWhite_Space}*+"
+_END = _SPACE + r"\z"
+_YEAR = r"(?!0000)\d{4}"
+
+# Each pattern captures the part to cast. A date is the first ten characters, so a short one ends the text.
+_INTEGER = rf"([+-]?\d++)(?:\.0*+)?{_END}"
+_NUMBER = rf"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_END}"
+_FLAG = rf"(true|false){_END}"
+_DATE = rf"({_YEAR}-(?:\d\d-\d\d|\d\d?-\d\d?(?={_END})))"
+_LOCAL_TIME = rf"({_YEAR}-\d\d?-\d\d?[T ]\d\d?:\d\d?:\d\d?)Z?(?:\.|{_END})"
+_INSTANT = rf"^({_YEAR}-\d\d?-\d\d?)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 MONEY = "decimal(24,2)"
 
 
-def _cast_if(text: Column, pattern: str, kind: str) -> Column:
-    return F.when(text.rlike(rf"^{pattern}\z"), text.try_cast(kind))
-
-
-def as_magnitude(text: Text) -> Column:
-    """A decimal number as a double, infinite if it is too large for one."""
-    return _cast_if(trimmed(text), _NUMBER, "double")
+def _cast_match(text: Text, pattern: str, kind: str) -> Column:
+    # No match has to give null, not empty text: a cast that fails costs an exception in the JVM.
+    return F.get(F.regexp_extract_all(text, F.lit(f"^{_SPACE}{pattern}")), 0).try_cast(kind)
 
 
 def as_number(text: Text) -> Column:
     """A decimal number as a finite double."""
-    number = as_magnitude(text)
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    number = _cast_match(text, _NUMBER, "double")
+    # A number too large for a double is infinite, and infinity times zero is NaN.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def as_whole(text: Text, kind: str = "bigint") -> Column:
-    """A number without a fraction, such as `12` or `12.0`, that fits the integer type."""
-    text = trimmed(text)
-    number = _cast_if(text, _NUMBER, "double")
-    return _cast_if(text, _INTEGER, kind).when(number % 1 == 0, number.try_cast(kind))
+    """A number without a fraction, such as `12`, `12.0` or `1.2e1`, that fits the integer type."""
+    number = _cast_match(text, _NUMBER, "double")
+    in_other_form = F.when((number % 1 == 0) & (F.abs(number) < 2**53), number.try_cast(kind))
+    return F.coalesce(_cast_match(text, _INTEGER, kind), in_other_form)
 
 
 def as_truncated(text: Text) -> Column:
     """A number cut toward zero. It stays a double, so that a range check can still refuse it."""
-    number = as_magnitude(text)
+    number = _cast_match(text, _NUMBER, "double")
     return F.nanvl(number - number % 1, number)
 
 
 def as_flag(text: Text) -> Column:
     """`true` or `false`."""
-    text = trimmed(text)
-    return F.when(text == "true", True).when(text == "false", False)
+    return _cast_match(text, _FLAG, "boolean")
 
 
 def as_measure(text: Text) -> Column:
-    """A payroll figure: a number, or a flag as 1 or 0."""
-    return F.coalesce(as_flag(text).cast("double"), as_number(text))
+    """A payroll figure: a number, or a flag as 1 or 0.
+
+    There are several on every payslip line, so the usual spellings take a short cut.
+    """
+    text = column(text)
+    usual = F.when(text == "true", 1.0).when(text == "false", 0.0).when(text.rlike(r"^\d{1,15}\z"), text.cast("bigint"))
+    return usual.otherwise(F.coalesce(as_number(text), as_flag(text).cast("double")))
 
 
 def as_date(text: Text) -> Column:
     """The year-month-day that the text starts with, if the calendar has that day."""
-    return _cast_if(F.substring(trimmed(text), 1, 10), _DATE, "date")
+    return _cast_match(text, _DATE, "date")
 
 
 def as_local_time(text: Text) -> Column:
     """A wall-clock time to the second. A fraction, and anything after it, is dropped."""
-    to_seconds = F.substring_index(F.translate(trimmed(text), "TZ", " "), ".", 1)
-    return _cast_if(to_seconds, _LOCAL_TIME, "timestamp_ntz")
+    return _cast_match(text, _LOCAL_TIME, "timestamp_ntz")
 
 
 def as_instant(text: Text) -> Column:
@@ -77,7 +83,7 @@ def as_instant(text: Text) -> Column:
     text = trimmed(text)
 
     def piece(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _INSTANT, group), F.lit("")), F.lit(default))
+        return F.regexp_replace(F.regexp_extract(text, _INSTANT, group), r"^\z", default)
 
     spelt_out = F.concat(piece(1, ""), F.lit("T"), piece(2, "00:00"), piece(3, ":00"), piece(4, "Z"))
     return F.when(text.rlike(_INSTANT), spelt_out.try_cast("timestamp"))
@@ -112,4 +118,7 @@ def as_type(text: Text, kind: str) -> Column:
 
 def to_cents(amount: Text) -> Column:
     """An amount as an exact decimal, with half cents going away from zero."""
-    return column(amount).cast(MONEY)
+    amount = column(amount)
+    # A double becomes a decimal by way of text, which a whole amount can skip.
+    is_whole = (F.rint(amount) == amount) & (F.abs(amount) < 2**53)
+    return F.when(is_whole, amount.cast("bigint").cast(MONEY)).otherwise(amount.cast(MONEY))

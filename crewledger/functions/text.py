@@ -37,6 +37,11 @@ def null_if_in(text: Text, *values: str) -> Column:
     return F.when(~text.isin(*values), text)
 
 
+def has_text(text: Text) -> Column:
+    """Whether there is anything but white space."""
+    return column(text).rlike(r"\P{IsWhite_Space}")
+
+
 def non_blank(text: Text) -> Column:
     """Trimmed text, or null if nothing is left."""
     return null_if_in(trimmed(text), "")

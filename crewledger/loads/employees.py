@@ -12,12 +12,13 @@ from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.functions.parsing import as_truncated
 from crewledger.functions.text import clean_text, first_non_empty, first_word
 from crewledger.loads.keyed_load import fed_columns, load_records
+from crewledger.operators.keyed import lookup
 from crewledger.operators.staff import null_unknown_areas, resolve_duplicates
 from crewledger.operators.validation import broken_rules, conform, is_valid, valid_records
 from crewledger.schemas import AREAS, AUDIT_COLUMNS, EMPLOYEE_FEED, EMPLOYEES
 from crewledger.session import in_parallel, materialize
 from crewledger.sources.dead_letters import file_dead_letters
-from crewledger.sources.warehouse import Source, Warehouse, updating
+from crewledger.sources.warehouse import Source, Warehouse, read_table, updating
 from crewledger.table import Field
 
 VALID_EMPLOYEE_RECORDS = replace(
@@ -61,12 +62,16 @@ def has_account() -> Column:
     return F.col("account_number").isNotNull()
 
 
+def resolve_employee_duplicates(records: DataFrame) -> DataFrame:
+    """The flattened records that stand for their person: a rut, or failing that a bank account."""
+    person = first_non_empty("rut", "account_number").alias("person")
+    return resolve_duplicates(records.where(has_account()), [person], ["seq"])
+
+
 def load_employees(store: Warehouse, feed: DataFrame, run_date: date) -> DataFrame:
-    """Merge one snapshot into `employees`. A person is a rut, or failing that a bank account."""
+    """Merge one snapshot into `employees`."""
     records = flatten_employees(feed)
-    person = first_non_empty("rut", "account_number").alias("person")
-    resolved = resolve_duplicates(records.where(has_account()), [person], ["seq"])
-    placed = null_unknown_areas(resolved, store.read(AREAS))
+    placed = null_unknown_areas(resolve_employee_duplicates(records), store.read(AREAS))
     without_area = F.count_if(F.col("area_id").isNull())
     (merged, counts), no_account = in_parallel(
         store.spark,
@@ -83,6 +88,20 @@ def sync_employees(spark: SparkSession, source: Source, run_date: date = DEFAULT
         return load_employees(store, store.read(EMPLOYEE_FEED), run_date)
 
 
+def employee_load_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """Why each record of the snapshot would or would not reach `employees`. Nothing is written.
+
+    The `outcome` is `no_account`, `duplicate_person`, `rejected`, `overwritten` or `loaded`.
+    """
+    records = flatten_employees(read_table(spark, source, EMPLOYEE_FEED))
+    checked = materialize(conform(resolve_employee_duplicates(records), EMPLOYEES).select("seq", "id", "error")).rows
+    winners = checked.where(is_valid()).groupBy("id").agg(F.max("seq").alias("winner"))
+    verdict = F.when(~is_valid(), "rejected").when(F.col("seq") < F.col("winner"), "overwritten").otherwise("loaded")
+    verdicts = lookup(checked, winners, "id").select("seq", verdict.alias("verdict"), "error")
+    outcome = F.coalesce("verdict", F.when(has_account(), "duplicate_person").otherwise("no_account"))
+    return records.join(verdicts, "seq", "left").select("seq", "id", "rut", outcome.alias("outcome"), "error")
+
+
 def quarantine_invalid_employees(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -93,7 +112,7 @@ def quarantine_invalid_employees(
         in_parallel(
             spark,
             lambda: store.replace(VALID_EMPLOYEE_RECORDS, valid_records(checked)),
-            lambda: file_dead_letters(store, checked, EMPLOYEES.entity, "id", run_date),
+            lambda: file_dead_letters(store, checked, EMPLOYEES, run_date),
         )
         store.report(
             "quarantine_invalid_employees", valid=counts["rows"] - counts["invalid"], invalid=counts["invalid"]

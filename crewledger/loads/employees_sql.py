@@ -1,6 +1,16 @@
 """The loads of the employee snapshot, restated in DuckDB SQL."""
 
-from crewledger.functions.values_sql import NOW, active, broken_rule, cleaned, day, number, rut_key, single_spaced, trimmed
+from crewledger.functions.values_sql import (
+    NOW,
+    active,
+    broken_rule,
+    cleaned,
+    day,
+    number,
+    rut_key,
+    single_spaced,
+    trimmed,
+)
 from crewledger.loads.keyed_load_sql import fed, upserted
 from crewledger.schemas import EMPLOYEES
 
@@ -27,19 +37,36 @@ last_listed AS (
     QUALIFY row_number() OVER (PARTITION BY job.id ORDER BY seq DESC, pos DESC) = 1
 )"""
 
-SYNC_EMPLOYEES_SQL = f"""
-WITH {FLAT_FEED},
+_RESOLVED = f"""{FLAT_FEED},
 resolved AS (
     SELECT * FROM flat WHERE account_number IS NOT NULL
     WINDOW person AS (PARTITION BY coalesce(nullif(rut, ''), account_number))
     QUALIFY status = 'activo' OR (count(*) FILTER (status = 'activo') OVER person = 0 AND seq = min(seq) OVER person)
-),
+)"""
+
+SYNC_EMPLOYEES_SQL = f"""
+WITH {_RESOLVED},
 offered AS (
     SELECT r.* REPLACE (if(r.status = 'activo', 'activo', 'inactivo') AS status, a.id::VARCHAR AS area_id)
     FROM resolved r LEFT JOIN areas a ON a.id::VARCHAR = r.area_id
 ),
 {upserted(EMPLOYEES, "seq")}"""
 
+_ERRORS = ", ".join(f"'{field.name}: ' || {broken_rule(field)}" for field in fed(EMPLOYEES))
+
+EMPLOYEE_LOAD_OUTCOMES_SQL = f"""
+WITH {_RESOLVED},
+checked AS (
+    SELECT seq, nullif(concat_ws('; ', {_ERRORS}), '') AS error,
+           CASE WHEN error IS NOT NULL THEN 'rejected'
+                WHEN seq = max(seq) OVER (PARTITION BY id, error) THEN 'loaded' ELSE 'overwritten' END AS verdict
+    FROM resolved
+)
+SELECT seq, id::BIGINT AS id, rut,
+       coalesce(verdict, if(account_number IS NULL, 'no_account', 'duplicate_person')) AS outcome, error
+FROM flat LEFT JOIN checked USING (seq)
+"""
+
 _VERDICTS = ", ".join(f"{{'column_name': '{field.name}', 'rule': {broken_rule(field)}}}" for field in fed(EMPLOYEES))
 
 QUARANTINE_INVALID_EMPLOYEES_SQL = f"""

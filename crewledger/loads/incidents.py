@@ -62,7 +62,7 @@ def flag_known_employees(records: DataFrame, employees: DataFrame) -> DataFrame:
     return flagged.withColumn("is_known", F.col("is_known").isNotNull())
 
 
-def triage_incidents(feed: DataFrame, employees: DataFrame) -> Saved:
+def triage_incidents(feed: DataFrame, employees: DataFrame) -> DataFrame:
     """Type each record once, however often it was delivered, and give it an `outcome`."""
     records = flag_known_employees(conform(normalize_incidents(feed).distinct(), INCIDENTS), employees)
     outcome = (
@@ -71,8 +71,11 @@ def triage_incidents(feed: DataFrame, employees: DataFrame) -> Saved:
         .when(~is_valid(), REJECTED)
         .otherwise(ACCEPTED)
     )
-    counts = {name: F.count_if(F.col("outcome") == name) for name in (DROPPED, SKIPPED, REJECTED)}
-    return materialize(records.withColumn("outcome", outcome).drop("is_known"), **counts)
+    return records.withColumn("outcome", outcome).drop("is_known")
+
+
+def _refusal_counts() -> dict[str, Column]:
+    return {name: F.count_if(F.col("outcome") == name) for name in (DROPPED, SKIPPED, REJECTED)}
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -102,11 +105,11 @@ def apply_incidents(store: Warehouse, records: DataFrame) -> Saved:
 
 def load_incidents(store: Warehouse, feed: DataFrame, run_date: date) -> DataFrame:
     """Apply raw records to `incidents`, filing those that do not fit as dead letters."""
-    records, counts = triage_incidents(feed, store.read(EMPLOYEES))
+    records, counts = materialize(triage_incidents(feed, store.read(EMPLOYEES)), **_refusal_counts())
     writes = [lambda: apply_incidents(store, records.where(F.col("outcome") == ACCEPTED))]
     if counts[REJECTED]:
         rejected = records.where(F.col("outcome") == REJECTED)
-        writes.append(lambda: file_dead_letters(store, rejected, INCIDENTS.entity, "id", run_date))
+        writes.append(lambda: file_dead_letters(store, rejected, INCIDENTS, run_date))
     merged, changes = in_parallel(store.spark, *writes)[0]
     store.report("sync_incidents", received=counts.pop("rows"), **counts, **changes)
     return merged
@@ -141,6 +144,21 @@ def version_endings(stored: DataFrame, records: DataFrame) -> DataFrame:
     return ended.select("id", *RANGE, "seq", "ended_at", superseded.alias("superseded"))
 
 
+def consolidate_incidents(spark: SparkSession, source: Source) -> DataFrame:
+    """Every record of the three feeds in one typed schema, with the `outcome` that a load gives it."""
+    feed, employees = read_tables(spark, source, INCIDENT_FEED, EMPLOYEES)
+    return triage_incidents(feed, employees).drop("error", "payload")
+
+
+def superseded_incidents(spark: SparkSession, source: Source) -> DataFrame:
+    """The deletions that loading the feed makes: each incident that goes, and the record that ends it."""
+    feed, stored, employees = read_tables(spark, source, INCIDENT_FEED, INCIDENTS, EMPLOYEES)
+    records = materialize(triage_incidents(feed, employees)).rows.where(F.col("outcome") == ACCEPTED)
+    deleted = version_endings(stored, records).where("superseded").selectExpr("id", *RANGE, "ended_at as by_seq")
+    causes = records.selectExpr(*(f"{name} as by_{name}" for name in ("seq", "id", "start_date", "end_date")))
+    return lookup(deleted, causes, "by_seq")
+
+
 def incident_load_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every record of every batch, as if they were applied one by one. Nothing is written.
 
@@ -148,7 +166,7 @@ def incident_load_metrics(spark: SparkSession, source: Source) -> DataFrame:
     also when the id was there earlier and has been superseded since.
     """
     feed, stored, employees = read_tables(spark, source, INCIDENT_FEED, INCIDENTS, EMPLOYEES)
-    records = triage_incidents(feed, employees).rows
+    records = materialize(triage_incidents(feed, employees)).rows
     outcome = F.col("outcome")
     effects = (
         version_endings(stored, records.where(outcome == ACCEPTED))
@@ -160,7 +178,7 @@ def incident_load_metrics(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("batch_date")
         .agg(
             F.count("*").alias("received"),
-            *(F.count_if(outcome == name).alias(name) for name in (DROPPED, SKIPPED, REJECTED)),
+            *(count.alias(name) for name, count in _refusal_counts().items()),
             (F.count_if(outcome == ACCEPTED) - total("overwrites")).alias("inserted"),
             total("overwrites").alias("updated"),
             total("deletions").alias("superseded"),

@@ -40,13 +40,29 @@ SELECT * EXCLUDE (seq, batch_date) REPLACE (days_count::INT AS days_count)
 FROM final v WHERE NOT EXISTS (SELECT 1 FROM applied r WHERE {_SUPERSEDES})
 """
 
-INCIDENT_LOAD_METRICS_SQL = f"""
-WITH {_VERSIONS},
+CONSOLIDATE_INCIDENTS_SQL = f"""
+WITH {_VERSIONS}
+SELECT * EXCLUDE (refusal) REPLACE (try_cast(days_count AS INT) AS days_count), coalesce(refusal, 'accepted') AS outcome
+FROM judged
+"""
+
+_DELETIONS = f"""{_VERSIONS},
 lives AS (SELECT *, lead(seq) OVER (PARTITION BY id ORDER BY seq) AS replaced_at FROM versions),
 deletions AS (
-    SELECT v.id, v.seq, min(r.seq) AS deleted_at FROM lives v JOIN applied r ON {_SUPERSEDES}
+    SELECT v.id, v.seq, v.employee_id, v.start_date, v.end_date, min(r.seq) AS deleted_at
+    FROM lives v JOIN applied r ON {_SUPERSEDES}
     WHERE replaced_at IS NULL OR r.seq < replaced_at GROUP BY ALL
-),
+)"""
+
+SUPERSEDED_INCIDENTS_SQL = f"""
+WITH {_DELETIONS}
+SELECT d.id, d.employee_id, d.start_date, d.end_date,
+       r.seq AS by_seq, r.id AS by_id, r.start_date AS by_start_date, r.end_date AS by_end_date
+FROM deletions d JOIN applied r ON r.seq = deleted_at
+"""
+
+INCIDENT_LOAD_METRICS_SQL = f"""
+WITH {_DELETIONS},
 updates AS (SELECT replaced_at AS seq, true AS is_update FROM lives ANTI JOIN deletions USING (id, seq)),
 effects AS (SELECT deleted_at AS seq, count(*) AS deleted FROM deletions GROUP BY ALL)
 SELECT batch_date, count(*) AS received, count(*) FILTER (refusal = 'dropped') AS dropped,

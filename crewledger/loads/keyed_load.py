@@ -68,6 +68,6 @@ def load_records(
     offered = checked.where(~skip)
     writes = [lambda: merge_into(store, table, offered.where(is_valid()), order, run_date, onto)]
     if counts["rejected"]:
-        writes.append(lambda: file_dead_letters(store, offered, table.entity, table.key[0], run_date))
+        writes.append(lambda: file_dead_letters(store, offered, table, run_date))
     rows, actions = in_parallel(store.spark, *writes)[0]
     return Saved(rows, {"received": counts.pop("rows"), **counts, **actions})

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from crewledger.table import Table
 
 FIRST_MONTH = date(2019, 1, 1)
 
+Extracts = dict[date, date | None]
+
 PAYSLIP_IDS = ("seq", "load_period", "liquidacion_id", "employee_id", "rut")
 _DELIVERY_COLUMNS = ("seq", "batch_date", "load_period", "fetch_error")
 
@@ -68,7 +71,7 @@ def feed_record_json() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def sound_extracts(feed: DataFrame) -> dict[date, date | None]:
+def sound_extracts(feed: DataFrame) -> Extracts:
     """For each month in the feed, the `batch_date` of its latest extract that has not failed.
 
     There is one entry per month, so the result is small however large the feed is.
@@ -78,48 +81,52 @@ def sound_extracts(feed: DataFrame) -> dict[date, date | None]:
     return dict(months.collect())
 
 
-def payslips_of(feed: DataFrame, extracts: dict[date, date | None]) -> DataFrame:
+def payslips_of(feed: DataFrame, extracts: Extracts) -> DataFrame:
     """The rows of the given extracts."""
     chosen = {month: batch for month, batch in extracts.items() if batch}
+    pairs = [f"{month}/{batch}" for month, batch in chosen.items()]
     # The first two tests reach the file scan; the third pairs each month with its own batch.
     return feed.where(
         F.col("load_period").isin(list(chosen))
         & F.col("batch_date").isin(list(set(chosen.values())))
-        & F.concat_ws("/", "load_period", "batch_date").isin([f"{month}/{batch}" for month, batch in chosen.items()])
+        & F.concat_ws("/", "load_period", "batch_date").isin(pairs)
     )
 
 
-def _retire_inherited(store: Warehouse, months: Sequence[date]) -> dict[str, int]:
-    """Remove the months' rows that were stored without a `load_period`; return how many per table.
+class _Cleared(NamedTuple):
+    """How many rows of a table make way for a reload, and the highest id among those that stay."""
+
+    removed: int
+    last_id: int
+
 
-    Such a header goes by its own year and month, and its lines by its payslip id. Only the parts
-    that hold any of them are rewritten.
+def _clear_months(store: Warehouse, table: Table, headers: DataFrame, months: Sequence[date]) -> _Cleared:
+    """Remove the months' inherited rows: those that were stored without a `load_period`.
+
+    An inherited header goes by its own year and month, and its lines by its payslip id. Only the
+    parts that hold any of them are rewritten.
     """
     inherited = F.col("load_period").isNull()
-    labels = [f"{month.year}-{month.month}" for month in months]
-    is_due = inherited & F.concat_ws("-", "anio", "mes").isin(labels)
-    due = store.read(SETTLEMENTS).where(is_due).select("liquidacion_id").distinct().withColumn("due", F.lit(True))
+    is_due = inherited & F.concat_ws("-", "anio", "mes").isin([f"{month.year}-{month.month}" for month in months])
+    due_ids = headers.where(is_due).select("liquidacion_id", F.lit(True).alias("due")).distinct()
 
-    def judge(table: Table, rows: DataFrame) -> DataFrame:
+    def judged(rows: DataFrame) -> DataFrame:
         if table is SETTLEMENTS:
             return rows.withColumn("due", is_due)
-        return lookup(rows, due, "liquidacion_id").withColumn("due", inherited & F.col("due").isNotNull())
-
-    def retire(table: Table) -> int:
-        per_part = dict(judge(table, store.read(table)).where("due").groupBy(table.part).count().collect())
-        if per_part:
-            staying = judge(table, store.read_parts(table, per_part)).where(~F.col("due"))
-            store.replace_parts(table, staying.select(table.columns), per_part)
-        return sum(per_part.values())
+        return lookup(rows, due_ids, "liquidacion_id").withColumn("due", inherited & F.col("due").isNotNull())
 
-    tables = (SETTLEMENTS, SETTLEMENT_ITEMS)
-    removed = in_parallel(store.spark, *(partial(retire, table) for table in tables))
-    return {table.name: count for table, count in zip(tables, removed)}
+    goes = F.col("due") | (~inherited & F.col("load_period").isin(list(months)))
+    parts, removed, last_id = (
+        judged(store.read_or_empty(table))
+        .agg(F.collect_set(F.when(F.col("due"), table.part)), F.count_if(goes), F.max(F.when(~goes, F.col("id"))))
+        .first()
+    )
+    if parts:
+        store.replace_parts(table, judged(store.read_parts(table, parts)).where("not due").drop("due"), parts)
+    return _Cleared(removed, last_id or 0)
 
 
-def replace_months(
-    store: Warehouse, feed: DataFrame, extracts: dict[date, date | None], run_date: date
-) -> DataFrame:
+def replace_months(store: Warehouse, feed: DataFrame, extracts: Extracts, run_date: date) -> DataFrame:
     """Replace each month that has a sound extract, in both tables; leave all other months alone.
 
     Lines load even if their header is rejected. Returns the `table` and `load_period` of every
@@ -127,33 +134,25 @@ def replace_months(
     """
     months = [month for month, batch in extracts.items() if batch]
     payslips = payslips_of(feed, extracts)
-    for table in (SETTLEMENTS, SETTLEMENT_ITEMS):
-        if not store.has(table):
-            store.create(table)
-    retired, (first_seq, most_lines) = in_parallel(
+    stored_headers = store.read_or_empty(SETTLEMENTS)
+    for_headers, for_lines, (first_seq, most_lines) = in_parallel(
         store.spark,
-        lambda: _retire_inherited(store, months),
+        partial(_clear_months, store, SETTLEMENTS, stored_headers, months),
+        partial(_clear_months, store, SETTLEMENT_ITEMS, stored_headers, months),
         payslips.agg(F.min("seq"), F.max(F.array_size("lines_settlement.type"))).first,
     )
 
-    def load(table: Table, rows: DataFrame, row_number: Column, stamp: str) -> DataFrame:
-        is_replaced = F.coalesce(F.col("load_period").isin(months), F.lit(False))
-        last_id, replaced = store.read(table).agg(F.max(F.when(~is_replaced, F.col("id"))), F.count_if(is_replaced)).first()
+    def load(table: Table, rows: DataFrame, number: Column, stamp: str, cleared: _Cleared) -> DataFrame:
         checked = conform(rows, table)
-        accepted = checked.where(is_valid()).withColumns({"id": row_number + (last_id or 0) + 1, stamp: run_time(run_date)})
-        written, (rejected, refused) = in_parallel(
+        stamped = checked.withColumns({"id": number + (cleared.last_id + 1), stamp: run_time(run_date)})
+        (_, written), (rejected, refused) = in_parallel(
             store.spark,
-            lambda: store.replace_parts(table, accepted.select(table.columns), map(str, months)),
+            lambda: store.replace_parts(table, stamped.where(is_valid()).selectExpr(*table.columns), map(str, months)),
             lambda: materialize(checked.where(~is_valid())),
         )
         if refused["rows"]:
-            file_dead_letters(store, rejected, table.entity, "liquidacion_id", run_date)
-        store.report(
-            f"replace_{table.name}",
-            deleted=retired[table.name] + replaced,
-            inserted=written.measures["rows"],
-            rejected=refused["rows"],
-        )
+            file_dead_letters(store, rejected, table, run_date, "liquidacion_id")
+        store.report(f"load_{table.name}", deleted=cleared.removed, inserted=written["rows"], rejected=refused["rows"])
         return rejected.select(F.lit(table.name).alias("table"), "load_period")
 
     # Ids follow the order of arrival and depend on nothing else, so a rerun gives the same ones.
@@ -163,8 +162,8 @@ def replace_months(
     return union_all(
         in_parallel(
             store.spark,
-            partial(load, SETTLEMENTS, headers, payslip_number, "created_at"),
-            partial(load, SETTLEMENT_ITEMS, payslip_lines(payslips, PAYSLIP_IDS), line_number, "create_at"),
+            partial(load, SETTLEMENTS, headers, payslip_number, "created_at", for_headers),
+            partial(load, SETTLEMENT_ITEMS, payslip_lines(payslips, PAYSLIP_IDS), line_number, "create_at", for_lines),
         )
     )
 
@@ -232,6 +231,13 @@ def backfill_payroll(
     return calendar.join(figures, "load_period", "left").fillna(0)
 
 
+def flatten_settlements(spark: SparkSession, source: Source) -> DataFrame:
+    """One typed header per fetched payslip, in all extracts, with the `error` that a load would find."""
+    payslips = read_table(spark, source, PAYROLL_FEED).where(F.col("fetch_error").isNull())
+    headers = payslip_headers(payslips, ["batch_date", *PAYSLIP_IDS], feed_record_json())
+    return conform(headers, SETTLEMENTS).drop("raw_payload", "payload")
+
+
 def explode_settlement_items(spark: SparkSession, source: Source) -> DataFrame:
     """One typed row per line of every fetched payslip, in all extracts and without any checks."""
     payslips = read_table(spark, source, PAYROLL_FEED).where(F.col("fetch_error").isNull())

@@ -66,6 +66,18 @@ SELECT asked AS load_period,
 FROM months LEFT JOIN sound ON sound.load_period = asked
 """
 
+FLATTEN_SETTLEMENTS_SQL = f"""
+SELECT batch_date, seq, load_period, liquidacion_id, employee_id, rut,
+       strftime(own, '%m-%Y') AS periodo, year(own)::INT AS anio, month(own)::INT AS mes, own AS pay_period,
+       {", ".join(f"{measure(field)} AS {name}" for name, field in PAYSLIP_MEASURES.items())},
+       {flag("closed")} AS cerrada,
+       nullif(concat_ws(
+           '; ', if(employee_id IS NULL, 'employee_id: required', NULL), if(length(rut) > 20, 'rut: length', NULL),
+           if(closed IS NOT NULL AND cerrada IS NULL, 'cerrada: type', NULL)
+       ), '') AS error
+FROM (SELECT *, {own_month('"year"', '"month"')} AS own FROM payroll_feed WHERE fetch_error IS NULL)
+"""
+
 EXPLODE_SETTLEMENT_ITEMS_SQL = f"""
 SELECT seq, line_no::INT AS line_no, load_period, liquidacion_id, employee_id, rut,
        l.type AS item_type, l.income_type, l.subtype, l.name,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,7 +167,7 @@ def load_peru_payroll(spark: SparkSession, source: Source, run_date: date = DEFA
             lambda: store.replace_parts(SETTLEMENT_ITEMS_PERU, SETTLEMENT_ITEMS_PERU.shape(lines), found["months"]),
         ]
         if found["rejected"]:
-            writes.append(lambda: file_dead_letters(store, checked, SETTLEMENTS_PERU.entity, "liquidacion_id", run_date))
+            writes.append(partial(file_dead_letters, store, checked, SETTLEMENTS_PERU, run_date, "liquidacion_id"))
         written, items, *_ = in_parallel(spark, *writes)
         store.report(
             "load_peru_payroll",

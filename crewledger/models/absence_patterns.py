@@ -124,7 +124,8 @@ def absence_profile_clusters(spark: SparkSession, source: Source, segments: int
     )
     profiles = materialize(by_employee_id(employees).join(absences, "employee_id", "left").fillna(0, profile)).rows
     points, found = materialize(profiles.groupBy(*profile).count())
-    if min(found["rows"], segments) < 2:
+    segments = min(segments, found["rows"])
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
 
     features = array_to_vector(F.array(*(F.log1p(name) for name in profile)))

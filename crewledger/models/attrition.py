@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.functions.text import fold_label
-from crewledger.models.features import with_features, years_between
+from crewledger.models.features import feature_vector, years_between
 from crewledger.operators.staff import by_employee_id
 from crewledger.schemas import EMPLOYEES, INCIDENTS
 from crewledger.session import materialize
@@ -21,6 +20,7 @@ from crewledger.table import Table
 # The kind of incident for staying away without notice.
 UNEXCUSED = "falta_sin_aviso"
 
+_PRIOR_STRENGTH = 30
 _RISK_STEPS = 1000
 
 
@@ -48,20 +48,22 @@ def _cohort(employees: DataFrame, incidents: DataFrame, run_date: date) -> DataF
 
 def _learn_risk(cohort: DataFrame, training_rows: int) -> DataFrame:
     exposure = F.least("tenure", F.lit(1)) + 0.25
-    numbers = {
-        "tenure": F.log1p("tenure"),
-        "first_year": (F.col("tenure") < 1).cast("int"),
-        "age": F.col("age") / 10,
-        "wage": F.log("base_wage"),
-        "incident_rate": F.log1p(F.col("incidents") / exposure),
-        "unexcused_rate": F.log1p(F.col("unexcused") / exposure),
-    }
-    examples = with_features(cohort, ["role", "contract"], numbers, 1 << 12)
-    examples = examples.withColumn("label", F.col("left_within_year").cast("double"))
+    numbers = [
+        F.log1p("tenure"),
+        (F.col("tenure") < 1).cast("int"),
+        (F.col("age") - 40) / 10,
+        F.log(F.col("base_wage") / 1e6),
+        F.log1p(F.col("incidents") / exposure),
+        F.log1p(F.col("unexcused") / exposure),
+    ]
+    is_training = ~F.col("held_out")
+    features = feature_vector(cohort.where(is_training), ["role", "contract"], numbers)
+    examples = cohort.withColumns({"features": features, "label": F.col("left_within_year").cast("double")})
     # A fixed prior on the weights: it steadies a small cohort and fades as the cohort grows.
-    learner = LogisticRegression(regParam=5 / training_rows, standardization=False, maxIter=30, tol=1e-4)
-    predicted = learner.fit(examples.where(~F.col("held_out"))).transform(examples)
-    return predicted.withColumn("risk", vector_to_array("probability")[1])
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=_PRIOR_STRENGTH / training_rows, predictionCol="risk", maxIter=10, tol=0.01
+    )
+    return learner.fit(examples.where(is_training)).transform(examples)
 
 
 def ranking_quality(scored: DataFrame) -> float | None:

@@ -1,23 +1,27 @@
-"""Model inputs that need no fitted vocabulary, so unseen and missing values are never an error."""
+"""Model inputs for which unseen and missing values are never an error."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_features(rows: DataFrame, labels: list[str], numbers: Mapping[str, Column], width: int) -> DataFrame:
-    """Add the hashed vector `features`. A missing label is a label, and a missing number gets a flag."""
-    inputs = {
-        **{f"label_{name}": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in labels},
-        **{f"number_{name}": value.cast("double") for name, value in numbers.items()},
-        **{f"missing_{name}": F.when(value.isNull(), 1.0) for name, value in numbers.items()},
-    }
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=width)
-    return hasher.transform(rows.withColumns(inputs)).drop(*inputs)
+def feature_vector(
+    training: DataFrame, labels: Sequence[str], numbers: Sequence[Column], indicators: int = 300
+) -> Column:
+    """A vector of the `numbers`, a flag for each that is missing, and indicators for the `labels`.
+
+    The label values that are most common in `training` get an indicator each; rarer ones share the
+    intercept. That keeps the model small enough to be solved in one pass per step.
+    """
+    counts = training.unpivot([], list(labels), "label", "value").groupBy("label", "value").count()
+    common = counts.orderBy(F.desc("count"), "label", "value").take(indicators)
+    flags = [F.equal_null(label, F.lit(value)) for label, value, _ in common] + [value.isNull() for value in numbers]
+    values = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in numbers]
+    return array_to_vector(F.concat(F.array(*flags).cast("array<double>"), F.array(*values)))
 
 
 def years_between(first: Column | str, last: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.functions.text import fold_label
-from crewledger.models.features import with_features, years_between
+from crewledger.models.features import feature_vector, years_between
 from crewledger.operators.staff import by_employee_id, is_active, with_org_units
 from crewledger.schemas import AREAS, EMPLOYEES
 from crewledger.session import materialize
@@ -19,15 +19,16 @@ from crewledger.table import Table
 
 _TYPED_LABELS = ("name_role", "contract_type", "degree")
 _LONGEST_CAREER_YEARS = 70
+_PRIOR_STRENGTH = 0.05
 
 
 def _learn_wage(staff: DataFrame, training_rows: int) -> DataFrame:
     tenure = F.when(F.col("tenure") < _LONGEST_CAREER_YEARS, F.col("tenure"))
-    numbers = {"tenure": tenure, "log_tenure": F.log1p(tenure)}
-    examples = with_features(staff, [*_TYPED_LABELS, "empresa"], numbers, 1 << 16)
-    training = examples.where(~F.col("held_out") & (F.col("base_wage") > 0)).withColumn("label", F.log("base_wage"))
-    learner = LinearRegression(regParam=0.05 / training_rows, standardization=False, maxIter=40, tol=1e-4)
-    return learner.fit(training).transform(examples).withColumn("expected_wage", F.exp("prediction"))
+    training = staff.where(~F.col("held_out") & (F.col("base_wage") > 0)).withColumn("label", F.log("base_wage"))
+    features = feature_vector(training, [*_TYPED_LABELS, "empresa"], [tenure, F.log1p(tenure)])
+    learner = LinearRegression(regParam=_PRIOR_STRENGTH / training_rows, standardization=False, solver="normal")
+    model = learner.fit(training.withColumn("features", features))
+    return model.transform(staff.withColumn("features", features)).withColumn("expected_wage", F.exp("prediction"))
 
 
 def expected_wage(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

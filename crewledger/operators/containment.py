@@ -6,14 +6,15 @@ rule. All inputs have `employee_id`, `start_date` and `end_date`, none of them n
 One employee may hold a third of all rows. Windows here therefore run only over an employee's
 *distinct* ranges, whose number the calendar bounds.
 
-Ranked by falling start and by rising end, the ranges inside a given one are those that rank no
-higher on both axes. That rectangle splits into a few cells of a two-dimensional Fenwick tree, and
-each range lies in a few such cells, so containment becomes equality of cells.
+Rank the ranges by falling start, and halve the ranks again and again. Of any two ranges, the one
+that starts later is in the lower half of exactly one cell that has the other in its upper half, or
+else both have the same rank. So the lower half *offers*, the upper half *asks*, and "starts no
+earlier" becomes "shares a cell", at about log(n) rows per range. The same works for the ends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from crewledger.session import materialize
 RANGE = ["employee_id", "start_date", "end_date"]
 BEFORE_ALL = -(2**63)
 
-_CELL = ["employee_id", "start_cell", "end_cell"]
+_AXES = {"start": F.desc, "end": F.asc}
 
 
 def containing_any(ranges: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -44,10 +45,10 @@ def containing_any(ranges: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def last_inside(arrivals: DataFrame) -> DataFrame:
     """Each distinct range with `inside_seq`, the highest `seq` among the arrivals that it contains."""
-    ranked = _ranked(arrivals.groupBy(*RANGE).agg(F.max("seq").alias("seq")))
-    per_cell = _cells(ranked, _cell_around).groupBy(*_CELL).agg(F.max("seq").alias("inside_seq"))
-    found = _cells(ranked, _cell_inside).join(per_cell, _CELL)
-    return found.groupBy(*RANGE).agg(F.max("inside_seq").alias("inside_seq"))
+    cells = _in_cells(_ranked(arrivals.groupBy(*RANGE).agg(F.max("seq").alias("seq")), "start"), "start")
+    ending_no_later = Window.partitionBy("employee_id", "start_cell").orderBy("end_date")
+    seen = cells.withColumn("inside_seq", F.max(F.when(F.col("offers"), F.col("seq"))).over(ending_no_later))
+    return seen.where("asks").groupBy(*RANGE).agg(F.max("inside_seq").alias("inside_seq"))
 
 
 def next_inside(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -57,51 +58,41 @@ def next_inside(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     waiting = containing_any(stored, arrivals).withColumn("seq", F.lit(BEFORE_ALL))
     watchers = materialize(waiting.unionByName(arrivals.select(*RANGE, "seq"))).rows
-    ranks = materialize(_ranked(watchers.select(*RANGE).distinct())).rows
+    ranks = _ranked(watchers.select(*RANGE).distinct(), "start", "end")
+    seq = F.col("seq")
+    offered = F.when(F.col("offers") & (seq != BEFORE_ALL), seq)
 
     def look_ahead(rows: DataFrame, blocks: Sequence[Column]) -> DataFrame:
-        ranked = lookup(rows, ranks, RANGE)
-        watching = _cells(ranked, _cell_inside).select(*_CELL, "seq", "start_date", "end_date")
-        arriving = _cells(ranked.where(F.col("seq") != BEFORE_ALL), _cell_around)
-        timeline = union_all([watching, arriving.select(*_CELL, "seq", F.col("seq").alias("arrival"))])
-        newest_first = [F.desc("seq"), F.asc_nulls_first("arrival")]
-        seen = preceding(timeline, _CELL, newest_first, blocks, inside_seq=running_min(F.col("arrival")))
-        return seen.where(F.col("arrival").isNull() & F.col("inside_seq").isNotNull())
-
-    found = by_group_size(watchers, ["employee_id"], [-id_block("seq")], look_ahead)
+        cells = _in_cells(lookup(rows, ranks, RANGE), "start", "end").where(F.col("asks") | offered.isNotNull())
+        cell = ["employee_id", "start_cell", "end_cell"]
+        seen = preceding(cells, cell, [seq.desc()], blocks, inside_seq=running_min(offered))
+        return seen.where(F.col("asks") & F.col("inside_seq").isNotNull())
+
+    found = by_group_size(watchers, ["employee_id"], [-id_block(seq)], look_ahead)
     return found.groupBy(*RANGE, "seq").agg(F.min("inside_seq").alias("inside_seq"))
 
 
-def _ranked(ranges: DataFrame) -> DataFrame:
+def _ranked(ranges: DataFrame, *axes: str) -> DataFrame:
+    """Add, per axis, the range's rank from 0 and the number of halvings that its employee needs."""
     employee = Window.partitionBy("employee_id")
-    ranked = ranges.withColumns(
-        {
-            "start_rank": F.dense_rank().over(employee.orderBy(F.desc("start_date"))),
-            "end_rank": F.dense_rank().over(employee.orderBy("end_date")),
+    for axis in axes:
+        rank = F.dense_rank().over(employee.orderBy(_AXES[axis](f"{axis}_date"))) - 1
+        halvings = F.ceil(F.log2(F.max(f"{axis}_rank").over(employee) + 1)).cast("int")
+        ranges = ranges.withColumn(f"{axis}_rank", rank).withColumn(f"{axis}_halvings", halvings)
+    return ranges
+
+
+def _in_cells(ranked: DataFrame, *axes: str) -> DataFrame:
+    """One row per range and cell in which it `offers` or `asks` on all axes. A single rank does both."""
+    cells = ranked.withColumns({"offers": F.lit(True), "asks": F.lit(True)})
+    for axis in axes:
+        halves = {"offers": 0, "asks": 1}
+        roles = {
+            role: F.expr(f"{role} and if(level = 0, true, getbit({axis}_rank, level - 1) = {half})")
+            for role, half in halves.items()
         }
-    )
-    return ranked.withColumns(
-        {"start_top": F.max("start_rank").over(employee), "end_top": F.max("end_rank").over(employee)}
-    )
-
-
-def _cells(ranked: DataFrame, cell_of: Callable[[Column, Column], Column]) -> DataFrame:
-    """One row per range and cell. On each axis, cell n spans the `n & -n` ranks up to n."""
-    for axis in ("start", "end"):
-        top = F.col(f"{axis}_top")
-        levels = ranked.withColumn("_level", F.explode(F.sequence(F.lit(0), F.ceil(F.log2(top)).cast("int"))))
-        width = F.call_function("shiftleft", F.lit(1), F.col("_level"))
-        cells = levels.withColumn(f"{axis}_cell", cell_of(F.col(f"{axis}_rank"), width))
-        ranked = cells.where(F.col(f"{axis}_cell") <= top).drop("_level")
-    return ranked
-
-
-def _cell_inside(rank: Column, width: Column) -> Column:
-    """The cell of this width, if any, among those that together cover the ranks from 1 to `rank`."""
-    return F.when(rank.bitwiseAND(width) != 0, rank - rank % width)
-
-
-def _cell_around(rank: Column, width: Column) -> Column:
-    """The cell of this width, if any, that holds `rank`."""
-    below = rank - 1
-    return F.when(below.bitwiseAND(width) == 0, below - below % width + width)
+        # Cells are numbered like the nodes of a binary heap, so each has its own number.
+        number = F.expr(f"shiftright(shiftleft(1, {axis}_halvings) + {axis}_rank, level)")
+        levels = cells.withColumn("level", F.explode(F.sequence(F.lit(0), f"{axis}_halvings")))
+        cells = levels.withColumns({f"{axis}_cell": number, **roles}).where("offers or asks")
+    return cells

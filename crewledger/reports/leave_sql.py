@@ -21,7 +21,8 @@ WHERE type_permission LIKE '%Post Natal%' AND days_left <= 3
 
 CURRENT_PARENTAL_LEAVES_SQL = f"""
 SELECT * FROM {_NAMED}
-WHERE {TODAY} BETWEEN start_date AND end_date AND regexp_matches(type_permission, '(?i)parental|(pre|post) ?natal|niño')
+WHERE {TODAY} BETWEEN start_date AND end_date
+  AND regexp_matches(type_permission, '(?i)parental|(pre|post) ?natal|niño')
 """
 
 INCIDENT_LISTING_SQL = rf"""

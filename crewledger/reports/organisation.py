@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.clock import DEFAULT_RUN_DATE
-from crewledger.functions.text import non_blank
+from crewledger.functions.text import has_text, non_blank
 from crewledger.functions.totals import total
 from crewledger.operators.graph import chain_ends, loop_members, spread_upward
 from crewledger.operators.keyed import lookup
@@ -115,7 +115,7 @@ def team_cost_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def alert_escalation_targets(spark: SparkSession, source: Source) -> DataFrame:
     """Route each contract alert to the nearest boss up the line who is active and has an email."""
     alerts, employees = read_tables(spark, source, CONTRACT_ALERTS, EMPLOYEES)
-    reachable = is_active() & non_blank("email").isNotNull()
+    reachable = is_active() & has_text("email")
     links = materialize(reporting_lines(employees, reachable.alias("reachable"))).rows
     passed_on = chain_ends(links.where(~F.col("reachable")).drop("reachable"))
     routed = (

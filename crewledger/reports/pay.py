@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.parsing import to_cents
 from crewledger.functions.periods import MONTH
-from crewledger.functions.text import fold_label
+from crewledger.functions.text import fold_label, has_text
 from crewledger.functions.totals import money_total, total
 from crewledger.operators.keyed import latest, lookup
 from crewledger.operators.staff import by_employee_id, with_org_units
@@ -90,12 +90,11 @@ def payroll_cost_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def institution_remittances(spark: SparkSession, source: Source) -> DataFrame:
     """What is owed each month to every pension fund, health insurer and lender."""
     items, settlements = read_tables(spark, source, SETTLEMENT_ITEMS, SETTLEMENTS)
-    owed = items.where(F.col("item_type").isin(DEDUCTION, CONTRIBUTION) & F.col("institution").isNotNull())
-    owed = owed.withColumn("institution", fold_label("institution")).where(F.col("institution") != "")
+    owed = items.where(F.col("item_type").isin(DEDUCTION, CONTRIBUTION) & has_text("institution"))
     months = settlements.groupBy("liquidacion_id").agg(F.max_by("pay_period", "id").alias("pay_period"))
     return (
         lookup(owed, months, "liquidacion_id")
-        .groupBy("pay_period", "institution", "item_type")
+        .groupBy("pay_period", fold_label("institution").alias("institution"), "item_type")
         .agg(
             F.count("*").alias("lines"),
             F.count_distinct("employee_id").alias("people"),

@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The nightly run has several hundred distinct stages, far more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams drop nothing for being late, so their state grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,13 +82,13 @@ def measuring(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFram
     return rows.observe(observation, *named), observation
 
 
-def materialize(rows: DataFrame, /, **measures: Column) -> Saved:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, /, **measures: Column) -> Saved:
     """Compute `rows` once into shared scratch space and continue from the files.
 
     Later steps read only the columns they need, and Spark picks their join strategy from the true
-    size of the files instead of an estimate.
+    size of the files instead of an estimate. `spark` is the session to continue in, if it is another.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark)
     observed, observation = measuring(rows, measures)
     observed.write.parquet(folder)

@@ -17,14 +17,18 @@ from crewledger.sources.warehouse import Source, Warehouse, read_table
 NO_KEY = "sin_clave"
 
 
-def file_dead_letters(store: Warehouse, conformed: DataFrame, entity: str, key: str, run_date: date) -> None:
-    """Add one letter per invalid record to the entity's letters of the day, unless it is there already."""
+def file_dead_letters(store: Warehouse, conformed: DataFrame, table: Table, run_date: date, key: str = "") -> None:
+    """Add one letter per invalid record to the table's letters of the day, unless it is there already.
+
+    A letter is labelled with the record's `key` column, by default the table's key.
+    """
+    entity = table.entity
     letters = conformed.where(~is_valid()).withColumns(
         {
             "pos": F.col("pos") if "pos" in conformed.columns else F.lit(0),
             "logged_at": run_time(run_date),
             "entidad": F.lit(entity),
-            "clave": F.coalesce(F.col(key).cast("string"), F.lit(NO_KEY)),
+            "clave": F.coalesce(F.col(key or table.key[0]).cast("string"), F.lit(NO_KEY)),
         }
     )
     letters = DEAD_LETTERS.shape(letters)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,8 +26,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """Of a folder's entries that match a glob pattern, the name that sorts last; None if none does."""
-    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    system, location = _locate(spark, f"{folder}/{pattern}")
     in_order = system.globStatus(location)
     return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 

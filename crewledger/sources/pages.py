@@ -157,12 +157,10 @@ def read_feed(store: Warehouse, feed: str, schema: str) -> DataFrame:
     return parse_records(complete_pages(responses, register_extracts(store, responses)), schema)
 
 
-def scan_linked_pages(spark: SparkSession, source: Source) -> DataFrame:
-    """One numbered row per record in the complete extracts of all feeds that link their pages."""
+def _numbered_records(spark: SparkSession, source: Source, wanted: Column) -> DataFrame:
     with updating(spark, source) as store:
-        responses = store.read(API_PAGES).where(~F.col("feed").isin(*NUMBERED_FEEDS))
+        responses = store.read(API_PAGES).where(wanted)
         extracts = register_extracts(store, responses)
-
     pages = complete_pages(responses, extracts).withColumn("extract", F.struct(*EXTRACT))
     block = F.floor(F.col("page") / _PAGES_PER_BLOCK)
     numbered = preceding(pages, ["extract"], ["page"], [block], before=running_sum(F.size("data")))
@@ -170,9 +168,7 @@ def scan_linked_pages(spark: SparkSession, source: Source) -> DataFrame:
     return records.select(
         "response_id",
         "pos",
-        "extract_id",
-        "feed",
-        "batch_date",
+        *EXTRACT,
         "page",
         (F.coalesce("before", F.lit(0)) + F.col("pos") + 1).alias("record_no"),
         as_whole(F.from_json("record", "id string")["id"]).alias("record_id"),
@@ -180,6 +176,16 @@ def scan_linked_pages(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def scan_linked_pages(spark: SparkSession, source: Source) -> DataFrame:
+    """One numbered row per record in the complete extracts of all feeds that link their pages."""
+    return _numbered_records(spark, source, ~F.col("feed").isin(*NUMBERED_FEEDS)).drop("load_period")
+
+
+def scan_period_pages(spark: SparkSession, source: Source) -> DataFrame:
+    """One numbered row per payslip in the complete extracts of the feeds that are read by page number."""
+    return _numbered_records(spark, source, F.col("feed").isin(*NUMBERED_FEEDS)).drop("record_id")
+
+
 def audit_extract_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """Per extract: whether it is a whole snapshot, where it broke off and how many requests failed."""
     tally = materialize(_tally_pages(read_table(spark, source, API_PAGES))).rows

@@ -44,6 +44,13 @@ SELECT response_id, pos::INT AS pos, extract_id, feed, batch_date, page,
 FROM records WHERE feed <> 'payroll_peru'
 """
 
+SCAN_PERIOD_PAGES_SQL = f"""
+WITH {RECORDS}
+SELECT response_id, pos::INT AS pos, extract_id, feed, batch_date, load_period, page,
+       row_number() OVER (PARTITION BY x ORDER BY page, pos) AS record_no, record::VARCHAR AS record
+FROM records WHERE feed = 'payroll_peru'
+"""
+
 AUDIT_EXTRACT_COMPLETENESS_SQL = f"""
 WITH {RECORDS},
 asked AS (SELECT x, count(*) AS responses, count(*) FILTER (NOT good) AS failed_responses FROM responses GROUP BY x),

@@ -104,6 +104,13 @@ class Warehouse:
         current = self.parts(table)
         return [current[part] for part in (current if parts is None else parts) if part in current]
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that are no longer current. They may be removed while no job runs."""
+        home = f"{self.output}/{table.name}"
+        used = {folder.removeprefix(f"{home}/").partition("/")[0] for folder in self.folders(table)}
+        written = files.list_names(self.spark, home) if files.exists(self.spark, home) else []
+        return [f"{home}/{name}" for name in sorted(written) if name not in used]
+
     def create(self, table: Table) -> None:
         """Start the table empty in the output, unless it has been written there before."""
         self._change(lambda state: state["tables"].setdefault(table.name, {"whole": True, "parts": {}}))

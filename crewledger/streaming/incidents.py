@@ -66,9 +66,13 @@ def stream_incident_sync(
     spark: SparkSession, source: Source, inbox: Inbox | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Apply each delivery to `incidents` by the rules of the nightly load; return the table."""
+
+    def load(draft: Warehouse, rows: DataFrame) -> None:
+        # A stateful stream's own session has adaptive execution off, and could not split a hot key.
+        load_incidents(draft, materialize(rows, spark).rows, run_date)
+
     store = open_warehouse(spark, source)
-    records = read_inbox(spark, inbox, INCIDENT_FEED).dropDuplicates(["seq"])
-    drain(store, "incident_sync", records, lambda draft, rows: load_incidents(draft, rows, run_date))
+    drain(store, "incident_sync", read_inbox(spark, inbox, INCIDENT_FEED).dropDuplicates(["seq"]), load)
     return store.read_or_empty(INCIDENTS)
 
 
@@ -94,7 +98,7 @@ def stream_incident_decisions(spark: SparkSession, source: Source, inbox: Inbox
     """Follow each pending incident until it is approved or rejected, and tell how long it waited."""
 
     def follow(draft: Warehouse, rows: DataFrame) -> None:
-        rows = materialize(rows).rows
+        rows = materialize(rows, spark).rows
         stored = draft.read_or_empty(INCIDENT_DECISIONS)
         is_pending, is_decided = F.col("status") == PENDING, F.col("decision").isNotNull()
         opened = (
