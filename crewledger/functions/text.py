@@ -38,8 +38,9 @@ def null_if_in(text: Text, *values: str) -> Column:
 
 
 def has_text(text: Text) -> Column:
-    """Whether there is anything but white space."""
-    return column(text).rlike(r"\P{IsWhite_Space}")
+    """Whether there is anything but white space; never null."""
+    text = column(text)
+    return text.isNotNull() & text.rlike(r"\P{IsWhite_Space}")
 
 
 def non_blank(text: Text) -> Column:

@@ -15,7 +15,7 @@ CASES = {
     text.clean_text: {" x ": "x", " - ": None, "": None, "--": "--"},
     text.fold_label: {" ÑU ": "ñu", None: ""},
     text.first_word: {"\xa0Ana\tMaría": "Ana", " ": None},
-    text.has_text: {"\xa0\t": False, " a": True},
+    text.has_text: {"\xa0\t": False, " a": True, None: False},
     text.single_spaced: {" a\xa0\t b ": "a b"},
     text.title_case: {"ÁLVARO o'ñEZ-de la 3RA": "Álvaro O'Ñez-De La 3ra", "": ""},
     text.national_id_key: {"12.345.678-K": "12345678-k", " 12 345678-9 ": "12345678-9", "-": None, "": None},
