@@ -1,11 +1,14 @@
 """Read raw text as typed values. Text that cannot be read gives null and never an error.
 
 Each reader checks the shape of the text first, because Spark's casts alone are too generous: they
-take `1d` for a number, `yes` for a flag and `2024` for a date.
+take `1d` for a number, `yes` for a flag and `2024` for a date. Nearly all values are spelt plainly, and
+those take a short cut that is several times faster than the full pattern.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ _DATE = rf"({_YEAR}-(?:\d\d-\d\d|\d\d?-\d\d?(?={_END})))"
 _LOCAL_TIME = rf"({_YEAR}-\d\d?-\d\d?[T ]\d\d?:\d\d?:\d\d?)Z?(?:\.|{_END})"
 _INSTANT = rf"^({_YEAR}-\d\d?-\d\d?)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
+_PLAIN_NUMBER = r"-?\d{1,15}+(?:\.\d++)?"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 MONEY = "decimal(24,2)"
@@ -33,44 +38,51 @@ def _cast_match(text: Text, pattern: str, kind: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(f"^{_SPACE}{pattern}")), 0).try_cast(kind)
 
 
+def _if_plain(text: Column, pattern: str, value: Column) -> Column:
+    return F.when(text.rlike(rf"^{pattern}\z"), value)
+
+
 def as_number(text: Text) -> Column:
     """A decimal number as a finite double."""
+    text = column(text)
     number = _cast_match(text, _NUMBER, "double")
-    # A number too large for a double is infinite, and infinity times zero is NaN.
-    return F.nanvl(number + number * 0, F.lit(None))
+    return _if_plain(text, _PLAIN_NUMBER, text.try_cast("double")).when(F.abs(number) < math.inf, number)
 
 
 def as_whole(text: Text, kind: str = "bigint") -> Column:
     """A number without a fraction, such as `12`, `12.0` or `1.2e1`, that fits the integer type."""
+    text = column(text)
     number = _cast_match(text, _NUMBER, "double")
-    in_other_form = F.when((number % 1 == 0) & (F.abs(number) < 2**53), number.try_cast(kind))
-    return F.coalesce(_cast_match(text, _INTEGER, kind), in_other_form)
+    # A double holds a whole number exactly only up to 2^53.
+    exact = F.when(F.abs(number) >= 2**53, _cast_match(text, _INTEGER, kind)).otherwise(number.try_cast(kind))
+    return _if_plain(text, r"-?\d++", text.try_cast(kind)).when(F.rint(number) == number, exact)
 
 
 def as_truncated(text: Text) -> Column:
     """A number cut toward zero. It stays a double, so that a range check can still refuse it."""
+    text = column(text)
     number = _cast_match(text, _NUMBER, "double")
-    return F.nanvl(number - number % 1, number)
+    plain = _if_plain(text, _PLAIN_NUMBER, text.try_cast("double").try_cast("bigint"))
+    return plain.otherwise(F.nanvl(number - number % 1, number))
 
 
 def as_flag(text: Text) -> Column:
     """`true` or `false`."""
-    return _cast_match(text, _FLAG, "boolean")
+    text = column(text)
+    return F.when(text == "true", True).when(text == "false", False).otherwise(_cast_match(text, _FLAG, "boolean"))
 
 
 def as_measure(text: Text) -> Column:
-    """A payroll figure: a number, or a flag as 1 or 0.
-
-    There are several on every payslip line, so the usual spellings take a short cut.
-    """
+    """A payroll figure: a number, or a flag as 1 or 0."""
     text = column(text)
-    usual = F.when(text == "true", 1.0).when(text == "false", 0.0).when(text.rlike(r"^\d{1,15}\z"), text.cast("bigint"))
-    return usual.otherwise(F.coalesce(as_number(text), as_flag(text).cast("double")))
+    flag = F.when(text.rlike(f"^{_SPACE}{_FLAG}"), text.contains("true").cast("double"))
+    return flag.otherwise(as_number(text))
 
 
 def as_date(text: Text) -> Column:
     """The year-month-day that the text starts with, if the calendar has that day."""
-    return _cast_match(text, _DATE, "date")
+    text = column(text)
+    return _if_plain(text, r"[12]\d\d\d-\d\d-\d\d", text.try_cast("date")).otherwise(_cast_match(text, _DATE, "date"))
 
 
 def as_local_time(text: Text) -> Column:

@@ -28,7 +28,9 @@ def column(value: Text) -> Column:
 
 def trimmed(text: Text) -> Column:
     """Text without leading and trailing white space of any kind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = column(text)
+    # Trimming a set of characters is slow, and most text visibly needs none.
+    return F.when(text.rlike(r"^[!-~].*[!-~]\z"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_in(text: Text, *values: str) -> Column:

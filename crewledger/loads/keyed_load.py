@@ -23,18 +23,13 @@ def fed_columns(table: Table) -> list[str]:
     return [name for name in table.columns if name not in AUDIT_COLUMNS]
 
 
-def merge_into(
-    store: Warehouse,
-    table: Table,
-    records: DataFrame,
-    order: Sequence[str],
-    run_date: date,
-    onto: DataFrame | None = None,
-) -> Saved:
+def stamped_upsert(
+    stored: DataFrame, table: Table, records: DataFrame, order: Sequence[str], run_date: date
+) -> DataFrame:
     """Upsert each key's last record in `order`; pass no order if the keys are unique already.
 
     Columns of the table that the records lack are audit columns and get the run time, except that a
-    stored `created_at` stays. Returns the written table with `action`, and the counts of actions.
+    stored `created_at` stays.
     """
     supplied = [name for name in table.columns if name in records.columns]
     stamped = [name for name in table.columns if name not in supplied]
@@ -42,8 +37,13 @@ def merge_into(
         records = latest(records.select(*supplied, *order), table.key, order)
     batch = records.select(*supplied, *(run_time(run_date).alias(name) for name in stamped))
     preserved = [name for name in stamped if name == "created_at"]
-    merged = upsert(store.read_or_empty(table) if onto is None else onto, batch, table.key, preserved)
-    return store.replace(table, merged.select(*table.columns, "action"), **action_counts())
+    return upsert(stored, batch, table.key, preserved).select(*table.columns, "action")
+
+
+def merge_into(store: Warehouse, table: Table, records: DataFrame, order: Sequence[str], run_date: date) -> Saved:
+    """Write a stamped upsert of typed records; return the table with `action`, and the actions' counts."""
+    merged = stamped_upsert(store.read_or_empty(table), table, records, order, run_date)
+    return store.replace(table, merged, **action_counts())
 
 
 def load_records(
@@ -53,7 +53,6 @@ def load_records(
     order: Sequence[str],
     run_date: date,
     skip: Column | None = None,
-    onto: DataFrame | None = None,
     **measures: Column,
 ) -> Saved:
     """Merge the raw records that fit the table, and file those that don't as dead letters.
@@ -66,7 +65,7 @@ def load_records(
         conform(records, table), skipped=F.count_if(skip), rejected=F.count_if(~skip & ~is_valid()), **measures
     )
     offered = checked.where(~skip)
-    writes = [lambda: merge_into(store, table, offered.where(is_valid()), order, run_date, onto)]
+    writes = [lambda: merge_into(store, table, offered.where(is_valid()), order, run_date)]
     if counts["rejected"]:
         writes.append(lambda: file_dead_letters(store, offered, table, run_date))
     rows, actions = in_parallel(store.spark, *writes)[0]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.clock import DEFAULT_RUN_DATE, run_time
-from crewledger.functions.parsing import as_flag, as_number, as_truncated, as_whole
+from crewledger.functions.parsing import as_flag, as_number, as_truncated, as_type, as_whole
 from crewledger.functions.text import clean_text
 from crewledger.loads.areas import load_areas
 from crewledger.loads.employees import has_account
@@ -28,33 +28,60 @@ from crewledger.schemas import (
 )
 from crewledger.session import in_parallel, materialize
 from crewledger.sources.dead_letters import file_dead_letters
-from crewledger.sources.pages import PAGE_ORDER, complete_pages, parse_records, read_feed, register_extracts
-from crewledger.sources.warehouse import Source, updating
+from crewledger.sources.pages import (
+    PAGE_ORDER,
+    complete_pages,
+    parse_records,
+    read_feed,
+    register_extracts,
+    text_schema,
+)
+from crewledger.sources.warehouse import Source, Warehouse, updating
 from crewledger.table import Field, Table, fields
 
-AREAS_PERU = replace(AREAS, name="areas_peru", entity="areas_peru")
+AREAS_PERU = replace(AREAS, name="areas_peru")
+
+_CORE_FIELDS = [
+    Field("document_number", required=True),
+    Field("document_type"),
+    *fields("bigint", "id", "person_id"),
+    *fields("string", "full_name", "email", "province", "status"),
+    Field("active_since", "date"),
+    *fields("string", "account_number", "payment_currency", "education_status"),
+    Field("private_role", "boolean"),
+    Field("name_role"),
+    Field("area_id", "bigint"),
+    Field("base_wage", "int"),
+    Field("id_boss", "bigint"),
+    Field("dni_boss"),
+]
 
 EMPLOYEES_PERU = Table(
     "employees_peru",
     [
-        Field("document_number", required=True),
-        Field("document_type"),
-        *fields("bigint", "id", "person_id"),
-        *fields("string", "full_name", "email", "province", "status"),
-        Field("active_since", "date"),
-        *fields("string", "account_number", "payment_currency", "education_status"),
-        Field("private_role", "boolean"),
-        Field("name_role"),
-        Field("area_id", "bigint"),
-        Field("base_wage", "int"),
-        Field("id_boss", "bigint"),
-        Field("dni_boss"),
+        *_CORE_FIELDS,
+        *fields("string", "personal_email", "phone", "address", "district"),
+        *fields("string", "gender", "nationality", "civil_status", "university", "degree"),
+        *fields("string", "bank", "account_type", "payment_method"),
+        *fields("string", "health_company", "pension_regime", "pension_fund", "afc", "retirement_regime"),
+        *fields("string", "termination_reason", "cost_center", "contract_type"),
+        Field("retired", "boolean"),
+        *fields("date", "birthday", "start_date", "end_date", "active_until", "progressive_vacations_start"),
         Field("updated_at", "timestamp_ntz"),
     ],
     key=["document_number"],
 )
 
-_PAYSLIP_IDS = ("seq", "load_period", "liquidacion_id", "employee_id", "document_number")
+# The columns that a record keeps inside `current_job`.
+_JOB_PATHS = {
+    **{name: name for name in ("area_id", "base_wage", "start_date", "end_date", "cost_center", "contract_type")},
+    "name_role": "role.name",
+    "id_boss": "boss.id",
+    "dni_boss": "boss.document_number",
+}
+
+_PAYSLIP_IDS = ("load_period", "liquidacion_id", "employee_id", "document_number")
+_LINE_TOTALS = ("line_count", "line_earnings")
 
 SETTLEMENTS_PERU = Table(
     "settlements_peru",
@@ -73,12 +100,11 @@ SETTLEMENT_ITEMS_PERU = Table(
     filed_by="load_period",
 )
 
-_EMPLOYEE_SCHEMA = """
-    id string, person_id string, document_type string, document_number string, full_name string,
-    email string, province string, status string, active_since string, account_number string,
-    payment_currency string, education_status string, private_role string,
+_EMPLOYEE_SCHEMA = f"""
+    {text_schema(name for name in fed_columns(EMPLOYEES_PERU) if name not in _JOB_PATHS)},
     current_job struct<
-        area_id: string, base_wage: string,
+        area_id: string, base_wage: string, start_date: string, end_date: string,
+        cost_center: string, contract_type: string,
         role: struct<name: string>, boss: struct<id: string, document_number: string>>"""
 
 _PAYSLIP_SCHEMA = Table(
@@ -87,19 +113,20 @@ _PAYSLIP_SCHEMA = Table(
 
 
 def _flatten_employees(records: DataFrame) -> DataFrame:
-    return records.withColumns(
-        {
-            "id": as_whole("id"),
-            "person_id": as_whole("person_id"),
-            "account_number": clean_text("account_number"),
-            "private_role": as_flag("private_role"),
-            "name_role": F.col("current_job.role.name"),
-            "area_id": as_whole("current_job.area_id"),
-            "base_wage": as_truncated("current_job.base_wage").try_cast("int"),
-            "id_boss": as_whole("current_job.boss.id"),
-            "dni_boss": F.col("current_job.boss.document_number"),
-        }
-    ).select(*PAGE_ORDER, "load_period", *fed_columns(EMPLOYEES_PERU))
+    """Only an unreadable `active_since` rejects a record; other unreadable values just become null."""
+    flat = records.selectExpr(
+        *PAGE_ORDER,
+        "load_period",
+        *(name for name in fed_columns(EMPLOYEES_PERU) if name not in _JOB_PATHS),
+        *(f"current_job.{path} as {name}" for name, path in _JOB_PATHS.items()),
+    )
+    lenient = {
+        field.name: as_type(field.name, field.type)
+        for field in EMPLOYEES_PERU.fields
+        if field.type in ("bigint", "boolean", "date") and field.name != "active_since"
+    }
+    tidied = {"account_number": clean_text("account_number"), "base_wage": as_truncated("base_wage").try_cast("int")}
+    return flat.withColumns(lenient | tidied)
 
 
 def sync_peru_staff(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -118,7 +145,7 @@ def sync_peru_staff(spark: SparkSession, source: Source, run_date: date = DEFAUL
         placed = null_unknown_areas(resolve_duplicates(payable, person, PAGE_ORDER), areas)
         employees, counts = load_records(store, EMPLOYEES_PERU, placed, PAGE_ORDER, run_date)
         store.report("sync_employees_peru", **counts)
-    columns = fed_columns(EMPLOYEES_PERU)
+    columns = [field.name for field in _CORE_FIELDS]
     columns.insert(columns.index("area_id") + 1, "area_name")
     return employees.join(areas.selectExpr("id as area_id", "name as area_name"), "area_id", "left").select(columns)
 
@@ -132,39 +159,44 @@ def _extracts_in_force(extracts: DataFrame) -> DataFrame:
     return extracts.join(chosen, ["load_period", "batch_date"], "left_semi")
 
 
+def _read_payslips(store: Warehouse) -> DataFrame:
+    """The raw payslips of the extracts in force, with typed ids and the totals of their lines."""
+    responses = store.read(API_PAGES).where(F.col("feed") == "payroll_peru").dropna(subset=["load_period"])
+    pages = complete_pages(responses, _extracts_in_force(register_extracts(store, responses)))
+    earnings = F.aggregate(
+        F.filter("lines_settlement", lambda line: line["type"] == EARNING),
+        F.lit(0.0),
+        lambda so_far, line: so_far + F.coalesce(as_number(line["amount"]), F.lit(0.0)),
+    )
+    return parse_records(pages, _PAYSLIP_SCHEMA).withColumns(
+        {
+            "liquidacion_id": as_whole("liquidacion_id"),
+            "employee_id": as_whole("employee_id"),
+            "line_count": F.coalesce(F.array_size("lines_settlement"), F.lit(0)),
+            "line_earnings": F.coalesce(earnings, F.lit(0.0)),
+        }
+    )
+
+
 def load_peru_payroll(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Replace the headers and lines of each month that was fetched whole; return the new headers.
 
     A month whose fetches were all empty or incomplete keeps what it had.
     """
     with updating(spark, source) as store:
-        responses = store.read(API_PAGES).where(F.col("feed") == "payroll_peru").dropna(subset=["load_period"])
-        pages = complete_pages(responses, _extracts_in_force(register_extracts(store, responses)))
-        records = parse_records(pages, _PAYSLIP_SCHEMA).withColumns(
-            {"liquidacion_id": as_whole("liquidacion_id"), "employee_id": as_whole("employee_id")}
-        )
-        earnings = F.aggregate(
-            F.filter("lines_settlement", lambda line: line["type"] == EARNING),
-            F.lit(0.0),
-            lambda so_far, line: so_far + F.coalesce(as_number(line["amount"]), F.lit(0.0)),
-        )
-        line_totals = {
-            "line_count": F.coalesce(F.array_size("lines_settlement"), F.lit(0)),
-            "line_earnings": F.coalesce(earnings, F.lit(0.0)),
-        }
         payslips, found = materialize(
-            records.withColumns(line_totals),
+            _read_payslips(store),
             months=F.collect_set(F.col("load_period").cast("string")),
             rejected=F.count_if(F.col("employee_id").isNull()),
         )
-        headers = payslip_headers(payslips, [*_PAYSLIP_IDS, "pos", *line_totals], F.col("raw"), as_number)
+        headers = payslip_headers(payslips, ["seq", "pos", *_PAYSLIP_IDS, *_LINE_TOTALS], F.col("raw"), as_number)
         headers = headers.withColumns({"cerrada": as_flag("cerrada"), "created_at": run_time(run_date)})
         checked = conform(headers, SETTLEMENTS_PERU)
-        accepted = checked.where(is_valid()).select(*SETTLEMENTS_PERU.columns, *line_totals)
+        accepted = checked.where(is_valid()).select(*SETTLEMENTS_PERU.columns, *_LINE_TOTALS)
         lines = payslip_lines(payslips, _PAYSLIP_IDS).withColumn("create_at", run_time(run_date))
         writes = [
-            lambda: store.replace_parts(SETTLEMENTS_PERU, accepted, found["months"]),
-            lambda: store.replace_parts(SETTLEMENT_ITEMS_PERU, SETTLEMENT_ITEMS_PERU.shape(lines), found["months"]),
+            partial(store.replace_parts, SETTLEMENTS_PERU, accepted, found["months"]),
+            partial(store.replace_parts, SETTLEMENT_ITEMS_PERU, SETTLEMENT_ITEMS_PERU.shape(lines), found["months"]),
         ]
         if found["rejected"]:
             writes.append(partial(file_dead_letters, store, checked, SETTLEMENTS_PERU, run_date, "liquidacion_id"))
@@ -176,6 +208,5 @@ def load_peru_payroll(spark: SparkSession, source: Source, run_date: date = DEFA
             lines=items.measures["rows"],
             rejected=found["rejected"],
         )
-    return written.rows.select(
-        *_PAYSLIP_IDS[1:], "pay_period", "ingreso_bruto", "liquido_a_pagar", "cerrada", *line_totals
-    )
+    shown = (*_PAYSLIP_IDS, "pay_period", "ingreso_bruto", "liquido_a_pagar", "cerrada", *_LINE_TOTALS)
+    return written.rows.select(*shown)

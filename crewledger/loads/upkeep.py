@@ -48,7 +48,8 @@ def legacy_incidents(incidents: DataFrame, employees: DataFrame) -> DataFrame:
 
 def add_duration_column(store: Warehouse) -> bool:
     """Give the stored legacy table its duration column; return False if it has one already."""
-    if all(DURATION in store.spark.read.parquet(folder).columns for folder in store.folders(LEGACY_INCIDENTS)):
+    folders = store.parts(LEGACY_INCIDENTS).values()
+    if folders and all(DURATION in store.spark.read.parquet(folder).columns for folder in folders):
         return False
     duration = F.coalesce(DURATION, inclusive_days("fecha_inicio", "fecha_fin"))
     store.replace(LEGACY_INCIDENTS, store.read(LEGACY_INCIDENTS).withColumn(DURATION, duration))

@@ -24,7 +24,7 @@ _UNSET_DATES = ("", "0000-00-00")
 
 def tidy_vacations(records: DataFrame) -> DataFrame:
     """Blank the dates that are not set and make half days whole. Other junk stays, to be rejected."""
-    whole_days = F.round(as_number("working_days")).cast("string")
+    whole_days = F.round(as_number("working_days")).try_cast("bigint").cast("string")
     return records.withColumns(
         {
             "working_days": F.coalesce(whole_days, "working_days"),

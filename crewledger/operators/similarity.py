@@ -13,6 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.session import materialize
+
 MAX_EDITS = 2
 
 
@@ -31,7 +33,8 @@ def near_pairs(rows: DataFrame, within: Sequence[str], text: str, pieces: int =
         for shift in ([0] if second == first + 1 else range(growth - 1, 2))
     ]
     distinct = rows.distinct()
-    shorter = _keyed(distinct, within, text, pieces, as_shorter, "a")
+    # Spark's estimate ignores that rows multiply here, so it gets to see the true size before it joins.
+    shorter = materialize(_keyed(distinct, within, text, pieces, as_shorter, "a")).rows
     longer = _keyed(distinct, within, text, pieces, as_longer, "b")
     a, b = F.col("a"), F.col("b")
     candidates = shorter.join(longer, "key").where((F.length(a[text]) < F.length(b[text])) | (a < b))

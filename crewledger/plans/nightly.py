@@ -57,12 +57,12 @@ TABLES = (
 
 
 class Step(NamedTuple):
-    """A job, the steps that must succeed before it, and whether once a month is enough."""
+    """A job, the steps that must succeed before it, and whether its last run will do for the month."""
 
     name: str
     job: Callable[[SparkSession, Warehouse], object]
     needs: Sequence[str] = ()
-    monthly: bool = False
+    lasts_the_month: Callable[[Warehouse], bool] = lambda store: False
 
 
 class RunFailed(RuntimeError):
@@ -81,6 +81,11 @@ def _take_over(spark: SparkSession, store: Warehouse) -> None:
     in_parallel(spark, *(partial(store.take_over, table) for table in filed))
 
 
+def _payroll_was_reloaded(store: Warehouse) -> bool:
+    """A night without a sound extract changes nothing, so the next one has to try again."""
+    return store.note("replace_payroll_month", {}).get("reloaded", False)
+
+
 def nightly_steps(run_date: date) -> list[Step]:
     """The steps of one night, each after those it needs."""
 
@@ -92,7 +97,7 @@ def nightly_steps(run_date: date) -> list[Step]:
 
     return [
         Step("create_tables", _create_missing),
-        Step("payroll", dated(replace_payroll_month), ["create_tables"], monthly=True),
+        Step("payroll", dated(replace_payroll_month), ["create_tables"], _payroll_was_reloaded),
         Step("areas", dated(sync_areas), ["create_tables"]),
         Step("replay_areas", replay(schemas.AREAS), ["areas"]),
         Step("employees", dated(sync_employees), ["replay_areas"]),
@@ -118,7 +123,7 @@ def _run_step(store: Warehouse, step: Step, run_date: date, needed: list[Future]
     outcomes = {future.result()["outcome"] for future in needed}
     note = f"step/{step.name}"
     last = store.note(note, {})
-    period = f"{run_date:%Y-%m}" if step.monthly else str(run_date)
+    period = f"{run_date:%Y-%m}" if step.lasts_the_month(store) else str(run_date)
     if last.get("outcome") == DONE and last["run_date"].startswith(period):
         return {**last, "outcome": SKIPPED}
 

@@ -140,16 +140,17 @@ def vacation_incident_overlaps(spark: SparkSession, source: Source) -> DataFrame
     vacations = clip(vacations)
     month = F.col("period")
     starts_here = month == MONTH.number("start_date")
-    # Incidents with the same days in a month become one row, so a vacation meets at most about 500.
+    # Equal vacations, and incidents with the same days in a month, become one row each. The calendar
+    # then bounds the comparisons, however many of both one employee has.
     shapes = (
         split_by_period(clip(incidents, last=vacations.agg(F.max("end_date")).scalar()), MONTH)
         .groupBy("employee_id", "period", F.col("days").alias("incident_days"), starts_here.alias("incident_starts"))
         .agg(F.count("*").alias("copies"), F.min("id").alias("lowest_id"))
     )
     shared = F.col("days").bitwiseAND(F.col("incident_days"))
-    vacation = ["id", "employee_id", "start_date", "end_date"]
+    vacation = ["employee_id", "start_date", "end_date"]
     by_month = (
-        split_by_period(vacations, MONTH)
+        split_by_period(vacations.select(*vacation).distinct(), MONTH)
         .withColumn("vacation_starts", starts_here)
         .transform(lookup, shapes, ["employee_id", "period"], "inner")
         .where(shared != 0)
@@ -162,16 +163,13 @@ def vacation_incident_overlaps(spark: SparkSession, source: Source) -> DataFrame
             F.bit_count(F.bit_or(shared).bitwiseAND(MONTH.weekdays(month))).alias("weekdays"),
         )
     )
-    return (
-        by_month.groupBy(*vacation)
-        .agg(
-            F.sum("incidents").alias("incidents"),
-            F.min("lowest_id").alias("first_incident_id"),
-            F.sum("days").cast("int").alias("overlap_days"),
-            F.sum("weekdays").cast("int").alias("overlap_weekdays"),
-        )
-        .withColumnRenamed("id", "vacation_id")
+    overlaps = by_month.groupBy(*vacation).agg(
+        F.sum("incidents").alias("incidents"),
+        F.min("lowest_id").alias("first_incident_id"),
+        F.sum("days").cast("int").alias("overlap_days"),
+        F.sum("weekdays").cast("int").alias("overlap_weekdays"),
     )
+    return lookup(vacations.selectExpr("id as vacation_id", *vacation), overlaps, vacation, "inner")
 
 
 def unworked_days_check(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,6 +5,7 @@ Each refresh replaces its report whole, so a failed one leaves the old report in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from crewledger.clock import DEFAULT_RUN_DATE, run_time
 from crewledger.functions.periods import MONTH, WEEK, Period, inclusive_days
 from crewledger.functions.totals import total
-from crewledger.operators.coverage import clip, covered_days, headcount_by_period
+from crewledger.operators.coverage import clip, covered_days, headcount_by_period, split_by_period
 from crewledger.operators.keyed import union_all
 from crewledger.operators.staff import employments
 from crewledger.schemas import AREAS, AUDIT_COLUMNS, EMPLOYEES, INCIDENTS
-from crewledger.sources.warehouse import Source, updating
+from crewledger.session import small_frame
+from crewledger.sources.warehouse import Source, Warehouse, updating
 from crewledger.table import Field, Table, fields
 
 ABSENTEEISM_REPORT = Table(
@@ -84,21 +86,26 @@ def absenteeism_report(employees: DataFrame, incidents: DataFrame, run_date: dat
     )
 
 
-def _area_attendance(
-    employees: DataFrame, areas: DataFrame, incidents: DataFrame, period: Period, run_date: date
-) -> DataFrame:
+def _area_attendance(store: Warehouse, period: Period, run_date: date, holidays: Sequence[date]) -> DataFrame:
     """Per area name and period with anyone employed: `headcount`, `people` absent and `lost_days`.
 
-    A lost day is a weekday on which someone was employed and inside an incident, counted once.
+    A lost day is a working day on which someone was employed and inside an incident, counted once.
     """
-    named = areas.dropna(subset=["name"]).selectExpr("id as area_id", "name as area", "cost_center")
-    staff = employments(employees, run_date, "area_id").join(named, "area_id")
     number = F.col("period")
-    workable = period.days_between(number, "start_date", "end_date").bitwiseAND(period.weekdays(number))
+    closed = small_frame(store.spark, "start_date date, end_date date", zip(holidays, holidays))
+    days_off = split_by_period(closed, period).groupBy("period").agg(F.bit_or("days").alias("days_off"))
+    working_days = period.weekdays(number).bitwiseAND(F.bitwise_not(F.coalesce("days_off", F.lit(0))))
+    due = period.days_between(number, "start_date", "end_date").bitwiseAND(working_days)
+
+    named = store.read(AREAS).dropna(subset=["name"]).selectExpr("id as area_id", "name as area", "cost_center")
+    staff = employments(store.read(EMPLOYEES), run_date, "area_id").join(named, "area_id")
     absences = (
-        covered_days(clip(incidents, last=F.lit(run_date)), period)
+        covered_days(clip(store.read(INCIDENTS), last=F.lit(run_date)), period)
         .join(staff, "employee_id")
-        .select("area", "period", F.bit_count(F.col("days").bitwiseAND(workable)).alias("lost"))
+        .join(days_off, "period", "left")
+        .select("area", "period", F.bit_count(F.col("days").bitwiseAND(due)).alias("lost"))
+        .groupBy("area", "period")
+        .agg(F.count_if(F.col("lost") > 0).alias("people"), F.sum("lost").alias("lost_days"))
     )
     return (
         union_all([headcount_by_period(staff, ["area", "cost_center"], period), absences])
@@ -106,53 +113,18 @@ def _area_attendance(
         .agg(
             F.sum("headcount").alias("headcount"),
             F.min("cost_center").alias("cost_center"),
-            F.count_if(F.col("lost") > 0).alias("people"),
-            total("lost").alias("lost_days"),
+            total("people").alias("people"),
+            total("lost_days").alias("lost_days"),
         )
         .where(F.col("headcount") > 0)
-        .withColumns({"first_day": period.start(number), "weekdays": F.bit_count(period.weekdays(number))})
-        .withColumn("capacity", F.col("weekdays") * F.col("headcount"))
+        .join(days_off, "period", "left")
+        .withColumns({"first_day": period.start(number), "working_days": F.bit_count(working_days)})
+        .withColumn("capacity", F.col("working_days") * F.col("headcount"))
     )
 
 
 def _percent(part: Column, whole: str) -> Column:
-    return 100 * part / F.col(whole)
-
-
-def absence_kpi_monthly(employees: DataFrame, areas: DataFrame, incidents: DataFrame, run_date: date) -> DataFrame:
-    """Headcount, capacity in working days and the share of both lost to absence, per month and area."""
-    return _area_attendance(employees, areas, incidents, MONTH, run_date).select(
-        F.col("first_day").alias("mes"),
-        "area",
-        F.date_format("first_day", "yyyy-MM").alias("periodo"),
-        "cost_center",
-        F.col("headcount").alias("dotacion_teorica"),
-        F.col("weekdays").alias("dias_habiles_mes"),
-        F.col("capacity").alias("dias_habiles_dotacion"),
-        F.col("people").alias("personas_con_inasistencia"),
-        F.col("lost_days").alias("dias_totales_inasistencia"),
-        _percent(F.col("people"), "headcount").alias("pct_dotacion_afectada"),
-        _percent(F.col("lost_days"), "capacity").alias("pct_dias_perdidos"),
-    )
-
-
-def absence_kpi_weekly(employees: DataFrame, areas: DataFrame, incidents: DataFrame, run_date: date) -> DataFrame:
-    """People absent and present and the working days lost, per Monday-to-Sunday week and area."""
-    present = F.col("headcount") - F.col("people")
-    return _area_attendance(employees, areas, incidents, WEEK, run_date).select(
-        F.col("first_day").alias("semana_inicio"),
-        "area",
-        F.date_add("first_day", 6).alias("semana_fin"),
-        F.ceil(F.dayofmonth("first_day") / 7).cast("int").alias("semana_del_mes"),
-        F.col("headcount").alias("dotacion_teorica"),
-        F.col("weekdays").alias("dias_habiles_semana"),
-        F.col("people").alias("personas_ausentes"),
-        present.alias("personas_presentes"),
-        F.col("lost_days").alias("dias_ausencia"),
-        _percent(F.col("people"), "headcount").alias("pct_ausente"),
-        _percent(present, "headcount").alias("pct_presente"),
-        _percent(F.col("lost_days"), "capacity").alias("pct_dias_perdidos"),
-    )
+    return F.try_divide(100 * part, whole)
 
 
 def refresh_absenteeism_report(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -163,15 +135,51 @@ def refresh_absenteeism_report(spark: SparkSession, source: Source, run_date: da
         return store.replace(ABSENTEEISM_REPORT, stamped).rows.drop(*AUDIT_COLUMNS)
 
 
-def refresh_absence_kpi_monthly(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Rebuild the stored monthly headcount and lost-day indicators per area."""
+def refresh_absence_kpi_monthly(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, holidays: Sequence[date] = ()
+) -> DataFrame:
+    """Rebuild the monthly headcount and capacity per area, with the share of each lost to absence.
+
+    Working days are Monday to Friday, less any `holidays`.
+    """
     with updating(spark, source) as store:
-        inputs = map(store.read, (EMPLOYEES, AREAS, INCIDENTS))
-        return store.replace(KPI_MONTHLY, absence_kpi_monthly(*inputs, run_date)).rows
+        report = _area_attendance(store, MONTH, run_date, holidays).select(
+            F.col("first_day").alias("mes"),
+            "area",
+            F.date_format("first_day", "yyyy-MM").alias("periodo"),
+            "cost_center",
+            F.col("headcount").alias("dotacion_teorica"),
+            F.col("working_days").alias("dias_habiles_mes"),
+            F.col("capacity").alias("dias_habiles_dotacion"),
+            F.col("people").alias("personas_con_inasistencia"),
+            F.col("lost_days").alias("dias_totales_inasistencia"),
+            _percent(F.col("people"), "headcount").alias("pct_dotacion_afectada"),
+            _percent(F.col("lost_days"), "capacity").alias("pct_dias_perdidos"),
+        )
+        return store.replace(KPI_MONTHLY, report).rows
+
 
+def refresh_absence_kpi_weekly(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, holidays: Sequence[date] = ()
+) -> DataFrame:
+    """Rebuild the people absent and present and the days lost per Monday-to-Sunday week and area.
 
-def refresh_absence_kpi_weekly(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Rebuild the stored weekly presence and lost-day indicators per area."""
+    Working days are Monday to Friday, less any `holidays`.
+    """
+    present = F.col("headcount") - F.col("people")
     with updating(spark, source) as store:
-        inputs = map(store.read, (EMPLOYEES, AREAS, INCIDENTS))
-        return store.replace(KPI_WEEKLY, absence_kpi_weekly(*inputs, run_date)).rows
+        report = _area_attendance(store, WEEK, run_date, holidays).select(
+            F.col("first_day").alias("semana_inicio"),
+            "area",
+            F.date_add("first_day", 6).alias("semana_fin"),
+            F.ceil(F.dayofmonth("first_day") / 7).cast("int").alias("semana_del_mes"),
+            F.col("headcount").alias("dotacion_teorica"),
+            F.col("working_days").alias("dias_habiles_semana"),
+            F.col("people").alias("personas_ausentes"),
+            present.alias("personas_presentes"),
+            F.col("lost_days").alias("dias_ausencia"),
+            _percent(F.col("people"), "headcount").alias("pct_ausente"),
+            _percent(present, "headcount").alias("pct_presente"),
+            _percent(F.col("lost_days"), "capacity").alias("pct_dias_perdidos"),
+        )
+        return store.replace(KPI_WEEKLY, report).rows

@@ -100,7 +100,7 @@ INCIDENTS = Table(
         Field("created_at", "timestamp_ntz"),
     ],
     key=["id"],
-    entity="consolidado_incidencias",
+    alias="consolidado_incidencias",
 )
 
 VACATIONS = Table(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -24,7 +23,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time to build a wide plan.
+    # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The nightly run has several hundred distinct stages, far more than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -34,6 +33,8 @@ SESSION_SETTINGS = {
     ),
 }
 
+_APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
+
 
 class Saved(NamedTuple):
     """Rows read back from where they were saved, and the aggregates measured on the way."""
@@ -55,7 +56,10 @@ def is_local(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path under `spark.checkpoint.dir` that lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
+    owner = (spark.sparkContext.applicationId, _shared_folder(spark))
+    if owner not in _APPLICATION_FOLDERS:
+        _APPLICATION_FOLDERS[owner] = files.make_temporary_folder(spark, owner[1], "crewledger")
+    return f"{_APPLICATION_FOLDERS[owner]}/{uuid.uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -70,11 +74,6 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-@functools.cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent, "crewledger")
-
-
 def measuring(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action computes in passing. `rows` is always counted."""
     observation = Observation()
@@ -82,13 +81,13 @@ def measuring(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFram
     return rows.observe(observation, *named), observation
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None, /, **measures: Column) -> Saved:
+def materialize(rows: DataFrame, /, **measures: Column) -> Saved:
     """Compute `rows` once into shared scratch space and continue from the files.
 
     Later steps read only the columns they need, and Spark picks their join strategy from the true
-    size of the files instead of an estimate. `spark` is the session to continue in, if it is another.
+    size of the files instead of an estimate.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark)
     observed, observation = measuring(rows, measures)
     observed.write.parquet(folder)

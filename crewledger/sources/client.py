@@ -7,6 +7,7 @@ on which the package is not installed.
 from __future__ import annotations
 
 import json
+import re
 import time
 import urllib.error
 import urllib.request
@@ -14,7 +15,7 @@ from collections.abc import Callable, Iterator
 from http.client import HTTPException
 from itertools import count
 from typing import NamedTuple
-from urllib.parse import parse_qsl, urlencode, urljoin, urlsplit
+from urllib.parse import parse_qsl, urlencode
 
 # Payroll is read by page number and ends at the first page that is not full. Other feeds link each
 # page to the next.
@@ -64,24 +65,26 @@ class Attempt(NamedTuple):
 
 
 def http_get(request: Request, timeout: float = 30) -> Reply:
-    """The transport for a live source."""
-    call = urllib.request.Request(request.url)
-    if request.token:
-        call.add_unredirected_header(TOKEN_HEADER, request.token)
+    """The transport for a live source. It follows web links only, never one to a local file."""
+    if not request.url.startswith(("https://", "http://")):
+        return Reply()
     try:
+        call = urllib.request.Request(request.url)
+        if request.token:
+            call.add_unredirected_header(TOKEN_HEADER, request.token)
         with urllib.request.urlopen(call, timeout=timeout) as response:
             return Reply(response.status, response.read().decode(errors="replace"))
     except urllib.error.HTTPError as refusal:
         return Reply(refusal.code)
-    except (OSError, HTTPException):
+    except (OSError, ValueError, HTTPException):
         return Reply()
 
 
 def with_query(url: str, **values: object) -> str:
     """The URL with some query parameters set."""
-    parts = urlsplit(url)
-    query = {**dict(parse_qsl(parts.query, keep_blank_values=True)), **values}
-    return parts._replace(query=urlencode(query)).geturl()
+    address, _, query = url.partition("?")
+    query = urlencode({**dict(parse_qsl(query, keep_blank_values=True)), **values})
+    return f"{address}?{query}" if query else address
 
 
 def walk_extract(
@@ -91,7 +94,7 @@ def walk_extract(
     url = first_url
     for page in count(1):
         # The source supplies the links, so the token goes only to the host that the caller named.
-        request = Request(page, url, token if urlsplit(url)[:2] == urlsplit(first_url)[:2] else None)
+        request = Request(page, url, token if _origin(url) == _origin(first_url) else None)
         for attempt in range(1, policy.tries + 1):
             reply = transport(request)
             envelope = _read_envelope(reply)
@@ -127,7 +130,13 @@ def _next_url(feed: str, request: Request, envelope: dict) -> str | None:
         return with_query(request.url, page=request.page + 1) if len(envelope["data"]) >= PAGE_SIZE else None
     pagination = envelope.get("pagination")
     link = pagination.get("next") if isinstance(pagination, dict) else None
-    return None if link is None or link == "" else urljoin(request.url, str(link))
+    if link is None or link == "":
+        return None
+    return _origin(request.url) + link if str(link).startswith("/") else str(link)
+
+
+def _origin(url: str) -> str:
+    return re.match(r"(?:[^/?#]*//)?[^/?#]*", url).group()
 
 
 def play_back(saved: Iterator[dict]) -> Transport:

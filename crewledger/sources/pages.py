@@ -26,7 +26,15 @@ from crewledger.table import Field, Table, fields
 log = logging.getLogger(__name__)
 
 EXTRACT = [field.name for field in EXTRACT_FIELDS]
-PAGE_ORDER = ["batch_date", "extract_id", "page", "pos", "seq"]
+
+# The order in which records apply. `pos` is the place on the page, and `seq` the page's response id.
+PAGE_ORDER_FIELDS = [
+    Field("batch_date", "date"),
+    Field("extract_id", "bigint"),
+    *fields("int", "page", "pos"),
+    Field("seq", "bigint"),
+]
+PAGE_ORDER = [field.name for field in PAGE_ORDER_FIELDS]
 
 EXTRACTS = Table(
     "extracts",
@@ -36,7 +44,7 @@ EXTRACTS = Table(
         Field("complete", "boolean"),
         Field("has_records", "boolean"),
     ],
-    filed_by="feed",
+    filed_by="concat(feed, '-', batch_date)",
 )
 
 _PAGES_PER_BLOCK = 256

@@ -22,7 +22,6 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crewledger.session import Saved, measuring, scratch_folder
 from crewledger.sources import files
@@ -63,51 +62,36 @@ class Warehouse:
         """Whether writes are being held back until an `update` block ends."""
         return self._draft is not None
 
+    def has(self, table: Table) -> bool:
+        """Whether the table exists in the output or the input."""
+        return table.name in self._state()["tables"] or self._in_input(table)
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows in its declared schema."""
         if not self.has(table):
             raise FileNotFoundError(f"Table {table.name} is in neither the input nor the output.")
-        entry = self._entry(table)
-        if entry is None:
-            return self._read_input(table)
-        written = self._read_folders(table, self.folders(table))
-        if entry["whole"] or not self._in_input(table):
-            return written
-        untouched = self._read_input(table).where(~table.part.isin(list(entry["parts"])))
-        return written.unionByName(untouched)
+        return self.read_or_empty(table)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """As `read`, but a table that does not exist yet has no rows."""
-        return self.read(table) if self.has(table) else table.empty(self.spark)
+        entry = self._entry(table)
+        return self._combine(table, entry["parts"].values(), self._left_in_input(table, entry))
 
     def read_parts(self, table: Table, parts: Iterable[str]) -> DataFrame:
         """The rows of some parts of a filed table, without opening the other parts' folders."""
-        entry = self._entry(table) or {"whole": False, "parts": {}}
-        parts = list(parts)
-        written = self._read_folders(table, self.folders(table, parts))
-        unwritten = [part for part in parts if part not in entry["parts"]]
-        if entry["whole"] or not unwritten or not self._in_input(table):
-            return written
-        return written.unionByName(self._read_input(table).where(table.part.isin(unwritten)))
-
-    def has(self, table: Table) -> bool:
-        """Whether the table exists in the output or the input."""
-        return self._entry(table) is not None or self._in_input(table)
+        entry, parts = self._entry(table), list(parts)
+        given = None if set(parts) <= entry["parts"].keys() else self._left_in_input(table, entry)
+        wanted = None if given is None else given.where(table.part.isin(parts))
+        return self._combine(table, map(entry["parts"].get, parts), wanted)
 
     def parts(self, table: Table) -> dict[str, str]:
         """The written parts of a table that hold rows, each with its folder."""
-        entry = self._entry(table) or {"parts": {}}
-        return {part: f"{self.output}/{folder}" for part, folder in entry["parts"].items() if folder}
-
-    def folders(self, table: Table, parts: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the table's written rows, or those of some parts."""
-        current = self.parts(table)
-        return [current[part] for part in (current if parts is None else parts) if part in current]
+        return {part: f"{self.output}/{folder}" for part, folder in self._entry(table)["parts"].items() if folder}
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that are no longer current. They may be removed while no job runs."""
         home = f"{self.output}/{table.name}"
-        used = {folder.removeprefix(f"{home}/").partition("/")[0] for folder in self.folders(table)}
+        used = {folder.removeprefix(f"{home}/").partition("/")[0] for folder in self.parts(table).values()}
         written = files.list_names(self.spark, home) if files.exists(self.spark, home) else []
         return [f"{home}/{name}" for name in sorted(written) if name not in used]
 
@@ -142,10 +126,10 @@ class Warehouse:
 
     def take_over(self, table: Table) -> None:
         """Copy the parts that only the input holds, so that the output has the whole table."""
-        entry = self._entry(table) or {"whole": False, "parts": {}}
-        if entry["whole"] or not self._in_input(table):
+        given = self._left_in_input(table, self._entry(table))
+        if given is None:
             return
-        _, copied = self._write(table, self._read_input(table).where(~table.part.isin(list(entry["parts"]))), {})
+        _, copied = self._write(table, given, {})
 
         def change(state: dict) -> None:
             written = state["tables"].get(table.name, {"parts": {}})["parts"]
@@ -195,8 +179,9 @@ class Warehouse:
     def _state(self) -> dict:
         return self._draft if self.is_draft else self._published()[1]
 
-    def _entry(self, table: Table) -> dict | None:
-        return self._state()["tables"].get(table.name)
+    def _entry(self, table: Table) -> dict:
+        """The folder of each written part (None if emptied), and whether those are the whole table."""
+        return self._state()["tables"].get(table.name, {"whole": False, "parts": {}})
 
     def _change(self, change: Callable[[dict], Any]) -> None:
         with self.update() as draft, _PUBLISHING:
@@ -224,21 +209,30 @@ class Warehouse:
         else:
             observed.write.save(path, table.format)
             parts = {write_id: folder}
-        written = self.spark.read.load(path, table.format, rows.schema).select(rows.columns)
+        written = self.spark.read.load(path, table.format, rows.schema).drop("part")
         return Saved(written, observation.get), parts
 
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, table.format, table.ddl) if folders else table.empty(self.spark)
+    def _combine(self, table: Table, folders: Iterable[str | None], given: DataFrame | None) -> DataFrame:
+        paths = [f"{self.output}/{folder}" for folder in folders if folder]
+        if not paths:
+            return table.empty(self.spark) if given is None else given
+        written = self.spark.read.load(paths, table.format, table.ddl)
+        return written if given is None else written.unionByName(given)
 
     def _in_input(self, table: Table) -> bool:
         if isinstance(self.inputs, str):
             return files.exists(self.spark, f"{self.inputs}/{table.name}.parquet")
         return table.name in self.inputs
 
-    def _read_input(self, table: Table) -> DataFrame:
+    def _left_in_input(self, table: Table, entry: dict) -> DataFrame | None:
+        """The input's rows that no write has replaced, if the input still counts."""
+        if entry["whole"] or not self._in_input(table):
+            return None
         if isinstance(self.inputs, str):
-            return self.spark.read.schema(table.ddl).parquet(f"{self.inputs}/{table.name}.parquet")
-        return table.shape(self.inputs[table.name])
+            given = self.spark.read.schema(table.ddl).parquet(f"{self.inputs}/{table.name}.parquet")
+        else:
+            given = table.shape(self.inputs[table.name])
+        return given.where(~table.part.isin(list(entry["parts"]))) if table.filed_by and entry["parts"] else given
 
 
 Source = Inputs | Warehouse

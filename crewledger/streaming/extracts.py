@@ -16,10 +16,12 @@ from crewledger.clock import DEFAULT_RUN_DATE, run_time
 from crewledger.functions.parsing import as_flag, as_number
 from crewledger.functions.totals import total
 from crewledger.loads import payroll, vacations
-from crewledger.loads.keyed_load import fed_columns, load_records
+from crewledger.loads.keyed_load import fed_columns, stamped_upsert
+from crewledger.operators.validation import conform, valid_records
 from crewledger.schemas import API_PAGES, PAYROLL_FEED, PAYSLIP_HEADER_FIELDS, PAYSLIP_LINE_FIELDS, VACATIONS
 from crewledger.session import in_parallel
-from crewledger.sources.pages import PAGE_ORDER, complete_pages, parse_records, register_extracts
+from crewledger.sources.dead_letters import file_dead_letters
+from crewledger.sources.pages import PAGE_ORDER, PAGE_ORDER_FIELDS, complete_pages, parse_records, register_extracts
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
 from crewledger.streaming.runner import Inbox, drain, read_inbox
 from crewledger.table import Field, Table, fields
@@ -28,6 +30,12 @@ HELD_PAYROLL = replace(PAYROLL_FEED, name="held_payroll")
 HELD_VACATION_PAGES = replace(API_PAGES, name="held_vacation_pages")
 VACATIONS_BEFORE_STREAM = replace(VACATIONS, name="vacations_before_stream")
 
+FETCHED_VACATIONS = Table(
+    "fetched_vacations",
+    [*PAGE_ORDER_FIELDS, *map(VACATIONS.field, fed_columns(VACATIONS)), *fields("string", "error", "payload")],
+    filed_by="batch_date",
+)
+
 _PAYSLIP_IDS = [*fields("bigint", "seq", "liquidacion_id", "employee_id"), Field("rut")]
 
 FETCHED_PAYSLIPS = Table(
@@ -77,6 +85,21 @@ def stream_payroll_months(
     return summary.select("load_period", "batch_date", "payslips", "people", "lines", "gross")
 
 
+def _reread_vacation_days(store: Warehouse, days: list[date], run_date: date) -> bool:
+    """Derive the records of some batch days' complete extracts anew; return whether any are affected."""
+    if not days:
+        return False
+    parts = [str(day) for day in days]
+    had_records = not store.parts(FETCHED_VACATIONS).keys().isdisjoint(parts)
+    held = store.read(HELD_VACATION_PAGES).where(F.col("batch_date").isin(days))
+    pages = complete_pages(held, register_extracts(store, held))
+    records = conform(vacations.recent_vacations(parse_records(pages, vacations.RECORD_SCHEMA)), VACATIONS)
+    checked, counts = store.replace_parts(FETCHED_VACATIONS, records, parts, rejected=F.count("error"))
+    if counts["rejected"]:
+        file_dead_letters(store, checked, VACATIONS, run_date)
+    return had_records or counts["rows"] > 0
+
+
 def stream_vacation_sync(
     spark: SparkSession, source: Source, inbox: Inbox | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -88,14 +111,14 @@ def stream_vacation_sync(
     """
 
     def merge_complete(draft: Warehouse, rows: DataFrame) -> None:
-        if not draft.append(HELD_VACATION_PAGES, rows).measures["rows"]:
+        days = draft.append(HELD_VACATION_PAGES, rows, days=F.collect_set("batch_date")).measures["days"]
+        if not _reread_vacation_days(draft, days, run_date):
             return
         if not draft.has(VACATIONS_BEFORE_STREAM):
             draft.replace(VACATIONS_BEFORE_STREAM, draft.read_or_empty(VACATIONS))
-        held = draft.read(HELD_VACATION_PAGES)
-        pages = complete_pages(held, register_extracts(draft, held))
-        records = vacations.recent_vacations(parse_records(pages, vacations.RECORD_SCHEMA))
-        load_records(draft, VACATIONS, records, PAGE_ORDER, run_date, onto=draft.read(VACATIONS_BEFORE_STREAM))
+        valid = valid_records(draft.read(FETCHED_VACATIONS))
+        merged = stamped_upsert(draft.read(VACATIONS_BEFORE_STREAM), VACATIONS, valid, PAGE_ORDER, run_date)
+        draft.replace(VACATIONS, merged)
 
     store = open_warehouse(spark, source)
     responses = read_inbox(spark, inbox, API_PAGES).where(F.col("feed") == vacations.FEED)

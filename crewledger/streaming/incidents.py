@@ -25,6 +25,8 @@ from crewledger.table import Field, Table, fields
 PENDING = "pending"
 DECISIONS = ("approved", "rejected")
 
+RECEIVED_RECORDS = Table("received_incident_records", [Field("seq", "bigint")])
+
 FIRST_SEEN_INCIDENTS = Table(
     "first_seen_incidents",
     [
@@ -65,14 +67,19 @@ TRAILING_WEEK = Table(
 def stream_incident_sync(
     spark: SparkSession, source: Source, inbox: Inbox | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Apply each delivery to `incidents` by the rules of the nightly load; return the table."""
+    """Apply each delivery to `incidents` by the rules of the nightly load; return the table.
+
+    A copy of a record from an earlier delivery is ignored, since it could undo later corrections.
+    """
 
     def load(draft: Warehouse, rows: DataFrame) -> None:
-        # A stateful stream's own session has adaptive execution off, and could not split a hot key.
-        load_incidents(draft, materialize(rows, spark).rows, run_date)
+        earlier = draft.read_or_empty(RECEIVED_RECORDS)
+        lowest = draft.append(RECEIVED_RECORDS, rows.select("seq"), lowest=F.min("seq")).measures["lowest"]
+        copies = earlier.where(F.col("seq") >= F.lit(lowest)).distinct()
+        load_incidents(draft, lookup(rows, copies, "seq", "anti"), run_date)
 
     store = open_warehouse(spark, source)
-    drain(store, "incident_sync", read_inbox(spark, inbox, INCIDENT_FEED).dropDuplicates(["seq"]), load)
+    drain(store, "incident_sync", read_inbox(spark, inbox, INCIDENT_FEED), load)
     return store.read_or_empty(INCIDENTS)
 
 
@@ -98,7 +105,7 @@ def stream_incident_decisions(spark: SparkSession, source: Source, inbox: Inbox
     """Follow each pending incident until it is approved or rejected, and tell how long it waited."""
 
     def follow(draft: Warehouse, rows: DataFrame) -> None:
-        rows = materialize(rows, spark).rows
+        rows = materialize(rows).rows
         stored = draft.read_or_empty(INCIDENT_DECISIONS)
         is_pending, is_decided = F.col("status") == PENDING, F.col("decision").isNotNull()
         opened = (

@@ -24,7 +24,7 @@ class Table:
     """A named table.
 
     `filed_by` is a SQL expression that names the part a row belongs to. Each part has its own
-    folder and can be replaced alone. `entity` is the table's name in dead letters, if different.
+    folder and can be replaced alone. `alias` is the table's name in dead letters, if different.
     """
 
     name: str
@@ -32,16 +32,18 @@ class Table:
     key: Sequence[str] = ()
     filed_by: str | None = None
     format: str = "parquet"
-    entity: str = ""
-
-    def __post_init__(self) -> None:
-        object.__setattr__(self, "entity", self.entity or self.name)
+    alias: str | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, filed_by: str | None = None) -> Table:
         """Declare a table that takes the columns of a computed result."""
         return cls(name, [Field(column, kind) for column, kind in rows.dtypes], filed_by=filed_by)
 
+    @property
+    def entity(self) -> str:
+        """The name under which the table's dead letters are filed."""
+        return self.alias or self.name
+
     @property
     def columns(self) -> list[str]:
         """The column names in order."""

@@ -113,11 +113,12 @@ def untidy_copy(source, target):
         columns = connection.table(name).columns
         kept = never_null | {field.name for field in table.fields if field.required}
         kept |= {"load_period"} if table is schemas.PAYROLL_FEED else set()
-        picks = [
-            f'"{column}"' if column in kept else f'if(hash({columns[0]} + {n}) % 12 = 0, NULL, "{column}") AS "{column}"'
+        blanked = [
+            f'if(hash({columns[0]} * 50 + {n}) % 12 = 0, NULL, "{column}") AS "{column}"'
             for n, column in enumerate(columns)
+            if column not in kept
         ]
-        connection.sql(f"COPY (SELECT {', '.join(picks)} FROM {name}) TO '{target / name}.parquet'")
+        connection.sql(f"COPY (SELECT * REPLACE ({', '.join(blanked)}) FROM {name}) TO '{target / name}.parquet'")
     return target
 
 

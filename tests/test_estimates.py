@@ -132,7 +132,10 @@ def test_models_cope_with_few_and_odd_rows(spark, warehouse, model):
             employee(4, area_id=2),
         ],
         incidents=[incident(1, 1, date(2023, 1, 1), date(9999, 12, 31)), incident(2, None, None, None)],
-        settlements=[{"id": 1, "employee_id": 9}, {"id": 2, "employee_id": 1, "ingreso_bruto": 0, "dias_trabajados": 0}],
+        settlements=[
+            {"id": 1, "employee_id": 9},
+            {"id": 2, "employee_id": 1, "ingreso_bruto": 0, "dias_trabajados": 0},
+        ],
     )
     assert set(values(model(spark, store).selectExpr(f"{MODELS[model]} as is_sound"), "is_sound")) == {True}
 

@@ -76,7 +76,7 @@ def test_a_record_that_is_replaced_has_still_superseded(spark, warehouse):
         incidents=[incident(1, 1, jan(1), jan(10)), incident(3, 1, jan(4), jan(8))],
         incident_feed=[
             incident_record(1, 2, 1, jan(3), jan(5)),
-            incident_record(2, 2, 1, jan(20), jan(21), feed="Permissions", permission_type_code=" x ", licence_type="y"),
+            incident_record(2, 2, 1, jan(20), jan(21), feed="Permissions", permission_type_code=" x "),
             incident_record(3, 4, 1, date(2024, 2, 1), None, feed="other", days_count="0.5", absence_type_code="z"),
         ],
     )

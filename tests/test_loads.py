@@ -9,11 +9,13 @@ from crewledger.loads import alerts, directory, peru, upkeep
 from crewledger.loads.areas import sync_areas
 from crewledger.loads.employees import VALID_EMPLOYEE_RECORDS, quarantine_invalid_employees, sync_employees
 from crewledger.loads.job_history import sync_job_history
+from crewledger.loads.publish import publish_directory_to_database
 from crewledger.loads.reconcile import deletion_digest, soft_delete_absent_employees
 from crewledger.loads.recruitment import SELECTION_PROCESSES, sync_recruitment
 from crewledger.loads.replay import replay_dead_letters
 from crewledger.loads.vacations import sync_vacations
 from crewledger.schemas import AREAS, DEAD_LETTERS, EMPLOYEES, INCIDENTS, JOB_HISTORY, VACATIONS
+from crewledger.sources.database import embedded_database
 from tests.support import LONG_AGO, NOW, employee, incident, jan, letter, response, snapshot_record, values
 
 NEXT_NIGHT = date(2024, 3, 4)
@@ -116,9 +118,11 @@ def test_a_rehire_protects_the_old_row_and_the_digest_lists_the_rest(spark, ware
 
 
 def test_jobs_are_keyed_to_present_employments(spark, warehouse):
-    jobs = [{"id": 1, "base_wage": "2", "boss": {"id": 5}, "end_date": " "}, None, {"id": 2}, {"id": 2, "base_wage": "x"}]
+    corrected = {"id": 1, "base_wage": "2", "boss": {"id": 5}, "end_date": " "}
+    jobs = [corrected, None, {"id": 2}, {"id": 2, "base_wage": "x"}]
+    statuses = {1: "activo", 2: " Activo ", 5: "inactivo"}
     store = warehouse(
-        employees=[employee(1, person_id=5), employee(2, person_id=5, status=" Activo "), employee(5, status="inactivo")],
+        employees=[employee(n, person_id=5, status=status) for n, status in statuses.items()],
         employee_feed=[
             snapshot_record(1, 5, current_job={"id": 1, "base_wage": "1"}, jobs=jobs),
             snapshot_record(2, 6, current_job={"id": 3}),
@@ -165,7 +169,8 @@ def test_the_directory_keeps_its_keys_and_its_people(spark, warehouse, tmp_path)
         return {"id": number, "name": name, **levels}
 
     target = str(tmp_path / "downstream")
-    directory.sync_directory(spark, warehouse(areas=[area(1, "Zeta")], employees=[employee(1, area_id=1, name_role="a")]), target)
+    first = warehouse(areas=[area(1, "Zeta")], employees=[employee(1, area_id=1, name_role="a")])
+    directory.sync_directory(spark, first, target)
     store = warehouse(
         areas=[area(2, "Alpha"), area(3, "Zeta"), area(4, "")],
         employees=[employee(n, area_id=n, name_role="a") for n in (2, 3, 4)],
@@ -175,6 +180,8 @@ def test_the_directory_keeps_its_keys_and_its_people(spark, warehouse, tmp_path)
         assert values(listed, "rut", "area_id") == [("1-0", 1), ("2-0", 2), ("3-0", 1)]
     assert values(Warehouse(spark, output=target).read(directory.DIMENSIONS[0].table)) == [(1, "Zeta"), (2, "Alpha")]
     assert store.note("sync_directory") == {"processed": 2, "skipped": 1}
+    with embedded_database(spark) as database:
+        assert values(publish_directory_to_database(spark, store, database, target)) == values(listed)
 
 
 def test_peru_resolves_persons_within_each_extract(spark, warehouse):

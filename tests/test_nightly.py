@@ -6,9 +6,20 @@ from crewledger import Warehouse, cli, schemas
 from crewledger.loads import alerts_sql, directory_sql, employees_sql, payroll_sql
 from crewledger.plans import nightly
 from crewledger.plans.jobs import all_jobs
-from crewledger.plans.nightly import RunFailed, Step, daily_hr_run, run_steps
+from crewledger.plans.nightly import RunFailed, daily_hr_run, run_steps
 from crewledger.reports import absence_kpis_sql, organisation_sql, pay_sql
-from tests.support import TODAY, duckdb_over, employee, incident, incident_record, jan, letter, snapshot_record, values
+from tests.support import (
+    TODAY,
+    duckdb_over,
+    employee,
+    incident,
+    incident_record,
+    jan,
+    letter,
+    payslip,
+    snapshot_record,
+    values,
+)
 
 # Tables that follow from the run's own final staff, leave and payroll tables.
 DERIVED = {
@@ -45,9 +56,9 @@ def test_later_steps_read_what_earlier_ones_wrote(unbroken):
 
 def test_a_second_run_changes_nothing(spark, unbroken):
     store, counts = unbroken
-    folders = [store.folders(table) for table in nightly.TABLES]
+    folders = [store.parts(table) for table in nightly.TABLES]
     assert dict(daily_hr_run(spark, store).collect()) == counts
-    assert [store.folders(table) for table in nightly.TABLES] == folders
+    assert [store.parts(table) for table in nightly.TABLES] == folders
 
 
 def test_a_restart_leaves_the_same_tables_as_an_unbroken_run(spark, unbroken, tmp_path, monkeypatch):
@@ -82,16 +93,13 @@ def test_replays_follow_their_loads(spark, warehouse):
     assert values(store.read(schemas.INCIDENTS), "id") == [2]
 
 
-def test_a_monthly_step_runs_once_a_month(spark, tmp_path):
-    steps = [Step("daily", lambda *_: None), Step("monthly", lambda *_: None, ["daily"], monthly=True)]
-    store = Warehouse(spark, output=tmp_path)
-    nights = [run_steps(store, steps, night) for night in (TODAY, TODAY, date(2024, 3, 4), date(2024, 4, 1))]
-    assert [[record["outcome"] for record in night.values()] for night in nights] == [
-        ["done", "done"],
-        ["skipped", "skipped"],
-        ["done", "skipped"],
-        ["done", "done"],
-    ]
+def test_payroll_is_tried_every_night_until_its_month_has_loaded(warehouse):
+    steps = nightly.nightly_steps(TODAY)[:2]
+    nights = [TODAY, TODAY, date(2024, 3, 4), date(2024, 3, 5), date(2024, 4, 1)]
+    feeds = [[], [], [payslip(1)], [], []]
+    records = [run_steps(warehouse(payroll_feed=feed), steps, night) for night, feed in zip(nights, feeds)]
+    assert [night["payroll"]["outcome"] for night in records] == ["done", "skipped", "done", "skipped", "done"]
+    assert [night["create_tables"]["outcome"] for night in records] == ["done", "skipped", "done", "done", "done"]
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys):

@@ -15,7 +15,7 @@ STORED = {
         {"id": n, "liquidacion_id": 100 + n, "employee_id": n, "anio": 2024, "mes": n, "pay_period": date(2024, n, 1)}
         for n in (1, 2)
     ],
-    "settlement_items": [{"id": 1, "liquidacion_id": 101}, {"id": 2, "liquidacion_id": 102}, {"id": 3, "liquidacion_id": 2}],
+    "settlement_items": [{"id": n, "liquidacion_id": slip} for n, slip in enumerate([101, 102, 2], 1)],
 }
 
 
@@ -80,9 +80,9 @@ def test_a_backfill_goes_past_failed_months_and_each_can_be_replaced_alone(spark
     payroll.backfill_payroll(spark, store, first_month=december)
     assert both_tables(store) == first
 
-    january = store.folders(SETTLEMENTS, [str(JANUARY)])
+    january = store.parts(SETTLEMENTS)[str(JANUARY)]
     payroll.replace_payroll_month(spark, warehouse(payroll_feed=[payslip(9, amounts=[])]))
-    assert store.folders(SETTLEMENTS, [str(JANUARY)]) == january
+    assert store.parts(SETTLEMENTS)[str(JANUARY)] == january
     assert values(store.read(SETTLEMENTS), "liquidacion_id") == [2, 9]
     assert values(store.read(SETTLEMENT_ITEMS), "liquidacion_id") == [2]
 
@@ -94,7 +94,8 @@ def test_peru_keeps_a_month_when_a_later_fetch_is_empty_or_incomplete(spark, war
     record = {"employee_id": "1", "document_number": "007", "lines_settlement": [{"type": "haber", "amount": 2.5}, {}]}
     store = warehouse(api_pages=[fetch(1, [record, {"employee_id": 1.5}])])
     for _ in range(2):
-        assert values(peru.load_peru_payroll(spark, store), "employee_id", "line_count", "line_earnings") == [(1, 2, 2.5)]
+        headers = peru.load_peru_payroll(spark, store)
+        assert values(headers, "employee_id", "line_count", "line_earnings") == [(1, 2, 2.5)]
     for responses in ([fetch(2, [])], [fetch(3, [record]), fetch(4, [record] * 100)]):
         assert peru.load_peru_payroll(spark, warehouse(api_pages=responses)).isEmpty()
     assert values(store.read(peru.SETTLEMENTS_PERU), "document_number") == ["007"]

@@ -30,8 +30,11 @@ def test_lost_days_are_employed_weekdays_counted_once(spark, warehouse):
             incident(4, 1, jan(25), jan(22)),
         ],
     )
+    shown = ("mes", "dias_habiles_mes", "dias_totales_inasistencia")
     monthly = absence_kpis.refresh_absence_kpi_monthly(spark, store)
-    assert values(monthly, "mes", "dias_habiles_mes", "dias_totales_inasistencia") == [(JANUARY, 23, 6), (FEBRUARY, 21, 2)]
+    assert values(monthly, *shown) == [(JANUARY, 23, 6), (FEBRUARY, 21, 2)]
+    less_holidays = absence_kpis.refresh_absence_kpi_monthly(spark, store, holidays=[jan(1), jan(11), jan(13)])
+    assert values(less_holidays, *shown) == [(JANUARY, 21, 5), (FEBRUARY, 21, 2)]
 
 
 def test_an_overlap_across_months_counts_its_incident_once(spark, warehouse):
@@ -57,8 +60,8 @@ def tangled(warehouse):
 
 
 def test_nobody_is_in_their_own_team(spark, tangled):
-    teams = organisation.team_cost_rollup(spark, tangled)
-    assert values(teams, "boss_id", "team_size", "levels", "wage_bill") == [(1, 3, 2, 11100), (2, 3, 3, 11010), (3, 3, 2, 10110)]
+    teams = values(organisation.team_cost_rollup(spark, tangled), "boss_id", "team_size", "levels", "wage_bill")
+    assert teams == [(1, 3, 2, 11100), (2, 3, 3, 11010), (3, 3, 2, 10110)]
 
 
 def test_an_alert_is_never_escalated_to_its_own_subject(spark, tangled):
@@ -115,7 +118,8 @@ def test_severance_provision(spark, warehouse):
             hired(6, None, 1),
         ],
         settlements=[
-            {"id": n, "liquidacion_id": 1, "employee_id": 1, "pay_period": JANUARY, "dias_trabajados": 30} for n in (1, 2)
+            {"id": n, "liquidacion_id": 1, "employee_id": 1, "pay_period": JANUARY, "dias_trabajados": 30}
+            for n in (1, 2)
         ],
         settlement_items=[
             earning(1, "sueldo_base", 500_000),

@@ -111,6 +111,7 @@ def test_http_failures_become_replies(monkeypatch):
     monkeypatch.setattr(client.urllib.request, "urlopen", urlopen)
     replies = [client.http_get(Request(1, f"https://source.example/{path}", TOKEN)) for path in ("ok", "busy", "slow")]
     assert replies == [Reply(200, "ñ"), Reply(429), Reply()]
+    assert {client.http_get(Request(1, url, TOKEN)) for url in ("file:///etc/hostname", "http://[")} == {Reply()}
 
 
 def test_live_feeds_become_raw_tables(spark, tmp_path):
@@ -166,7 +167,10 @@ def test_a_batch_stays_pending_until_its_load_succeeds(spark, warehouse):
     eve = date(2024, 2, 29)
     store = warehouse(
         employee_feed=[snapshot_record(1, 1)],
-        incident_feed=[incident_record(1, 1, 1, jan(1), jan(9), batch_date=eve), incident_record(2, 2, 1, jan(2), jan(3))],
+        incident_feed=[
+            incident_record(1, 1, 1, jan(1), jan(9), batch_date=eve),
+            incident_record(2, 2, 1, jan(2), jan(3)),
+        ],
         payroll_feed=[payslip(1)],
     )
     landing.land_raw_batches(spark, store)

@@ -122,10 +122,10 @@ def test_a_late_failure_marker_restores_the_earlier_extract(warehouse, feeder):
     deliver = feeder(extracts.stream_payroll_months, store, PAYROLL_FEED)
     months = deliver(payslip(1, JANUARY), payslip(2, batch_date=eve, amounts=[]), payslip(3), payslip(4, TODAY))
     assert values(months, "load_period", "batch_date", "lines")[1] == (FEBRUARY, TODAY, 1)
-    january = store.folders(extracts.FETCHED_PAYSLIPS, [str(JANUARY)])
+    january = store.parts(extracts.FETCHED_PAYSLIPS)[str(JANUARY)]
     months = deliver(payslip(5, fetch_error="timeout"), payslip(6, TODAY, fetch_error="timeout"))
     assert values(months, "load_period", "batch_date", "lines") == [(JANUARY, TODAY, 1), (FEBRUARY, eve, 0)]
-    assert store.folders(extracts.FETCHED_PAYSLIPS, [str(JANUARY)]) == january
+    assert store.parts(extracts.FETCHED_PAYSLIPS)[str(JANUARY)] == january
 
 
 def test_vacation_pages_wait_for_their_extract_and_can_be_answered_again(warehouse, feeder):

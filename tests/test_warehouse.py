@@ -55,7 +55,7 @@ def test_parts_are_replaced_alone_over_the_input(spark, tmp_path, rows):
 def test_nothing_is_deleted_and_old_folders_can_be_listed(spark, tmp_path, rows):
     store = Warehouse(spark, output=tmp_path)
     first = store.replace(PLAIN, rows(("a", 1))).rows
-    old_folders = store.folders(PLAIN)
+    old_folders = list(store.parts(PLAIN).values())
     store.replace(PLAIN, rows(("a", 2)))
     store.append(PLAIN, rows(("a", 3)))
     assert (values(first, "item"), values(store.read(PLAIN), "item")) == ([1], [2, 3])
