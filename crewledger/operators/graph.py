@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from crewledger.operators.keyed import lookup
 from crewledger.session import materialize
 
-_JUMPS_PER_PASS = 3
+# A pass multiplies the distance covered by one more than this.
+_JUMPS_PER_PASS = 5
 
 
 def _jump(
@@ -44,14 +45,14 @@ def chain_ends(links: DataFrame) -> DataFrame:
             "ended": F.coalesce(row["ended"], F.lit(True)),
         }
 
-    start = links.withColumns({"steps": F.lit(1).cast("bigint"), "ended": F.lit(False)})
-    state, counts = materialize(start, ended=F.count_if("ended"))
-    ended_before = None
-    while counts["ended"] not in (counts["rows"], ended_before):
-        ended_before = counts["ended"]
+    state = links.withColumns({"steps": F.lit(1).cast("bigint"), "ended": F.lit(False)})
+    ended_before = 0
+    while True:
         moved = _jump(state.where(~F.col("ended")), state, advance)
         state, counts = materialize(moved.unionByName(state.where("ended")), ended=F.count_if("ended"))
-    return state.where("ended").select("node", F.col("ahead").alias("end"), "steps")
+        if counts["ended"] in (counts["rows"], ended_before):
+            return state.where("ended").select("node", F.col("ahead").alias("end"), "steps")
+        ended_before = counts["ended"]
 
 
 def paths(links: DataFrame) -> DataFrame:
@@ -62,13 +63,13 @@ def paths(links: DataFrame) -> DataFrame:
         no_repeat = F.size(joined) == F.size("path") + F.size(row["path"]) - 1
         return {"path": F.coalesce(joined, "path"), "ahead": F.when(no_repeat, row["ahead"])}
 
-    start = links.withColumn("path", F.array_distinct(F.array("node", "ahead")))
-    state, counts = materialize(start.withColumn("ahead", F.nullif("ahead", "node")), open=F.count("ahead"))
-    while counts["open"]:
-        moved = _jump(state.where(F.col("ahead").isNotNull()), state, advance)
-        finished = state.where(F.col("ahead").isNull())
-        state, counts = materialize(moved.unionByName(finished), open=F.count("ahead"))
-    return state.select("node", "path")
+    state = links.withColumn("path", F.array_distinct(F.array("node", "ahead")))
+    state = state.withColumn("ahead", F.nullif("ahead", "node"))
+    while True:
+        moved = _jump(state.where("ahead is not null"), state, advance)
+        state, counts = materialize(moved.unionByName(state.where("ahead is null")), walking=F.count("ahead"))
+        if not counts["walking"]:
+            return state.select("node", "path")
 
 
 def spread_upward(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -98,16 +99,14 @@ def loop_members(links: DataFrame) -> DataFrame:
             "changed": ~F.col("loop_id").eqNullSafe(row["lowest"]),
         }
 
-    state, counts = materialize(inner_links(links).withColumn("lowest", F.col("node")))
+    state, walkers_before = inner_links(links).withColumn("lowest", F.col("node")), None
     while True:
-        walkers = counts["rows"]
-        state = state.select("node", "ahead", "lowest")
         moved = _jump(state.withColumn("loop_id", F.col("lowest")), state, advance, "inner")
-        state, counts = materialize(moved, changed=F.count_if("changed"))
-        if counts["rows"] in (0, walkers) and not counts["changed"]:
-            spread = state.agg(F.count_distinct("ahead") == F.count_distinct("behind")).first()[0]
-            if spread:
-                return state.select(F.col("behind").alias("node"), "loop_id").distinct()
+        moved, counts = materialize(moved, changed=F.count_if("changed"))
+        is_steady = counts["rows"] in (0, walkers_before) and not counts["changed"]
+        if is_steady and moved.agg(F.count_distinct("ahead") == F.count_distinct("behind")).first()[0]:
+            return moved.select(F.col("behind").alias("node"), "loop_id").distinct()
+        state, walkers_before = moved.select("node", "ahead", "lowest"), counts["rows"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -64,35 +64,31 @@ def open_responses(responses: DataFrame) -> DataFrame:
     return opened.withColumns({"data": data, "is_last": is_last}).drop("_envelope")
 
 
-def _tally_pages(responses: DataFrame) -> DataFrame:
-    """One narrow row per page number that was requested; `records` is null without a good response."""
-    good_id = F.when(F.col("data").isNotNull(), F.col("response_id"))
-    return (
-        open_responses(responses)
-        .groupBy(*EXTRACT, "page")
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(F.col("data").isNull()).alias("failed_responses"),
-            F.max_by(F.size("data"), good_id).alias("records"),
-            F.max_by("is_last", good_id).alias("is_last"),
-        )
+def _outline(responses: DataFrame) -> DataFrame:
+    """Each response without its body. `good_id` and `records` are null unless it is good."""
+    is_good = F.col("data").isNotNull()
+    return open_responses(responses).select(
+        *EXTRACT,
+        "page",
+        F.when(is_good, F.col("response_id")).alias("good_id"),
+        F.array_size("data").alias("records"),
+        "is_last",
     )
 
 
-def _judge_extracts(tally: DataFrame) -> DataFrame:
+def _judge(outlines: DataFrame) -> DataFrame:
     """Find each extract's last page and first gap by aggregation, however many pages it has.
 
-    Every page also calls for the number after it, and every failure for number 1. The first gap is
-    the lowest number that is called for and not there.
+    Every good response also calls for the page number after it. The first gap is the lowest number
+    that is called for and not there.
     """
     page = F.col("page")
-    is_page = F.col("records").isNotNull() & (page >= 1)
-    numbers = F.when(is_page, F.array(page, page + 1)).otherwise(F.array(F.lit(1)))
-    own = is_page & (page == F.col("number"))
+    is_page = F.col("good_id").isNotNull() & (page >= 1)
+    answer = F.when(page == F.col("number"), F.col("good_id"))
     per_number = (
-        tally.withColumn("number", F.explode(numbers))
+        outlines.withColumn("number", F.explode(F.when(is_page, F.array(page, page + 1)).otherwise(F.lit([1]))))
         .groupBy(*EXTRACT, "number")
-        .agg(F.max(F.when(own, F.col("records"))).alias("records"), F.bool_or(own & F.col("is_last")).alias("ends"))
+        .agg(F.max_by("records", answer).alias("records"), F.max_by("is_last", answer).alias("ends"))
     )
 
     def first_where(condition: Column) -> Column:
@@ -109,15 +105,10 @@ def _judge_extracts(tally: DataFrame) -> DataFrame:
     )
 
 
-def judge_extracts(responses: DataFrame) -> DataFrame:
-    """One row per extract, in the columns of `EXTRACTS`."""
-    return _judge_extracts(_tally_pages(responses))
-
-
 def register_extracts(store: Warehouse, responses: DataFrame) -> DataFrame:
     """Judge the extracts, store the verdicts and warn about those that are incomplete."""
     extracts, counts = store.replace_parts(
-        EXTRACTS, judge_extracts(responses), incomplete=F.count_if(~F.col("complete"))
+        EXTRACTS, _judge(_outline(responses)), incomplete=F.count_if(~F.col("complete"))
     )
     if counts["incomplete"]:
         log.warning("Leaving out %(incomplete)d of %(rows)d extracts as incomplete; see table extracts.", counts)
@@ -196,7 +187,16 @@ def scan_period_pages(spark: SparkSession, source: Source) -> DataFrame:
 
 def audit_extract_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """Per extract: whether it is a whole snapshot, where it broke off and how many requests failed."""
-    tally = materialize(_tally_pages(read_table(spark, source, API_PAGES))).rows
+    per_page = (
+        _outline(read_table(spark, source, API_PAGES))
+        .groupBy(*EXTRACT, "page")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(F.col("good_id").isNull()).alias("failed_responses"),
+            *(F.max_by(name, "good_id").alias(name) for name in ("good_id", "records", "is_last")),
+        )
+    )
+    tally = materialize(per_page).rows
     verdict = ["last_page", "complete", "first_missing_page"]
     counted = F.col("records").isNotNull() & F.col("page").between(1, F.coalesce("last_page", "page"))
     totals = {
@@ -206,7 +206,7 @@ def audit_extract_completeness(spark: SparkSession, source: Source) -> DataFrame
         "records": total("records", counted),
     }
     return (
-        lookup(tally, _judge_extracts(tally), EXTRACT, nulls_match=True)
+        lookup(tally, _judge(tally), EXTRACT, nulls_match=True)
         .groupBy(*EXTRACT, *verdict)
         .agg(*(value.alias(name) for name, value in totals.items()))
         .select(*EXTRACT, *totals, *verdict)

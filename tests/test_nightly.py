@@ -17,6 +17,7 @@ from tests.support import (
     jan,
     letter,
     payslip,
+    response,
     snapshot_record,
     values,
 )
@@ -82,6 +83,7 @@ def test_replays_follow_their_loads(spark, warehouse):
         employees=[employee(n) for n in range(2, 6)],
         employee_feed=[snapshot_record(n, n, current_job={"area_id": 7}) for n in range(1, 5)],
         incident_feed=[incident_record(1, 1, 1, jan(1), jan(9))],
+        api_pages=[response(1, "areas", [{"name": "rejected tonight, which must not hide last night's letters"}])],
         dead_letters=[
             letter(1, "areas", {"id": 7}),
             letter(2, schemas.INCIDENTS.entity, incident(2, 1, "2024-01-02", "2024-01-03")),
@@ -91,6 +93,7 @@ def test_replays_follow_their_loads(spark, warehouse):
     staff = values(store.read(schemas.EMPLOYEES), "id", "status", "area_id")
     assert staff == [*((n, "activo", 7) for n in range(1, 5)), (5, "eliminado", None)]
     assert values(store.read(schemas.INCIDENTS), "id") == [2]
+    assert values(store.read(schemas.DEAD_LETTERS), "error") == ["id: required"]
 
 
 def test_payroll_is_tried_every_night_until_its_month_has_loaded(warehouse):
