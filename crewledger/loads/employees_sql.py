@@ -39,7 +39,7 @@ last_listed AS (
 
 _RESOLVED = f"""{FLAT_FEED},
 resolved AS (
-    SELECT * FROM flat WHERE account_number IS NOT NULL
+    SELECT * REPLACE (if(status = 'activo', 'activo', 'inactivo') AS status) FROM flat WHERE account_number IS NOT NULL
     WINDOW person AS (PARTITION BY coalesce(nullif(rut, ''), account_number))
     QUALIFY status = 'activo' OR (count(*) FILTER (status = 'activo') OVER person = 0 AND seq = min(seq) OVER person)
 )"""
@@ -47,7 +47,7 @@ resolved AS (
 SYNC_EMPLOYEES_SQL = f"""
 WITH {_RESOLVED},
 offered AS (
-    SELECT r.* REPLACE (if(r.status = 'activo', 'activo', 'inactivo') AS status, a.id::VARCHAR AS area_id)
+    SELECT r.* REPLACE (a.id::VARCHAR AS area_id)
     FROM resolved r LEFT JOIN areas a ON a.id::VARCHAR = r.area_id
 ),
 {upserted(EMPLOYEES, "seq")}"""

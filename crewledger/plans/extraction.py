@@ -17,7 +17,7 @@ from crewledger.schemas import API_PAGES, EMPLOYEE_FEED, EXTRACT_FIELDS, INCIDEN
 from crewledger.session import small_frame
 from crewledger.sources.client import NUMBERED_FEEDS, PAGE_SIZE, RetryPolicy, Transport, http_get, with_query
 from crewledger.sources.fetch import fetch_extracts, live_source
-from crewledger.sources.pages import open_responses
+from crewledger.sources.pages import open_responses, with_fields
 from crewledger.sources.warehouse import Source, updating
 from crewledger.table import Field, Table
 
@@ -64,9 +64,8 @@ def unpack_pages(pages: DataFrame, table: Table, feeds: Sequence[str]) -> DataFr
     )
     sent = [field for field in table.fields if field.name not in _DELIVERY_COLUMNS]
     as_texts = Table(table.name, sent).ddl.replace("bigint", "string")
-    records = numbered.select("*", F.posexplode("data").alias("pos", "raw")).select(
-        "batch_date", "feed", "load_period", "before", "pos", F.inline_outer(F.array(F.from_json("raw", as_texts)))
-    )
+    listed = numbered.select("batch_date", "feed", "load_period", "before", F.posexplode("data").alias("pos", "raw"))
+    records = with_fields(listed, as_texts)
     typed = {
         field.name: as_whole(field.name) if field.type == "bigint" else F.col(field.name).try_cast(field.type)
         for field in sent

@@ -210,7 +210,7 @@ DEAD_LETTERS = Table(
         Field("logged_at", "timestamp_ntz", required=True),
         *fields("string", "entidad", "clave", "error", "payload"),
     ],
-    filed_by="concat(entidad, '-', date(logged_at))",
+    filed_by="concat(if(entidad rlike '^[a-z_]{1,60}$', entidad, 'other'), '-', date(logged_at))",
 )
 
 _JOB = """struct<

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from crewledger.functions.parsing import as_object, as_whole
 from crewledger.functions.totals import total
@@ -129,20 +130,36 @@ def _proper_json() -> Column:
 
     Records are nearly always objects, so only a page that may hold something else is read again.
     """
+
+    def with_quotes(text: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
+
     only_objects = F.forall("data", lambda item: item.startswith("{")) & ~F.col("body").contains('"{')
-    respelt = F.transform(F.from_json("body", "data array<variant>")["data"], lambda item: F.to_json(item))
+    respelt = F.zip_with("data", F.from_json("body", "data array<variant>")["data"], with_quotes)
     return F.when(F.col("data").isNull() | only_objects, F.col("data")).otherwise(F.coalesce(respelt, "data"))
 
 
-def parse_records(pages: DataFrame, schema: str) -> DataFrame:
-    """One row per record: its place in `PAGE_ORDER`, its `load_period`, its `raw` JSON and its fields.
+def with_fields(records: DataFrame, schema: str) -> DataFrame:
+    """Add the fields of each record's `raw` JSON; a value of the wrong shape is null.
 
-    Declare every leaf of `schema` as a string; the source sends numbers and flags bare or quoted.
+    Declare every leaf of `schema` as a string, since the source sends numbers and flags bare or quoted.
     """
-    place = ["batch_date", "extract_id", "load_period", "page"]
-    records = pages.select(*place, F.col("response_id").alias("seq"), F.posexplode("data").alias("pos", "raw"))
     # A generator keeps Spark from copying the parse into every later filter on one of the fields.
-    return records.select("*", F.inline_outer(F.array(F.from_json("raw", schema))))
+    parsed = records.select("*", F.inline_outer(F.array(F.from_json("raw", schema))))
+    lists = [field for field in StructType.fromDDL(schema) if isinstance(field.dataType, ArrayType)]
+    return parsed.withColumns({field.name: F.coalesce(field.name, _element_by_element(field)) for field in lists})
+
+
+def _element_by_element(field: StructField) -> Column:
+    """Spark gives up a whole list over one element that is no object. This reads the others."""
+    texts = F.from_json("raw", f"`{field.name}` array<string>")[field.name]
+    return F.transform(texts, lambda text: F.from_json(text, field.dataType.elementType))
+
+
+def parse_records(pages: DataFrame, schema: str) -> DataFrame:
+    """One row per record: its place in `PAGE_ORDER`, its `load_period`, its `raw` JSON and its fields."""
+    place = ["batch_date", "extract_id", "load_period", "page", F.col("response_id").alias("seq")]
+    return with_fields(pages.select(*place, F.posexplode("data").alias("pos", "raw")), schema)
 
 
 def text_schema(names: Iterable[str]) -> str:

@@ -91,7 +91,7 @@ def test_peru_keeps_a_month_when_a_later_fetch_is_empty_or_incomplete(spark, war
     def fetch(number, records):
         return response(number, "payroll_peru", records, extract_id=number, load_period=FEBRUARY)
 
-    record = {"employee_id": "1", "document_number": "007", "lines_settlement": [{"type": "haber", "amount": 2.5}, {}]}
+    record = {"employee_id": "1", "document_number": "007", "lines_settlement": [{"type": "haber", "amount": 2.5}, 7]}
     store = warehouse(api_pages=[fetch(1, [record, {"employee_id": 1.5}])])
     for _ in range(2):
         headers = peru.load_peru_payroll(spark, store)
