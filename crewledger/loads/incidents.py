@@ -18,8 +18,8 @@ from crewledger.functions.parsing import as_date, as_local_time, as_truncated
 from crewledger.functions.periods import inclusive_days
 from crewledger.functions.text import clean_text, first_non_empty
 from crewledger.functions.totals import total
-from crewledger.operators.containment import BEFORE_ALL, RANGE, containing_any, last_inside, next_inside
-from crewledger.operators.keyed import action_counts, latest, lookup, upsert
+from crewledger.operators.containment import BEFORE_ALL, RANGE, START, first_ends, last_inside, next_inside
+from crewledger.operators.keyed import KEPT, action_counts, latest, lookup, union_all, upsert
 from crewledger.operators.ordering import by_group_size, id_block, preceding, running_min
 from crewledger.operators.staff import by_employee_id
 from crewledger.operators.validation import conform, is_valid
@@ -82,23 +82,18 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=RANGE)
 
 
-def superseded_ranges(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The ranges that some record lies in. A row with such a range goes if its `seq` is below `gone_at`."""
-    arrivals = _dated(records)
-    of_stored = containing_any(_dated(stored), arrivals).withColumn("inside_seq", F.lit(BEFORE_ALL + 1))
-    return of_stored.unionByName(last_inside(arrivals)).groupBy(*RANGE).agg(F.max("inside_seq").alias("gone_at"))
-
-
 def apply_incidents(store: Warehouse, records: DataFrame) -> Saved:
-    """Apply typed records to `incidents` as if one by one; return the table and its net changes."""
-    stored = store.read_or_empty(INCIDENTS)
+    """Apply typed records to `incidents` as if one by one; return the table and its net changes.
+
+    A stored row goes if it contains any record, and an id's last record if it contains a later one.
+    """
+    stored, arrivals = store.read_or_empty(INCIDENTS), _dated(records)
     last_versions = latest(records.select(*INCIDENTS.columns, "seq"), ["id"], ["seq"])
     merged = upsert(stored.withColumn("seq", F.lit(BEFORE_ALL)), last_versions, ["id"])
-    is_gone = F.coalesce(F.col("seq") < F.col("gone_at"), F.lit(False))
-    judged, observation = measuring(
-        lookup(merged, superseded_ranges(stored, records), RANGE),
-        {**action_counts(), "superseded": F.count_if(is_gone)},
-    )
+    old = lookup(merged.where(F.col("action") == KEPT), first_ends(_dated(stored), arrivals), START)
+    new = lookup(merged.where(F.col("action") != KEPT), last_inside(arrivals), RANGE)
+    is_gone = F.expr("coalesce(first_end <= end_date, seq < inside_seq, false)")
+    judged, observation = measuring(union_all([old, new]), {**action_counts(), "superseded": F.count_if(is_gone)})
     written = store.replace(INCIDENTS, judged.where(~is_gone).select(INCIDENTS.columns))
     return Saved(written.rows, {**observation.get, **written.measures})
 

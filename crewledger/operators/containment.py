@@ -23,24 +23,30 @@ from crewledger.operators.keyed import lookup, union_all
 from crewledger.operators.ordering import by_group_size, id_block, preceding, running_min
 from crewledger.session import materialize
 
-RANGE = ["employee_id", "start_date", "end_date"]
+START = ["employee_id", "start_date"]
+RANGE = [*START, "end_date"]
 BEFORE_ALL = -(2**63)
 
 _AXES = {"start": F.desc, "end": F.asc}
 
 
-def containing_any(ranges: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The distinct `ranges` that contain at least one of the `arrivals`."""
-    asked = ranges.select(*RANGE, F.lit(True).alias("asked"))
-    offered = arrivals.select(*RANGE, F.col("end_date").alias("offered_end"))
-    distinct = (
+def first_ends(ranges: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """For the starts of `ranges`, the `first_end` among the `arrivals` that start no earlier.
+
+    A range contains some arrival exactly if it lasts until then. Starts from which no range does
+    are left out.
+    """
+    asked = ranges.select(*START, F.col("end_date").alias("asked_end"))
+    offered = arrivals.select(*START, F.col("end_date").alias("offered_end"))
+    starting_no_earlier = Window.partitionBy("employee_id").orderBy(F.desc("start_date"))
+    return (
         union_all([asked, offered])
-        .groupBy(*RANGE)
-        .agg(F.max("asked").alias("asked"), F.max("offered_end").alias("offered_end"))
+        .groupBy(*START)
+        .agg(F.max("asked_end").alias("asked_end"), F.min("offered_end").alias("offered_end"))
+        .withColumn("first_end", F.min("offered_end").over(starting_no_earlier))
+        .where("first_end <= asked_end")
+        .select(*START, "first_end")
     )
-    starting_no_earlier = Window.partitionBy("employee_id").orderBy(F.desc("start_date"))
-    reached = distinct.withColumn("first_end", F.min("offered_end").over(starting_no_earlier))
-    return reached.where(F.col("asked") & (F.col("first_end") <= F.col("end_date"))).select(*RANGE)
 
 
 def last_inside(arrivals: DataFrame) -> DataFrame:
@@ -56,7 +62,8 @@ def next_inside(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     Returns the range, its `seq` (`BEFORE_ALL` if it is stored) and `inside_seq`, where there is one.
     """
-    waiting = containing_any(stored, arrivals).withColumn("seq", F.lit(BEFORE_ALL))
+    containing = lookup(stored, first_ends(stored, arrivals), START, "inner").where("first_end <= end_date")
+    waiting = containing.select(*RANGE, F.lit(BEFORE_ALL).alias("seq")).distinct()
     watchers = materialize(waiting.unionByName(arrivals.select(*RANGE, "seq"))).rows
     ranks = _ranked(watchers.select(*RANGE).distinct(), "start", "end")
     seq = F.col("seq")

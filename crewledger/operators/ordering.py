@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.operators.keyed import lookup
 from crewledger.session import materialize
 
 BLOCK_BITS = 16
@@ -101,5 +102,6 @@ def by_group_size(
     crowded, found = materialize(sizes.where(F.col("count") > 1 << BLOCK_BITS).select(*keys))
     if not found["rows"]:
         return work(rows, [])
-    ordinary = work(rows.join(crowded, list(keys), "left_anti"), [])
-    return ordinary.unionByName(work(rows.join(crowded, list(keys), "left_semi"), blocks))
+    # A plain join could leave the rows partitioned by key, and Spark would then keep all blocks together.
+    ordinary = work(lookup(rows, crowded, keys, "anti"), [])
+    return ordinary.unionByName(work(lookup(rows, crowded, keys, "semi"), blocks))

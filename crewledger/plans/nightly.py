@@ -114,7 +114,7 @@ def nightly_steps(run_date: date) -> list[Step]:
         Step("kpi_weekly", dated(absence_kpis.refresh_absence_kpi_weekly), ["replay_incidents"]),
         Step("employee_costs", pay.refresh_employee_costs, ["payroll", "soft_delete"]),
         Step("management_hierarchy", organisation.refresh_management_hierarchy, ["soft_delete"]),
-        Step("take_over_history", _take_over, ["payroll"]),
+        Step("take_over_history", _take_over, ["payroll", "replay_vacations", "replay_incidents", "job_history"]),
     ]
 
 

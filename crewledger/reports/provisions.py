@@ -74,6 +74,26 @@ def _vacation_taken(vacations: DataFrame, run_date: date, rules: SeveranceRules)
     return requests.groupBy("employee_id").agg(total(F.col("days") * elapsed).alias("vacation_days_taken"))
 
 
+def _entitlements(staff: DataFrame, run_date: date, rules: SeveranceRules, vacations_since: date) -> DataFrame:
+    """Each employee's monthly pay, and the months and vacation days that their service has earned."""
+    today, zero = F.lit(run_date), F.lit(0)
+    years = F.months_between(today, "active_since") / 12
+    is_open_ended = fold_label("contract_type") == rules.open_ended_contract
+    paid_years = F.when(is_open_ended & (years >= 1), F.least(F.ceil(years - 0.5), F.lit(rules.max_years)))
+    extra_days = F.greatest(F.floor((years - rules.years_before_extra_vacation) / rules.years_per_extra_day), zero)
+    accruing_years = F.greatest(F.months_between(today, F.greatest("active_since", F.lit(vacations_since))) / 12, zero)
+    return staff.select(
+        "employee_id",
+        "area_id",
+        years.alias("service_years"),
+        F.greatest("regular_pay", "base_wage", zero).alias("monthly_pay"),
+        paid_years.otherwise(0).cast("int").alias("severance_months"),
+        F.when(is_open_ended, rules.notice_months).otherwise(0).alias("notice_months"),
+        (accruing_years * (rules.vacation_days_per_year + extra_days)).alias("vacation_days_accrued"),
+        F.coalesce("vacation_days_taken", zero).alias("vacation_days_taken"),
+    )
+
+
 def severance_provision(
     spark: SparkSession,
     source: Source,
@@ -90,7 +110,7 @@ def severance_provision(
     employees, settlements, items, vacations = read_tables(
         spark, source, EMPLOYEES, SETTLEMENTS, SETTLEMENT_ITEMS, VACATIONS
     )
-    today, zero = F.lit(run_date), F.lit(0)
+    today = F.lit(run_date)
     in_service = is_active() & (F.col("active_since") <= today) & (F.coalesce("active_until", today) >= today)
     taken = _vacation_taken(vacations.where(F.col("start_date") >= vacations_since), run_date, rules)
     staff = (
@@ -98,27 +118,10 @@ def severance_provision(
         .join(_regular_pay(settlements, items, run_date, rules), "employee_id", "left")
         .join(taken, "employee_id", "left")
     )
-
-    years = F.months_between(today, "active_since") / 12
-    is_open_ended = fold_label("contract_type") == rules.open_ended_contract
-    paid_years = F.when(is_open_ended & (years >= 1), F.least(F.ceil(years - 0.5), F.lit(rules.max_years)))
-    extra_days = F.greatest(F.floor((years - rules.years_before_extra_vacation) / rules.years_per_extra_day), zero)
-    accruing_years = F.greatest(F.months_between(today, F.greatest("active_since", F.lit(vacations_since))) / 12, zero)
-    basis = staff.select(
-        "employee_id",
-        "area_id",
-        years.alias("service_years"),
-        F.greatest("regular_pay", "base_wage", zero).alias("monthly_pay"),
-        paid_years.otherwise(0).cast("int").alias("severance_months"),
-        F.when(is_open_ended, rules.notice_months).otherwise(0).alias("notice_months"),
-        (accruing_years * (rules.vacation_days_per_year + extra_days)).alias("vacation_days_accrued"),
-        F.coalesce("vacation_days_taken", zero).alias("vacation_days_taken"),
-    )
-
     capped_pay = F.least("monthly_pay", F.lit(rules.monthly_pay_cap))
     # Vacation is counted in working days and paid in calendar days.
-    untaken = F.greatest(F.col("vacation_days_accrued") - F.col("vacation_days_taken"), zero) * 7 / 5
-    amounts = basis.withColumns(
+    untaken = F.greatest(F.col("vacation_days_accrued") - F.col("vacation_days_taken"), F.lit(0)) * 7 / 5
+    amounts = _entitlements(staff, run_date, rules, vacations_since).withColumns(
         {
             "severance": F.round(capped_pay * F.col("severance_months")),
             "notice_pay": F.round(capped_pay * F.col("notice_months")),

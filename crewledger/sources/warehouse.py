@@ -3,36 +3,33 @@
 A warehouse pairs a read-only input with an output folder. Reading a table gives what was last
 written to the output, or else what the input holds.
 
-Plain files cannot be changed in place, so every write goes to a new folder, and a small JSON file
-in `_published/` says which folders are current. That file is created last. A job that stops halfway
-therefore leaves every table as it was, and nothing is ever overwritten or deleted.
+Plain files cannot be changed in place, so every write goes to a new folder, and the manifest that
+says which folders are current is created last. A job that stops halfway therefore leaves every table
+as it was, and nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import copy
-import json
 import logging
 import os
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from crewledger.operators.keyed import union_all
 from crewledger.session import Saved, measuring, scratch_folder
-from crewledger.sources import files
+from crewledger.sources import files, manifest
 from crewledger.table import Table
 
 log = logging.getLogger(__name__)
 
 Inputs = str | os.PathLike | Mapping[str, DataFrame]
 
-_PUBLISHING = threading.Lock()
-
 
 class Warehouse:
     """Tables by name. One process at a time may write to an output folder.
@@ -41,14 +38,11 @@ class Warehouse:
     Without an `output`, writes go to scratch space that lasts until the application ends.
     """
 
-    def __init__(
-        self, spark: SparkSession, inputs: Inputs | None = None, output: str | os.PathLike | None = None
-    ):
+    def __init__(self, spark: SparkSession, inputs: Inputs | None = None, output: str | os.PathLike | None = None):
         self.spark = spark
         self.inputs = os.fspath(inputs) if isinstance(inputs, os.PathLike) else inputs or {}
         self._output = os.fspath(output) if output else None
         self._draft: dict | None = None
-        self._changes: list[Callable[[dict], None]] = []
 
     @property
     def output(self) -> str:
@@ -64,7 +58,7 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table exists in the output or the input."""
-        return table.name in self._state()["tables"] or self._in_input(table)
+        return table.name in self._manifest()["parts"] or self._in_input(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows in its declared schema."""
@@ -74,19 +68,16 @@ class Warehouse:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """As `read`, but a table that does not exist yet has no rows."""
-        entry = self._entry(table)
-        return self._combine(table, entry["parts"].values(), self._left_in_input(table, entry))
+        return self._read(table, None)
 
     def read_parts(self, table: Table, parts: Iterable[str]) -> DataFrame:
         """The rows of some parts of a filed table, without opening the other parts' folders."""
-        entry, parts = self._entry(table), list(parts)
-        given = None if set(parts) <= entry["parts"].keys() else self._left_in_input(table, entry)
-        wanted = None if given is None else given.where(table.part.isin(parts))
-        return self._combine(table, map(entry["parts"].get, parts), wanted)
+        return self._read(table, list(parts))
 
     def parts(self, table: Table) -> dict[str, str]:
         """The written parts of a table that hold rows, each with its folder."""
-        return {part: f"{self.output}/{folder}" for part, folder in self._entry(table)["parts"].items() if folder}
+        written = self._manifest()["parts"].get(table.name, {})
+        return {part: f"{self.output}/{folder}" for part, folder in written.items() if folder}
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that are no longer current. They may be removed while no job runs."""
@@ -97,7 +88,8 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Start the table empty in the output, unless it has been written there before."""
-        self._change(lambda state: state["tables"].setdefault(table.name, {"whole": True, "parts": {}}))
+        if table.name not in self._manifest()["parts"]:
+            self._record(table, {}, whole=True)
 
     def replace(self, table: Table, rows: DataFrame, /, **measures: Column) -> Saved:
         """Make `rows` the whole table.
@@ -105,15 +97,13 @@ class Warehouse:
         Columns beyond the declared ones are in the returned rows, but `read` leaves them out.
         """
         saved, parts = self._write(table, rows, measures)
-        self._change(lambda state: state["tables"].update({table.name: {"whole": True, "parts": {**parts}}}))
+        self._record(table, parts, whole=True, keep_others=False)
         return saved
 
-    def replace_parts(
-        self, table: Table, rows: DataFrame, emptied: Iterable[str] = (), /, **measures: Column
-    ) -> Saved:
+    def replace_parts(self, table: Table, rows: DataFrame, emptied: Iterable[str] = (), /, **measures: Column) -> Saved:
         """Replace the parts that `rows` fall in. Parts named in `emptied` lose their old rows too."""
         saved, parts = self._write(table, rows, measures)
-        self._set_parts(table, {**dict.fromkeys(emptied), **parts})
+        self._record(table, dict.fromkeys(emptied) | parts)
         return saved
 
     def append(self, table: Table, rows: DataFrame, /, **measures: Column) -> Saved:
@@ -121,29 +111,23 @@ class Warehouse:
         if table.filed_by:
             raise ValueError(f"Table {table.name} is filed in parts; replace those instead.")
         saved, parts = self._write(table, rows, measures)
-        self._set_parts(table, parts)
+        self._record(table, {folder: folder for folder in parts.values()})
         return saved
 
     def take_over(self, table: Table) -> None:
-        """Copy the parts that only the input holds, so that the output has the whole table."""
-        given = self._left_in_input(table, self._entry(table))
-        if given is None:
-            return
-        _, copied = self._write(table, given, {})
-
-        def change(state: dict) -> None:
-            written = state["tables"].get(table.name, {"parts": {}})["parts"]
-            state["tables"][table.name] = {"whole": True, "parts": {**copied, **written}}
-
-        self._change(change)
+        """Copy the rows that only the input holds, so that the output has the whole table."""
+        given = self._left_in_input(table, self._manifest())
+        if given is not None:
+            self._record(table, self._write(table, given, {})[1], whole=True)
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value stored by `set_note`."""
-        return self._state()["notes"].get(name, default)
+        return self._manifest()["notes"].get(name, default)
 
     def set_note(self, name: str, value: Any) -> None:
         """Store a small JSON value, such as a job's progress, together with the tables."""
-        self._change(lambda state: state["notes"].update({name: value}))
+        with self.update() as draft:
+            draft._draft["notes"][name] = value
 
     def report(self, job: str, /, **figures: Any) -> None:
         """Log what a job did, and keep the figures as the note of that name."""
@@ -157,49 +141,26 @@ class Warehouse:
             yield self
             return
         draft = Warehouse(self.spark, self.inputs, self.output)
-        draft._draft = self._state()
+        before = self._manifest()
+        draft._draft = copy.deepcopy(before)
         yield draft
-        with _PUBLISHING:
-            number, state = self._published()
-            before = copy.deepcopy(state)
-            for change in draft._changes:
-                change(state)
-            if state != before:
-                name = f"{number + 1:012d}.json"
-                files.create_text(self.spark, f"{self.output}/_published", name, json.dumps(state, indent=1))
+        manifest.publish(self.spark, self.output, before, draft._draft)
         draft._draft = None
 
-    def _published(self) -> tuple[int, dict]:
-        name = self._output and files.last_name(self.spark, f"{self._output}/_published", "[0-9]*.json")
-        if not name:
-            return 0, {"tables": {}, "notes": {}}
-        text = files.read_text(self.spark, f"{self._output}/_published/{name}")
-        return int(name.removesuffix(".json")), json.loads(text)
-
-    def _state(self) -> dict:
-        return self._draft if self.is_draft else self._published()[1]
-
-    def _entry(self, table: Table) -> dict:
-        """The folder of each written part (None if emptied), and whether those are the whole table."""
-        return self._state()["tables"].get(table.name, {"whole": False, "parts": {}})
-
-    def _change(self, change: Callable[[dict], Any]) -> None:
-        with self.update() as draft, _PUBLISHING:
-            change(draft._draft)
-            draft._changes.append(change)
-
-    def _set_parts(self, table: Table, parts: Mapping[str, str | None]) -> None:
-        def change(state: dict) -> None:
-            entry = state["tables"].setdefault(table.name, {"whole": False, "parts": {}})
-            entry["parts"] = {**entry["parts"], **parts}
-
-        self._change(change)
-
-    def _write(
-        self, table: Table, rows: DataFrame, measures: Mapping[str, Column]
-    ) -> tuple[Saved, dict[str, str]]:
-        write_id = uuid.uuid4().hex
-        folder = f"{table.name}/{write_id}"
+    def _manifest(self) -> dict:
+        if self.is_draft:
+            return self._draft
+        return manifest.load(self.spark, self._output) if self._output else manifest.empty()
+
+    def _record(self, table: Table, parts: dict, whole: bool = False, keep_others: bool = True) -> None:
+        with self.update() as draft:
+            others = draft._draft["parts"].get(table.name, {}) if keep_others else {}
+            draft._draft["parts"][table.name] = others | parts
+            if whole:
+                draft._draft["whole"][table.name] = True
+
+    def _write(self, table: Table, rows: DataFrame, measures: Mapping[str, Column]) -> tuple[Saved, dict[str, str]]:
+        folder = f"{table.name}/{uuid.uuid4().hex}"
         path = f"{self.output}/{folder}"
         observed, observation = measuring(rows, measures)
         if table.filed_by:
@@ -208,31 +169,37 @@ class Warehouse:
             parts = {unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in sorted(names)}
         else:
             observed.write.save(path, table.format)
-            parts = {write_id: folder}
-        written = self.spark.read.load(path, table.format, rows.schema).drop("part")
+            parts = {"all": folder}
+        written = self.spark.read.load(path, table.format, rows.schema, recursiveFileLookup=True)
         return Saved(written, observation.get), parts
 
-    def _combine(self, table: Table, folders: Iterable[str | None], given: DataFrame | None) -> DataFrame:
-        paths = [f"{self.output}/{folder}" for folder in folders if folder]
-        if not paths:
-            return table.empty(self.spark) if given is None else given
-        written = self.spark.read.load(paths, table.format, table.ddl)
-        return written if given is None else written.unionByName(given)
+    def _read(self, table: Table, wanted: list[str] | None) -> DataFrame:
+        current = self._manifest()
+        parts = current["parts"].get(table.name, {})
+        folders = [f"{self.output}/{parts[part]}" for part in (parts if wanted is None else wanted) if parts.get(part)]
+        frames = [self.spark.read.load(folders, table.format, table.ddl)] if folders else []
+        given = self._left_in_input(table, current)
+        if given is not None and wanted is None:
+            frames.append(given)
+        elif given is not None:
+            frames.append(given.where(table.part.isin([part for part in wanted if part not in parts])))
+        return union_all(frames) if frames else table.empty(self.spark)
 
     def _in_input(self, table: Table) -> bool:
         if isinstance(self.inputs, str):
             return files.exists(self.spark, f"{self.inputs}/{table.name}.parquet")
         return table.name in self.inputs
 
-    def _left_in_input(self, table: Table, entry: dict) -> DataFrame | None:
+    def _left_in_input(self, table: Table, current: dict) -> DataFrame | None:
         """The input's rows that no write has replaced, if the input still counts."""
-        if entry["whole"] or not self._in_input(table):
+        if table.name in current["whole"] or not self._in_input(table):
             return None
         if isinstance(self.inputs, str):
             given = self.spark.read.schema(table.ddl).parquet(f"{self.inputs}/{table.name}.parquet")
         else:
             given = table.shape(self.inputs[table.name])
-        return given.where(~table.part.isin(list(entry["parts"]))) if table.filed_by and entry["parts"] else given
+        replaced = list(current["parts"].get(table.name, {})) if table.filed_by else []
+        return given.where(~table.part.isin(replaced)) if replaced else given
 
 
 Source = Inputs | Warehouse

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.functions.parsing import as_date
 from crewledger.functions.text import fold_label
+from crewledger.functions.totals import total
 from crewledger.loads.incidents import has_id, load_incidents
-from crewledger.operators.keyed import earliest, lookup
+from crewledger.operators.keyed import earliest, lookup, union_all
 from crewledger.operators.staff import by_employee_id
 from crewledger.schemas import EMPLOYEES, INCIDENT_FEED, INCIDENTS
 from crewledger.session import materialize
@@ -132,36 +133,31 @@ def stream_incident_trailing_week(spark: SparkSession, source: Source, inbox: In
     """Keep, per area, sliding seven-day counts of the incidents that start and the people they concern.
 
     An incident counts once per start date that it is ever given. Spark's state remembers what has
-    been counted, and each delivery passes on only the windows that it changes.
+    been counted, so each delivery passes on only what has to be added.
     """
 
-    def in_windows(rows: DataFrame) -> DataFrame:
+    def in_windows(rows: DataFrame, counted_as: str) -> DataFrame:
         week = F.window(F.col("start_date").cast("timestamp_ntz"), "7 days", "1 day")
-        windowed = rows.select(week.alias("week"), "area_id", "employee_id")
-        return windowed.select(F.col("week.start").cast("date").alias("window_start"), "area_id", "employee_id")
+        windowed = rows.select(week.alias("week"), "employee_id")
+        return windowed.selectExpr("date(week.start) as window_start", "employee_id", f"1 as {counted_as}")
 
-    def store_counts(draft: Warehouse, rows: DataFrame) -> None:
-        changed = materialize(TRAILING_WEEK.shape(rows)).rows
-        stored = draft.read_or_empty(TRAILING_WEEK)
-        unchanged = lookup(stored, changed.select(*TRAILING_WEEK.key), TRAILING_WEEK.key, "anti", nulls_match=True)
-        draft.replace(TRAILING_WEEK, unchanged.unionByName(changed))
+    def add_up(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(total("incidents").alias("incidents"), total("people").alias("people"))
+
+    def add_to_counts(draft: Warehouse, rows: DataFrame) -> None:
+        # Summing per employee before the join leaves even the busiest one with a row per day.
+        per_employee = materialize(add_up(rows, "window_start", "employee_id")).rows
+        added = per_employee.join(by_employee_id(draft.read(EMPLOYEES), "area_id"), "employee_id")
+        counts = add_up(union_all([draft.read_or_empty(TRAILING_WEEK), added]), *TRAILING_WEEK.key)
+        draft.replace(TRAILING_WEEK, counts.withColumn("window_end", F.date_add("window_start", 6)))
 
     store = open_warehouse(spark, source)
     events = (
         read_inbox(spark, inbox, INCIDENT_FEED)
         .where(has_id("id"))
         .select("id", "employee_id", as_date("start_date").alias("start_date"))
-        .dropna(subset=["start_date"])
-        .join(by_employee_id(store.read(EMPLOYEES), "area_id"), "employee_id")
-    )
-    new_incidents = in_windows(events.dropDuplicates(["id", "employee_id", "start_date"]))
-    new_people = in_windows(events).dropDuplicates()
-    counts = (
-        new_incidents.withColumn("is_incident", F.lit(True))
-        .unionByName(new_people.withColumn("is_incident", F.lit(False)))
-        .groupBy("window_start", "area_id")
-        .agg(F.count_if("is_incident").alias("incidents"), F.count_if(~F.col("is_incident")).alias("people"))
-        .withColumn("window_end", F.date_add("window_start", 6))
+        .dropna()
     )
-    drain(store, "incident_trailing_week", counts, store_counts, "update")
+    news = union_all([in_windows(events.dropDuplicates(), "incidents"), in_windows(events, "people").dropDuplicates()])
+    drain(store, "incident_trailing_week", news, add_to_counts)
     return store.read_or_empty(TRAILING_WEEK)

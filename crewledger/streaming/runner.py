@@ -32,13 +32,7 @@ def read_inbox(spark: SparkSession, inbox: Inbox | str, feed: Table) -> DataFram
     return spark.readStream.load(os.fspath(inbox.folder), inbox.format, feed.ddl, **limit)
 
 
-def drain(
-    store: Warehouse,
-    name: str,
-    stream: DataFrame,
-    apply: Callable[[Warehouse, DataFrame], object],
-    output_mode: str = "append",
-) -> None:
+def drain(store: Warehouse, name: str, stream: DataFrame, apply: Callable[[Warehouse, DataFrame], object]) -> None:
     """Pass every pending delivery of `stream` to `apply`, and return when none is left."""
     if store.is_draft:
         raise ValueError("A stream publishes delivery by delivery, so it cannot run inside an update.")
@@ -55,7 +49,6 @@ def drain(
 
     query = (
         stream.writeStream.foreachBatch(deliver)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.output}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .start()

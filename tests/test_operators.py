@@ -47,9 +47,9 @@ def test_containment_of_ranges(spark):
     rng = random.Random(1)
     stored, arrivals = random_ranges(rng, 300), random_ranges(rng, 400)
     stored_rows, arrival_rows = small_frame(spark, RANGES, stored), small_frame(spark, RANGES, arrivals)
-    assert values(containment.containing_any(stored_rows, arrival_rows)) == sorted(
-        {row[:3] for row in stored if inside(row, arrivals)}
-    )
+    reached = stored_rows.join(containment.first_ends(stored_rows, arrival_rows), containment.START)
+    containing = reached.where("first_end <= end_date").drop("first_end")
+    assert values(containing) == sorted(row for row in stored if inside(row, arrivals))
     assert values(containment.last_inside(arrival_rows)) == sorted(
         {(*row[:3], max(inside(row, arrivals))) for row in arrivals}
     )

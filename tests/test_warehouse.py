@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from crewledger import Warehouse, session
 from crewledger.session import scratch_folder, small_frame
+from crewledger.sources.manifest import WriteConflict
 from crewledger.table import Field, Table
 from tests.support import values
 
@@ -42,6 +43,17 @@ def test_an_update_shows_all_of_its_writes_or_none(spark, tmp_path, rows):
     assert (values(store.read(PLAIN)), store.has(FILED), store.note("progress")) == ([("a", 1)], False, None)
 
 
+def test_overlapping_updates_merge_unless_they_touch_the_same_part(spark, tmp_path, rows):
+    store = Warehouse(spark, output=tmp_path)
+    with store.update() as draft:
+        draft.replace_parts(FILED, rows(("a", 1)))
+        store.replace_parts(FILED, rows(("b", 2)))
+    with pytest.raises(WriteConflict), store.update() as draft:
+        draft.replace_parts(FILED, rows(("a", 3)))
+        store.replace_parts(FILED, rows(("a", 4)))
+    assert values(store.read(FILED)) == [("a", 4), ("b", 2)]
+
+
 def test_parts_are_replaced_alone_over_the_input(spark, tmp_path, rows):
     store = Warehouse(spark, {"filed": rows(("a/b: c", 1), ("d", 2), ("e", 3), (None, 4))}, tmp_path)
     store.replace_parts(FILED, rows(("a/b: c", 5)), ["d"])
