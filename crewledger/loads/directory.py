@@ -141,14 +141,12 @@ def sync_directory(spark: SparkSession, source: Source, target: str | None = Non
 
 def assign_directory_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Key the stored areas' names (run 1), then those in the saved area pages (run 2); list all keys."""
-    ids = [level.source_id for level in DIMENSIONS]
+    ids, names = zip(*((level.source_id, level.source_name) for level in DIMENSIONS))
     with updating(spark, source) as store, directory_store(store, target).update() as directory:
+        stored = store.read(AREAS)
         _, fetched = in_parallel(
-            spark,
-            lambda: assign_keys(directory, store.read(AREAS)),
-            lambda: read_feed(store, "areas", text_schema([*ids, *(level.source_name for level in DIMENSIONS)])),
+            spark, lambda: assign_keys(directory, stored), lambda: read_feed(store, "areas", text_schema(ids + names))
         )
-        first_run = read_keys(directory).withColumn("added_in_run", F.lit(1))
         assign_keys(directory, fetched.withColumns({name: as_whole(name) for name in ids}))
-    keys = read_keys(directory).join(first_run, ["dimension", "name", "directory_key"], "left")
-    return keys.fillna({"added_in_run": 2})
+    first_run = _offered_names(stored).select("dimension", "name", F.lit(1).alias("added_in_run")).distinct()
+    return read_keys(directory).join(first_run, ["dimension", "name"], "left").fillna({"added_in_run": 2})

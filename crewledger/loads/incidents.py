@@ -64,7 +64,7 @@ def flag_known_employees(records: DataFrame, employees: DataFrame) -> DataFrame:
 
 def triage_incidents(feed: DataFrame, employees: DataFrame) -> DataFrame:
     """Type each record once, however often it was delivered, and give it an `outcome`."""
-    records = flag_known_employees(conform(normalize_incidents(feed).distinct(), INCIDENTS), employees)
+    records = flag_known_employees(conform(normalize_incidents(feed.distinct()), INCIDENTS), employees)
     outcome = (
         F.when(~(has_id("id") & has_id("employee_id")), DROPPED)
         .when(~F.col("is_known"), SKIPPED)

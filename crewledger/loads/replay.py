@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.clock import DEFAULT_RUN_DATE, run_time
@@ -24,68 +25,85 @@ from crewledger.sources.pages import text_schema
 from crewledger.sources.warehouse import Source, Warehouse, updating
 from crewledger.table import Table
 
-REPLAYABLE = {table.entity: table for table in (AREAS, VACATIONS, INCIDENTS)}
-
 RECOVERED, FAILED, SKIPPED = "recovered", "failed", "skipped"
 
 
-def _retry(store: Warehouse, table: Table, letters: DataFrame) -> DataFrame:
-    """Read each payload as its loader would. Adds `outcome`, and keeps the `letter` as a struct."""
-    columns = table.columns if table is INCIDENTS else fed_columns(table)
-    opened = letters.select(F.struct("*").alias("letter"), as_object("payload", text_schema(columns)).alias("record"))
-    records = opened.select(
-        "letter", "letter.seq", "letter.pos", F.col("record").isNotNull().alias("is_object"), "record.*"
+def _check_areas(store: Warehouse, records: DataFrame) -> DataFrame:
+    return conform(records, AREAS).withColumn("is_stray", F.lit(False))
+
+
+def _check_vacations(store: Warehouse, records: DataFrame) -> DataFrame:
+    return conform(tidy_vacations(records), VACATIONS).withColumn("is_stray", F.lit(False))
+
+
+def _check_incidents(store: Warehouse, records: DataFrame) -> DataFrame:
+    """Unreadable dates and times become null. An incident without an id or a known employee is a stray."""
+    tidied = records.withColumns({name: as_date(name) for name in ("start_date", "end_date")}).withColumns(
+        {
+            "days_count": F.coalesce("days_count", inclusive_days("start_date", "end_date").cast("string")),
+            "created_at": as_local_time("created_at"),
+            "has_id": F.col("id").isNotNull(),
+        }
     )
-    is_stray = F.lit(False)
-    if table is INCIDENTS:
-        dated = records.withColumns({name: as_date(name) for name in ("start_date", "end_date")})
-        records = dated.withColumns(
-            {
-                "days_count": F.coalesce("days_count", inclusive_days("start_date", "end_date").cast("string")),
-                "created_at": as_local_time("created_at"),
-                "has_id": F.col("id").isNotNull(),
-            }
-        )
-        checked = flag_known_employees(conform(records, table), store.read(EMPLOYEES))
-        is_stray = ~(F.col("has_id") & F.col("is_known"))
-    else:
-        checked = conform(tidy_vacations(records) if table is VACATIONS else records, table)
-    outcome = F.when(~F.col("is_object"), FAILED).when(is_stray, SKIPPED).when(is_valid(), RECOVERED)
-    return checked.withColumn("outcome", outcome.otherwise(FAILED))
-
-
-def replay_entity(store: Warehouse, table: Table, run_date: date, limit: int | None = None) -> DataFrame:
-    """Retry the letters of an entity's latest day, at most `limit` of them, in order of arrival.
-
-    Letters that this run date's own loads filed are left for a later run. Letters that fail again
-    stay, with their new error; recovered and skipped ones go.
-    """
-    letters = store.read_or_empty(DEAD_LETTERS).where(F.col("entidad") == table.entity)
-    is_fresh = F.col("pos").isNotNull() & (F.col("logged_at") == run_time(run_date))
-    day = letters.where(~is_fresh).agg(F.max(letter_day())).first()[0]
+    checked = flag_known_employees(conform(tidied, INCIDENTS), store.read(EMPLOYEES))
+    return checked.withColumn("is_stray", ~(F.col("has_id") & F.col("is_known")))
+
+
+class _Loader(NamedTuple):
+    """An entity's table, the columns of its payloads, and how its records are checked and merged."""
+
+    table: Table
+    columns: Sequence[str]
+    check: Callable[[Warehouse, DataFrame], DataFrame]
+    supersedes: bool = False
+
+    def merge(self, store: Warehouse, records: DataFrame, run_date: date) -> None:
+        if self.supersedes:
+            apply_incidents(store, records)
+        else:
+            merge_into(store, self.table, records, ["seq", "pos"], run_date)
+
+
+_LOADERS = {
+    AREAS.entity: _Loader(AREAS, fed_columns(AREAS), _check_areas),
+    VACATIONS.entity: _Loader(VACATIONS, fed_columns(VACATIONS), _check_vacations),
+    INCIDENTS.entity: _Loader(INCIDENTS, INCIDENTS.columns, _check_incidents, supersedes=True),
+}
+
+
+def _retry(store: Warehouse, loader: _Loader, letters: DataFrame) -> DataFrame:
+    """Each letter's typed record and `outcome`, and the `letter` itself as a struct, with its new error."""
+    record = as_object("payload", text_schema(loader.columns)).alias("record")
+    records = letters.select(F.struct("*").alias("letter"), record).selectExpr(
+        "letter", "letter.seq", "letter.pos", "record is not null as is_object", "record.*"
+    )
+    is_object = F.col("is_object")
+    outcome = F.when(~is_object, FAILED).when(F.col("is_stray"), SKIPPED).when(is_valid(), RECOVERED).otherwise(FAILED)
+    error = F.when(is_object, F.col("error")).otherwise("payload: not a JSON object")
+    return loader.check(store, records).withColumns(
+        {"outcome": outcome, "letter": F.col("letter").withField("error", error)}
+    )
+
+
+def _replay(store: Warehouse, loader: _Loader, is_due: Column, run_date: date, limit: int | None) -> DataFrame:
+    entity, outcome = loader.table.entity, F.col("outcome")
+    letters = store.read_or_empty(DEAD_LETTERS).where(F.col("entidad") == entity)
+    day = letters.where(is_due).agg(F.max(letter_day())).first()[0]
     letters = letters.where(letter_day() == F.lit(day))
-    due, waiting = letters.where(~is_fresh), letters.where(is_fresh)
+    due, waiting = letters.where(is_due), letters.where(~is_due)
     if limit is not None:
         due = due.orderBy(DEAD_LETTERS.columns).limit(max(limit, 0))
         waiting = letters.exceptAll(due)
 
-    outcome = F.col("outcome")
     tallies = {name: F.count_if(outcome == name) for name in (RECOVERED, FAILED, SKIPPED)}
-    retried, counts = materialize(_retry(store, table, due), **tallies)
-    recovered = retried.where(outcome == RECOVERED)
-    new_error = F.when(F.col("is_object"), F.col("error")).otherwise("payload: not a JSON object")
-    failed = retried.where(outcome == FAILED).select(F.col("letter").withField("error", new_error).alias("letter"))
-
-    writes = []
-    if counts["rows"]:
-        remaining = waiting.unionByName(failed.select("letter.*"))
-        writes.append(partial(store.replace_parts, DEAD_LETTERS, remaining, [f"{table.entity}-{day}"]))
-    if table is INCIDENTS:
-        writes.append(partial(apply_incidents, store, recovered))
-    else:
-        writes.append(partial(merge_into, store, table, recovered, ["seq", "pos"], run_date))
-    in_parallel(store.spark, *writes)
-    store.report(f"replay_{table.name}", retried=counts.pop("rows"), **counts)
+    retried, counts = materialize(_retry(store, loader, due), **tallies)
+    remaining = waiting.unionByName(retried.where(outcome == FAILED).select("letter.*"))
+    in_parallel(
+        store.spark,
+        partial(loader.merge, store, retried.where(outcome == RECOVERED), run_date),
+        partial(store.replace_parts, DEAD_LETTERS, remaining, [f"{entity}-{day}"] if day else []),
+    )
+    store.report(f"replay_{loader.table.name}", retried=counts.pop("rows"), **counts)
     record_id = F.when(outcome == RECOVERED, F.col("id"))
     return retried.select("seq", "letter.entidad", "outcome", record_id.alias("record_id"))
 
@@ -94,10 +112,18 @@ def replay_dead_letters(
     spark: SparkSession,
     source: Source,
     run_date: date = DEFAULT_RUN_DATE,
-    entities: Sequence[str] = tuple(REPLAYABLE),
+    entities: Sequence[str] = tuple(_LOADERS),
     limit: int | None = None,
+    skip_own: bool = False,
 ) -> DataFrame:
-    """Retry the newest failed areas, vacations and incidents; return each retried letter's outcome."""
+    """Retry the newest failed areas, vacations and incidents; return each retried letter's outcome.
+
+    Each entity's letters of its own latest day are retried in order of arrival, at most `limit` of
+    them. Those that fail again or are not tried stay; recovered and skipped ones go. `skip_own`
+    passes over the letters that this run date's loads have just filed, which would only fail again.
+    """
+    is_own = F.col("pos").isNotNull() & (F.col("logged_at") == run_time(run_date))
+    is_due = ~is_own if skip_own else F.lit(True)
     with updating(spark, source) as store:
-        replays = [partial(replay_entity, store, REPLAYABLE[entity], run_date, limit) for entity in entities]
+        replays = [partial(_replay, store, _LOADERS[entity], is_due, run_date, limit) for entity in entities]
         return union_all(in_parallel(spark, *replays))

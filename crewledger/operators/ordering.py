@@ -82,7 +82,8 @@ def _accumulate(
         return within
     summaries = rows.groupBy(*group).agg(*(how.aggregate(name).alias(name) for name, how in figures.items()))
     carried = _accumulate(summaries, keys, levels[:-1], levels[-1:], figures)
-    joined = within.join(carried.select(*group, F.struct(*figures).alias("_carried")), group)
+    # Every row finds its block. An outer join adds no filter, so both sides can share the work before it.
+    joined = within.join(carried.select(*group, F.struct(*figures).alias("_carried")), group, "left")
     return joined.withColumns(
         {name: how.combine(F.col("_carried")[name], F.col(name)) for name, how in figures.items()}
     ).drop("_carried")

@@ -93,7 +93,7 @@ def nightly_steps(run_date: date) -> list[Step]:
         return partial(job, run_date=run_date, **options)
 
     def replay(table: Table) -> Callable:
-        return dated(replay_dead_letters, entities=[table.entity])
+        return dated(replay_dead_letters, entities=[table.entity], skip_own=True)
 
     return [
         Step("create_tables", _create_missing),

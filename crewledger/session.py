@@ -19,6 +19,7 @@ from crewledger.sources import files
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs the next step a shuffle.

@@ -180,15 +180,15 @@ def _numbered_records(spark: SparkSession, source: Source, wanted: Column) -> Da
     pages = complete_pages(responses, extracts).withColumn("extract", F.struct(*EXTRACT))
     block = F.floor(F.col("page") / _PAGES_PER_BLOCK)
     numbered = preceding(pages, ["extract"], ["page"], [block], before=running_sum(F.size("data")))
-    records = numbered.select("*", F.posexplode("data").alias("pos", "record"))
+    records = with_fields(numbered.select("*", F.posexplode("data").alias("pos", "raw")), "id string")
     return records.select(
         "response_id",
         "pos",
         *EXTRACT,
         "page",
         (F.coalesce("before", F.lit(0)) + F.col("pos") + 1).alias("record_no"),
-        as_whole(F.from_json("record", "id string")["id"]).alias("record_id"),
-        F.coalesce("record", F.lit("null")).alias("record"),
+        as_whole("id").alias("record_id"),
+        F.coalesce("raw", F.lit("null")).alias("record"),
     )
 
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from crewledger import Warehouse, build_session
-from tests.support import TABLES, frame
+from tests.support import TABLES, frame, generate_code
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,7 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    generate_code(session, False)
     return session
 
 

@@ -26,6 +26,12 @@ LONG_AGO = datetime(2020, 1, 1)
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
 
+def generate_code(spark, enabled):
+    """Switch Spark between compiled and interpreted plans. On a few rows, compiling takes half of the time."""
+    spark.conf.set("spark.sql.codegen.wholeStage", enabled)
+    spark.conf.set("spark.sql.codegen.factoryMode", "FALLBACK" if enabled else "NO_CODEGEN")
+
+
 def jan(day):
     return date(2024, 1, day)
 

@@ -62,6 +62,22 @@ def test_pay_bands_are_within_their_rank_error(spark, store):
     assert not amounts
 
 
+def test_sketches_of_a_few_odd_rows_are_exact(spark, warehouse):
+    kinds = [(1, " Duelo"), (1, "duelo"), (2, "DUELO"), (2, None), (None, "duelo")]
+    paid = [(JANUARY, -5), (JANUARY, 7), (JANUARY, 7), (JANUARY, None), (None, 9)]
+    store = warehouse(
+        incidents=[incident(n, who, JANUARY, None, type_permission=kind) for n, (who, kind) in enumerate(kinds)],
+        settlements=[
+            {"id": n, "employee_id": 9, "pay_period": month, "ingreso_bruto": gross}
+            for n, (month, gross) in enumerate(paid)
+        ],
+    )
+    assert values(approx_absent_people(spark, store)) == [
+        (period, *figures) for period in ("2024", "2024-01", "all") for figures in (("", 1, 1), ("duelo", 3, 2))
+    ]
+    assert values(approx_pay_percentiles(spark, store)) == [(JANUARY, None, 3, -5, 7, 7, 7)]
+
+
 def test_leavers_outrank_stayers(spark, store):
     held_out = attrition_risk(spark, store).where("held_out").toPandas()
     leavers, stayers = (held_out.risk[held_out.left_within_year == left].to_numpy() for left in (True, False))

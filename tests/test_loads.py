@@ -184,6 +184,14 @@ def test_the_directory_keeps_its_keys_and_its_people(spark, warehouse, tmp_path)
         assert values(publish_directory_to_database(spark, store, database, target)) == values(listed)
 
 
+def test_repeating_the_key_runs_adds_no_keys(spark, warehouse):
+    fetched = [{"id": 2, "name": "Alpha"}, {"id": 3, "name": "Zeta"}, {"name": "no id"}]
+    store = warehouse(areas=[{"id": 1, "name": "Zeta"}], api_pages=[response(1, "areas", fetched)])
+    for _ in range(2):
+        keys = directory.assign_directory_keys(spark, store)
+        assert values(keys) == [("area", "Alpha", 2, 2), ("area", "Zeta", 1, 1)]
+
+
 def test_peru_resolves_persons_within_each_extract(spark, warehouse):
     def record(number, status, **changes):
         return {"id": number, "document_number": "007", "account_number": "1", "status": status, **changes}
