@@ -50,6 +50,12 @@ DIRECTORY = Table(
     key=["rut"],
 )
 
+KEY_MAP = Table(
+    "directory_key_map",
+    [Field("dimension"), Field("source_id", "bigint"), Field("name"), Field("directory_key", "bigint")],
+    key=["dimension", "source_id"],
+)
+
 
 def directory_store(store: Warehouse, target: str | None = None) -> Warehouse:
     """The directory's own store: the `target` folder, or else one inside the output."""
@@ -140,13 +146,19 @@ def sync_directory(spark: SparkSession, source: Source, target: str | None = Non
 
 
 def assign_directory_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Key the stored areas' names (run 1), then those in the saved area pages (run 2); list all keys."""
+    """Key the stored areas' names (run 1), then those in the saved area pages (run 2); list all keys.
+
+    The map from source ids to keys is left in the directory's `KEY_MAP` table.
+    """
     ids, names = zip(*((level.source_id, level.source_name) for level in DIMENSIONS))
     with updating(spark, source) as store, directory_store(store, target).update() as directory:
         stored = store.read(AREAS)
-        _, fetched = in_parallel(
-            spark, lambda: assign_keys(directory, stored), lambda: read_feed(store, "areas", text_schema(ids + names))
+        older, (fetched, _) = in_parallel(
+            spark,
+            lambda: assign_keys(directory, stored),
+            lambda: materialize(read_feed(store, "areas", text_schema(ids + names)).select(*ids, *names)),
         )
-        assign_keys(directory, fetched.withColumns({name: as_whole(name) for name in ids}))
+        newer = assign_keys(directory, fetched.withColumns({name: as_whole(name) for name in ids}))
+        directory.replace(KEY_MAP, upsert(older, newer, KEY_MAP.key))
     first_run = _offered_names(stored).select("dimension", "name", F.lit(1).alias("added_in_run")).distinct()
     return read_keys(directory).join(first_run, ["dimension", "name"], "left").fillna({"added_in_run": 2})

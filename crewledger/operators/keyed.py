@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import functools
-import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
     return picked.select(*keys, "_row.*")
@@ -48,7 +47,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     hidden = {key: f"_lookup_{key}" for key in keys}
     table = (table if nulls_match else table.dropna(subset=keys)).withColumnsRenamed(hidden)
-    same_key = functools.reduce(operator.and_, (F.col(key).eqNullSafe(F.col(hidden[key])) for key in keys))
+    same_key = F.expr(" and ".join(f"`{key}` <=> `{other}`" for key, other in hidden.items()))
     return rows.join(table, same_key, how).drop(*hidden.values())
 
 

@@ -92,14 +92,14 @@ def institution_remittances(spark: SparkSession, source: Source) -> DataFrame:
     items, settlements = read_tables(spark, source, SETTLEMENT_ITEMS, SETTLEMENTS)
     owed = items.where(F.col("item_type").isin(DEDUCTION, CONTRIBUTION) & has_text("institution"))
     months = settlements.groupBy("liquidacion_id").agg(F.max_by("pay_period", "id").alias("pay_period"))
+    # People are counted exactly as bits, 64 neighbouring ids to a word, which shuffles far less than the ids.
+    word, bit = F.shiftright("employee_id", 6), F.expr("shiftleft(1L, int(employee_id & 63))")
     return (
         lookup(owed, months, "liquidacion_id")
-        .groupBy("pay_period", fold_label("institution").alias("institution"), "item_type")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_distinct("employee_id").alias("people"),
-            total("amount").alias("amount"),
-        )
+        .groupBy("pay_period", fold_label("institution").alias("institution"), "item_type", word)
+        .agg(F.count("*").alias("lines"), F.bit_count(F.bit_or(bit)).alias("people"), F.sum("amount").alias("amount"))
+        .groupBy("pay_period", "institution", "item_type")
+        .agg(*(total(name).alias(name) for name in ("lines", "people", "amount")))
     )
 
 

@@ -154,10 +154,10 @@ class Warehouse:
 
     def _record(self, table: Table, parts: dict, whole: bool = False, keep_others: bool = True) -> None:
         with self.update() as draft:
-            others = draft._draft["parts"].get(table.name, {}) if keep_others else {}
-            draft._draft["parts"][table.name] = others | parts
-            if whole:
+            known = draft._draft["parts"]
+            if whole or not (table.name in known or self._in_input(table)):
                 draft._draft["whole"][table.name] = True
+            known[table.name] = (known.get(table.name, {}) if keep_others else {}) | parts
 
     def _write(self, table: Table, rows: DataFrame, measures: Mapping[str, Column]) -> tuple[Saved, dict[str, str]]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
@@ -192,7 +192,11 @@ class Warehouse:
 
     def _left_in_input(self, table: Table, current: dict) -> DataFrame | None:
         """The input's rows that no write has replaced, if the input still counts."""
-        if table.name in current["whole"] or not self._in_input(table):
+        if table.name in current["whole"]:
+            return None
+        if not self._in_input(table):
+            if table.name in current["parts"]:
+                log.warning("Some rows of %s were left in an input that is not given now; see take_over.", table.name)
             return None
         if isinstance(self.inputs, str):
             given = self.spark.read.schema(table.ddl).parquet(f"{self.inputs}/{table.name}.parquet")

@@ -190,6 +190,8 @@ def test_repeating_the_key_runs_adds_no_keys(spark, warehouse):
     for _ in range(2):
         keys = directory.assign_directory_keys(spark, store)
         assert values(keys) == [("area", "Alpha", 2, 2), ("area", "Zeta", 1, 1)]
+    key_map = directory.directory_store(store).read(directory.KEY_MAP)
+    assert values(key_map, "source_id", "directory_key") == [(1, 1), (2, 2), (3, 1)]
 
 
 def test_peru_resolves_persons_within_each_extract(spark, warehouse):

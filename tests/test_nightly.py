@@ -5,11 +5,16 @@ import pytest
 from crewledger import Warehouse, cli, schemas
 from crewledger.loads import alerts_sql, directory_sql, employees_sql, payroll_sql
 from crewledger.plans import nightly
+from crewledger.plans.extraction import extract_feeds
 from crewledger.plans.jobs import all_jobs
 from crewledger.plans.nightly import RunFailed, daily_hr_run, run_steps
 from crewledger.reports import absence_kpis_sql, organisation_sql, pay_sql
+from crewledger.reports.absence_kpis import KPI_MONTHLY
+from crewledger.reports.pay import EMPLOYEE_COSTS
+from crewledger.sources.client import Reply
 from tests.support import (
     TODAY,
+    body,
     duckdb_over,
     employee,
     incident,
@@ -96,6 +101,22 @@ def test_replays_follow_their_loads(spark, warehouse):
     assert values(store.read(schemas.DEAD_LETTERS), "error") == ["id: required"]
 
 
+def test_a_first_night_needs_nothing_but_the_source(spark, tmp_path):
+    records = {
+        "areas": {"id": 7, "name": "Yard"},
+        "employees": employee(1, account_number="A1", active_since="2024-02-01", current_job={"id": 1, "area_id": 7}),
+        "absences": incident(1, 1, "2024-02-26", "2024-02-27"),
+        "payroll_chile": {"employee_id": 1, "year": 2024, "month": 2, "income_gross": 900.5},
+    }
+    endpoints = {feed: f"https://source.example/{feed}" for feed in records}
+    site = {endpoints[feed]: Reply(200, body([record])) for feed, record in records.items()}
+    store = Warehouse(spark, output=tmp_path)
+    extract_feeds(spark, store, endpoints, transport=lambda request: site[request.url.partition("?")[0]])
+    daily_hr_run(spark, store)
+    assert values(store.read(KPI_MONTHLY), "periodo", "dias_totales_inasistencia") == [("2024-02", 2), ("2024-03", 0)]
+    assert values(store.read(EMPLOYEE_COSTS), "area", "ingreso_bruto") == [("Yard", 900.5)]
+
+
 def test_payroll_is_tried_every_night_until_its_month_has_loaded(warehouse):
     steps = nightly.nightly_steps(TODAY)[:2]
     nights = [TODAY, TODAY, date(2024, 3, 4), date(2024, 3, 5), date(2024, 4, 1)]

@@ -54,12 +54,14 @@ def test_overlapping_updates_merge_unless_they_touch_the_same_part(spark, tmp_pa
     assert values(store.read(FILED)) == [("a", 4), ("b", 2)]
 
 
-def test_parts_are_replaced_alone_over_the_input(spark, tmp_path, rows):
+def test_parts_are_replaced_alone_over_the_input(spark, tmp_path, rows, caplog):
     store = Warehouse(spark, {"filed": rows(("a/b: c", 1), ("d", 2), ("e", 3), (None, 4))}, tmp_path)
     store.replace_parts(FILED, rows(("a/b: c", 5)), ["d"])
     wanted = [(None, 4), ("a/b: c", 5), ("e", 3)]
     assert values(store.read(FILED)) == wanted
     assert values(store.read_parts(FILED, ["a/b: c", "d", "e"])) == wanted[1:]
+    assert values(Warehouse(spark, output=tmp_path).read(FILED)) == [("a/b: c", 5)]
+    assert "left in an input" in caplog.text
     store.take_over(FILED)
     assert values(Warehouse(spark, output=tmp_path).read(FILED)) == wanted
 
