@@ -13,7 +13,6 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from http.client import HTTPException
-from itertools import count
 from typing import NamedTuple
 from urllib.parse import parse_qsl, urlencode
 
@@ -23,6 +22,9 @@ NUMBERED_FEEDS = ("payroll_chile", "payroll_peru")
 PAGE_SIZE = 100
 TOKEN_HEADER = "auth_token"
 
+COMPLETE, FAILED = "complete", "failed"
+ALL_PAGES = range(1, 2**31 - 1)
+
 
 class Request(NamedTuple):
     """One request for a page."""
@@ -54,14 +56,14 @@ class RetryPolicy(NamedTuple):
 
 
 class Attempt(NamedTuple):
-    """A request that was made. `records` is None if it failed; `is_last` completes the extract."""
+    """A request that was made. `records` is None if it failed; an `outcome` ends the extract."""
 
     page: int
     url: str
     http_status: int | None
     body: str | None
     records: int | None
-    is_last: bool
+    outcome: str | None
 
 
 def http_get(request: Request, timeout: float = 30) -> Reply:
@@ -88,11 +90,11 @@ def with_query(url: str, **values: object) -> str:
 
 
 def walk_extract(
-    transport: Transport, feed: str, first_url: str, token: str | None, policy: RetryPolicy
+    transport: Transport, feed: str, first_url: str, token: str | None, policy: RetryPolicy, pages: range = ALL_PAGES
 ) -> Iterator[Attempt]:
-    """Request pages from the first, until one is the last or has used up its tries."""
+    """Request `pages` in order, starting at `first_url`, until one is the last or has used up its tries."""
     url = first_url
-    for page in count(1):
+    for page in pages:
         # The source supplies the links, so the token goes only to the host that the caller named.
         request = Request(page, url, token if _origin(url) == _origin(first_url) else None)
         for attempt in range(1, policy.tries + 1):
@@ -100,12 +102,12 @@ def walk_extract(
             envelope = _read_envelope(reply)
             if envelope is not None:
                 break
-            yield Attempt(page, url, *reply, None, False)
+            yield Attempt(page, url, *reply, None, FAILED if attempt == policy.tries else None)
             if attempt == policy.tries:
                 return
             time.sleep(policy.backoff**attempt)
         following = _next_url(feed, request, envelope)
-        yield Attempt(page, url, *reply, len(envelope["data"]), following is None)
+        yield Attempt(page, url, *reply, len(envelope["data"]), COMPLETE if following is None else None)
         if following is None:
             return
         url = following

@@ -1,7 +1,7 @@
 """Fetch extracts from the paged source, many at a time, retrying errors that pass.
 
-Within an extract each page tells whether another follows, so its requests are serial. Pages leave
-the task in small batches as they arrive; no task holds a whole extract.
+Each page of the live source tells whether another follows, so an extract's requests are serial.
+Pages leave the task in small batches as they arrive; no task holds a whole extract.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crewledger.functions.totals import total
-from crewledger.operators.keyed import lookup
+from crewledger.operators.keyed import lookup, union_all
 from crewledger.schemas import API_PAGES
 from crewledger.session import materialize
 from crewledger.sources import client
-from crewledger.sources.client import RetryPolicy, Transport, http_get, play_back, walk_extract
+from crewledger.sources.client import ALL_PAGES, COMPLETE, RetryPolicy, Transport, http_get, play_back, walk_extract
 from crewledger.sources.pages import EXTRACT
 from crewledger.sources.warehouse import Source, Warehouse, updating
 
@@ -32,15 +32,17 @@ cloudpickle.register_pickle_by_value(client)
 
 _ATTEMPTS = """
     extract_id bigint, feed string, batch_date date, load_period date, fetched_at timestamp_ntz,
-    page int, url string, http_status int, body string, records int, is_last boolean"""
+    page int, url string, http_status int, body string, records int, outcome string"""
+_STRETCH = [*EXTRACT, "from_page", "until_page"]
 _ROWS_IN_MEMORY = 256
 
 
 class PagedSource(NamedTuple):
     """What to fetch and how to reach it.
 
-    `rows` has the `EXTRACT` columns and a `url`. An extract's rows are adjacent, and the first gives
-    its starting URL. `connect` turns those rows into the transport for that extract.
+    `rows` names stretches of pages: the `EXTRACT` columns, `from_page` and `until_page` (exclusive).
+    A stretch's rows are adjacent and the first has its starting `url`. `connect` turns those rows
+    into the transport for the stretch.
     """
 
     rows: DataFrame
@@ -49,14 +51,25 @@ class PagedSource(NamedTuple):
 
 def live_source(extracts: DataFrame, transport: Transport = http_get, connections: int = 8) -> PagedSource:
     """The real source, for one row per extract, with at most `connections` requests in flight."""
-    return PagedSource(extracts.repartition(connections), lambda _: transport)
+    whole = extracts.withColumns({"from_page": F.lit(ALL_PAGES.start), "until_page": F.lit(ALL_PAGES.stop)})
+    return PagedSource(whole.repartition(connections), lambda _: transport)
 
 
-def recorded_source(responses: DataFrame) -> PagedSource:
-    """Saved responses standing in for the source, to rehearse a fetch without a network."""
-    needed = responses.select(*EXTRACT, "page", "response_id", "url", "http_status", "body")
-    in_order = needed.repartition(*EXTRACT).sortWithinPartitions(*EXTRACT, "page", "response_id")
-    return PagedSource(in_order, play_back)
+def recorded_source(responses: DataFrame, pages_per_stretch: int = 256) -> PagedSource:
+    """Saved responses standing in for the source, to rehearse a fetch without a network.
+
+    A recording can be entered anywhere, so a large extract is played back as many stretches at once.
+    The first stretch, and the one after each recorded one, are asked for even if nothing was saved.
+    """
+    start = F.floor((F.greatest("page", F.lit(1)) - 1) / pages_per_stretch) * pages_per_stretch + 1
+    saved = responses.select(*EXTRACT, start.alias("from_page"), "page", "response_id", "url", "http_status", "body")
+    expected = (
+        saved.withColumn("from_page", F.explode(F.array(F.lit(1), F.col("from_page") + pages_per_stretch)))
+        .groupBy(*EXTRACT, "from_page")
+        .agg(F.min_by("url", "page").alias("url"), F.lit(0).alias("page"))
+    )
+    rows = union_all([saved, expected]).withColumn("until_page", F.col("from_page") + pages_per_stretch)
+    return PagedSource(rows.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "page", "response_id"), play_back)
 
 
 def _request_pages(source: PagedSource, token: str | None, policy: RetryPolicy) -> DataFrame:
@@ -65,10 +78,10 @@ def _request_pages(source: PagedSource, token: str | None, policy: RetryPolicy)
     arrow_schema, connect = to_arrow_schema(schema), source.connect
 
     def attempts(rows: Iterator[dict]) -> Iterator[dict]:
-        for key, group in groupby(rows, itemgetter(*EXTRACT)):
+        for key, group in groupby(rows, itemgetter(*_STRETCH)):
             first = next(group)
-            transport = connect(chain([first], group))
-            for attempt in walk_extract(transport, first["feed"], first["url"], token, policy):
+            transport, pages = connect(chain([first], group)), range(first["from_page"], first["until_page"])
+            for attempt in walk_extract(transport, first["feed"], first["url"], token, policy, pages):
                 now = datetime.now(timezone.utc).replace(tzinfo=None)
                 yield {**dict(zip(EXTRACT, key)), "fetched_at": now, **attempt._asdict()}
 
@@ -91,15 +104,19 @@ def fetch_extracts(
     """Add the pages of the extracts that complete to the output's `api_pages`; return all outcomes."""
     requested = _request_pages(source, token, policy)
     attempts = materialize(requested.withColumn("request_no", F.monotonically_increasing_id())).rows
-    complete = F.bool_or("is_last")
-    outcomes = attempts.groupBy(*EXTRACT).agg(
-        F.when(complete, "complete").otherwise("failed").alias("outcome"),
+    # An extract ends with its first outcome; stretches beyond that would never have been requested.
+    final_page = F.when(F.col("outcome").isNotNull(), F.col("page"))
+    ends = attempts.groupBy(*EXTRACT).agg(
+        F.min(final_page).alias("final_page"), F.min_by("outcome", final_page).alias("outcome")
+    )
+    made = lookup(attempts.drop("outcome"), ends, EXTRACT, "inner", nulls_match=True).where("page <= final_page")
+    is_complete = F.col("outcome") == COMPLETE
+    outcomes = made.groupBy(*EXTRACT, "outcome").agg(
         F.count("*").alias("requests"),
         F.count("records").alias("pages"),
-        F.when(complete, total("records")).otherwise(0).alias("records"),
+        total("records", is_complete).alias("records"),
     )
-    whole = outcomes.where(F.col("outcome") == "complete").select(*EXTRACT)
-    accepted = lookup(attempts.where(F.col("records").isNotNull()), whole, EXTRACT, "semi", nulls_match=True)
+    accepted = made.where(is_complete & F.col("records").isNotNull())
 
     store.create(API_PAGES)
     last_id = store.note("fetch_extracts", {}).get("last_response_id", 0)

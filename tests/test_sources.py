@@ -14,7 +14,7 @@ from crewledger.session import small_frame
 from crewledger.sources import client, database, landing, pages
 from crewledger.sources.client import Reply, Request, RetryPolicy, walk_extract
 from crewledger.sources.dead_letters import latest_dead_letters
-from crewledger.sources.fetch import fetch_feeds_with_retry
+from crewledger.sources.fetch import fetch_feeds_with_retry, recorded_source
 from tests.support import (
     FEBRUARY,
     JANUARY,
@@ -70,9 +70,12 @@ def test_the_audit_tells_where_an_extract_broke(spark, warehouse):
     ]
 
 
-def test_a_fetch_keeps_the_pages_of_complete_extracts_only(spark, warehouse):
+@pytest.mark.parametrize("pages_per_stretch", [1, 2, 256])
+def test_a_fetch_keeps_the_pages_of_complete_extracts_only(spark, warehouse, pages_per_stretch):
     store = warehouse(api_pages=RESPONSES)
-    assert values(fetch_feeds_with_retry(spark, store).drop("feed", "batch_date", "load_period")) == [
+    api = recorded_source(store.read(API_PAGES), pages_per_stretch)
+    outcomes = fetch_feeds_with_retry(spark, store, api, TOKEN, RetryPolicy(backoff=0))
+    assert values(outcomes.drop("feed", "batch_date", "load_period")) == [
         (1, "complete", 3, 2, 2),
         (2, "failed", 6, 1, 0),
         (3, "complete", 1, 1, 0),
