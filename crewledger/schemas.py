@@ -6,7 +6,7 @@ single job writes are declared beside that job.
 
 from __future__ import annotations
 
-from crewledger.table import Field, Table, fields
+from crewledger.table import Field, Table, fields, name_and_day
 
 AUDIT_COLUMNS = ("created_at", "updated_at")
 _AUDIT = fields("timestamp_ntz", *AUDIT_COLUMNS)
@@ -210,7 +210,7 @@ DEAD_LETTERS = Table(
         Field("logged_at", "timestamp_ntz", required=True),
         *fields("string", "entidad", "clave", "error", "payload"),
     ],
-    filed_by="concat(if(entidad rlike '^[a-z_]{1,60}$', entidad, 'other'), '-', date(logged_at))",
+    filed_by=name_and_day("entidad", "logged_at"),
 )
 
 _JOB = """struct<

@@ -22,7 +22,7 @@ from crewledger.schemas import API_PAGES, EXTRACT_FIELDS
 from crewledger.session import materialize
 from crewledger.sources.client import NUMBERED_FEEDS, PAGE_SIZE
 from crewledger.sources.warehouse import Source, Warehouse, read_table, updating
-from crewledger.table import Field, Table, fields
+from crewledger.table import Field, Table, fields, name_and_day
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ EXTRACTS = Table(
         Field("complete", "boolean"),
         Field("has_records", "boolean"),
     ],
-    filed_by="concat(feed, '-', batch_date)",
+    filed_by=name_and_day("feed", "batch_date"),
 )
 
 _PAGES_PER_BLOCK = 256

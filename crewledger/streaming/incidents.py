@@ -20,7 +20,7 @@ from crewledger.operators.staff import by_employee_id
 from crewledger.schemas import EMPLOYEES, INCIDENT_FEED, INCIDENTS
 from crewledger.session import materialize
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
-from crewledger.streaming.runner import Inbox, drain, read_inbox
+from crewledger.streaming.runner import Inbox, drain, first_sightings, read_inbox
 from crewledger.table import Field, Table, fields
 
 PENDING = "pending"
@@ -136,28 +136,29 @@ def stream_incident_trailing_week(spark: SparkSession, source: Source, inbox: In
     been counted, so each delivery passes on only what has to be added.
     """
 
-    def in_windows(rows: DataFrame, counted_as: str) -> DataFrame:
-        week = F.window(F.col("start_date").cast("timestamp_ntz"), "7 days", "1 day")
-        windowed = rows.select(week.alias("week"), "employee_id")
-        return windowed.selectExpr("date(week.start) as window_start", "employee_id", f"1 as {counted_as}")
+    def in_windows(rows: DataFrame) -> DataFrame:
+        week = F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day")
+        return rows.select("employee_id", week.alias("week")).selectExpr("employee_id", "date(week.start) as day")
 
     def add_up(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(total("incidents").alias("incidents"), total("people").alias("people"))
 
     def add_to_counts(draft: Warehouse, rows: DataFrame) -> None:
+        rows = materialize(rows).rows
+        new_incidents = in_windows(rows.where("id is not null")).withColumn("incidents", F.lit(1))
+        new_people = rows.where("id is null").withColumn("people", F.lit(1))
         # Summing per employee before the join leaves even the busiest one with a row per day.
-        per_employee = materialize(add_up(rows, "window_start", "employee_id")).rows
-        added = per_employee.join(by_employee_id(draft.read(EMPLOYEES), "area_id"), "employee_id")
+        added = (
+            add_up(union_all([new_incidents, new_people]), "employee_id", "day")
+            .join(by_employee_id(draft.read(EMPLOYEES), "area_id"), "employee_id")
+            .withColumnRenamed("day", "window_start")
+        )
         counts = add_up(union_all([draft.read_or_empty(TRAILING_WEEK), added]), *TRAILING_WEEK.key)
         draft.replace(TRAILING_WEEK, counts.withColumn("window_end", F.date_add("window_start", 6)))
 
     store = open_warehouse(spark, source)
-    events = (
-        read_inbox(spark, inbox, INCIDENT_FEED)
-        .where(has_id("id"))
-        .select("id", "employee_id", as_date("start_date").alias("start_date"))
-        .dropna()
-    )
-    news = union_all([in_windows(events.dropDuplicates(), "incidents"), in_windows(events, "people").dropDuplicates()])
-    drain(store, "incident_trailing_week", news, add_to_counts)
+    records = read_inbox(spark, inbox, INCIDENT_FEED).where(has_id("id"))
+    events = records.select("id", "employee_id", as_date("start_date").alias("day")).dropna()
+    # One state holds both things that are counted: events, and (without an id) an employee's presence in a window.
+    drain(store, "incident_trailing_week", first_sightings(union_all([events, in_windows(events)])), add_to_counts)
     return store.read_or_empty(TRAILING_WEEK)

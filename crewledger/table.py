@@ -79,3 +79,8 @@ class Table:
 def fields(kind: str, *names: str, limit: int | None = None) -> list[Field]:
     """Several optional columns of one type."""
     return [Field(name, kind, limit) for name in names]
+
+
+def name_and_day(name: str, day: str) -> str:
+    """A `filed_by` for parts like `areas-2024-03-01`. Names unfit for a folder share a part."""
+    return f"concat(if({name} rlike '^[a-z0-9_]{{1,60}}$', {name}, 'other'), '-', date({day}))"

@@ -59,7 +59,7 @@ def test_incidents_follow_late_corrections_and_ignore_copies(warehouse, feeder):
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_crash_neither_loses_nor_repeats_a_delivery(warehouse, feeder, monkeypatch, published):
-    deliver = feeder(stream_dead_letter_bursts, warehouse(), DEAD_LETTERS)
+    deliver = feeder(incidents.stream_incident_trailing_week, warehouse(employees=[employee(1)]), INCIDENT_FEED)
     create_text = files.create_text
 
     def crash(*arguments):
@@ -69,8 +69,9 @@ def test_a_crash_neither_loses_nor_repeats_a_delivery(warehouse, feeder, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(files, "create_text", crash)
-        deliver(letter(1, "areas", {}))
-    assert values(deliver(), "letters") == [1]
+        deliver(incident_record(1, 1, 1, jan(10), None))
+    counts = deliver(incident_record(2, 1, 1, jan(10), None), incident_record(3, 2, 1, jan(10), None))
+    assert values(counts, "incidents", "people") == [(2, 1)] * 7
 
 
 def test_a_late_letter_joins_two_bursts(warehouse, feeder):
