@@ -106,3 +106,17 @@ def by_group_size(
     # A plain join could leave the rows partitioned by key, and Spark would then keep all blocks together.
     ordinary = work(lookup(rows, crowded, keys, "anti"), [])
     return ordinary.unionByName(work(lookup(rows, crowded, keys, "semi"), blocks))
+
+
+def numbered(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 0, without gaps, in the order that they now have.
+
+    Within a partition, the rows of a group must stand together. Only one count per group and
+    partition is shuffled, so a group may be of any size. Keys are not null.
+    """
+    saved = materialize(rows.withColumns({name: F.monotonically_increasing_id(), "_part": F.spark_partition_id()}))
+    stretches = saved.rows.groupBy(*keys, "_part").agg(F.min(name).alias("_first"), F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_part")) - F.col("_rows")
+    shifts = materialize(stretches.select(*keys, "_part", (before - F.col("_first")).alias("_shift")))
+    shifted = saved.rows.join(shifts.broadcast_if_few(), [*keys, "_part"])
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))

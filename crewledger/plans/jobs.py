@@ -9,14 +9,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import crewledger
 from crewledger.sources import warehouse
 
+JOB_PACKAGES = ("loads", "models", "plans", "reports", "sources", "streaming")
+
+
+def module_names() -> list[str]:
+    """The modules of the packages that hold workforce jobs."""
+    packages = [importlib.import_module(f"crewledger.{name}") for name in JOB_PACKAGES]
+    return [found.name for each in packages for found in pkgutil.iter_modules(each.__path__, f"{each.__name__}.")]
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs of the package, in the order of their modules and definitions."""
-    names = [module.name for module in pkgutil.walk_packages(crewledger.__path__, "crewledger.")]
-    modules = [importlib.import_module(name) for name in names if not name.endswith(("_sql", "__main__"))]
+    """The workforce jobs, in the order of their modules and definitions."""
+    modules = [importlib.import_module(name) for name in module_names() if not name.endswith("_sql")]
     return {
         name: function
         for module in modules

@@ -34,6 +34,9 @@ SESSION_SETTINGS = {
     ),
 }
 
+# The most rows of a few numbers each that are sent to every executor.
+BROADCAST_ROWS = 500_000
+
 _APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
 
 
@@ -43,6 +46,10 @@ class Saved(NamedTuple):
     rows: DataFrame
     measures: dict[str, Any]
 
+    def broadcast_if_few(self) -> DataFrame:
+        """Narrow rows as the side of a join: broadcast if they were counted to be few, else shuffled."""
+        return F.broadcast(self.rows) if self.measures["rows"] <= BROADCAST_ROWS else self.rows
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings. The jobs also run on any other session."""
