@@ -93,7 +93,7 @@ def _gaussians(classes: Sequence[Moments], pooling: float, shrinkage: float) ->
 
 
 def fit_discriminant(
-    measured: DataFrame, labels: DataFrame, pooling: float = 0.3, shrinkage: float = 0.3
+    measured: DataFrame, labels: DataFrame, pooling: float = 0.7, shrinkage: float = 0.3
 ) -> Discriminant:
     """Fit on all rows of `doc_id` and `statistics` that `labels` gives a `quality` of 0 or 1.
 

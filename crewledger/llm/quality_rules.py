@@ -37,7 +37,7 @@ class QualityLimits(NamedTuple):
     max_class_distance: float = 0.2
     max_word_distance: float = 0.25
     min_sample: int = 50
-    chance_factor: float = 3.0
+    chance_factor: float = 1.5
 
 
 def _count(text: Column | str, characters: str) -> Column:
