@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.llm.corpus import WHITE_SPACE, carried, or_empty, row_key, with_results
-from crewledger.operators.keyed import lookup, union_all
+from crewledger.operators.keyed import lookup
 from crewledger.session import materialize, scratch_folder, small_frame
 from crewledger.sources import files
 
@@ -99,7 +99,7 @@ class LineIndex:
         holders = lines.select(*_HASH, F.col("row_key.doc_id").cast("bigint").alias("doc_id")).distinct()
         entries = holders.groupBy(*_HASH).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
         for run in self.runs:
-            settled = self._read(run).where(F.col("n_docs") >= self.rules.min_docs)
+            settled = self._read([run]).where(F.col("n_docs") >= self.rules.min_docs)
             entries = entries.join(settled.hint("merge"), _HASH, "left_anti")
         return entries.withColumn("batch", F.lit(self.batches))
 
@@ -123,7 +123,7 @@ class LineIndex:
         return with_results(rows, results)
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
-        entries = union_all(map(self._read, runs)) if runs else small_frame(self.spark, _ENTRY, [])
+        entries = self._read(runs) if runs else small_frame(self.spark, _ENTRY, [])
         return entries.groupBy(*_HASH).agg(
             F.sum("n_docs").alias("n_docs"), F.min_by("keeper", "batch").alias("keeper"), F.min("batch").alias("batch")
         )
@@ -144,11 +144,16 @@ class LineIndex:
             writer.sortBy(*_HASH).saveAsTable(name, "parquet", path=f"{self.folder}/{run.name}")
         return run
 
-    def _read(self, run: Run) -> DataFrame:
+    def _read(self, runs: Sequence[Run]) -> DataFrame:
+        """Several runs as one bucketed table.
+
+        A union would not do: Spark 4.1 plans one of bucketed scans as if it kept the buckets together,
+        but runs it without doing so, and equal hashes would never meet.
+        """
         layout = f"CLUSTERED BY (high, low) SORTED BY (high, low) INTO {self.rules.buckets} BUCKETS"
         with self._table_name() as name:
             statement = f"CREATE TABLE {name} ({_ENTRY}) USING parquet {layout} LOCATION {{folder}}"
-            self.spark.sql(statement, folder=f"{self.folder}/{run.name}")
+            self.spark.sql(statement, folder=f"{self.folder}/{{{','.join(run.name for run in runs)}}}")
             return self.spark.table(name)
 
 
