@@ -98,9 +98,12 @@ class LineIndex:
         """What a batch of `hashed_lines` has to add: its counts of the lines that no run knows to be common."""
         holders = lines.select(*_HASH, F.col("row_key.doc_id").cast("bigint").alias("doc_id")).distinct()
         entries = holders.groupBy(*_HASH).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
+        # Naming the count keeps Spark from joining before it aggregates, which would gather a frequent line.
+        is_known = F.expr("high = run_high and low = run_low and n_docs > 0")
         for run in self.runs:
             settled = self._read([run]).where(F.col("n_docs") >= self.rules.min_docs)
-            entries = entries.join(settled.hint("merge"), _HASH, "left_anti")
+            settled = settled.selectExpr("high as run_high", "low as run_low")
+            entries = entries.join(settled.hint("merge"), is_known, "left_anti")
         return entries.withColumn("batch", F.lit(self.batches))
 
     def without_common_lines(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
