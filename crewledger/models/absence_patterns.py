@@ -20,8 +20,6 @@ from crewledger.session import in_parallel, materialize
 from crewledger.sources.warehouse import Source, read_tables, updating
 from crewledger.table import Table
 
-_HISTORY_MONTHS = 36
-
 # An area's own rate counts as much as the company's once it has had this many incidents.
 _PRIOR_INCIDENTS = 20
 
@@ -35,19 +33,19 @@ def _area_months(incidents: DataFrame, employees: DataFrame, first_month: date,
     is that of the people who had not left by then.
     """
     cut, origin = F.lit(first_month), MONTH.number(F.lit(first_month))
-    since, until = F.add_months(cut, -_HISTORY_MONTHS), F.add_months(cut, months)
+    until = F.add_months(cut, months)
     placed = employees.where(F.col("area_id").isNotNull())
     known_then = placed.where(F.col("active_since") < cut).withColumn(
         "active_until", F.when(F.col("active_until") < cut, F.col("active_until"))
     )
-    spans = clip(employments(known_then, date.max, "area_id"), since, F.date_sub(until, 1))
+    spans = clip(employments(known_then, date.max, "area_id"), last=F.date_sub(until, 1))
     started = (
-        incidents.where((F.col("start_date") >= since) & (F.col("start_date") < until))
+        incidents.where(F.col("start_date") < until)
         .groupBy("employee_id", MONTH.number("start_date").alias("period"))
         .count()
         .join(by_employee_id(placed, "area_id"), "employee_id")
     )
-    every_month = F.explode(F.sequence(origin - _HISTORY_MONTHS, origin + months - 1))
+    every_month = F.explode(F.sequence(origin - 12, origin + months - 1))
     grid = placed.select("area_id").distinct().withColumn("period", every_month)
     return (
         union_all([grid, started, headcount_by_period(spans, ["area_id"], MONTH)])
@@ -79,8 +77,9 @@ def absence_forecast(
 ) -> DataFrame:
     """Forecast each area's incidents for some months, from what was known before the first of them.
 
-    The forecast is headcount times the company's rate per head in that calendar month, times how
-    the area compared with that over the last year. `baseline` is the last year's monthly mean.
+    The forecast is headcount times the company's rate per head in that calendar month, over all
+    history, times how the area compared with that over the last year. `baseline` is the last year's
+    monthly mean.
     """
 
     def last_year(name: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.functions.text import fold_label
-from crewledger.models.features import feature_vector, years_between
+from crewledger.models.features import feature_vector, with_label_effects, years_between
 from crewledger.operators.staff import by_employee_id
 from crewledger.schemas import EMPLOYEES, INCIDENTS
 from crewledger.session import materialize
@@ -21,6 +21,7 @@ from crewledger.table import Table
 UNEXCUSED = "falta_sin_aviso"
 
 _PRIOR_STRENGTH = 30
+_LABEL_PRIORS = {"contract": 2, "role": 10}
 _RISK_STEPS = 1000
 
 
@@ -57,13 +58,18 @@ def _learn_risk(cohort: DataFrame, training_rows: int) -> DataFrame:
         F.log1p(F.col("unexcused") / exposure),
     ]
     is_training = ~F.col("held_out")
-    features = feature_vector(cohort.where(is_training), ["role", "contract"], numbers)
+    features = feature_vector(numbers)
     examples = cohort.withColumns({"features": features, "label": F.col("left_within_year").cast("double")})
     # A fixed prior on the weights: it steadies a small cohort and fades as the cohort grows.
     learner = GeneralizedLinearRegression(
         family="binomial", regParam=_PRIOR_STRENGTH / training_rows, predictionCol="risk", maxIter=10, tol=0.01
     )
-    return learner.fit(examples.where(is_training)).transform(examples)
+    scored = learner.fit(examples.where(is_training)).transform(examples)
+    # One Newton step on the log odds for each label.
+    risk = F.col("risk")
+    weight = risk * (1 - risk)
+    scored = with_label_effects(scored, _LABEL_PRIORS, F.when(is_training, (F.col("label") - risk) / weight), weight)
+    return scored.withColumn("risk", risk / (risk + (1 - risk) * F.exp(-F.col("effect"))))
 
 
 def ranking_quality(scored: DataFrame) -> float | None:

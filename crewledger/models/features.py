@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.keyed import lookup
+from crewledger.session import materialize
 
-def feature_vector(
-    training: DataFrame, labels: Sequence[str], numbers: Sequence[Column], indicators: int = 300
-) -> Column:
-    """A vector of the `numbers`, a flag for each that is missing, and indicators for the `labels`.
 
-    The label values that are most common in `training` get an indicator each; rarer ones share the
-    intercept. That keeps the model small enough to be solved in one pass per step.
-    """
-    counts = training.unpivot([], list(labels), "label", "value").groupBy("label", "value").count()
-    common = counts.orderBy(F.desc("count"), "label", "value").take(indicators)
-    flags = [F.equal_null(label, F.lit(value)) for label, value, _ in common] + [value.isNull() for value in numbers]
+def feature_vector(numbers: Sequence[Column]) -> Column:
+    """A vector of the `numbers`, and a flag for each that is missing."""
     values = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in numbers]
-    return array_to_vector(F.concat(F.array(*flags).cast("array<double>"), F.array(*values)))
+    return array_to_vector(F.array(*values, *(value.isNull().cast("double") for value in numbers)))
+
+
+def with_label_effects(rows: DataFrame, priors: Mapping[str, float], residual: Column, weight: Column) -> DataFrame:
+    """Set `effect` to what a row's labels explain of `residual`, which is null outside the training rows.
+
+    Label by label, in the order of `priors`, each value gets the weighted mean of what is still
+    unexplained, drawn towards zero by a prior of that weight. The means are a table that is joined
+    back, so a label may have any number of values. One that training never saw has no effect.
+    """
+    rows = rows.withColumns({"_residual": residual, "_weight": weight, "effect": F.lit(0.0)})
+    for label, prior in priors.items():
+        mean = F.sum(F.expr("_weight * (_residual - effect)")) / (F.sum("_weight") + prior)
+        means = materialize(rows.dropna(subset=["_residual"]).groupBy(label).agg(mean.alias("_mean"))).rows
+        rows = lookup(rows, means, label, nulls_match=True)
+        rows = rows.withColumn("effect", F.expr("effect + coalesce(_mean, 0)")).drop("_mean")
+    return rows.drop("_residual", "_weight")
 
 
 def years_between(first: Column | str, last: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.functions.text import fold_label
-from crewledger.models.features import feature_vector, years_between
+from crewledger.models.features import feature_vector, with_label_effects, years_between
 from crewledger.operators.staff import by_employee_id, is_active, with_org_units
 from crewledger.schemas import AREAS, EMPLOYEES
 from crewledger.session import materialize
@@ -20,21 +20,26 @@ from crewledger.table import Table
 _TYPED_LABELS = ("name_role", "contract_type", "degree")
 _LONGEST_CAREER_YEARS = 70
 _PRIOR_STRENGTH = 0.05
+# One wage says much about a role, and little about the other labels.
+_LABEL_PRIORS = {"name_role": 0.05, "contract_type": 5, "empresa": 5, "degree": 10}
 
 
-def _learn_wage(staff: DataFrame, training_rows: int) -> DataFrame:
+def _learn_wage(staff: DataFrame, training_rows: int, median: Column) -> DataFrame:
+    """The labels' effects are learned twice: to uncover that of tenure, and again with tenure accounted for."""
     tenure = F.when(F.col("tenure") < _LONGEST_CAREER_YEARS, F.col("tenure"))
-    training = staff.where(~F.col("held_out") & (F.col("base_wage") > 0)).withColumn("label", F.log("base_wage"))
-    features = feature_vector(training, [*_TYPED_LABELS, "empresa"], [tenure, F.log1p(tenure)])
+    target = F.when(~F.col("held_out") & (F.col("base_wage") > 0), F.log(F.col("base_wage") / median))
+    staff = staff.withColumn("features", feature_vector([tenure, F.log1p(tenure)]))
+    training = with_label_effects(staff.where(target.isNotNull()), _LABEL_PRIORS, target, F.lit(1.0))
     learner = LinearRegression(regParam=_PRIOR_STRENGTH / training_rows, standardization=False, solver="normal")
-    model = learner.fit(training.withColumn("features", features))
-    return model.transform(staff.withColumn("features", features)).withColumn("expected_wage", F.exp("prediction"))
+    model = learner.fit(training.withColumn("label", target - F.col("effect")))
+    rated = with_label_effects(model.transform(staff), _LABEL_PRIORS, target - F.col("prediction"), F.lit(1.0))
+    return rated.withColumn("expected_wage", median * F.exp(F.col("prediction") + F.col("effect")))
 
 
 def expected_wage(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each active employee's base wage beside the usual one for their role, tenure and place.
 
-    A ridge regression on the logarithm of the wage; it never sees gender or nationality. Every
+    An additive model of the logarithm of the wage; it never sees gender or nationality. Every
     fifth id is held out of training, to compare the model with simply guessing the median.
     """
     wage, expected = F.col("base_wage"), F.col("expected_wage")
@@ -56,7 +61,10 @@ def expected_wage(spark: SparkSession, source: Source, run_date: date = DEFAULT_
             median=F.percentile_approx(training_wage, 0.5),
         )
         median = F.lit(float(seen["median"] or 1))
-        rated = _learn_wage(staff, seen["training"]) if seen["varies"] else staff.withColumn("expected_wage", median)
+        if seen["varies"]:
+            rated = _learn_wage(staff, seen["training"], median)
+        else:
+            rated = staff.withColumn("expected_wage", median)
         rated = rated.select("employee_id", wage, "held_out", expected, (wage / expected).alias("wage_ratio"))
         rated, quality = store.replace(
             Table.like("expected_wage", rated),

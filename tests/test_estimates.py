@@ -108,6 +108,31 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_future(spark, store)
     assert np.allclose(absence_forecast(spark, past).orderBy(key).toPandas().forecast, full.forecast)
 
 
+def test_a_thousand_roles_are_all_learned(spark, warehouse):
+    def hired(number):
+        role = number % 1001
+        leaves = {"active_until": JANUARY} if role % 2 else {}
+        wage = 400_000 + role * 7919 % 1001 * 3000
+        return employee(number, name_role=f"role {role}", base_wage=wage, active_since=date(2020, 1, 1), **leaves)
+
+    store = warehouse(employees=list(map(hired, range(12_000))))
+    expected_wage(spark, store)
+    quality = store.note("expected_wage")
+    assert quality["held_out_error"] <= 0.05 * quality["error_of_median"]
+    attrition_risk(spark, store)
+    assert store.note("attrition_risk")["held_out_auc"] >= 0.99
+
+
+def test_the_forecast_learns_its_seasons_from_a_fourth_year_too(spark, warehouse):
+    days = [date(2023, month, 5) for month in range(1, 11)] + [date(2022, 11, 5)] + [date(2019, 11, 5)] * 9
+    store = warehouse(
+        employees=[employee(1, area_id=1, active_since=date(2019, 1, 1))],
+        incidents=[incident(n, 1, day, day) for n, day in enumerate(days)],
+    )
+    (_, november), _, (_, january) = values(absence_forecast(spark, store), "forecast_month", "forecast")
+    assert november == pytest.approx(5 * january)
+
+
 def test_segments_are_tight(spark, store):
     staff = absence_profile_clusters(spark, store).toPandas()
     points = np.log1p(staff[["incidents", "single_days", "days"]].to_numpy())
