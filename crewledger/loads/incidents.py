@@ -20,13 +20,14 @@ from crewledger.functions.text import clean_text, first_non_empty
 from crewledger.functions.totals import total
 from crewledger.operators.containment import BEFORE_ALL, RANGE, START, first_ends, last_inside, next_inside
 from crewledger.operators.keyed import KEPT, action_counts, latest, lookup, union_all, upsert
-from crewledger.operators.ordering import by_group_size, id_block, preceding, running_min
+from crewledger.operators.ordering import by_group_size, id_blocks, preceding, running_min
 from crewledger.operators.staff import by_employee_id
 from crewledger.operators.validation import conform, is_valid
 from crewledger.schemas import EMPLOYEES, INCIDENT_FEED, INCIDENTS
 from crewledger.session import Saved, in_parallel, materialize, measuring
 from crewledger.sources.dead_letters import file_dead_letters
 from crewledger.sources.warehouse import Source, Warehouse, read_tables, updating
+from crewledger.table import Field, Table
 
 DROPPED, SKIPPED, REJECTED, ACCEPTED = "dropped", "skipped", "rejected", "accepted"
 
@@ -34,6 +35,9 @@ DROPPED, SKIPPED, REJECTED, ACCEPTED = "dropped", "skipped", "rejected", "accept
 KIND_FIELDS = {"licences": "licence_type", "absences": "absence_type_code", "permissions": "permission_type_code"}
 _KIND_FALLBACKS = ("type_permission", "permission_type_code", "licence_type", "absence_type_code")
 
+# Every incident that a load has deleted, as it last was. `seq` is that of its record, if it came in the same load.
+DELETED_INCIDENTS = Table("deleted_incidents", [*INCIDENTS.fields, Field("seq", "bigint")])
+
 
 def has_id(name: str) -> Column:
     """Whether an id is set; the source sends 0 for none."""
@@ -86,6 +90,7 @@ def apply_incidents(store: Warehouse, records: DataFrame) -> Saved:
     """Apply typed records to `incidents` as if one by one; return the table and its net changes.
 
     A stored row goes if it contains any record, and an id's last record if it contains a later one.
+    What goes is added to `deleted_incidents`.
     """
     stored, arrivals = store.read_or_empty(INCIDENTS), _dated(records)
     last_versions = latest(records.select(*INCIDENTS.columns, "seq"), ["id"], ["seq"])
@@ -95,6 +100,9 @@ def apply_incidents(store: Warehouse, records: DataFrame) -> Saved:
     is_gone = F.expr("coalesce(first_end <= end_date, seq < inside_seq, false)")
     judged, observation = measuring(union_all([old, new]), {**action_counts(), "superseded": F.count_if(is_gone)})
     written = store.replace(INCIDENTS, judged.where(~is_gone).select(INCIDENTS.columns))
+    if observation.get["superseded"]:
+        gone = union_all([stored, records.select(*DELETED_INCIDENTS.columns)]).join(written.rows, "id", "left_anti")
+        store.append(DELETED_INCIDENTS, latest(gone, ["id"], ["seq"]))
     return Saved(written.rows, {**observation.get, **written.measures})
 
 
@@ -130,7 +138,7 @@ def version_endings(stored: DataFrame, records: DataFrame) -> DataFrame:
     old = stored.select("id", *RANGE, F.lit(BEFORE_ALL).alias("seq")).join(first_records, "id", "left")
     new, inside = in_parallel(
         stored.sparkSession,
-        lambda: by_group_size(records, ["id"], [-id_block("seq")], with_next_version),
+        lambda: by_group_size(records, ["id"], id_blocks("seq", falling=True), with_next_version),
         lambda: next_inside(_dated(stored), _dated(records)),
     )
     versions = lookup(old.unionByName(new), inside, [*RANGE, "seq"])

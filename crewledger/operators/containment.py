@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.operators.keyed import lookup, union_all
-from crewledger.operators.ordering import by_group_size, id_block, preceding, running_min
+from crewledger.operators.ordering import by_group_size, id_blocks, preceding, running_min
 from crewledger.session import materialize
 
 START = ["employee_id", "start_date"]
 RANGE = [*START, "end_date"]
 BEFORE_ALL = -(2**63)
 
+_CELL = ["employee_id", "start_cell", "end_cell"]
 _AXES = {"start": F.desc, "end": F.asc}
 
 
@@ -65,20 +66,32 @@ def next_inside(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     containing = lookup(stored, first_ends(stored, arrivals), START, "inner").where("first_end <= end_date")
     waiting = containing.select(*RANGE, F.lit(BEFORE_ALL).alias("seq")).distinct()
     watchers = materialize(waiting.unionByName(arrivals.select(*RANGE, "seq"))).rows
-    ranks = _ranked(watchers.select(*RANGE).distinct(), "start", "end")
+    cells = materialize(meeting_cells(watchers)).rows
     seq = F.col("seq")
     offered = F.when(F.col("offers") & (seq != BEFORE_ALL), seq)
 
     def look_ahead(rows: DataFrame, blocks: Sequence[Column]) -> DataFrame:
-        cells = _in_cells(lookup(rows, ranks, RANGE), "start", "end").where(F.col("asks") | offered.isNotNull())
-        cell = ["employee_id", "start_cell", "end_cell"]
-        seen = preceding(cells, cell, [seq.desc()], blocks, inside_seq=running_min(offered))
+        placed = lookup(rows, cells, RANGE).select(*RANGE, "seq", F.inline("cells"))
+        placed = placed.where(F.col("asks") | offered.isNotNull())
+        seen = preceding(placed, _CELL, [seq.desc()], blocks, inside_seq=running_min(offered))
         return seen.where(F.col("asks") & F.col("inside_seq").isNotNull())
 
-    found = by_group_size(watchers, ["employee_id"], [-id_block(seq)], look_ahead)
+    found = by_group_size(watchers, ["employee_id"], id_blocks(seq, falling=True), look_ahead)
     return found.groupBy(*RANGE, "seq").agg(F.min("inside_seq").alias("inside_seq"))
 
 
+def meeting_cells(ranges: DataFrame) -> DataFrame:
+    """Each distinct range with the `cells` in which it meets one that it contains or that contains it.
+
+    Most ranges are short and lie in few others, so most cells have only offers or only asks. Leaving
+    those out here keeps the records from multiplying.
+    """
+    cells = _in_cells(_ranked(ranges.select(*RANGE).distinct(), "start", "end"), "start", "end")
+    cell = Window.partitionBy(*_CELL)
+    met = cells.withColumn("met", F.bool_or("offers").over(cell) & F.bool_or("asks").over(cell)).where("met")
+    return met.groupBy(*RANGE).agg(F.collect_list(F.struct("start_cell", "end_cell", "offers", "asks")).alias("cells"))
+
+
 def _ranked(ranges: DataFrame, *axes: str) -> DataFrame:
     """Add, per axis, the range's rank from 0 and the number of halvings that its employee needs."""
     employee = Window.partitionBy("employee_id")

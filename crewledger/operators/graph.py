@@ -7,12 +7,13 @@ length n takes about log(n) passes. Each pass is saved, which cuts its lineage.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.keyed import lookup
+from crewledger.operators.keyed import lookup, union_all
+from crewledger.operators.ordering import BLOCK_BITS, preceding, running_max, running_sum
 from crewledger.session import materialize
 
 # A pass multiplies the distance covered by one more than this.
@@ -109,6 +110,50 @@ def loop_members(links: DataFrame) -> DataFrame:
         state, walkers_before = moved.select("node", "ahead", "lowest"), counts["rows"]
 
 
+def _tree_totals(links: DataFrame, values: Sequence[str]) -> DataFrame:
+    """As `totals_behind`, without loops. Each pass doubles how far back the totals reach."""
+    sums = [F.sum(name).alias(name) for name in values]
+    state = links.groupBy(F.col("ahead").alias("node")).agg(*sums, F.lit(1).cast("bigint").alias("levels"))
+    state, reach = state.join(links.select("node", "ahead"), "node", "left"), 1
+    while True:
+        state, counts = materialize(state, walking=F.count("ahead"))
+        if not counts["walking"]:
+            return state.drop("ahead")
+        handed_on = state.where("ahead is not null").selectExpr("ahead as node", *values, f"levels + {reach} as levels")
+        jumped = lookup(state, state.selectExpr("node as ahead", "ahead as further"), "ahead").drop("ahead")
+        state = union_all([jumped, handed_on]).groupBy("node")
+        state, reach = state.agg(*sums, F.max("levels").alias("levels"), F.max("further").alias("ahead")), 2 * reach
+
+
+def totals_behind(links: DataFrame, values: Sequence[str]) -> DataFrame:
+    """For each `node` that others lead to: the sums of their `values`, and the most steps one needs as `levels`.
+
+    `values` are columns of `links` and never null. Every pass holds one row per node. A loop is opened
+    at its lowest node; each member then adds what hangs from the members before it and after it.
+    """
+    loops, found = materialize(loop_members(links.select("node", "ahead")))
+    trees = _tree_totals(links.join(loops, "node", "left_anti"), values)
+    if not found["rows"]:
+        return trees
+
+    members = links.join(loops, "node")
+    places = chain_ends(members.where("node != loop_id").select("node", "ahead")).select("node", "steps")
+    hanging = union_all([members, trees.join(loops, "node")]).groupBy("loop_id", "node")
+    hanging = hanging.agg(*(F.sum(name).alias(name) for name in values), F.max("levels").alias("levels"))
+    ring = materialize(hanging.join(places, "node", "left").fillna(0, ["levels", "steps"])).rows
+    ring = lookup(ring, ring.groupBy("loop_id").agg(F.count("*").alias("loop_size")), "loop_id")
+
+    def side(order: Column, detour: Column) -> DataFrame:
+        figures = {name: running_sum(F.col(name)) for name in values}
+        farthest = running_max(F.col("steps") + F.col("levels"))
+        others = preceding(ring, ["loop_id"], [order], [F.shiftright(order, BLOCK_BITS)], **figures, levels=farthest)
+        return others.select("node", *values, (F.col("levels") - F.col("steps") + detour).alias("levels"))
+
+    parts = union_all([trees, side(-F.col("steps"), F.lit(0)), side(F.col("steps"), F.col("loop_size"))])
+    totals = parts.where("levels is not null").groupBy("node")
+    return totals.agg(*(F.sum(name).alias(name) for name in values), F.max("levels").alias("levels"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` of the undirected edges (`a`, `b`) to the lowest node of its `component`.
 

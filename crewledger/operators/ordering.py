@@ -44,9 +44,10 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def id_block(number: Column | str) -> Column:
-    """The block of consecutive ids or sequence numbers that a number lies in."""
-    return F.shiftright(number, BLOCK_BITS)
+def id_blocks(number: Column | str, falling: bool = False) -> list[Column]:
+    """Ever finer blocks of ids or sequence numbers. However sparse those are, no block has too many inside it."""
+    blocks = [F.shiftright(number, level * BLOCK_BITS) for level in (3, 2, 1)]
+    return [-block for block in blocks] if falling else blocks
 
 
 def preceding(
@@ -117,6 +118,7 @@ def numbered(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
     saved = materialize(rows.withColumns({name: F.monotonically_increasing_id(), "_part": F.spark_partition_id()}))
     stretches = saved.rows.groupBy(*keys, "_part").agg(F.min(name).alias("_first"), F.count("*").alias("_rows"))
     before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_part")) - F.col("_rows")
-    shifts = materialize(stretches.select(*keys, "_part", (before - F.col("_first")).alias("_shift")))
-    shifted = saved.rows.join(shifts.broadcast_if_few(), [*keys, "_part"])
+    shifts = stretches.select(*keys, "_part", (before - F.col("_first")).alias("_shift"))
+    # Without keys there is one shift per partition.
+    shifted = saved.rows.join(materialize(shifts).broadcast_if_few() if keys else F.broadcast(shifts), [*keys, "_part"])
     return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))

@@ -3,20 +3,27 @@
 Cut the shorter text into pieces. Two edits spoil at most two of them, so the others occur unchanged
 in the longer text, at nearly the same place. Each choice of two spoilt pieces gives one key, and no
 pair is missed. This extends the partition filter of Li et al., "Pass-Join" (VLDB 2011).
+
+Texts under one key differ only in their spoilt pieces, and by no more edits. So where a key is
+crowded, those pieces are cut again in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.keyed import lookup, union_all
 from crewledger.session import materialize
 
 MAX_EDITS = 2
 
+# A key is cut again if it would give more candidates than this for each of its rows.
+_PAIRS_PER_ROW = 16
+
 
 def near_pairs(rows: DataFrame, within: Sequence[str], text: str, pieces: int = 4) -> DataFrame:
     """Each unordered pair of distinct rows that agree on `within` and nearly agree on `text`.
@@ -24,55 +31,64 @@ def near_pairs(rows: DataFrame, within: Sequence[str], text: str, pieces: int =
     Returns the two rows as structs `a` and `b`, and their edit `distance`. More `pieces` (at least
     three) make each key cover more of the text, at the price of more keys per row.
     """
-    spoilt = list(combinations(range(pieces), 2))
-    as_shorter = [(first, second, 0, 0) for first, second in spoilt]
-    as_longer = [
-        (first, second, growth, shift)
-        for first, second in spoilt
-        for growth in range(MAX_EDITS + 1)
-        for shift in ([0] if second == first + 1 else range(growth - 1, 2))
-    ]
-    distinct = rows.distinct()
-    # Spark's estimate ignores that rows multiply here, so it gets to see the true size before it joins.
-    shorter = materialize(_keyed(distinct, within, text, pieces, as_shorter, "a")).rows
-    longer = _keyed(distinct, within, text, pieces, as_longer, "b")
     a, b = F.col("a"), F.col("b")
-    candidates = shorter.join(longer, "key").where((F.length(a[text]) < F.length(b[text])) | (a < b))
+    candidates = candidate_pairs(rows, within, text, pieces).where((F.length(a[text]) < F.length(b[text])) | (a < b))
     for name in within:
         candidates = candidates.where(a[name] == b[name])
     scored = candidates.select("a", "b", F.levenshtein(a[text], b[text], MAX_EDITS).alias("distance"))
     return scored.where(F.col("distance") >= 0).distinct()
 
 
-def _keyed(
-    rows: DataFrame,
-    within: Sequence[str],
-    text: str,
-    pieces: int,
-    layouts: list[tuple[int, int, int, int]],
-    name: str,
-) -> DataFrame:
-    """One key per row and layout.
+def candidate_pairs(rows: DataFrame, within: Sequence[str], text: str, pieces: int = 4) -> DataFrame:
+    """The rows `a` and `b` that share a key, once for each key. The text of `a` is not the longer."""
+
+    def uncut(name: str, growths: range) -> DataFrame:
+        return rows.distinct().select(
+            F.struct(*rows.columns).alias(name),
+            F.xxhash64(*within).alias("key"),
+            F.col(text).alias("rest"),
+            F.explode(F.lit(list(growths))).alias("growth"),
+        )
+
+    shorter, longer, found = uncut("a", range(1)), uncut("b", range(MAX_EDITS + 1)), []
+    while True:
+        # Spark's estimate ignores that rows multiply here, so it gets to see the true size before it joins.
+        shorter, longer = materialize(_cut(shorter, pieces, [0])).rows, _cut(longer, pieces, [-1, 0, 1])
+        crowded, counts = materialize(_crowded_keys(shorter, longer))
+        found.append(lookup(shorter, crowded, "key", "anti").join(longer, "key").select("a", "b"))
+        if not counts["rows"]:
+            return union_all(found)
+        shorter = lookup(shorter, crowded, "key", "semi")
+        longer = materialize(lookup(longer, crowded, "key", "semi").distinct()).rows
+
 
-    A layout names the two spoilt pieces, how much longer this text is than the one that was cut,
-    and how far the stretch between the spoilt pieces has moved.
+def _crowded_keys(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    cuttable = shorter.where(F.length("rest") > MAX_EDITS).select("key", F.lit(True).alias("is_shorter"))
+    sizes = union_all([cuttable, longer.select("key")]).groupBy("key")
+    sizes = sizes.agg(F.count("is_shorter").cast("double").alias("shorter"), F.count("*").alias("both"))
+    return sizes.where(F.expr("shorter * (`both` - shorter)") > _PAIRS_PER_ROW * F.col("both")).select("key")
+
+
+def _cut(rows: DataFrame, pieces: int, shifts: Sequence[int]) -> DataFrame:
+    """Refine each row's `key` once per layout, and leave the spoilt pieces as its `rest`.
+
+    `growth` is how much longer this text is than the one that is cut. A layout names the two spoilt
+    pieces, and how far the stretch between them has moved.
     """
-    laid_out = rows.select(F.struct(*rows.columns).alias(name), F.explode(F.lit([*map(list, layouts)])))
-    first, second, growth, shift = (F.col("col")[position] for position in range(4))
-    value = F.col(name)[text]
-    cut_length = F.length(value) - growth
-
-    def stretch(begin: Column, end: Column, moved: Column) -> Column:
-        start, stop = (F.floor(cut_length * piece / pieces).cast("int") for piece in (begin, end))
-        return F.substring(value, start + moved + 1, stop - start)
-
-    key = F.xxhash64(
-        *(F.col(name)[column] for column in within),
-        cut_length,
-        first,
-        second,
-        stretch(F.lit(0), first, F.lit(0)),
-        stretch(first + 1, second, shift),
-        stretch(second + 1, F.lit(pieces), growth),
-    )
-    return laid_out.where(cut_length >= 0).select(key.alias("key"), name)
+    layouts = [
+        [first, second, shift]
+        for first, second in combinations(range(pieces), 2)
+        for shift in ([0] if second == first + 1 else shifts)
+    ]
+    first, second, shift = (F.col("layout")[position] for position in range(3))
+    growth, cut_length = F.col("growth"), F.length("rest") - F.col("growth")
+
+    def bound(piece: Column) -> Column:
+        return F.floor(cut_length * piece / pieces).cast("int")
+
+    bounds = F.lit(0), bound(first), bound(first + 1) + shift, bound(second) + shift, bound(second + 1) + growth
+    stretches = [F.substring("rest", start + 1, stop - start) for start, stop in pairwise([*bounds, F.length("rest")])]
+    laid_out = rows.withColumn("layout", F.explode(F.lit(layouts)))
+    possible = laid_out.where((cut_length >= 0) & ((second == first + 1) | (shift >= growth - 1)))
+    key = F.xxhash64("key", cut_length, first, second, *stretches[::2])
+    return possible.withColumns({"key": key, "rest": F.concat(*stretches[1::2])}).drop("layout")

@@ -14,7 +14,7 @@ from crewledger.functions.periods import inclusive_days
 from crewledger.functions.text import clean_text, contains_any, fold_label, single_spaced, title_case
 from crewledger.loads.incidents import has_id
 from crewledger.operators.keyed import lookup
-from crewledger.operators.ordering import by_group_size, id_block, preceding, running_max, running_min, running_sum
+from crewledger.operators.ordering import by_group_size, id_blocks, preceding, running_max, running_min, running_sum
 from crewledger.operators.quantiles import percentile, rank_span
 from crewledger.operators.staff import by_employee_id
 from crewledger.schemas import EMPLOYEES, INCIDENT_FEED, INCIDENTS, VACATIONS
@@ -89,7 +89,7 @@ def incident_listing(spark: SparkSession, source: Source) -> DataFrame:
     names = by_employee_id(employees, "rut", title_case(single_spaced("full_name")).alias("employee_name"))
     age = F.coalesce(-F.unix_date("start_date"), F.lit(-(2**31)))
     listed = lookup(incidents, names, "employee_id", "inner")
-    numbered = preceding(listed, [], ["id"], [age, id_block("id")], before=running_sum(F.lit(1)))
+    numbered = preceding(listed, [], ["id"], [age, *id_blocks("id")], before=running_sum(F.lit(1)))
     return numbered.selectExpr(
         "id as incident_id",
         "coalesce(before, 0) + 1 as position",
@@ -162,12 +162,12 @@ def incident_version_history(spark: SparkSession, source: Source) -> DataFrame:
         spans = counted.groupBy("id", version, *state).agg(
             F.min_by("batch_date", "seq").alias("valid_from"), F.count("*").alias("sightings")
         )
-        version_blocks = [-id_block("version")] if blocks else []
+        version_blocks = id_blocks("version", falling=True) if blocks else []
         following = running_min(F.struct("version", "valid_from"))
         return preceding(spans, ["id"], [F.desc("version")], version_blocks, following=following)
 
     feed = read_table(spark, source, INCIDENT_FEED).where(has_id("id"))
-    return by_group_size(feed, ["id"], [id_block("seq")], versions).select(
+    return by_group_size(feed, ["id"], id_blocks("seq"), versions).select(
         "id", "version", *state, "valid_from", F.col("following.valid_from").alias("valid_to"), "sightings"
     )
 

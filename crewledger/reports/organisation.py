@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.functions.text import has_text, non_blank
 from crewledger.functions.totals import total
-from crewledger.operators.graph import chain_ends, loop_members, spread_upward
+from crewledger.operators.graph import chain_ends, loop_members, spread_upward, totals_behind
 from crewledger.operators.keyed import lookup
 from crewledger.operators.staff import by_employee_id, is_active, reporting_lines, with_boss
 from crewledger.schemas import CONTRACT_ALERTS, EMPLOYEES, SETTLEMENTS
@@ -78,37 +78,19 @@ def boss_cycles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def team_cost_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Headcount, wage bill and gross pay of everyone under each boss, at any depth.
-
-    People who lead nobody are summed under their direct boss first, so only one row per boss
-    travels up the hierarchy for them.
-    """
+    """Headcount, wage bill and gross pay of everyone under each boss, at any depth."""
     employees, settlements = read_tables(spark, source, EMPLOYEES, SETTLEMENTS)
-    members = materialize(reporting_lines(employees, is_active().alias("active"), "base_wage")).rows
     paid = settlements.groupBy(F.col("employee_id").alias("node")).agg(F.sum("ingreso_bruto").alias("gross"))
-    leaders = members.selectExpr("ahead as node", "ahead as leader").distinct()
-    groups = (
-        members.join(paid, "node", "left")
-        .join(leaders, "node", "left")
-        .groupBy("ahead", "leader")
-        .agg(
-            F.count("*").alias("team_size"),
-            F.count_if("active").alias("active_members"),
-            total("base_wage", F.col("active")).alias("wage_bill"),
-            total("gross").alias("gross_paid"),
-        )
-    )
-    return (
-        spread_upward(groups, members.select("node", "ahead"))
-        .where(~F.col("ancestor").eqNullSafe(F.col("leader")))
-        .groupBy(F.col("ancestor").alias("boss_id"))
-        .agg(
-            F.sum("team_size").alias("team_size"),
-            F.sum("active_members").alias("active_members"),
-            F.max("depth").alias("levels"),
-            F.sum("wage_bill").alias("wage_bill"),
-            F.sum("gross_paid").alias("gross_paid"),
-        )
+    members = reporting_lines(employees, is_active().alias("active"), "base_wage").join(paid, "node", "left")
+    shares = {
+        "team_size": F.lit(1),
+        "active_members": F.col("active").cast("int"),
+        "wage_bill": F.coalesce(F.when(F.col("active"), F.col("base_wage")), F.lit(0)),
+        "gross_paid": F.coalesce("gross", F.lit(0.0)),
+    }
+    links = materialize(members.withColumns(shares).select("node", "ahead", *shares)).rows
+    return totals_behind(links, list(shares)).selectExpr(
+        "node as boss_id", "team_size", "active_members", "int(levels) as levels", "wage_bill", "gross_paid"
     )
 
 

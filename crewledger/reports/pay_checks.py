@@ -82,15 +82,14 @@ def payroll_restatements(spark: SparkSession, source: Source) -> DataFrame:
 def payroll_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """In the months that have any payroll: who was employed but not paid, or paid but not employed."""
     employees, settlements = read_tables(spark, source, EMPLOYEES, SETTLEMENTS)
-    month = F.col("month")
+    month, first, last = F.col("month"), MONTH.number("active_since"), MONTH.number("active_until")
     paid = settlements.where(F.col("pay_period").isNotNull()).select(
         "employee_id", MONTH.number("pay_period").alias("month"), F.lit(False).alias("employed"), "ingreso_bruto"
     )
     expected = (
         employees.where(has_sound_dates())
         .withColumn("months", paid.agg(F.collect_set("month")).scalar())
-        .withColumn("month", F.explode("months"))
-        .where(month.between(MONTH.number("active_since"), F.coalesce(MONTH.number("active_until"), month)))
+        .withColumn("month", F.explode(F.filter("months", lambda each: each.between(first, F.coalesce(last, each)))))
     )
     mismatched = (
         union_all([paid, by_employee_id(expected, "month", F.lit(True).alias("employed"))])

@@ -15,7 +15,7 @@ from crewledger.functions.text import contains_any, fold_label, national_id_key
 from crewledger.loads.job_history import JOB_ORDER, explode_jobs
 from crewledger.loads.recruitment import read_processes
 from crewledger.operators.keyed import latest, lookup
-from crewledger.operators.ordering import by_group_size, id_block, preceding, running_max, running_sum
+from crewledger.operators.ordering import by_group_size, id_blocks, preceding, running_max, running_sum
 from crewledger.operators.quantiles import median, rank_span
 from crewledger.operators.staff import by_employee_id, has_sound_dates, is_active, with_boss, with_org_units
 from crewledger.schemas import AREAS, CONTRACT_ALERTS, EMPLOYEE_FEED, EMPLOYEES
@@ -138,7 +138,7 @@ def rehire_gaps(spark: SparkSession, source: Source) -> DataFrame:
         previous = running_max(F.struct(*order, "active_until", "person_id"))
         return preceding(rows, ["rut_key"], order, blocks, previous=previous, earlier=running_sum(F.lit(1)))
 
-    ordered = by_group_size(spans, ["rut_key"], [F.col("active_since"), id_block("id")], look_back)
+    ordered = by_group_size(spans, ["rut_key"], [F.col("active_since"), *id_blocks("id")], look_back)
     return by_employee_id(
         ordered.where(F.col("earlier") > 0),
         "rut_key",
@@ -169,7 +169,7 @@ def career_steps(spark: SparkSession, source: Source) -> DataFrame:
         previous = running_max(F.struct(*order, "area_id", "end_date", "role", "wage"))
         return preceding(rows, ["person_id"], order, blocks, previous=previous)
 
-    ordered = by_group_size(jobs, ["person_id"], [F.col("start_date"), id_block("job_id")], look_back)
+    ordered = by_group_size(jobs, ["person_id"], [F.col("start_date"), *id_blocks("job_id")], look_back)
     return ordered.where(F.col("previous").isNotNull()).select(
         "job_id",
         "person_id",

@@ -11,11 +11,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crewledger.operators import containment, coverage, graph, ordering, quantiles
+from crewledger.operators import containment, coverage, graph, ordering, quantiles, similarity
 from crewledger.operators.keyed import earliest, latest, lookup, upsert
-from crewledger.operators.similarity import near_pairs
+from crewledger.operators.similarity import candidate_pairs, near_pairs
 from crewledger.operators.validation import broken_rules, conform
-from crewledger.session import small_frame
+from crewledger.session import materialize, small_frame
 from crewledger.table import Field, Table
 from tests.support import values
 
@@ -64,6 +64,29 @@ def test_next_range_inside(spark, any_group_size):
     assert values(found) == sorted((*row, min(seqs)) for row, seqs in later.items() if seqs)
 
 
+def test_a_hot_employees_short_ranges_multiply_little(spark):
+    rng, sizes = random.Random(9), []
+    for count in (2000, 4000):
+        starts = [date(2023, 1, 1) + timedelta(days=rng.randrange(300)) for _ in range(count)]
+        ranges = [(0, start, start + timedelta(rng.choice([0, 0, 0, 1, 6])), n) for n, start in enumerate(starts)]
+        rows = small_frame(spark, RANGES, ranges)
+        sizes.append(rows.join(containment.meeting_cells(rows), containment.RANGE).select(F.explode("cells")).count())
+    assert sizes[1] < 2.3 * sizes[0] and sizes[1] < 10 * 4000
+
+
+def test_numbers_have_no_gaps_and_keep_the_order(spark):
+    rows = spark.range(0, 900, 3, numPartitions=7).selectExpr("id", "id % 2 as side").sortWithinPartitions("side", "id")
+    got = values(ordering.numbered(rows, "place", ["side"]), "id", "place")
+    assert got == [(n, n // 6) for n in range(0, 900, 3)]
+
+
+def test_sparse_ids_do_not_crowd_a_block(spark):
+    blocks = spark.range(200_000).select(F.array(*ordering.id_blocks(F.col("id") * 1_000_003)).alias("path"))
+    for level in range(3):
+        inside = blocks.groupBy(F.slice("path", 1, level)).agg(F.count_distinct(F.col("path")[level]).alias("count"))
+        assert max(values(inside, "count")) <= 1 << ordering.BLOCK_BITS
+
+
 def test_spells_cover_the_same_days_and_never_touch(spark):
     def days(ranges):
         return {(who, start + timedelta(n)) for who, start, end, _ in ranges for n in range((end - start).days + 1)}
@@ -90,7 +113,7 @@ def test_running_figures(spark, any_group_size):
     for who, start, end, seq in ranges:
         ends = [row[2] for row in ranges if row[0] == who and (row[1], row[3]) < (start, seq)]
         wanted.append((who, start, end, seq, len(ends) or None, min(ends, default=None), max(ends, default=None)))
-    blocks = [F.col("start_date"), ordering.id_block("seq")]
+    blocks = [F.col("start_date"), *ordering.id_blocks("seq")]
     got = ordering.by_group_size(small_frame(spark, RANGES, ranges), ["employee_id"], blocks, work)
     assert values(got, "employee_id", "start_date", "end_date", "seq", "count", "low", "high") == sorted(wanted)
 
@@ -144,6 +167,31 @@ def test_loop_members(spark, links):
     assert values(graph.loop_members(as_links(spark, links))) == sorted((loop[0], min(loop)) for loop in loops)
 
 
+def test_totals_behind(spark, links):
+    wanted = {}
+    for node in links:
+        for steps, reached in enumerate(walk(links, node)[1:], 1):
+            weight, levels = wanted.get(reached, (0, 0))
+            wanted[reached] = weight + node + 1, max(levels, steps)
+    got = graph.totals_behind(as_links(spark, links).withColumn("weight", F.col("node") + 1), ["weight"])
+    assert values(got) == sorted((node, *figures) for node, figures in wanted.items())
+
+
+def test_totals_along_a_chain_hold_one_row_per_node_and_pass(spark, monkeypatch):
+    def counting(rows, **measures):
+        saved = materialize(rows, **measures)
+        sizes[-1] += saved.measures["rows"]
+        return saved
+
+    sizes = []
+    monkeypatch.setattr(graph, "materialize", counting)
+    for length in (100, 200):
+        sizes.append(0)
+        chain = spark.range(length).selectExpr("id as node", "id + 1 as ahead", "1 as weight")
+        assert values(graph.totals_behind(chain, ["weight"]))[-1] == (length, length, length)
+    assert sizes[1] < 2.5 * sizes[0]
+
+
 def test_connected_components(spark):
     rng = random.Random(7)
     edges = [(rng.randrange(200), rng.randrange(200)) for _ in range(110)]
@@ -163,8 +211,9 @@ def edits(a, b):
     return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-@pytest.mark.parametrize("pieces", [3, 4, 5])
-def test_no_near_pair_is_missed(spark, pieces):
+@pytest.mark.parametrize(("pieces", "pairs_per_row"), [(3, 16), (4, 16), (5, 16), (4, 2)])
+def test_no_near_pair_is_missed(spark, monkeypatch, pieces, pairs_per_row):
+    monkeypatch.setattr(similarity, "_PAIRS_PER_ROW", pairs_per_row)
     rng = random.Random(8)
 
     def mistype(word):
@@ -181,6 +230,17 @@ def test_no_near_pair_is_missed(spark, pieces):
     assert len(got) == sum(n <= 2 for n in wanted.values())
 
 
+def test_shared_given_names_do_not_make_all_pairs_candidates(spark):
+    rng = random.Random(10)
+    names = ["maria fernanda " + "".join(rng.choices("abcdefghijklmnop", k=12)) for _ in range(800)]
+    twins = [names[0][:-1], "x" + names[1] + "y", names[2][:16] + "z" + names[2][17:24] + "z" + names[2][24:]]
+    half = small_frame(spark, "day int, name string", [(1, name) for name in names[:400]])
+    whole = small_frame(spark, "day int, name string", [(1, name) for name in names + twins])
+    assert candidate_pairs(whole, ["day"], "name").count() < 2.5 * candidate_pairs(half, ["day"], "name").count()
+    found = {frozenset((a.name, b.name)) for a, b, _ in near_pairs(whole, ["day"], "name").collect()}
+    assert found == set(map(frozenset, zip(names, twins)))
+
+
 KEYED_ROWS = st.dictionaries(st.integers(0, 5), st.tuples(*[st.none() | st.integers(0, 9)] * 2))
 
 
