@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.clock import DEFAULT_RUN_DATE, PAID_DAYS_PER_MONTH
@@ -20,15 +20,24 @@ from crewledger.operators.coverage import clip
 from crewledger.operators.keyed import latest, lookup
 from crewledger.operators.staff import by_employee_id, is_active
 from crewledger.reports.pay import OVERTIME
-from crewledger.schemas import EARNING, EMPLOYEES, SETTLEMENT_ITEMS, SETTLEMENTS, VACATIONS
-from crewledger.sources.warehouse import Source, read_tables
+from crewledger.schemas import (
+    EARNING,
+    EMPLOYEES,
+    SETTLEMENT_ITEMS,
+    SETTLEMENTS,
+    UF_VALUES,
+    VACATION_BALANCES,
+    VACATIONS,
+)
+from crewledger.sources.warehouse import Source, open_warehouse, read_tables
 
 
 @dataclass(frozen=True)
 class SeveranceRules:
-    """The figures behind the provision. The pay cap is about 90 UF, in pesos of early 2024."""
+    """The figures behind the provision. `fallback_pay_cap`, in pesos of early 2024, holds if no UF is known."""
 
-    monthly_pay_cap: float = 3_318_000
+    pay_cap_in_uf: float = 90
+    fallback_pay_cap: float = 3_318_000
     max_years: int = 11
     notice_months: int = 1
     averaged_months: int = 3
@@ -62,11 +71,31 @@ def _regular_pay(settlements: DataFrame, items: DataFrame, run_date: date, rules
     )
 
 
-def _vacation_taken(vacations: DataFrame, run_date: date, rules: SeveranceRules) -> DataFrame:
-    """Per employee, the working days before the run date of their approved requests, each counted once."""
-    approved = clip(vacations).where(
+def _pay_cap(uf_values: DataFrame, run_date: date, rules: SeveranceRules) -> Column:
+    published = uf_values.where(F.col("uf_value").isNotNull() & (F.col("valid_from") <= run_date))
+    in_force = published.agg(F.max_by("uf_value", F.struct("valid_from", "id"))).scalar()
+    return F.coalesce(in_force * rules.pay_cap_in_uf, F.lit(rules.fallback_pay_cap))
+
+
+def _with_opening(staff: DataFrame, balances: DataFrame, run_date: date, records_begin: Column) -> DataFrame:
+    """Add the day from which vacation is counted, `counted_since`, and the `opening_days` owed then."""
+    counts = balances.where(F.col("days").isNotNull() & (F.col("balance_date") <= run_date))
+    in_force = latest(counts, ["employee_id"], ["balance_date", "id"]).drop("id")
+    return staff.join(in_force, "employee_id", "left").withColumns(
+        {
+            "counted_since": F.greatest("active_since", F.coalesce("balance_date", records_begin)),
+            "opening_days": F.coalesce("days", F.lit(0.0)),
+        }
+    )
+
+
+def _vacation_taken(vacations: DataFrame, staff: DataFrame, run_date: date, rules: SeveranceRules) -> DataFrame:
+    """Per employee, the working days of approved requests from `counted_since` to the run date, each counted once."""
+    counted = lookup(clip(vacations), staff.select("employee_id", "counted_since"), "employee_id", "inner")
+    approved = counted.where(
         (fold_label("status") == "approved")
         & fold_label("type").isin(*rules.accrued_vacation_types)
+        & (F.col("start_date") >= F.col("counted_since"))
         & (F.col("start_date") < run_date)
     )
     elapsed = F.least(F.datediff(F.lit(run_date), "start_date") / inclusive_days("start_date", "end_date"), F.lit(1))
@@ -74,14 +103,22 @@ def _vacation_taken(vacations: DataFrame, run_date: date, rules: SeveranceRules)
     return requests.groupBy("employee_id").agg(total(F.col("days") * elapsed).alias("vacation_days_taken"))
 
 
-def _entitlements(staff: DataFrame, run_date: date, rules: SeveranceRules, vacations_since: date) -> DataFrame:
+def _vacation_earned(day: Column, rules: SeveranceRules) -> Column:
+    """The days earned from the start of the employment to `day`. Each extra day accrues only once it is due."""
+    years = F.months_between(day, "active_since") / 12
+    senior_years = F.greatest(years - rules.years_before_extra_vacation, F.lit(0))
+    extra_days = F.floor(senior_years / rules.years_per_extra_day)
+    mean_years_held = senior_years - rules.years_per_extra_day * (extra_days + 1) / 2
+    return years * rules.vacation_days_per_year + extra_days * mean_years_held
+
+
+def _entitlements(staff: DataFrame, run_date: date, rules: SeveranceRules) -> DataFrame:
     """Each employee's monthly pay, and the months and vacation days that their service has earned."""
     today, zero = F.lit(run_date), F.lit(0)
     years = F.months_between(today, "active_since") / 12
     is_open_ended = fold_label("contract_type") == rules.open_ended_contract
     paid_years = F.when(is_open_ended & (years >= 1), F.least(F.ceil(years - 0.5), F.lit(rules.max_years)))
-    extra_days = F.greatest(F.floor((years - rules.years_before_extra_vacation) / rules.years_per_extra_day), zero)
-    accruing_years = F.greatest(F.months_between(today, F.greatest("active_since", F.lit(vacations_since))) / 12, zero)
+    earned = _vacation_earned(today, rules) - _vacation_earned(F.least("counted_since", today), rules)
     return staff.select(
         "employee_id",
         "area_id",
@@ -89,7 +126,7 @@ def _entitlements(staff: DataFrame, run_date: date, rules: SeveranceRules, vacat
         F.greatest("regular_pay", "base_wage", zero).alias("monthly_pay"),
         paid_years.otherwise(0).cast("int").alias("severance_months"),
         F.when(is_open_ended, rules.notice_months).otherwise(0).alias("notice_months"),
-        (accruing_years * (rules.vacation_days_per_year + extra_days)).alias("vacation_days_accrued"),
+        (F.col("opening_days") + earned).alias("vacation_days_accrued"),
         F.coalesce("vacation_days_taken", zero).alias("vacation_days_taken"),
     )
 
@@ -99,29 +136,30 @@ def severance_provision(
     source: Source,
     run_date: date = DEFAULT_RUN_DATE,
     rules: SeveranceRules = SeveranceRules(),
-    vacations_since: date = date(2022, 1, 1),
+    vacations_since: date | None = None,
 ) -> DataFrame:
     """Per employee in service: severance, pay in place of notice and untaken vacation, and their sum.
 
     Monthly pay is recent recurring earnings, and at least the base wage. Open-ended contracts earn
     one capped month of notice and, after a year, one per year of service; more than half a year
-    counts as a year. Vacation accrues from `vacations_since`, where the vacation records begin.
+    counts as a year. Vacation accrues on top of the employee's last counted balance. Without one it
+    accrues from `vacations_since`, by default the day on which the vacation records begin.
     """
     employees, settlements, items, vacations = read_tables(
         spark, source, EMPLOYEES, SETTLEMENTS, SETTLEMENT_ITEMS, VACATIONS
     )
     today = F.lit(run_date)
     in_service = is_active() & (F.col("active_since") <= today) & (F.coalesce("active_until", today) >= today)
-    taken = _vacation_taken(vacations.where(F.col("start_date") >= vacations_since), run_date, rules)
-    staff = (
-        by_employee_id(employees.where(in_service), "area_id", "contract_type", "active_since", "base_wage")
-        .join(_regular_pay(settlements, items, run_date, rules), "employee_id", "left")
-        .join(taken, "employee_id", "left")
-    )
-    capped_pay = F.least("monthly_pay", F.lit(rules.monthly_pay_cap))
+    store = open_warehouse(spark, source)
+    records_begin = F.lit(vacations_since) if vacations_since else clip(vacations).agg(F.min("start_date")).scalar()
+    staff = by_employee_id(employees.where(in_service), "area_id", "contract_type", "active_since", "base_wage")
+    staff = _with_opening(staff, store.read_or_empty(VACATION_BALANCES), run_date, records_begin)
+    staff = staff.join(_vacation_taken(vacations, staff, run_date, rules), "employee_id", "left")
+    staff = staff.join(_regular_pay(settlements, items, run_date, rules), "employee_id", "left")
+    capped_pay = F.least("monthly_pay", _pay_cap(store.read_or_empty(UF_VALUES), run_date, rules))
     # Vacation is counted in working days and paid in calendar days.
     untaken = F.greatest(F.col("vacation_days_accrued") - F.col("vacation_days_taken"), F.lit(0)) * 7 / 5
-    amounts = _entitlements(staff, run_date, rules, vacations_since).withColumns(
+    amounts = _entitlements(staff, run_date, rules).withColumns(
         {
             "severance": F.round(capped_pay * F.col("severance_months")),
             "notice_pay": F.round(capped_pay * F.col("notice_months")),

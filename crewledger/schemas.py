@@ -152,6 +152,25 @@ CONTRACT_ALERTS = Table(
     key=["employee_id"],
 )
 
+# Working days of vacation owed as `balance_date` begins.
+VACATION_BALANCES = Table(
+    "vacation_balances",
+    [
+        Field("id", "bigint", required=True),
+        Field("employee_id", "bigint"),
+        Field("balance_date", "date"),
+        Field("days", "double"),
+    ],
+    key=["id"],
+)
+
+# The UF, Chile's indexed unit of account, in the currency of wages.
+UF_VALUES = Table(
+    "uf_values",
+    [Field("id", "bigint", required=True), Field("valid_from", "date"), Field("uf_value", "double")],
+    key=["id"],
+)
+
 PAYSLIP_HEADER_FIELDS = [
     Field("periodo"),
     *fields("int", "anio", "mes"),
@@ -201,11 +220,12 @@ SETTLEMENT_ITEMS = Table(
     filed_by="coalesce(string(load_period), concat('inherited-', trunc(create_at, 'month')))",
 )
 
-# `seq` and `pos` say where in its feed the record arrived, and so give the order of a replay.
+# `seq` gives the order of a replay. Letters filed here also say where in its feed the record arrived.
 DEAD_LETTERS = Table(
     "dead_letters",
     [
         Field("seq", "bigint", required=True),
+        Field("record_seq", "bigint"),
         Field("pos", "int"),
         Field("logged_at", "timestamp_ntz", required=True),
         *fields("string", "entidad", "clave", "error", "payload"),

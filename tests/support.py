@@ -63,6 +63,11 @@ def values(rows, *columns):
     return [row[0] for row in picked] if len(columns) == 1 else picked
 
 
+def table_of(columns, *rows):
+    """Rows given as tuples of the named columns, with ids from 1."""
+    return [{"id": number, **dict(zip(columns.split(), row, strict=True))} for number, row in enumerate(rows, 1)]
+
+
 def employee(number, **changes):
     row = {"id": number, "person_id": number, "full_name": f"Person {number}", "rut": f"{number}-0"}
     return {**row, "status": "activo", **changes}

@@ -7,7 +7,18 @@ import pytest
 from crewledger.operators import ordering
 from crewledger.reports import absence, absence_kpis, leave, leave_sql, organisation, workforce, workforce_sql
 from crewledger.reports.provisions import severance_provision
-from tests.support import FEBRUARY, JANUARY, NOW, assert_same_rows, duckdb_over, employee, incident, jan, values
+from tests.support import (
+    FEBRUARY,
+    JANUARY,
+    NOW,
+    assert_same_rows,
+    duckdb_over,
+    employee,
+    incident,
+    jan,
+    table_of,
+    values,
+)
 
 
 def test_absenteeism_falls_back_on_the_day_count(spark, warehouse):
@@ -130,10 +141,26 @@ def test_severance_provision(spark, warehouse):
         ],
         vacations=[incident(n, 1, jan(8), jan(12), **request) for n in (1, 2)],
     )
-    owed = severance_provision(spark, store)
+    owed = severance_provision(spark, store, vacations_since=date(2022, 1, 1))
     assert values(owed, "employee_id", "severance_months", "severance", "notice_pay", "vacation_pay", "provision") == [
         (1, 2, 1_200_000, 600_000, 700_000, 2_500_000),
-        (2, 11, 36_498_000, 3_318_000, 10_313_333, 50_129_333),
+        (2, 11, 36_498_000, 3_318_000, 9_706_667, 49_522_667),
         (3, 0, 0, 0, 70_000, 70_000),
         (4, 2, 0, 0, 0, 0),
     ]
+
+
+def test_vacation_accrues_from_the_last_balance_or_else_from_the_first_record(spark, warehouse):
+    hired, counted, april = date(2018, 3, 1), date(2023, 3, 1), date(2024, 4, 1)
+    terms = {"active_since": hired, "base_wage": 3000, "contract_type": "indefinido"}
+    taken = [(who, date(2020, 3, 1), date(2020, 3, 6), 5, "legales", "approved") for who in (1, 2)]
+    store = warehouse(
+        employees=[employee(1, **terms), employee(2, **terms)],
+        vacations=table_of("employee_id start_date end_date working_days type status", *taken),
+        vacation_balances=table_of(
+            "employee_id balance_date days", (2, counted, 9), (2, counted, -2.5), (2, JANUARY, None), (2, april, 50)
+        ),
+        uf_values=table_of("valid_from uf_value", (FEBRUARY, 5), (FEBRUARY, 10), (FEBRUARY, None), (april, 99)),
+    )
+    shown = "employee_id", "vacation_days_accrued", "vacation_days_taken", "notice_pay"
+    assert values(severance_provision(spark, store), *shown) == [(1, 60, 5, 900), (2, 12.5, 0, 900)]
