@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,9 @@ from pyspark.sql import functions as F
 from crewledger.clock import DEFAULT_RUN_DATE, month_series, previous_month, run_time
 from crewledger.functions.parsing import as_measure, as_month
 from crewledger.functions.totals import total
+from crewledger.loads.payroll_parts import Cleared, clear_months, note_summaries, summary
 from crewledger.operators.keyed import lookup, union_all
+from crewledger.operators.ordering import numbered
 from crewledger.operators.validation import conform, is_valid
 from crewledger.schemas import (
     PAYROLL_FEED,
@@ -27,7 +28,7 @@ from crewledger.schemas import (
     SETTLEMENT_ITEMS,
     SETTLEMENTS,
 )
-from crewledger.session import in_parallel, materialize, small_frame
+from crewledger.session import in_parallel, small_frame
 from crewledger.sources.dead_letters import file_dead_letters
 from crewledger.sources.warehouse import Source, Warehouse, read_table, updating
 from crewledger.table import Table
@@ -93,77 +94,43 @@ def payslips_of(feed: DataFrame, extracts: Extracts) -> DataFrame:
     )
 
 
-class _Cleared(NamedTuple):
-    """How many rows of a table make way for a reload, and the highest id among those that stay."""
-
-    removed: int
-    last_id: int
-
-
-def _clear_months(store: Warehouse, table: Table, headers: DataFrame, months: Sequence[date]) -> _Cleared:
-    """Remove the months' inherited rows: those that were stored without a `load_period`.
-
-    An inherited header goes by its own year and month, and its lines by its payslip id. Only the
-    parts that hold any of them are rewritten.
-    """
-    inherited = F.col("load_period").isNull()
-    is_due = inherited & F.concat_ws("-", "anio", "mes").isin([f"{month.year}-{month.month}" for month in months])
-    due_ids = headers.where(is_due).select("liquidacion_id", F.lit(True).alias("due")).distinct()
-
-    def judged(rows: DataFrame) -> DataFrame:
-        if table is SETTLEMENTS:
-            return rows.withColumn("due", is_due)
-        return lookup(rows, due_ids, "liquidacion_id").withColumn("due", inherited & F.col("due").isNotNull())
-
-    goes = F.col("due") | (~inherited & F.col("load_period").isin(list(months)))
-    parts, removed, last_id = (
-        judged(store.read_or_empty(table))
-        .agg(F.collect_set(F.when(F.col("due"), table.part)), F.count_if(goes), F.max(F.when(~goes, F.col("id"))))
-        .first()
-    )
-    if parts:
-        store.replace_parts(table, judged(store.read_parts(table, parts)).where("not due").drop("due"), parts)
-    return _Cleared(removed, last_id or 0)
-
-
 def replace_months(store: Warehouse, feed: DataFrame, extracts: Extracts, run_date: date) -> DataFrame:
     """Replace each month that has a sound extract, in both tables; leave all other months alone.
 
     Lines load even if their header is rejected. Returns the `table` and `load_period` of every
     rejected row; the rows themselves are filed as dead letters.
     """
-    months = [month for month, batch in extracts.items() if batch]
-    payslips = payslips_of(feed, extracts)
-    stored_headers = store.read_or_empty(SETTLEMENTS)
-    for_headers, for_lines, (first_seq, most_lines) = in_parallel(
-        store.spark,
-        partial(_clear_months, store, SETTLEMENTS, stored_headers, months),
-        partial(_clear_months, store, SETTLEMENT_ITEMS, stored_headers, months),
-        payslips.agg(F.min("seq"), F.max(F.array_size("lines_settlement.type"))).first,
-    )
 
-    def load(table: Table, rows: DataFrame, number: Column, stamp: str, cleared: _Cleared) -> DataFrame:
-        checked = conform(rows, table)
-        stamped = checked.withColumns({"id": number + (cleared.last_id + 1), stamp: run_time(run_date)})
-        (_, written), (rejected, refused) = in_parallel(
+    def stage(table: Table, rows: DataFrame) -> DataFrame:
+        return numbered(conform(rows, table), "id")
+
+    def load(table: Table, checked: DataFrame, stamp: str, cleared: Cleared) -> DataFrame:
+        stamped = checked.withColumns({"id": F.col("id") + (cleared.last_id + 1), stamp: run_time(run_date)})
+        per_month = stamped.groupBy("load_period").agg(summary(table, is_valid()), F.count("error"))
+        (_, written), tallies = in_parallel(
             store.spark,
-            lambda: store.replace_parts(table, stamped.where(is_valid()).selectExpr(*table.columns), map(str, months)),
-            lambda: materialize(checked.where(~is_valid())),
+            lambda: store.replace_parts(table, stamped.where(is_valid()).selectExpr(*table.columns), map(str, sound)),
+            per_month.collect,
         )
-        if refused["rows"]:
-            file_dead_letters(store, rejected, table, run_date, "liquidacion_id")
-        store.report(f"load_{table.name}", deleted=cleared.removed, inserted=written["rows"], rejected=refused["rows"])
-        return rejected.select(F.lit(table.name).alias("table"), "load_period")
-
-    # Ids follow the order of arrival and depend on nothing else, so a rerun gives the same ones.
-    payslip_number = F.col("seq") - (first_seq or 0)
-    line_number = payslip_number * (most_lines or 0) + F.col("pos")
-    headers = payslip_headers(payslips, PAYSLIP_IDS, feed_record_json())
+        note_summaries(store, table, {str(month): figures.asDict() for month, figures, _ in tallies})
+        if rejected := sum(count for _, _, count in tallies):
+            file_dead_letters(store, checked, table, run_date, "liquidacion_id")
+        store.report(f"load_{table.name}", deleted=cleared.removed, inserted=written["rows"], rejected=rejected)
+        return checked.where(~is_valid()).select(F.lit(table.name).alias("table"), "load_period")
+
+    sound = {month: batch for month, batch in extracts.items() if batch}
+    payslips = payslips_of(feed, sound)
+    (for_headers, for_lines), headers, lines = in_parallel(
+        store.spark,
+        partial(clear_months, store, sound),
+        lambda: stage(SETTLEMENTS, payslip_headers(payslips, PAYSLIP_IDS, feed_record_json())),
+        lambda: stage(SETTLEMENT_ITEMS, payslip_lines(payslips, PAYSLIP_IDS)),
+    )
     return union_all(
         in_parallel(
             store.spark,
-            partial(load, SETTLEMENTS, headers, payslip_number, "created_at", for_headers),
-            partial(load, SETTLEMENT_ITEMS, payslip_lines(payslips, PAYSLIP_IDS), line_number, "create_at", for_lines),
+            partial(load, SETTLEMENTS, headers, "created_at", for_headers),
+            partial(load, SETTLEMENT_ITEMS, lines, "create_at", for_lines),
         )
     )
 

@@ -14,7 +14,7 @@ import copy
 import logging
 import os
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import unquote
@@ -74,6 +74,10 @@ class Warehouse:
         """The rows of some parts of a filed table, without opening the other parts' folders."""
         return self._read(table, list(parts))
 
+    def read_without(self, table: Table, skipped: Collection[str]) -> DataFrame:
+        """All rows but those of some written parts, whose folders are not opened."""
+        return self._read(table, None, skipped)
+
     def parts(self, table: Table) -> dict[str, str]:
         """The written parts of a table that hold rows, each with its folder."""
         written = self._manifest()["parts"].get(table.name, {})
@@ -173,10 +177,11 @@ class Warehouse:
         written = self.spark.read.load(path, table.format, rows.schema, recursiveFileLookup=True)
         return Saved(written, observation.get), parts
 
-    def _read(self, table: Table, wanted: list[str] | None) -> DataFrame:
+    def _read(self, table: Table, wanted: list[str] | None, skipped: Collection[str] = ()) -> DataFrame:
         current = self._manifest()
         parts = current["parts"].get(table.name, {})
-        folders = [f"{self.output}/{parts[part]}" for part in (parts if wanted is None else wanted) if parts.get(part)]
+        opened = [part for part in parts if part not in skipped] if wanted is None else wanted
+        folders = [f"{self.output}/{parts[part]}" for part in opened if parts.get(part)]
         frames = [self.spark.read.load(folders, table.format, table.ddl)] if folders else []
         given = self._left_in_input(table, current)
         if given is not None and wanted is None:

@@ -5,7 +5,8 @@ import pytest
 
 from crewledger.loads import payroll, peru
 from crewledger.loads.upkeep import purge_repeated_payslips
-from crewledger.schemas import DEAD_LETTERS, SETTLEMENT_ITEMS, SETTLEMENTS
+from crewledger.schemas import DEAD_LETTERS, PAYROLL_FEED, SETTLEMENT_ITEMS, SETTLEMENTS
+from crewledger.sources.warehouse import Warehouse
 from tests.support import FEBRUARY, JANUARY, TODAY, payslip, response, values
 
 EARLIER = date(2024, 2, 27)
@@ -49,6 +50,33 @@ def test_a_month_is_replaced_and_a_rerun_piles_nothing_up(spark, warehouse):
     assert (both_tables(store), store.read(DEAD_LETTERS).count()) == (first, 1)
 
 
+def test_a_payslip_that_came_with_another_month_goes_when_its_own_is_loaded(spark, warehouse):
+    early = {**payslip(7, liquidacion_id=9), "load_period": JANUARY}
+    store = warehouse(payroll_feed=[payslip(1, JANUARY), early, payslip(9), payslip(2**61, amounts=["1"] * 8)])
+    for month in (JANUARY, FEBRUARY):
+        headers = payroll.replace_payroll_month(spark, store, month=month)
+    assert values(headers, "liquidacion_id", "item_count") == [(1, 1), (9, 1), (2**61, 8)]
+    assert values(store.read(SETTLEMENT_ITEMS), "id") == list(range(1, 11))
+
+
+def test_a_reload_opens_no_unrelated_part(spark, warehouse, monkeypatch):
+    store = warehouse(payroll_feed=[payslip(1, JANUARY), payslip(2, batch_date=EARLIER)])
+    payroll.backfill_payroll(spark, store, first_month=JANUARY)
+    opened, read = set(), Warehouse._read
+
+    def watched(*arguments):
+        rows = read(*arguments)
+        opened.update(path.split("/")[-2] for path in rows.inputFiles())
+        return rows
+
+    feed = warehouse(payroll_feed=[payslip(3)]).read(PAYROLL_FEED)
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_read", watched)
+        payroll.replace_months(store, feed, {FEBRUARY: TODAY}, TODAY)
+    assert opened == {f"part={FEBRUARY}"}
+    assert values(store.read(SETTLEMENT_ITEMS), "id", "liquidacion_id") == [(1, 1), (2, 3)]
+
+
 def test_a_failed_fetch_or_write_leaves_the_month_whole(spark, warehouse, monkeypatch):
     store = warehouse(**STORED, payroll_feed=[payslip(1), payslip(2, fetch_error="timeout")])
     before = both_tables(store)
