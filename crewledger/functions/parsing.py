@@ -19,7 +19,6 @@ _END = _SPACE + r"\z"
 _YEAR = r"(?!0000)\d{4}"
 
 # Each pattern captures the part to cast. A date is the first ten characters, so a short one ends the text.
-_INTEGER = rf"([+-]?\d++)(?:\.0*+)?{_END}"
 _NUMBER = rf"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_END}"
 _FLAG = rf"(true|false){_END}"
 _DATE = rf"({_YEAR}-(?:\d\d-\d\d|\d\d?-\d\d?(?={_END})))"
@@ -28,8 +27,6 @@ _INSTANT = rf"^({_YEAR}-\d\d?-\d\d?)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\
 
 _PLAIN_NUMBER = r"-?\d{1,15}+(?:\.\d++)?"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 MONEY = "decimal(24,2)"
 
 
@@ -54,7 +51,8 @@ def as_whole(text: Text, kind: str = "bigint") -> Column:
     text = column(text)
     number = _cast_match(text, _NUMBER, "double")
     # A double holds a whole number exactly only up to 2^53.
-    exact = F.when(F.abs(number) >= 2**53, _cast_match(text, _INTEGER, kind)).otherwise(number.try_cast(kind))
+    decimal = _cast_match(text, _NUMBER, "decimal(38,18)")
+    exact = F.when(F.abs(number) < 2**53, number.try_cast(kind)).when(decimal % 1 == 0, decimal.try_cast(kind))
     return _if_plain(text, r"-?\d++", text.try_cast(kind)).when(F.rint(number) == number, exact)
 
 
@@ -107,17 +105,6 @@ def as_month(year: Text, month: Text) -> Column:
     return F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
-def as_object(text: Text, schema: str) -> Column:
-    """A struct, if the text is exactly one well-formed JSON object.
-
-    Spark stops reading after the first JSON value. Nesting the text ahead of a closing marker makes
-    it notice anything that trails the object.
-    """
-    nested = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(nested, f"value struct<{schema}>, whole boolean", _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda result: result["whole"]), 0)["value"]
-
-
 def as_type(text: Text, kind: str) -> Column:
     """Text read as the Spark SQL type of a stored column."""
     if kind in ("int", "bigint"):

@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.loads.keyed_load import fed_columns, load_records
 from crewledger.schemas import AREAS
-from crewledger.sources.pages import PAGE_ORDER, read_feed, text_schema
+from crewledger.session import Saved
+from crewledger.sources.pages import PAGE_ORDER, feed_pages, parse_records, text_schema
 from crewledger.sources.warehouse import Source, Warehouse, updating
 from crewledger.table import Table
 
 
-def load_areas(store: Warehouse, table: Table, run_date: date) -> DataFrame:
-    """Merge one country's areas from the feed that bears the table's name."""
+def load_areas(store: Warehouse, pages: DataFrame, run_date: date, table: Table = AREAS) -> Saved:
+    """Merge opened pages into one country's areas."""
     columns = fed_columns(table)
-    records = read_feed(store, table.name, text_schema(columns)).select(*PAGE_ORDER, *columns)
-    merged, counts = load_records(store, table, records, PAGE_ORDER, run_date)
-    store.report(f"sync_{table.name}", **counts)
+    records = parse_records(pages, text_schema(columns)).select(*PAGE_ORDER, *columns)
+    merged = load_records(store, table, records, PAGE_ORDER, run_date)
+    store.report(f"sync_{table.name}", **merged.measures)
     return merged
 
 
 def sync_areas(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Upsert the saved area pages into `areas`; return the table with each row's `action`."""
     with updating(spark, source) as store:
-        return load_areas(store, AREAS, run_date)
+        return load_areas(store, feed_pages(store, AREAS.name), run_date).rows

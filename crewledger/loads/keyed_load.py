@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.clock import run_time
-from crewledger.operators.keyed import action_counts, latest, upsert
+from crewledger.operators.keyed import KEPT, action_counts, latest, upsert
 from crewledger.operators.validation import conform, is_valid
 from crewledger.schemas import AUDIT_COLUMNS
 from crewledger.session import Saved, in_parallel, materialize
@@ -46,6 +46,14 @@ def merge_into(store: Warehouse, table: Table, records: DataFrame, order: Sequen
     return store.replace(table, merged, **action_counts())
 
 
+def _left_alone(store: Warehouse, table: Table) -> Saved:
+    """What merging no records would give, without rewriting the table."""
+    if not store.has(table):
+        store.create(table)
+    rows = store.read(table)
+    return Saved(rows.withColumn("action", F.lit(KEPT)), {"rows": rows.count(), **dict.fromkeys(action_counts(), 0)})
+
+
 def load_records(
     store: Warehouse,
     table: Table,
@@ -65,7 +73,10 @@ def load_records(
         conform(records, table), skipped=F.count_if(skip), rejected=F.count_if(~skip & ~is_valid()), **measures
     )
     offered = checked.where(~skip)
-    writes = [lambda: merge_into(store, table, offered.where(is_valid()), order, run_date)]
+    if counts["rows"] > counts["skipped"] + counts["rejected"]:
+        writes = [lambda: merge_into(store, table, offered.where(is_valid()), order, run_date)]
+    else:
+        writes = [lambda: _left_alone(store, table)]
     if counts["rejected"]:
         writes.append(lambda: file_dead_letters(store, offered, table, run_date))
     rows, actions = in_parallel(store.spark, *writes)[0]

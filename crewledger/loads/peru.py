@@ -26,19 +26,21 @@ from crewledger.schemas import (
     PAYSLIP_LINE_FIELDS,
     RAW_PAYSLIP_FIELDS,
 )
-from crewledger.session import in_parallel, materialize
+from crewledger.session import Saved, in_parallel, materialize
 from crewledger.sources.dead_letters import file_dead_letters
 from crewledger.sources.pages import (
     PAGE_ORDER,
     complete_pages,
+    feed_pages,
     parse_records,
-    read_feed,
     register_extracts,
     text_schema,
 )
 from crewledger.sources.warehouse import Source, Warehouse, updating
 from crewledger.table import Field, Table, fields
 
+PAYROLL_PERU_FEED = "payroll_peru"
+
 AREAS_PERU = replace(AREAS, name="areas_peru")
 
 _CORE_FIELDS = [
@@ -129,22 +131,26 @@ def _flatten_employees(records: DataFrame) -> DataFrame:
     return flat.withColumns(lenient | tidied)
 
 
-def sync_peru_staff(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Upsert the country's areas, then its employees by document; return them with their area's name.
+def load_peru_employees(store: Warehouse, pages: DataFrame, run_date: date) -> Saved:
+    """Merge opened pages by document. Each extract is a whole snapshot, so repeated persons are resolved within it."""
+    records = materialize(_flatten_employees(parse_records(pages, _EMPLOYEE_SCHEMA))).rows
+    payable = records.where(has_account() & (F.col("document_number") != ""))
+    person = ["batch_date", "extract_id", "load_period", "document_number"]
+    placed = null_unknown_areas(resolve_duplicates(payable, person, PAGE_ORDER), store.read_or_empty(AREAS_PERU))
+    merged = load_records(store, EMPLOYEES_PERU, placed, PAGE_ORDER, run_date)
+    store.report("sync_employees_peru", **merged.measures)
+    return merged
 
-    Each extract is a whole snapshot, so repeated persons are resolved within it.
-    """
+
+def sync_peru_staff(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Upsert the country's areas, then its employees by document; return them with their area's name."""
     with updating(spark, source) as store:
-        areas, (records, _) = in_parallel(
+        areas, pages = in_parallel(
             spark,
-            lambda: load_areas(store, AREAS_PERU, run_date),
-            lambda: materialize(_flatten_employees(read_feed(store, "employees_peru", _EMPLOYEE_SCHEMA))),
+            lambda: load_areas(store, feed_pages(store, AREAS_PERU.name), run_date, AREAS_PERU).rows,
+            lambda: feed_pages(store, EMPLOYEES_PERU.name),
         )
-        payable = records.where(has_account() & (F.col("document_number") != ""))
-        person = ["batch_date", "extract_id", "load_period", "document_number"]
-        placed = null_unknown_areas(resolve_duplicates(payable, person, PAGE_ORDER), areas)
-        employees, counts = load_records(store, EMPLOYEES_PERU, placed, PAGE_ORDER, run_date)
-        store.report("sync_employees_peru", **counts)
+        employees = load_peru_employees(store, pages, run_date).rows
     columns = [field.name for field in _CORE_FIELDS]
     columns.insert(columns.index("area_id") + 1, "area_name")
     return employees.join(areas.selectExpr("id as area_id", "name as area_name"), "area_id", "left").select(columns)
@@ -159,10 +165,8 @@ def _extracts_in_force(extracts: DataFrame) -> DataFrame:
     return extracts.join(chosen, ["load_period", "batch_date"], "left_semi")
 
 
-def _read_payslips(store: Warehouse) -> DataFrame:
-    """The raw payslips of the extracts in force, with typed ids and the totals of their lines."""
-    responses = store.read(API_PAGES).where(F.col("feed") == "payroll_peru").dropna(subset=["load_period"])
-    pages = complete_pages(responses, _extracts_in_force(register_extracts(store, responses)))
+def _read_payslips(pages: DataFrame) -> DataFrame:
+    """The raw payslips on opened pages, with typed ids and the totals of their lines."""
     earnings = F.aggregate(
         F.filter("lines_settlement", lambda line: line["type"] == EARNING),
         F.lit(0.0),
@@ -178,35 +182,43 @@ def _read_payslips(store: Warehouse) -> DataFrame:
     )
 
 
+def replace_peru_months(store: Warehouse, pages: DataFrame, run_date: date) -> DataFrame:
+    """Replace the headers and lines of each month that has payslips on the opened pages; return the new headers."""
+    payslips, found = materialize(
+        _read_payslips(pages),
+        months=F.collect_set(F.col("load_period").cast("string")),
+        rejected=F.count_if(F.col("employee_id").isNull()),
+    )
+    headers = payslip_headers(payslips, ["seq", "pos", *_PAYSLIP_IDS, *_LINE_TOTALS], F.col("raw"), as_number)
+    headers = headers.withColumns({"cerrada": as_flag("cerrada"), "created_at": run_time(run_date)})
+    checked = conform(headers, SETTLEMENTS_PERU)
+    accepted = checked.where(is_valid()).select(*SETTLEMENTS_PERU.columns, *_LINE_TOTALS)
+    lines = payslip_lines(payslips, _PAYSLIP_IDS).withColumn("create_at", run_time(run_date))
+    writes = [
+        partial(store.replace_parts, SETTLEMENTS_PERU, accepted, found["months"]),
+        partial(store.replace_parts, SETTLEMENT_ITEMS_PERU, SETTLEMENT_ITEMS_PERU.shape(lines), found["months"]),
+    ]
+    if found["rejected"]:
+        writes.append(partial(file_dead_letters, store, checked, SETTLEMENTS_PERU, run_date, "liquidacion_id"))
+    written, items, *_ = in_parallel(store.spark, *writes)
+    store.report(
+        "load_peru_payroll",
+        months=len(found["months"]),
+        headers=written.measures["rows"],
+        lines=items.measures["rows"],
+        rejected=found["rejected"],
+    )
+    return written.rows
+
+
 def load_peru_payroll(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Replace the headers and lines of each month that was fetched whole; return the new headers.
 
     A month whose fetches were all empty or incomplete keeps what it had.
     """
     with updating(spark, source) as store:
-        payslips, found = materialize(
-            _read_payslips(store),
-            months=F.collect_set(F.col("load_period").cast("string")),
-            rejected=F.count_if(F.col("employee_id").isNull()),
-        )
-        headers = payslip_headers(payslips, ["seq", "pos", *_PAYSLIP_IDS, *_LINE_TOTALS], F.col("raw"), as_number)
-        headers = headers.withColumns({"cerrada": as_flag("cerrada"), "created_at": run_time(run_date)})
-        checked = conform(headers, SETTLEMENTS_PERU)
-        accepted = checked.where(is_valid()).select(*SETTLEMENTS_PERU.columns, *_LINE_TOTALS)
-        lines = payslip_lines(payslips, _PAYSLIP_IDS).withColumn("create_at", run_time(run_date))
-        writes = [
-            partial(store.replace_parts, SETTLEMENTS_PERU, accepted, found["months"]),
-            partial(store.replace_parts, SETTLEMENT_ITEMS_PERU, SETTLEMENT_ITEMS_PERU.shape(lines), found["months"]),
-        ]
-        if found["rejected"]:
-            writes.append(partial(file_dead_letters, store, checked, SETTLEMENTS_PERU, run_date, "liquidacion_id"))
-        written, items, *_ = in_parallel(spark, *writes)
-        store.report(
-            "load_peru_payroll",
-            months=len(found["months"]),
-            headers=written.measures["rows"],
-            lines=items.measures["rows"],
-            rejected=found["rejected"],
-        )
-    shown = (*_PAYSLIP_IDS, "pay_period", "ingreso_bruto", "liquido_a_pagar", "cerrada", *_LINE_TOTALS)
-    return written.rows.select(*shown)
+        responses = store.read(API_PAGES).where(F.col("feed") == PAYROLL_PERU_FEED).dropna(subset=["load_period"])
+        register = register_extracts(store, responses)
+        pages = complete_pages(register._replace(extracts=_extracts_in_force(register.extracts)))
+        headers = replace_peru_months(store, pages, run_date)
+    return headers.select(*_PAYSLIP_IDS, "pay_period", "ingreso_bruto", "liquido_a_pagar", "cerrada", *_LINE_TOTALS)

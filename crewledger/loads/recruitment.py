@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.loads.keyed_load import load_records
-from crewledger.sources.pages import PAGE_ORDER, read_feed
+from crewledger.session import Saved
+from crewledger.sources.pages import PAGE_ORDER, feed_pages, parse_records
 from crewledger.sources.warehouse import Source, Warehouse, updating
 from crewledger.table import Field, Table, fields
 
+FEED = "recruitment"
+
 SELECTION_PROCESSES = Table(
     "selection_processes",
     [
@@ -37,9 +40,8 @@ _RECORD_SCHEMA = """
     supervisor struct<id: string>, recruiter struct<id: string>"""
 
 
-def read_processes(store: Warehouse) -> DataFrame:
-    """Every saved version of every process, flattened to the table's column names but still text."""
-    return read_feed(store, "recruitment", _RECORD_SCHEMA).selectExpr(
+def _flatten_processes(pages: DataFrame) -> DataFrame:
+    return parse_records(pages, _RECORD_SCHEMA).selectExpr(
         *PAGE_ORDER,
         "id as id_proceso",
         "name as name_role",
@@ -48,9 +50,19 @@ def read_processes(store: Warehouse) -> DataFrame:
     )
 
 
+def read_processes(store: Warehouse) -> DataFrame:
+    """Every saved version of every process, flattened to the table's column names but still text."""
+    return _flatten_processes(feed_pages(store, FEED))
+
+
+def load_recruitment(store: Warehouse, pages: DataFrame, run_date: date) -> Saved:
+    """Merge opened pages into `selection_processes`."""
+    merged = load_records(store, SELECTION_PROCESSES, _flatten_processes(pages), PAGE_ORDER, run_date)
+    store.report("sync_recruitment", **merged.measures)
+    return merged
+
+
 def sync_recruitment(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Upsert the saved recruitment pages into `selection_processes`; return the processes."""
     with updating(spark, source) as store:
-        merged, counts = load_records(store, SELECTION_PROCESSES, read_processes(store), PAGE_ORDER, run_date)
-        store.report("sync_recruitment", **counts)
-    return merged.drop("fecha_actualizacion", "action")
+        return load_recruitment(store, feed_pages(store, FEED), run_date).rows.drop("fecha_actualizacion", "action")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.clock import DEFAULT_RUN_DATE, run_time
-from crewledger.functions.parsing import as_date, as_local_time, as_object
+from crewledger.functions.json_text import as_object, quote_numbers
+from crewledger.functions.parsing import as_date, as_local_time
 from crewledger.functions.periods import inclusive_days
 from crewledger.loads.incidents import apply_incidents, flag_known_employees
 from crewledger.loads.keyed_load import fed_columns, merge_into
@@ -61,7 +62,7 @@ class _Loader(NamedTuple):
         if self.supersedes:
             apply_incidents(store, records)
         else:
-            merge_into(store, self.table, records, ["seq", "pos"], run_date)
+            merge_into(store, self.table, records, ["seq"], run_date)
 
 
 _LOADERS = {
@@ -73,9 +74,9 @@ _LOADERS = {
 
 def _retry(store: Warehouse, loader: _Loader, letters: DataFrame) -> DataFrame:
     """Each letter's typed record and `outcome`, and the `letter` itself as a struct, with its new error."""
-    record = as_object("payload", text_schema(loader.columns)).alias("record")
+    record = as_object(quote_numbers("payload"), text_schema(loader.columns)).alias("record")
     records = letters.select(F.struct("*").alias("letter"), record).selectExpr(
-        "letter", "letter.seq", "letter.pos", "record is not null as is_object", "record.*"
+        "letter", "letter.seq", "record is not null as is_object", "record.*"
     )
     is_object = F.col("is_object")
     outcome = F.when(~is_object, FAILED).when(F.col("is_stray"), SKIPPED).when(is_valid(), RECOVERED).otherwise(FAILED)
@@ -98,11 +99,10 @@ def _replay(store: Warehouse, loader: _Loader, is_due: Column, run_date: date, l
     tallies = {name: F.count_if(outcome == name) for name in (RECOVERED, FAILED, SKIPPED)}
     retried, counts = materialize(_retry(store, loader, due), **tallies)
     remaining = waiting.unionByName(retried.where(outcome == FAILED).select("letter.*"))
-    in_parallel(
-        store.spark,
-        partial(loader.merge, store, retried.where(outcome == RECOVERED), run_date),
-        partial(store.replace_parts, DEAD_LETTERS, remaining, [f"{entity}-{day}"] if day else []),
-    )
+    writes = [partial(store.replace_parts, DEAD_LETTERS, remaining, [f"{entity}-{day}"])] if counts["rows"] else []
+    if counts[RECOVERED]:
+        writes.append(partial(loader.merge, store, retried.where(outcome == RECOVERED), run_date))
+    in_parallel(store.spark, *writes)
     store.report(f"replay_{loader.table.name}", retried=counts.pop("rows"), **counts)
     record_id = F.when(outcome == RECOVERED, F.col("id"))
     return retried.select("seq", "letter.entidad", "outcome", record_id.alias("record_id"))

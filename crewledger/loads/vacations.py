@@ -12,8 +12,9 @@ from crewledger.functions.parsing import as_date, as_number
 from crewledger.functions.text import null_if_in, trimmed
 from crewledger.loads.keyed_load import fed_columns, load_records
 from crewledger.schemas import VACATIONS
-from crewledger.sources.pages import PAGE_ORDER, read_feed, text_schema
-from crewledger.sources.warehouse import Source, updating
+from crewledger.session import Saved
+from crewledger.sources.pages import PAGE_ORDER, feed_pages, parse_records, text_schema
+from crewledger.sources.warehouse import Source, Warehouse, updating
 
 FEED = "vacations"
 RECORD_SCHEMA = text_schema(fed_columns(VACATIONS))
@@ -44,6 +45,16 @@ def recent_vacations(records: DataFrame, window_days: int = VACATION_WINDOW_DAYS
     return tidy_vacations(recent).select(*PAGE_ORDER, *fed_columns(VACATIONS))
 
 
+def load_vacations(
+    store: Warehouse, pages: DataFrame, run_date: date, window_days: int = VACATION_WINDOW_DAYS
+) -> Saved:
+    """Merge the recent requests on opened pages into `vacations`."""
+    records = recent_vacations(parse_records(pages, RECORD_SCHEMA), window_days)
+    merged = load_records(store, VACATIONS, records, PAGE_ORDER, run_date)
+    store.report("sync_vacations", **merged.measures)
+    return merged
+
+
 def sync_vacations(
     spark: SparkSession,
     source: Source,
@@ -52,7 +63,4 @@ def sync_vacations(
 ) -> DataFrame:
     """Upsert recent requests from the saved pages into `vacations`; return it with each `action`."""
     with updating(spark, source) as store:
-        records = recent_vacations(read_feed(store, FEED, RECORD_SCHEMA), window_days)
-        merged, counts = load_records(store, VACATIONS, records, PAGE_ORDER, run_date)
-        store.report("sync_vacations", **counts)
-    return merged
+        return load_vacations(store, feed_pages(store, FEED), run_date, window_days).rows

@@ -10,32 +10,66 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.loads.employees import load_employees
 from crewledger.loads.incidents import load_incidents
-from crewledger.loads.job_history import load_job_history
 from crewledger.loads.payroll import replace_months, sound_extracts
 from crewledger.loads.reconcile import mark_absent
-from crewledger.schemas import EMPLOYEE_FEED, INCIDENT_FEED, PAYROLL_FEED
-from crewledger.session import small_frame
-from crewledger.sources.landing import load_pending
+from crewledger.schemas import EMPLOYEE_FEED, INCIDENT_FEED, PAYROLL_FEED, SETTLEMENT_ITEMS, SETTLEMENTS
+from crewledger.session import in_parallel, small_frame
+from crewledger.sources.landing import batch_records, land_feeds, load_pending
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
+from crewledger.table import Table
 
+_BATCHES = "entity string, batch_date date, records bigint, table_rows bigint, line_rows bigint"
 
-def _load_snapshot(store: Warehouse, snapshot: DataFrame, run_date: date) -> None:
+
+def _load_snapshot(store: Warehouse, snapshot: DataFrame, run_date: date) -> dict:
     load_employees(store, snapshot, run_date)
     mark_absent(store, snapshot, run_date)
-    load_job_history(store, snapshot, run_date)
+    return store.note("sync_employees")
+
+
+def _load_incidents(store: Warehouse, feed: DataFrame, run_date: date) -> dict:
+    load_incidents(store, feed, run_date)
+    return store.note("sync_incidents")
+
 
+def _load_payroll(store: Warehouse, feed: DataFrame, run_date: date) -> dict:
+    extracts = sound_extracts(feed)
+    if any(extracts.values()):
+        replace_months(store, feed, extracts, run_date)
+    headers, lines = (store.read_or_empty(table).count() for table in (SETTLEMENTS, SETTLEMENT_ITEMS))
+    return {"rows": headers, "line_rows": lines}
 
-def _load_payroll(store: Warehouse, feed: DataFrame, run_date: date) -> None:
-    replace_months(store, feed, sound_extracts(feed), run_date)
+
+# How a batch of each raw table is loaded. Each gives its figures, with the table's size as `rows`.
+BATCH_LOADS = {
+    EMPLOYEE_FEED.name: _load_snapshot,
+    INCIDENT_FEED.name: _load_incidents,
+    PAYROLL_FEED.name: _load_payroll,
+}
+
+
+def catch_up(store: Warehouse, run_date: date, *feeds: Table) -> list[str]:
+    """Load the pending batches of some raw tables, one table after the other; return their dates."""
+    loads = [(feed, partial(BATCH_LOADS[feed.name], run_date=run_date)) for feed in feeds]
+    return [batch for feed, load in loads for batch in load_pending(store, feed, load)]
 
 
 def load_landed_batches(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Load every pending batch, employees first and each feed's oldest first; list those loaded."""
+    """Land the raw feeds and load every pending batch, oldest first and employees before incidents.
+
+    Returns every batch, whenever it was loaded, with its `records` and the size of its tables just
+    after it. A load that fails holds back only what must follow it; its error is raised at the end.
+    """
     store = open_warehouse(spark, source)
-    loaders = ((EMPLOYEE_FEED, _load_snapshot), (INCIDENT_FEED, load_incidents), (PAYROLL_FEED, _load_payroll))
-    loaded = [
-        (feed.name, date.fromisoformat(batch))
-        for feed, load in loaders
-        for batch in load_pending(store, feed, partial(load, run_date=run_date))
+    land_feeds(store, run_date)
+    in_parallel(
+        spark,
+        partial(catch_up, store, run_date, EMPLOYEE_FEED, INCIDENT_FEED),
+        partial(catch_up, store, run_date, PAYROLL_FEED),
+    )
+    batches = [
+        (feed.name, date.fromisoformat(batch), record["records"], record["rows"], record.get("line_rows"))
+        for feed in (EMPLOYEE_FEED, INCIDENT_FEED, PAYROLL_FEED)
+        for batch, record in batch_records(store, feed).items()
     ]
-    return small_frame(spark, "entity string, batch_date date", loaded)
+    return small_frame(spark, _BATCHES, batches)

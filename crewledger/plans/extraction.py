@@ -3,76 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.clock import DEFAULT_RUN_DATE, INCIDENT_WINDOW_DAYS, VACATION_WINDOW_DAYS, previous_month
+from crewledger.clock import DEFAULT_RUN_DATE, INCIDENT_WINDOW_DAYS
 from crewledger.functions.parsing import as_whole
-from crewledger.loads.incidents import KIND_FIELDS
-from crewledger.operators.keyed import union_all
-from crewledger.operators.ordering import id_block, preceding, running_sum
-from crewledger.schemas import API_PAGES, EMPLOYEE_FEED, EXTRACT_FIELDS, INCIDENT_FEED, PAYROLL_FEED
-from crewledger.session import small_frame
-from crewledger.sources.client import NUMBERED_FEEDS, PAGE_SIZE, RetryPolicy, Transport, http_get, with_query
-from crewledger.sources.fetch import fetch_extracts, live_source
-from crewledger.sources.pages import open_responses, with_fields
+from crewledger.operators.ordering import numbered
+from crewledger.schemas import API_PAGES, EMPLOYEE_FEED, INCIDENT_FEED, PAYROLL_FEED
+from crewledger.sources.client import RetryPolicy, Transport, http_get
+from crewledger.sources.fetch import FAILED, INCIDENT_FEEDS, Fetch, LiveSource, land_pages, landed_pages, tally_nights
+from crewledger.sources.landing import land_anew
+from crewledger.sources.pages import open_pages, with_fields
 from crewledger.sources.warehouse import Source, updating
-from crewledger.table import Field, Table
+from crewledger.table import Table
 
 EMPLOYEES_FEED, PAYROLL_CHILE_FEED = "employees", "payroll_chile"
 
 # The raw tables, each with the feeds that fill it, in order. Other feeds are read straight from their pages.
 _UNPACKED = (
     (EMPLOYEE_FEED, [EMPLOYEES_FEED]),
-    (INCIDENT_FEED, list(KIND_FIELDS)),
+    (INCIDENT_FEED, INCIDENT_FEEDS),
     (PAYROLL_FEED, [PAYROLL_CHILE_FEED]),
 )
 
 _DELIVERY_COLUMNS = ("seq", "batch_date", "feed", "load_period", "fetch_error")
 
-# `seq` counts days, then feeds, then records, so that it keeps rising from one night to the next.
-_SEQ_PER_FEED = 10**11
+# `seq` counts days, then records, so that it keeps rising from one night to the next.
 _SEQ_PER_DAY = 10**12
 
 
-def first_urls(
-    feed: str, url: str, run_date: date, payroll_months: Sequence[date], incident_days: int | None
-) -> dict[date | None, str]:
-    """The URL at which each of a feed's extracts starts, by `load_period`."""
-    if feed in NUMBERED_FEEDS:
-        return {
-            month.replace(day=1): with_query(url, date=f"01-{month:%m-%Y}", page_size=PAGE_SIZE, page=1)
-            for month in payroll_months
-        }
-    query = {}
-    if feed in KIND_FIELDS and incident_days is not None:
-        query = {"from": run_date - timedelta(days=incident_days), "to": run_date}
-    elif feed == "vacations":
-        query = {"end_after": run_date - timedelta(days=VACATION_WINDOW_DAYS), "page_size": PAGE_SIZE}
-    elif feed.startswith("areas"):
-        query = {"status": "both"}
-    return {None: with_query(url, **query)}
-
-
-def unpack_pages(pages: DataFrame, table: Table, feeds: Sequence[str]) -> DataFrame:
-    """The records of some feeds' accepted pages as rows of a raw table, numbered in order of arrival."""
-    opened = open_responses(pages.where(F.col("feed").isin(*feeds))).drop("body")
-    numbered = preceding(
-        opened, ["feed"], ["response_id"], [id_block("response_id")], before=running_sum(F.size("data"))
-    )
+def unpack_pages(pages: DataFrame, table: Table) -> DataFrame:
+    """The records of one night's accepted pages as rows of a raw table, numbered in the order in which they apply."""
+    in_order = pages.orderBy(F.array_position(F.lit(list(INCIDENT_FEEDS)), F.col("feed")), "extract_id", "page")
+    listed = open_pages(in_order).select("batch_date", "feed", "load_period", F.explode("data").alias("raw"))
     sent = [field for field in table.fields if field.name not in _DELIVERY_COLUMNS]
-    as_texts = Table(table.name, sent).ddl.replace("bigint", "string")
-    listed = numbered.select("batch_date", "feed", "load_period", "before", F.posexplode("data").alias("pos", "raw"))
-    records = with_fields(listed, as_texts)
+    records = with_fields(numbered(listed, "seq"), Table(table.name, sent).ddl.replace("bigint", "string"))
     typed = {
         field.name: as_whole(field.name) if field.type == "bigint" else F.col(field.name).try_cast(field.type)
         for field in sent
         if "bigint" in field.type
     }
-    first_seq = F.unix_date("batch_date") * _SEQ_PER_DAY + F.array_position(F.lit(feeds), F.col("feed")) * _SEQ_PER_FEED
-    return table.shape(records.withColumns({**typed, "seq": first_seq + F.coalesce("before", F.lit(0)) + F.col("pos")}))
+    return table.shape(records.withColumns({**typed, "seq": F.unix_date("batch_date") * _SEQ_PER_DAY + F.col("seq")}))
+
+
+def _failure_markers(fetch: Fetch, pages: DataFrame) -> DataFrame:
+    """A row of the payroll feed for each month that failed and has no `pages` from earlier that night."""
+    failed = fetch.outcomes.where((F.col("outcome") == FAILED) & (F.col("feed") == PAYROLL_CHILE_FEED))
+    markers = {
+        "seq": F.unix_date("batch_date") * _SEQ_PER_DAY - F.col("extract_id"),
+        "fetch_error": F.format_string("no good response for page %s", F.col("pages") + 1),
+    }
+    return PAYROLL_FEED.shape(failed.join(pages, "load_period", "left_anti").withColumns(markers))
 
 
 def extract_feeds(
@@ -86,30 +69,32 @@ def extract_feeds(
     policy: RetryPolicy = RetryPolicy(pause=0.5),
     transport: Transport = http_get,
 ) -> DataFrame:
-    """Fetch the feeds in `endpoints` (name to URL) and make them the output's raw tables.
+    """Fetch the feeds in `endpoints` (name to URL) for the nightly run; return each extract's outcome.
 
-    Payroll is fetched for the month before the run date unless months are given. A failed extract
-    gives no records, which every load takes as "change nothing"; a failed payroll month also leaves
-    a marker. Returns each extract's outcome.
+    What arrives whole becomes that feed's raw data, and is landed as a batch that stays pending until
+    it is loaded. Other feeds, and one whose fetch fails, keep what they had. A failure is noted with
+    its cause and fails that feed's step of the night, until it is fetched again. Payroll is fetched
+    for the month before the run date unless months are given.
     """
-    months = [previous_month(run_date)] if payroll_months is None else payroll_months
-    starts = [
-        (feed, run_date, month, start)
-        for feed, url in endpoints.items()
-        for month, start in first_urls(feed, url, run_date, months, incident_days).items()
-    ]
-    schema = Table("extracts", [*EXTRACT_FIELDS, Field("url")]).ddl
-    planned = small_frame(spark, schema, [(number, *start) for number, start in enumerate(starts, 1)])
+    api = LiveSource(endpoints, token, policy, transport, payroll_months, incident_days)
     with updating(spark, source) as store:
-        store.replace(API_PAGES, API_PAGES.empty(spark))
-        outcomes = fetch_extracts(store, live_source(planned, transport), token, policy)
-        markers = outcomes.where((F.col("outcome") == "failed") & (F.col("feed") == PAYROLL_CHILE_FEED)).withColumns(
-            {
-                "seq": F.unix_date("batch_date") * _SEQ_PER_DAY + F.col("extract_id"),
-                "fetch_error": F.format_string("no good response for page %s", F.col("pages") + 1),
-            }
-        )
+        fetch = api.fetch_all(store, run_date)
+        land_pages(store, fetch)
+        tallies = {feed: tally for (feed, _), tally in tally_nights(fetch).items()}
+        for feed, tally in tallies.items():
+            number = store.note("last_response_id")
+            store.set_note(f"fetch/{feed}", {"run_date": str(run_date), "error": tally["error"], "number": number})
+
+        arrived = [feed for feed, tally in tallies.items() if tally["complete"]]
+        others = store.read_or_empty(API_PAGES).where(~F.col("feed").isin(arrived))
+        store.replace(API_PAGES, others.unionByName(landed_pages(store, arrived, run_date)))
         for table, feeds in _UNPACKED:
-            rows = unpack_pages(store.read(API_PAGES), table, feeds)
-            store.replace(table, union_all([rows, table.shape(markers)]) if table is PAYROLL_FEED else rows)
-    return outcomes
+            if not set(feeds).isdisjoint(arrived):
+                pages = landed_pages(store, feeds, run_date)
+                rows = unpack_pages(pages, table)
+                if table is PAYROLL_FEED:
+                    rows = rows.unionByName(_failure_markers(fetch, pages))
+                land_anew(store, table, store.replace(table, rows).rows, run_date)
+            elif not store.has(table):
+                store.create(table)
+    return fetch.outcomes

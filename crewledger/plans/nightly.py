@@ -30,8 +30,11 @@ from crewledger.loads.reconcile import soft_delete_absent_employees
 from crewledger.loads.replay import replay_dead_letters
 from crewledger.loads.vacations import sync_vacations
 from crewledger.operators.keyed import union_all
+from crewledger.plans.catch_up import catch_up
+from crewledger.plans.extraction import EMPLOYEES_FEED, PAYROLL_CHILE_FEED
 from crewledger.reports import absence_kpis, organisation, pay
 from crewledger.session import in_parallel
+from crewledger.sources.fetch import INCIDENT_FEEDS
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
 from crewledger.table import Table
 
@@ -57,11 +60,12 @@ TABLES = (
 
 
 class Step(NamedTuple):
-    """A job, the steps that must succeed before it, and whether its last run will do for the month."""
+    """A job, the steps and fetches that must succeed before it, and whether its last run will do for the month."""
 
     name: str
     job: Callable[[SparkSession, Warehouse], object]
     needs: Sequence[str] = ()
+    feeds: Sequence[str] = ()
     lasts_the_month: Callable[[Warehouse], bool] = lambda store: False
 
 
@@ -77,8 +81,9 @@ def _create_missing(spark: SparkSession, store: Warehouse) -> None:
 
 def _take_over(spark: SparkSession, store: Warehouse) -> None:
     """Copy to the output the parts that no step has rewritten, so that it stands without the input."""
+    keyed = (schemas.AREAS, schemas.EMPLOYEES, schemas.VACATIONS, schemas.INCIDENTS, schemas.JOB_HISTORY)
     filed = (schemas.SETTLEMENTS, schemas.SETTLEMENT_ITEMS, schemas.DEAD_LETTERS)
-    in_parallel(spark, *(partial(store.take_over, table) for table in filed))
+    in_parallel(spark, *(partial(store.take_over, table) for table in (*keyed, schemas.CONTRACT_ALERTS, *filed)))
 
 
 def _payroll_was_reloaded(store: Warehouse) -> bool:
@@ -95,16 +100,22 @@ def nightly_steps(run_date: date) -> list[Step]:
     def replay(table: Table) -> Callable:
         return dated(replay_dead_letters, entities=[table.entity], skip_own=True)
 
+    def landed_or(job: Callable, raw: Table) -> Callable:
+        """Load what has been landed, missed nights included. If nothing is pending, read the raw table."""
+        return lambda spark, store: catch_up(store, run_date, raw) or job(spark, store, run_date)
+
+    loads = ["payroll", "replay_vacations", "replay_incidents", "job_history", "contract_alerts"]
+    payroll = landed_or(replace_payroll_month, schemas.PAYROLL_FEED)
     return [
         Step("create_tables", _create_missing),
-        Step("payroll", dated(replace_payroll_month), ["create_tables"], _payroll_was_reloaded),
-        Step("areas", dated(sync_areas), ["create_tables"]),
+        Step("payroll", payroll, ["create_tables"], [PAYROLL_CHILE_FEED], _payroll_was_reloaded),
+        Step("areas", dated(sync_areas), ["create_tables"], ["areas"]),
         Step("replay_areas", replay(schemas.AREAS), ["areas"]),
-        Step("employees", dated(sync_employees), ["replay_areas"]),
+        Step("employees", landed_or(sync_employees, schemas.EMPLOYEE_FEED), ["replay_areas"], [EMPLOYEES_FEED]),
         Step("soft_delete", dated(soft_delete_absent_employees), ["employees"]),
-        Step("vacations", dated(sync_vacations), ["create_tables"]),
+        Step("vacations", dated(sync_vacations), ["create_tables"], ["vacations"]),
         Step("replay_vacations", replay(schemas.VACATIONS), ["vacations"]),
-        Step("incidents", dated(sync_incidents), ["soft_delete"]),
+        Step("incidents", landed_or(sync_incidents, schemas.INCIDENT_FEED), ["soft_delete"], INCIDENT_FEEDS),
         Step("replay_incidents", replay(schemas.INCIDENTS), ["incidents"]),
         Step("job_history", dated(sync_job_history), ["soft_delete"]),
         Step("contract_alerts", dated(sync_contract_alerts), ["soft_delete"]),
@@ -114,21 +125,29 @@ def nightly_steps(run_date: date) -> list[Step]:
         Step("kpi_weekly", dated(absence_kpis.refresh_absence_kpi_weekly), ["replay_incidents"]),
         Step("employee_costs", pay.refresh_employee_costs, ["payroll", "soft_delete"]),
         Step("management_hierarchy", organisation.refresh_management_hierarchy, ["soft_delete"]),
-        Step("take_over_history", _take_over, ["payroll", "replay_vacations", "replay_incidents", "job_history"]),
+        Step("take_over_history", _take_over, loads),
     ]
 
 
 def _run_step(store: Warehouse, step: Step, run_date: date, needed: list[Future]) -> dict:
-    """Wait for the needed steps, then run this one unless it is finished or blocked."""
-    outcomes = {future.result()["outcome"] for future in needed}
+    """Wait for the needed steps, then run this one unless it is finished or blocked.
+
+    A step is finished only as long as nothing that it depends on has been fetched again.
+    """
+    earlier = [future.result() for future in needed]
+    fetches = {feed: found for feed in step.feeds if (found := store.note(f"fetch/{feed}"))}
+    newest = max([0, *(found["number"] for found in fetches.values()), *(record["fetch"] for record in earlier)])
     note = f"step/{step.name}"
-    last = store.note(note, {})
+    last = {"fetch": 0, **store.note(note, {})}
     period = f"{run_date:%Y-%m}" if step.lasts_the_month(store) else str(run_date)
-    if last.get("outcome") == DONE and last["run_date"].startswith(period):
+    if last.get("outcome") == DONE and last["run_date"].startswith(period) and last["fetch"] == newest:
         return {**last, "outcome": SKIPPED}
 
-    record = {"run_date": str(run_date), "outcome": BLOCKED, "error": None}
-    if outcomes <= {DONE, SKIPPED}:
+    record = {"run_date": str(run_date), "outcome": BLOCKED, "error": None, "fetch": newest}
+    tonight = {feed: found["error"] for feed, found in fetches.items() if found["run_date"] == str(run_date)}
+    if errors := [f"fetching {feed} failed: {error}" for feed, error in tonight.items() if error]:
+        record.update(outcome=FAILED, error="; ".join(errors))
+    elif all(before["outcome"] in (DONE, SKIPPED) for before in earlier):
         try:
             with store.update() as draft:
                 step.job(store.spark, draft)

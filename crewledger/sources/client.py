@@ -6,6 +6,7 @@ on which the package is not installed.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import time
@@ -22,9 +23,6 @@ NUMBERED_FEEDS = ("payroll_chile", "payroll_peru")
 PAGE_SIZE = 100
 TOKEN_HEADER = "auth_token"
 
-COMPLETE, FAILED = "complete", "failed"
-ALL_PAGES = range(1, 2**31 - 1)
-
 
 class Request(NamedTuple):
     """One request for a page."""
@@ -56,14 +54,12 @@ class RetryPolicy(NamedTuple):
 
 
 class Attempt(NamedTuple):
-    """A request that was made. `records` is None if it failed; an `outcome` ends the extract."""
+    """A request that was made, and its reply."""
 
     page: int
     url: str
     http_status: int | None
     body: str | None
-    records: int | None
-    outcome: str | None
 
 
 def http_get(request: Request, timeout: float = 30) -> Reply:
@@ -90,27 +86,30 @@ def with_query(url: str, **values: object) -> str:
 
 
 def walk_extract(
-    transport: Transport, feed: str, first_url: str, token: str | None, policy: RetryPolicy, pages: range = ALL_PAGES
+    transport: Transport, feed: str, first_url: str, token: str | None, policy: RetryPolicy
 ) -> Iterator[Attempt]:
-    """Request `pages` in order, starting at `first_url`, until one is the last or has used up its tries."""
-    url = first_url
-    for page in pages:
+    """Request pages from `first_url` on, until one is the last or has used up its tries.
+
+    The walk also stops, short of a last page, where a link or a numbered page comes round again.
+    """
+    url, seen = first_url, {hash(first_url)}
+    for page in itertools.count(1):
         # The source supplies the links, so the token goes only to the host that the caller named.
         request = Request(page, url, token if _origin(url) == _origin(first_url) else None)
         for attempt in range(1, policy.tries + 1):
             reply = transport(request)
+            yield Attempt(page, url, *reply)
             envelope = _read_envelope(reply)
             if envelope is not None:
                 break
-            yield Attempt(page, url, *reply, None, FAILED if attempt == policy.tries else None)
             if attempt == policy.tries:
                 return
             time.sleep(policy.backoff**attempt)
-        following = _next_url(feed, request, envelope)
-        yield Attempt(page, url, *reply, len(envelope["data"]), COMPLETE if following is None else None)
-        if following is None:
+        url = _next_url(feed, request, envelope)
+        mark = hash(reply.body if feed in NUMBERED_FEEDS else url)
+        if url is None or mark in seen:
             return
-        url = following
+        seen.add(mark)
         time.sleep(policy.pause)
 
 
@@ -139,22 +138,3 @@ def _next_url(feed: str, request: Request, envelope: dict) -> str | None:
 
 def _origin(url: str) -> str:
     return re.match(r"(?:[^/?#]*//)?[^/?#]*", url).group()
-
-
-def play_back(saved: Iterator[dict]) -> Transport:
-    """A transport that answers from an extract's saved responses, sorted by page and arrival.
-
-    The n-th request for a page gets its n-th saved response, and times out if there is none.
-    """
-    upcoming = next(saved, None)
-
-    def answer(request: Request) -> Reply:
-        nonlocal upcoming
-        while upcoming is not None and upcoming["page"] < request.page:
-            upcoming = next(saved, None)
-        if upcoming is None or upcoming["page"] > request.page:
-            return Reply()
-        response, upcoming = upcoming, next(saved, None)
-        return Reply(response["http_status"], response["body"])
-
-    return answer

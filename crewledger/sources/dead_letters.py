@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,14 +10,31 @@ from pyspark.sql import functions as F
 
 from crewledger.clock import run_time
 from crewledger.operators.keyed import latest, lookup
+from crewledger.operators.ordering import BLOCK_BITS, id_blocks, preceding, running_sum
 from crewledger.operators.validation import is_valid
 from crewledger.schemas import DEAD_LETTERS
+from crewledger.session import materialize
 from crewledger.sources.warehouse import Source, Warehouse, read_table
 from crewledger.table import Table
 
 # The key of a letter whose record has none.
 NO_KEY = "sin_clave"
 
+_SEQ_PER_BATCH = 10**11
+# The entities that the loads file letters for. Any other takes a place by its hash.
+_ENTITIES = (
+    *("areas", "areas_peru", "consolidado_incidencias", "contract_alerts", "directory", "employees", "employees_peru"),
+    *("job_history", "selection_processes", "settlement_items", "settlements", "settlements_peru", "vacations"),
+)
+# What tells a day's letters apart, in the order in which they are numbered.
+_IDENTITY = ["record_seq", "pos", "clave", "error", "payload"]
+
+
+def first_seq(entity: str, day: date) -> int:
+    """Each day and entity has its own range of `seq`, so loads that run side by side never compete for one."""
+    place = _ENTITIES.index(entity) if entity in _ENTITIES else 100 + zlib.crc32(entity.encode()) % 900
+    return ((day - date(1970, 1, 1)).days * 1000 + place) * _SEQ_PER_BATCH
+
 
 def file_dead_letters(store: Warehouse, conformed: DataFrame, table: Table, run_date: date, key: str = "") -> None:
     """Add one letter per invalid record to the table's letters of the day, unless it is there already.
@@ -26,16 +44,23 @@ def file_dead_letters(store: Warehouse, conformed: DataFrame, table: Table, run_
     entity = table.entity
     letters = conformed.where(~is_valid()).withColumns(
         {
+            "record_seq": F.col("seq"),
             "pos": F.col("pos") if "pos" in conformed.columns else F.lit(0),
             "logged_at": run_time(run_date),
             "entidad": F.lit(entity),
             "clave": F.coalesce(F.col(key or table.key[0]).cast("string"), F.lit(NO_KEY)),
         }
     )
-    letters = DEAD_LETTERS.shape(letters)
     filed = store.read_parts(DEAD_LETTERS, [f"{entity}-{run_date}"])
     filed = filed.where((F.col("entidad") == entity) & (letter_day() == run_date))
-    store.replace_parts(DEAD_LETTERS, filed.unionByName(letters).distinct())
+    new = lookup(DEAD_LETTERS.shape(letters).distinct(), filed.select(*_IDENTITY), _IDENTITY, "anti", nulls_match=True)
+    new, counts = materialize(new)
+
+    blocks = id_blocks("record_seq") if counts["rows"] > 1 << BLOCK_BITS else []
+    ranked = preceding(new, ["entidad"], _IDENTITY, blocks, seq=running_sum(F.lit(1)))
+    last_seq = F.greatest(filed.agg(F.max("seq")).scalar(), F.lit(first_seq(entity, run_date)))
+    numbered = ranked.withColumn("seq", last_seq + F.coalesce("seq", F.lit(0)) + 1)
+    store.replace_parts(DEAD_LETTERS, filed.unionByName(numbered))
 
 
 def letter_day() -> Column:

@@ -1,144 +1,252 @@
-"""Fetch extracts from the paged source, many at a time, retrying errors that pass.
+"""Fetch extracts from the paged source, retrying errors that pass and failing rather than truncating.
 
-Each page of the live source tells whether another follows, so an extract's requests are serial.
-Pages leave the task in small batches as they arrive; no task holds a whole extract.
+A source is live or a recording. Either gives responses in the shape of `api_pages`, and the same
+aggregates tell from those what each extract came to. Only live requests run in Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from datetime import datetime, timezone
-from itertools import batched, chain, groupby
-from operator import itemgetter
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, timedelta, timezone
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crewledger.clock import DEFAULT_RUN_DATE, INCIDENT_WINDOW_DAYS, VACATION_WINDOW_DAYS, previous_month
 from crewledger.functions.totals import total
-from crewledger.operators.keyed import lookup, union_all
-from crewledger.schemas import API_PAGES
-from crewledger.session import materialize
+from crewledger.operators.keyed import lookup
+from crewledger.schemas import API_PAGES, EXTRACT_FIELDS
+from crewledger.session import materialize, small_frame
 from crewledger.sources import client
-from crewledger.sources.client import ALL_PAGES, COMPLETE, RetryPolicy, Transport, http_get, play_back, walk_extract
-from crewledger.sources.pages import EXTRACT
+from crewledger.sources.client import NUMBERED_FEEDS, PAGE_SIZE, RetryPolicy, Transport, walk_extract, with_query
+from crewledger.sources.pages import EXTRACT, judge_extracts, outline_responses
+from crewledger.sources.request_log import log_failures
 from crewledger.sources.warehouse import Source, Warehouse, updating
+from crewledger.table import Field, Table, name_and_day
 
 cloudpickle.register_pickle_by_value(client)
 
-_ATTEMPTS = """
-    extract_id bigint, feed string, batch_date date, load_period date, fetched_at timestamp_ntz,
-    page int, url string, http_status int, body string, records int, outcome string"""
-_STRETCH = [*EXTRACT, "from_page", "until_page"]
+COMPLETE, FAILED = "complete", "failed"
+INCIDENT_FEEDS = ("licences", "absences", "permissions")
+
+FETCHED_PAGES = replace(API_PAGES, name="fetched_pages", filed_by=name_and_day("feed", "batch_date"))
+
 _ROWS_IN_MEMORY = 256
 
+# A feed and the date on which it is fetched.
+FeedNight = tuple[str, date]
+
 
-class PagedSource(NamedTuple):
-    """What to fetch and how to reach it.
+class Fetch(NamedTuple):
+    """What each extract came to, and the accepted pages of the complete ones.
 
-    `rows` names stretches of pages: the `EXTRACT` columns, `from_page` and `until_page` (exclusive).
-    A stretch's rows are adjacent and the first has its starting `url`. `connect` turns those rows
-    into the transport for the stretch.
+    `outcomes` has the `outcome`, the numbers of `requests`, accepted `pages` and `records`, and the
+    `error` of a failed extract.
     """
 
-    rows: DataFrame
-    connect: Callable[[Iterator[dict]], Transport]
+    outcomes: DataFrame
+    pages: DataFrame
 
 
-def live_source(extracts: DataFrame, transport: Transport = http_get, connections: int = 8) -> PagedSource:
-    """The real source, for one row per extract, with at most `connections` requests in flight."""
-    whole = extracts.withColumns({"from_page": F.lit(ALL_PAGES.start), "until_page": F.lit(ALL_PAGES.stop)})
-    return PagedSource(whole.repartition(connections), lambda _: transport)
+def page_tries(outline: DataFrame, tries: int) -> DataFrame:
+    """Per page: its first good response among the first `tries` and the `requests` up to it, or the last `cause`."""
+    attempt = F.row_number().over(Window.partitionBy(*EXTRACT, "page").orderBy("response_id"))
+    tried = outline.withColumn("attempt", attempt).where(F.col("attempt") <= tries)
+    return tried.groupBy(*EXTRACT, "page").agg(
+        *(F.min_by(name, "good_id").alias(name) for name in ("good_id", "records", "is_last")),
+        F.min_by("attempt", "good_id").alias("requests"),
+        F.max_by("cause", "attempt").alias("cause"),
+    )
 
 
-def recorded_source(responses: DataFrame, pages_per_stretch: int = 256) -> PagedSource:
-    """Saved responses standing in for the source, to rehearse a fetch without a network.
+def _settle(responses: DataFrame, outline: DataFrame, tries: int, unanswered: tuple[str, int]) -> Fetch:
+    """An extract ends at its last page or at the first without a good response; nothing after that counts.
 
-    A recording can be entered anywhere, so a large extract is played back as many stretches at once.
-    The first stretch, and the one after each recorded one, are asked for even if nothing was saved.
+    `unanswered` is the cause and the number of requests for a page that has no response at all.
     """
-    start = F.floor((F.greatest("page", F.lit(1)) - 1) / pages_per_stretch) * pages_per_stretch + 1
-    saved = responses.select(*EXTRACT, start.alias("from_page"), "page", "response_id", "url", "http_status", "body")
-    expected = (
-        saved.withColumn("from_page", F.explode(F.array(F.lit(1), F.col("from_page") + pages_per_stretch)))
-        .groupBy(*EXTRACT, "from_page")
-        .agg(F.min_by("url", "page").alias("url"), F.lit(0).alias("page"))
-    )
-    rows = union_all([saved, expected]).withColumn("until_page", F.col("from_page") + pages_per_stretch)
-    return PagedSource(rows.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "page", "response_id"), play_back)
-
-
-def _request_pages(source: PagedSource, token: str | None, policy: RetryPolicy) -> DataFrame:
-    """One row per request. Every action on the result asks the source again, so save it first."""
-    schema = StructType.fromDDL(_ATTEMPTS)
-    arrow_schema, connect = to_arrow_schema(schema), source.connect
-
-    def attempts(rows: Iterator[dict]) -> Iterator[dict]:
-        for key, group in groupby(rows, itemgetter(*_STRETCH)):
-            first = next(group)
-            transport, pages = connect(chain([first], group)), range(first["from_page"], first["until_page"])
-            for attempt in walk_extract(transport, first["feed"], first["url"], token, policy, pages):
-                now = datetime.now(timezone.utc).replace(tzinfo=None)
-                yield {**dict(zip(EXTRACT, key)), "fetched_at": now, **attempt._asdict()}
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for start in range(0, len(batch), _ROWS_IN_MEMORY)
-            for row in batch.slice(start, _ROWS_IN_MEMORY).to_pylist()
-        )
-        for made in batched(attempts(rows), _ROWS_IN_MEMORY):
-            yield pa.RecordBatch.from_pylist(list(made), arrow_schema)
-
-    return source.rows.mapInArrow(task, schema)
-
-
-def fetch_extracts(
-    store: Warehouse, source: PagedSource, token: str | None, policy: RetryPolicy = RetryPolicy()
-) -> DataFrame:
-    """Add the pages of the extracts that complete to the output's `api_pages`; return all outcomes."""
-    requested = _request_pages(source, token, policy)
-    attempts = materialize(requested.withColumn("request_no", F.monotonically_increasing_id())).rows
-    # An extract ends with its first outcome; stretches beyond that would never have been requested.
-    final_page = F.when(F.col("outcome").isNotNull(), F.col("page"))
-    ends = attempts.groupBy(*EXTRACT).agg(
-        F.min(final_page).alias("final_page"), F.min_by("outcome", final_page).alias("outcome")
+    per_page = materialize(page_tries(outline, tries)).rows
+    judged = lookup(per_page, judge_extracts(per_page), EXTRACT, "inner", nulls_match=True)
+    is_complete, gap = F.col("complete"), F.col("first_missing_page")
+    is_accepted = F.col("good_id").isNotNull() & F.col("page").between(1, F.coalesce(gap, "last_page"))
+    cause = F.max(F.when(F.col("page") == gap, F.col("cause")))
+    wasted = F.when(is_complete, 0).when(cause.isNull(), unanswered[1]).otherwise(tries)
+    error = F.format_string("%s on page %s", F.coalesce(cause, F.lit(unanswered[0])), gap)
+    outcomes = judged.groupBy(*EXTRACT, is_complete, gap).agg(
+        F.when(is_complete, COMPLETE).otherwise(FAILED).alias("outcome"),
+        (total("requests", is_accepted) + wasted).alias("requests"),
+        F.count_if(is_accepted).alias("pages"),
+        total("records", is_accepted & is_complete).alias("records"),
+        F.when(~is_complete, error).alias("error"),
     )
-    made = lookup(attempts.drop("outcome"), ends, EXTRACT, "inner", nulls_match=True).where("page <= final_page")
-    is_complete = F.col("outcome") == COMPLETE
-    outcomes = made.groupBy(*EXTRACT, "outcome").agg(
-        F.count("*").alias("requests"),
-        F.count("records").alias("pages"),
-        total("records", is_complete).alias("records"),
-    )
-    accepted = made.where(is_complete & F.col("records").isNotNull())
+    accepted = judged.where(is_accepted & is_complete).select(F.col("good_id").alias("response_id"))
+    outcomes = materialize(outcomes.drop("complete", "first_missing_page")).rows
+    return Fetch(outcomes, responses.join(accepted, "response_id", "left_semi"))
+
+
+@dataclass(frozen=True)
+class Recording:
+    """Saved responses standing in for the source, to rehearse a fetch without a network or any waiting.
+
+    The n-th request for a page gets its n-th saved response, and times out if there is none.
+    """
 
-    store.create(API_PAGES)
-    last_id = store.note("fetch_extracts", {}).get("last_response_id", 0)
-    pages = API_PAGES.shape(accepted.withColumn("response_id", F.col("request_no") + (last_id + 1)))
-    written = store.append(API_PAGES, pages, last_id=F.max("response_id")).measures
-    store.report("fetch_extracts", pages=written["rows"], last_response_id=written["last_id"] or last_id)
-    return outcomes
+    saved: DataFrame
+    policy: RetryPolicy = RetryPolicy()
+
+    def nights(self, run_date: date) -> list[FeedNight]:
+        """What there is to fetch up to the run date."""
+        held = self.saved.where(F.col("batch_date") <= run_date).select("feed", "batch_date").distinct()
+        return sorted(map(tuple, held.collect()))
+
+    def fetch_all(self, store: Warehouse, run_date: date) -> Fetch:
+        """Fetch every saved extract."""
+        return self._replay(self.saved)
+
+    def fetch_nights(self, store: Warehouse, nights: Sequence[FeedNight]) -> Fetch:
+        """Fetch the extracts of some feeds and dates."""
+        feeds, pairs = list({feed for feed, _ in nights}), [f"{feed}/{night}" for feed, night in nights]
+        of_feeds = self.saved.where(F.col("feed").isin(feeds))
+        return self._replay(of_feeds.where(F.concat_ws("/", "feed", "batch_date").isin(pairs)))
+
+    def fetch_months(self, store: Warehouse, feed: str, months: Sequence[date], run_date: date) -> Fetch:
+        """Fetch some months of a payroll feed, each as it was last recorded."""
+        held = self.saved.where((F.col("feed") == feed) & F.col("load_period").isin(list(months)))
+        newest = held.groupBy("load_period").agg(F.max("batch_date").alias("batch_date"))
+        return self._replay(lookup(held, newest, ["load_period", "batch_date"], "semi"))
+
+    def _replay(self, responses: DataFrame) -> Fetch:
+        return _settle(responses, outline_responses(responses), self.policy.tries, ("timeout", self.policy.tries))
+
+
+@dataclass(frozen=True)
+class LiveSource:
+    """The real source: the URL of each feed, with at most `connections` requests in flight.
+
+    Each page tells whether another follows, so an extract's requests are serial. Pages leave the task
+    in small batches as they arrive. Payroll is fetched for `payroll_months`, by default the month
+    before the run date, and incidents for the last `incident_days`, or all if that is None.
+    """
+
+    endpoints: Mapping[str, str]
+    token: str | None = field(default=None, repr=False)
+    policy: RetryPolicy = RetryPolicy(pause=0.5)
+    transport: Transport = client.http_get
+    payroll_months: Sequence[date] | None = None
+    incident_days: int | None = INCIDENT_WINDOW_DAYS
+    connections: int = 8
+
+    def nights(self, run_date: date) -> list[FeedNight]:
+        """What there is to fetch: every feed as it is on the run date."""
+        return [(feed, run_date) for feed in self.endpoints]
+
+    def fetch_all(self, store: Warehouse, run_date: date) -> Fetch:
+        """Fetch every feed."""
+        return self.fetch_nights(store, self.nights(run_date))
+
+    def fetch_nights(self, store: Warehouse, nights: Sequence[FeedNight]) -> Fetch:
+        """Fetch some feeds, and log the tries that fail."""
+        # A month's extract is numbered after it, so that a second fetch replaces the first.
+        starts = [
+            (month.year * 100 + month.month if month else 1, feed, night, month, url)
+            for feed, night in nights
+            for month, url in self._first_urls(feed, night).items()
+        ]
+        planned = small_frame(store.spark, Table("extracts", [*EXTRACT_FIELDS, Field("url")]).ddl, starts)
+        last_id = store.note("last_response_id", 0)
+        numbered = self._request(planned).withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1))
+        responses, made = materialize(numbered, last_id=F.max("response_id"))
+        store.set_note("last_response_id", made["last_id"] or last_id)
+        outline, found = materialize(outline_responses(responses), failures=F.count("cause"))
+        if found["failures"]:
+            log_failures(store, outline)
+        return _settle(responses, outline, self.policy.tries, ("looping_link", 0))
+
+    def fetch_months(self, store: Warehouse, feed: str, months: Sequence[date], run_date: date) -> Fetch:
+        """Fetch some months of a payroll feed."""
+        return replace(self, payroll_months=months).fetch_nights(store, [(feed, run_date)])
+
+    def _first_urls(self, feed: str, night: date) -> dict[date | None, str]:
+        """The URL at which each of a feed's extracts starts, by `load_period`."""
+        url, query = self.endpoints[feed], {}
+        if feed in NUMBERED_FEEDS:
+            return {
+                month.replace(day=1): with_query(url, date=f"01-{month:%m-%Y}", page_size=PAGE_SIZE, page=1)
+                for month in ([previous_month(night)] if self.payroll_months is None else self.payroll_months)
+            }
+        if feed in INCIDENT_FEEDS and self.incident_days is not None:
+            query = {"from": night - timedelta(days=self.incident_days), "to": night}
+        elif feed == "vacations":
+            query = {"end_after": night - timedelta(days=VACATION_WINDOW_DAYS), "page_size": PAGE_SIZE}
+        elif feed.startswith("areas"):
+            query = {"status": "both"}
+        return {None: with_query(url, **query)}
+
+    def _request(self, planned: DataFrame) -> DataFrame:
+        """One row per request. Every action on the result asks the source again, so save it first."""
+        schema = StructType.fromDDL(API_PAGES.ddl)
+        arrow_schema, transport, token, policy = to_arrow_schema(schema), self.transport, self.token, self.policy
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            responses = (
+                {**extract, **attempt._asdict(), "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
+                for batch in batches
+                for extract in batch.to_pylist()
+                for attempt in walk_extract(transport, extract["feed"], extract["url"], token, policy)
+            )
+            for some in batched(responses, _ROWS_IN_MEMORY):
+                yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+        return planned.repartition(self.connections).mapInArrow(task, schema)
+
+
+# How a job is told where to fetch: a source, the URL of each feed, or None for the saved `api_pages`.
+Api = LiveSource | Recording | Mapping[str, str] | None
+
+
+def open_api(store: Warehouse, api: Api, token: str | None) -> LiveSource | Recording:
+    """The source that a job's `api` and `token` arguments stand for."""
+    if api is None:
+        return Recording(store.read(API_PAGES))
+    api = LiveSource(api) if isinstance(api, Mapping) else api
+    return replace(api, token=token) if token and isinstance(api, LiveSource) else api
+
+
+def land_pages(store: Warehouse, fetch: Fetch) -> None:
+    """Keep the pages of the complete extracts in `fetched_pages`, in place of those they had before."""
+    complete = fetch.outcomes.where(F.col("outcome") == COMPLETE).select(*EXTRACT)
+    landed = store.read_parts(FETCHED_PAGES, complete.agg(F.collect_set(FETCHED_PAGES.part)).first()[0])
+    others = lookup(landed, complete, EXTRACT, "anti", nulls_match=True)
+    store.replace_parts(FETCHED_PAGES, others.unionByName(fetch.pages))
+
+
+def landed_pages(store: Warehouse, feeds: Sequence[str], night: date) -> DataFrame:
+    """The pages that some feeds landed on one date."""
+    return store.read_parts(FETCHED_PAGES, [f"{feed}-{night}" for feed in feeds])
+
+
+def tally_nights(fetch: Fetch) -> dict[FeedNight, dict]:
+    """Per feed and date: how many extracts are `complete`, their `records`, and the `error` of a failed one."""
+    tallies = fetch.outcomes.groupBy("feed", "batch_date").agg(
+        F.count_if(F.col("outcome") == COMPLETE), total("records"), F.min("error")
+    )
+    return {(feed, night): dict(zip(("complete", "records", "error"), rest)) for feed, night, *rest in tallies.collect()}
 
 
 def fetch_feeds_with_retry(
-    spark: SparkSession,
-    source: Source,
-    api: PagedSource | None = None,
-    token: str | None = None,
-    policy: RetryPolicy = RetryPolicy(),
+    spark: SparkSession, source: Source, api: Api = None, token: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Fetch every extract of `api`, failing one that breaks off rather than truncating it.
+    """Fetch every extract of `api` into `fetched_pages`, failing one that breaks off rather than truncating it.
 
-    Without an `api`, the saved `api_pages` are played back and there is no waiting between tries.
     Returns each extract's outcome and its numbers of requests, accepted pages and records.
     """
     with updating(spark, source) as store:
-        if api is None:
-            api, policy = recorded_source(store.read(API_PAGES)), policy._replace(backoff=0, pause=0)
-        return fetch_extracts(store, api, token, policy)
+        fetch = open_api(store, api, token).fetch_all(store, run_date)
+        land_pages(store, fetch)
+    return fetch.outcomes.drop("error")

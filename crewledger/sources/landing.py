@@ -18,10 +18,12 @@ from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.functions.totals import total
 from crewledger.operators.keyed import union_all
 from crewledger.schemas import EMPLOYEE_FEED, INCIDENT_FEED, PAYROLL_FEED
-from crewledger.session import in_parallel
-from crewledger.sources.warehouse import Source, Warehouse, updating
+from crewledger.session import in_parallel, materialize
+from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
 from crewledger.table import Field, Table
 
+LOADED, FAILED = "loaded", "failed"
+
 
 class _Feed(NamedTuple):
     table: Table
@@ -43,39 +45,68 @@ def landed(feed: Table) -> Table:
     return Table(f"landed_{feed.name}", [*feed.fields, *dated], filed_by="batch_date", format="json")
 
 
+def _dated(rows: DataFrame, run_date: date) -> DataFrame:
+    return rows if "batch_date" in rows.columns else rows.withColumn("batch_date", F.lit(run_date))
+
+
 def land(store: Warehouse, feed: Table, rows: DataFrame, run_date: date) -> None:
     """Land the batches that are new. Rows without a `batch_date` form the batch of `run_date`."""
-    if "batch_date" not in rows.columns:
-        rows = rows.withColumn("batch_date", F.lit(run_date))
     known = [date.fromisoformat(part) for part in store.parts(landed(feed))]
-    store.replace_parts(landed(feed), rows.where(~F.col("batch_date").isin(known)))
+    store.replace_parts(landed(feed), _dated(rows, run_date).where(~F.col("batch_date").isin(known)))
+
+
+def land_anew(store: Warehouse, feed: Table, rows: DataFrame, run_date: date) -> None:
+    """Make `rows` the pending batch of `run_date`, even if one of that date has been loaded."""
+    store.replace_parts(landed(feed), _dated(rows, run_date), [str(run_date)])
+    _note_batch(store, feed, str(run_date), {})
+
+
+def batch_records(store: Warehouse, feed: Table) -> dict[str, dict]:
+    """By date, oldest first, how each landed batch's last load went: its `outcome`, and its `error` or figures."""
+    noted = store.note(f"batches/{feed.name}", {})
+    return {batch: noted.get(batch, {}) for batch in sorted(store.parts(landed(feed)))}
+
+
+def _note_batch(store: Warehouse, feed: Table, batch: str, record: dict) -> None:
+    store.set_note(f"batches/{feed.name}", batch_records(store, feed) | {batch: record})
 
 
 def pending_batches(store: Warehouse, feed: Table) -> list[str]:
     """The dates of the landed batches that no load has finished, oldest first."""
-    return sorted(set(store.parts(landed(feed))) - set(store.note(f"loaded/{feed.name}", [])))
+    return [batch for batch, record in batch_records(store, feed).items() if record.get("outcome") != LOADED]
 
 
-def load_pending(store: Warehouse, feed: Table, load: Callable[[Warehouse, DataFrame], object]) -> list[str]:
+def load_pending(store: Warehouse, feed: Table, load: Callable[[Warehouse, DataFrame], dict]) -> list[str]:
     """Pass each pending batch to `load`, oldest first, and return their dates.
 
-    A batch is marked as loaded together with the load's own writes. An error stops the run there,
-    since later batches must not overtake it.
+    A batch is marked as loaded, with the figures that `load` returns, together with the load's own
+    writes. An error is recorded and stops the run there, since later batches must not overtake it.
     """
     pending = pending_batches(store, feed)
     for batch in pending:
-        with store.update() as draft:
-            load(draft, draft.read_parts(landed(feed), [batch]))
-            draft.set_note(f"loaded/{feed.name}", [*draft.note(f"loaded/{feed.name}", []), batch])
+        try:
+            with store.update() as draft:
+                rows, counts = materialize(draft.read_parts(landed(feed), [batch]))
+                _note_batch(draft, feed, batch, {"outcome": LOADED, "records": counts["rows"], **load(draft, rows)})
+        except Exception as error:
+            _note_batch(store, feed, batch, {"outcome": FAILED, "error": f"{type(error).__name__}: {error}"})
+            raise
     return pending
 
 
-def land_raw_batches(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Land the employee, incident and payroll feeds, and describe each batch from its files."""
+def land_feeds(store: Warehouse, run_date: date) -> None:
+    """Land the new batches of the employee, incident and payroll feeds, as far as those tables exist."""
 
     def land_feed(feed: _Feed) -> None:
-        rows = store.read(feed.table)
-        land(store, feed.table, rows.distinct() if feed.has_copies else rows, run_date)
+        rows = draft.read_or_empty(feed.table)
+        land(draft, feed.table, rows.distinct() if feed.has_copies else rows, run_date)
+
+    with store.update() as draft:
+        in_parallel(store.spark, *(partial(land_feed, feed) for feed in _FEEDS))
+
+
+def land_raw_batches(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Land the employee, incident and payroll feeds, and describe each batch from its files."""
 
     def outline(feed: _Feed) -> DataFrame:
         return store.read(landed(feed.table)).select(
@@ -86,8 +117,8 @@ def land_raw_batches(spark: SparkSession, source: Source, run_date: date = DEFAU
             (F.array_size(feed.nested_column) if feed.nested_column else F.lit(0)).alias("nested"),
         )
 
-    with updating(spark, source) as store:
-        in_parallel(spark, *(partial(land_feed, feed) for feed in _FEEDS))
+    store = open_warehouse(spark, source)
+    land_feeds(store, run_date)
     return (
         union_all(map(outline, _FEEDS))
         .groupBy("entity", "batch_date")

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from crewledger.functions.parsing import as_object, as_whole
+from crewledger.functions.json_text import as_object, elements, is_json, quote_numbers
+from crewledger.functions.parsing import as_whole
 from crewledger.functions.totals import total
-from crewledger.operators.keyed import latest, lookup
+from crewledger.operators.keyed import lookup
 from crewledger.operators.ordering import preceding, running_sum
 from crewledger.schemas import API_PAGES, EXTRACT_FIELDS
 from crewledger.session import materialize
@@ -51,33 +53,49 @@ EXTRACTS = Table(
 _PAGES_PER_BLOCK = 256
 
 
-def open_responses(responses: DataFrame) -> DataFrame:
-    """Add `data`, the records as JSON texts or null if the response is not good, and `is_last`."""
-    envelope = as_object("body", "data array<string>, pagination string")
-    opened = responses.withColumn("_envelope", F.when(F.col("http_status") == 200, envelope))
-    data = F.col("_envelope")["data"]
-    following = F.from_json(F.col("_envelope")["pagination"], "next string")["next"]
-    is_last = (
-        F.when(data.isNull(), False)
-        .when(F.col("feed").isin(*NUMBERED_FEEDS), F.size(data) < PAGE_SIZE)
-        .otherwise(F.coalesce(following, F.lit("")) == "")
+class Register(NamedTuple):
+    """Some responses, their `outline_responses`, and the verdict on each of their extracts."""
+
+    responses: DataFrame
+    outline: DataFrame
+    extracts: DataFrame
+
+
+def _failure_cause() -> Column:
+    status = F.col("http_status")
+    return (
+        F.when(status.isNull(), "timeout")
+        .when(status.isin(401, 403), "denied")
+        .when(status == 429, "throttled")
+        .when(status.between(500, 599), "server_error")
+        .when(status != 200, "other_status")
+        .when(~is_json("body"), "malformed_body")
+        .otherwise("no_data")
     )
-    return opened.withColumns({"data": data, "is_last": is_last}).drop("_envelope")
 
 
-def _outline(responses: DataFrame) -> DataFrame:
-    """Each response without its body. `good_id` and `records` are null unless it is good."""
-    is_good = F.col("data").isNotNull()
-    return open_responses(responses).select(
-        *EXTRACT,
-        "page",
-        F.when(is_good, F.col("response_id")).alias("good_id"),
-        F.array_size("data").alias("records"),
-        "is_last",
+def outline_responses(responses: DataFrame) -> DataFrame:
+    """Each response without its body. A good one has `good_id` and `records`, and any other a `cause`."""
+    envelope = as_object("body", "data array<string>, pagination string")
+    opened = responses.withColumn("envelope", F.when(F.col("http_status") == 200, envelope))
+    records = F.array_size("envelope.data")
+    following = F.from_json("envelope.pagination", "next string")["next"]
+    is_last = (
+        F.when(records.isNull(), False)
+        .when(F.col("feed").isin(*NUMBERED_FEEDS), records < PAGE_SIZE)
+        .otherwise(F.coalesce(following, F.lit("")) == "")
     )
+    return opened.withColumns(
+        {
+            "good_id": F.when(records.isNotNull(), F.col("response_id")),
+            "records": records,
+            "is_last": is_last,
+            "cause": F.when(records.isNull(), _failure_cause()),
+        }
+    ).drop("body", "envelope")
 
 
-def _judge(outlines: DataFrame) -> DataFrame:
+def judge_extracts(outlines: DataFrame) -> DataFrame:
     """Find each extract's last page and first gap by aggregation, however many pages it has.
 
     Every good response also calls for the page number after it. The first gap is the lowest number
@@ -106,23 +124,36 @@ def _judge(outlines: DataFrame) -> DataFrame:
     )
 
 
-def register_extracts(store: Warehouse, responses: DataFrame) -> DataFrame:
+def register_extracts(store: Warehouse, responses: DataFrame) -> Register:
     """Judge the extracts, store the verdicts and warn about those that are incomplete."""
-    extracts, counts = store.replace_parts(
-        EXTRACTS, _judge(_outline(responses)), incomplete=F.count_if(~F.col("complete"))
-    )
+    outline = materialize(outline_responses(responses).select(*EXTRACT, "page", "good_id", "records", "is_last")).rows
+    extracts, counts = store.replace_parts(EXTRACTS, judge_extracts(outline), incomplete=F.count_if(~F.col("complete")))
     if counts["incomplete"]:
         log.warning("Leaving out %(incomplete)d of %(rows)d extracts as incomplete; see table extracts.", counts)
-    return extracts
+    return Register(responses, outline, extracts)
+
+
+def _counted_pages(register: Register) -> DataFrame:
+    """The `response_id` and number of `records` of each page of the complete extracts, from the outline alone."""
+    ends = register.extracts.where("complete").select(*EXTRACT, "last_page")
+    counted = lookup(register.outline, ends, EXTRACT, "inner", nulls_match=True).where("page between 1 and last_page")
+    return counted.groupBy(*EXTRACT, "page").agg(
+        F.max("good_id").alias("response_id"), F.max_by("records", "good_id").alias("records")
+    )
+
+
+def _with_data(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    return open_pages(responses.select("response_id", "body").join(pages, "response_id"))
 
 
-def complete_pages(responses: DataFrame, extracts: DataFrame) -> DataFrame:
-    """The pages of the complete `extracts`, each with its `response_id` and `data`."""
-    ends = extracts.where("complete").select(*EXTRACT, "last_page")
-    counted = lookup(responses, ends, EXTRACT, "inner", nulls_match=True)
-    counted = counted.where(F.col("page").between(1, F.col("last_page")) & (F.col("http_status") == 200))
-    opened = open_responses(counted).select(*EXTRACT, "page", "response_id", _proper_json().alias("data"))
-    return latest(opened, [*EXTRACT, "page"], [F.col("data").isNotNull(), "response_id"])
+def open_pages(pages: DataFrame) -> DataFrame:
+    """Replace the `body` of good responses by `data`, their records as JSON texts."""
+    return pages.withColumn("data", elements("body", "data")).withColumn("data", _proper_json()).drop("body")
+
+
+def complete_pages(register: Register) -> DataFrame:
+    """The pages of the complete extracts, each with its `response_id` and `data`."""
+    return _with_data(_counted_pages(register), register.responses)
 
 
 def _proper_json() -> Column:
@@ -145,14 +176,14 @@ def with_fields(records: DataFrame, schema: str) -> DataFrame:
     Declare every leaf of `schema` as a string, since the source sends numbers and flags bare or quoted.
     """
     # A generator keeps Spark from copying the parse into every later filter on one of the fields.
-    parsed = records.select("*", F.inline_outer(F.array(F.from_json("raw", schema))))
+    parsed = records.select("*", F.inline_outer(F.array(F.from_json(quote_numbers("raw"), schema))))
     lists = [field for field in StructType.fromDDL(schema) if isinstance(field.dataType, ArrayType)]
     return parsed.withColumns({field.name: F.coalesce(field.name, _element_by_element(field)) for field in lists})
 
 
 def _element_by_element(field: StructField) -> Column:
     """Spark gives up a whole list over one element that is no object. This reads the others."""
-    texts = F.from_json("raw", f"`{field.name}` array<string>")[field.name]
+    texts = F.from_json(quote_numbers("raw"), f"`{field.name}` array<string>")[field.name]
     return F.transform(texts, lambda text: F.from_json(text, field.dataType.elementType))
 
 
@@ -167,26 +198,34 @@ def text_schema(names: Iterable[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
+def feed_pages(store: Warehouse, feed: str) -> DataFrame:
+    """The opened pages of a feed's complete extracts. Incomplete ones are reported and left out."""
+    return complete_pages(register_extracts(store, store.read(API_PAGES).where(F.col("feed") == feed)))
+
+
 def read_feed(store: Warehouse, feed: str, schema: str) -> DataFrame:
-    """The parsed records of a feed's complete extracts. Incomplete ones are reported and left out."""
-    responses = store.read(API_PAGES).where(F.col("feed") == feed)
-    return parse_records(complete_pages(responses, register_extracts(store, responses)), schema)
+    """The parsed records of `feed_pages`."""
+    return parse_records(feed_pages(store, feed), schema)
+
+
+def _records_before(pages: DataFrame) -> DataFrame:
+    """Add `before`, the sum of `records` on the earlier pages of the same extract."""
+    block, keyed = F.floor(F.col("page") / _PAGES_PER_BLOCK), pages.withColumn("extract", F.struct(*EXTRACT))
+    numbered = preceding(keyed, ["extract"], ["page"], [block], before=running_sum(F.col("records")))
+    return numbered.fillna(0, ["before"]).drop("extract")
 
 
 def _numbered_records(spark: SparkSession, source: Source, wanted: Column) -> DataFrame:
     with updating(spark, source) as store:
-        responses = store.read(API_PAGES).where(wanted)
-        extracts = register_extracts(store, responses)
-    pages = complete_pages(responses, extracts).withColumn("extract", F.struct(*EXTRACT))
-    block = F.floor(F.col("page") / _PAGES_PER_BLOCK)
-    numbered = preceding(pages, ["extract"], ["page"], [block], before=running_sum(F.size("data")))
-    records = with_fields(numbered.select("*", F.posexplode("data").alias("pos", "raw")), "id string")
+        register = register_extracts(store, store.read(API_PAGES).where(wanted))
+    pages = _with_data(_records_before(_counted_pages(register)), register.responses)
+    records = with_fields(pages.select("*", F.posexplode("data").alias("pos", "raw")), "id string")
     return records.select(
         "response_id",
         "pos",
         *EXTRACT,
         "page",
-        (F.coalesce("before", F.lit(0)) + F.col("pos") + 1).alias("record_no"),
+        (F.col("before") + F.col("pos") + 1).alias("record_no"),
         as_whole("id").alias("record_id"),
         F.coalesce("raw", F.lit("null")).alias("record"),
     )
@@ -205,7 +244,7 @@ def scan_period_pages(spark: SparkSession, source: Source) -> DataFrame:
 def audit_extract_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """Per extract: whether it is a whole snapshot, where it broke off and how many requests failed."""
     per_page = (
-        _outline(read_table(spark, source, API_PAGES))
+        outline_responses(read_table(spark, source, API_PAGES))
         .groupBy(*EXTRACT, "page")
         .agg(
             F.count("*").alias("responses"),
@@ -223,7 +262,7 @@ def audit_extract_completeness(spark: SparkSession, source: Source) -> DataFrame
         "records": total("records", counted),
     }
     return (
-        lookup(tally, _judge(tally), EXTRACT, nulls_match=True)
+        lookup(tally, judge_extracts(tally), EXTRACT, nulls_match=True)
         .groupBy(*EXTRACT, *verdict)
         .agg(*(value.alias(name) for name, value in totals.items()))
         .select(*EXTRACT, *totals, *verdict)

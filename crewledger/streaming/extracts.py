@@ -17,9 +17,10 @@ from crewledger.functions.parsing import as_flag, as_number
 from crewledger.functions.totals import total
 from crewledger.loads import payroll, vacations
 from crewledger.loads.keyed_load import fed_columns, stamped_upsert
+from crewledger.operators.keyed import KEPT
 from crewledger.operators.validation import conform, valid_records
 from crewledger.schemas import API_PAGES, PAYROLL_FEED, PAYSLIP_HEADER_FIELDS, PAYSLIP_LINE_FIELDS, VACATIONS
-from crewledger.session import in_parallel
+from crewledger.session import in_parallel, materialize
 from crewledger.sources.dead_letters import file_dead_letters
 from crewledger.sources.pages import PAGE_ORDER, PAGE_ORDER_FIELDS, complete_pages, parse_records, register_extracts
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
@@ -28,7 +29,11 @@ from crewledger.table import Field, Table, fields
 
 HELD_PAYROLL = replace(PAYROLL_FEED, name="held_payroll")
 HELD_VACATION_PAGES = replace(API_PAGES, name="held_vacation_pages")
-VACATIONS_BEFORE_STREAM = replace(VACATIONS, name="vacations_before_stream")
+
+# For each id that the stream has set: the row it wrote, and the one that would stand without it, if any.
+STREAMED_VACATIONS = Table(
+    "streamed_vacations", [Field("id", "bigint"), *fields(f"struct<{VACATIONS.ddl}>", "written", "displaced")]
+)
 
 FETCHED_VACATIONS = Table(
     "fetched_vacations",
@@ -85,19 +90,37 @@ def stream_payroll_months(
     return summary.select("load_period", "batch_date", "payslips", "people", "lines", "gross")
 
 
-def _reread_vacation_days(store: Warehouse, days: list[date], run_date: date) -> bool:
-    """Derive the records of some batch days' complete extracts anew; return whether any are affected."""
-    if not days:
-        return False
+def _reread_vacation_days(store: Warehouse, days: list[date], run_date: date) -> DataFrame:
+    """Derive the records of some batch days' complete extracts anew; return each `id` whose records changed."""
     parts = [str(day) for day in days]
-    had_records = not store.parts(FETCHED_VACATIONS).keys().isdisjoint(parts)
+    before = store.read_parts(FETCHED_VACATIONS, parts)
     held = store.read(HELD_VACATION_PAGES).where(F.col("batch_date").isin(days))
-    pages = complete_pages(held, register_extracts(store, held))
+    pages = complete_pages(register_extracts(store, held))
     records = conform(vacations.recent_vacations(parse_records(pages, vacations.RECORD_SCHEMA)), VACATIONS)
     checked, counts = store.replace_parts(FETCHED_VACATIONS, records, parts, rejected=F.count("error"))
     if counts["rejected"]:
         file_dead_letters(store, checked, VACATIONS, run_date)
-    return had_records or counts["rows"] > 0
+    signed = valid_records(before.withColumn("sign", F.lit(-1)).unionByName(checked.withColumn("sign", F.lit(1))))
+    changes = signed.groupBy(*signed.drop("sign").columns).agg(F.sum("sign").alias("net"))
+    return changes.where("net != 0").select("id").distinct()
+
+
+def _merge_touched(store: Warehouse, touched: DataFrame, run_date: date) -> None:
+    """Give each touched id its last valid record or, if it has none left, the row that the stream displaced."""
+    table, streamed = store.read_or_empty(VACATIONS), store.read_or_empty(STREAMED_VACATIONS)
+    whole_row = F.struct(*VACATIONS.columns)
+    known = touched.join(table.select("id", whole_row.alias("present")), "id", "left").join(streamed, "id", "left")
+    # A row that is no longer the one that the stream wrote is another job's, and is what would stand.
+    bases = materialize(known.selectExpr("id", "if(present = written, displaced, present) as displaced")).rows
+    records = valid_records(store.read(FETCHED_VACATIONS)).join(touched, "id", "left_semi")
+    merged = stamped_upsert(bases.dropna().select("displaced.*"), VACATIONS, records, PAGE_ORDER, run_date)
+    merged = materialize(merged).rows
+    written = merged.where(F.col("action") != KEPT).select("id", whole_row.alias("written")).join(bases, "id")
+    in_parallel(
+        store.spark,
+        lambda: store.replace(VACATIONS, table.join(touched, "id", "left_anti").unionByName(merged.drop("action"))),
+        lambda: store.replace(STREAMED_VACATIONS, streamed.join(touched, "id", "left_anti").unionByName(written)),
+    )
 
 
 def stream_vacation_sync(
@@ -106,19 +129,18 @@ def stream_vacation_sync(
     """Hold vacation pages back until their extract is complete, then merge it; return the table.
 
     A page that is fetched again replaces its earlier answer even after the merge, which may take a
-    record back. The table is therefore merged anew onto a copy of how the stream first found it,
-    and nothing else should write to it meanwhile.
+    record back. Only ids whose records changed are merged, so other jobs may write to the table
+    between deliveries.
     """
 
     def merge_complete(draft: Warehouse, rows: DataFrame) -> None:
         days = draft.append(HELD_VACATION_PAGES, rows, days=F.collect_set("batch_date")).measures["days"]
-        if not _reread_vacation_days(draft, days, run_date):
+        if not days:
             return
-        if not draft.has(VACATIONS_BEFORE_STREAM):
-            draft.replace(VACATIONS_BEFORE_STREAM, draft.read_or_empty(VACATIONS))
-        valid = valid_records(draft.read(FETCHED_VACATIONS))
-        merged = stamped_upsert(draft.read(VACATIONS_BEFORE_STREAM), VACATIONS, valid, PAGE_ORDER, run_date)
-        draft.replace(VACATIONS, merged)
+        touched, counts = materialize(_reread_vacation_days(draft, days, run_date))
+        if counts["rows"]:
+            _merge_touched(draft, touched, run_date)
+        draft.report("stream_vacation_sync", merged_ids=counts["rows"])
 
     store = open_warehouse(spark, source)
     responses = read_inbox(spark, inbox, API_PAGES).where(F.col("feed") == vacations.FEED)

@@ -8,21 +8,15 @@ stream has a watermark, because a correction counts however late it comes.
 from __future__ import annotations
 
 import os
-import threading
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from crewledger.session import is_local
 from crewledger.sources.warehouse import Warehouse
 from crewledger.table import Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
-
 
 class Inbox(NamedTuple):
     """A folder in which whole files appear, oldest first; `max_files` bounds the size of a delivery."""
@@ -49,19 +43,6 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return delivered.agg((F.min("_at") == F.max("_at")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query. Every partition of state commits files of its own, so one machine gets one per core."""
-    if not is_local(spark):
-        return writer.start()
-    with _STARTING:
-        configured = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
-
-
 def drain(store: Warehouse, name: str, stream: DataFrame, apply: Callable[[Warehouse, DataFrame], object]) -> None:
     """Pass every pending delivery of `stream` to `apply`, and return when none is left."""
     if store.is_draft:
@@ -78,7 +59,7 @@ def drain(store: Warehouse, name: str, stream: DataFrame, apply: Callable[[Wareh
             draft.set_note(progress, number)
 
     writer = stream.writeStream.foreachBatch(deliver).outputMode("update").trigger(availableNow=True)
-    query = _start(stream.sparkSession, writer.option("checkpointLocation", f"{store.output}/_checkpoints/{name}"))
+    query = writer.start(checkpointLocation=f"{store.output}/_checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:

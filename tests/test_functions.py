@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger.clock import month_series, previous_month
-from crewledger.functions import parsing, text
+from crewledger.functions import json_text, parsing, text
 from crewledger.functions.periods import DAY, MONTH, WEEK
 from crewledger.session import small_frame
 
@@ -25,7 +25,8 @@ CASES = {
     },
     parsing.as_whole: {
         **{"12": 12, "12.0": 12, "1.2e1": 12, "9007199254740993": 9007199254740993},
-        **dict.fromkeys(["12.5", "x", "9223372036854775808"]),
+        **{"1e17": 10**17, "9007199254740993.0": 9007199254740993, "-9.223372036854775808e18": -(2**63)},
+        **dict.fromkeys(["12.5", "x", "9223372036854775808", "9007199254740993.5", "1e19", "1e999999999"]),
     },
     parsing.as_truncated: {"0.5": 0, "-1.9": -1, "99999999999": 99999999999, "1e999": float("inf"), "N/A": None},
     parsing.as_flag: {"true": True, " false ": False, "1": None, "yes": None},
@@ -74,7 +75,15 @@ def test_a_month_needs_a_valid_year_and_number(spark):
 
 def test_only_one_well_formed_object_is_an_object(spark):
     texts = ['{"a": 1}', "{}", '{"a": 1} x', '{"a": 1}}', '{"a": 1', "{'a': 1}", '{"a": NaN}', "[]", "null", '""', ""]
-    assert evaluate(spark, parsing.as_object("value", "a string"), texts) == [{"a": "1"}, {"a": None}] + [None] * 9
+    texts += ['{"id":5},"name":"x"', '{"a":1},{"a":2}', '{"a":1}],"seal":0}', '{"a": [tru], "b": 1}', '{"a":1}],"b":[']
+    assert evaluate(spark, json_text.as_object("value", "a string"), texts) == [{"a": "1"}, {"a": None}] + [None] * 14
+
+
+def test_numbers_keep_their_spelling(spark):
+    sent = ["1.10", '{"a":[12345678.50,9007199254740993.0,-0,1E+2,7]}', '{"1.5":"\\\\","b":"\\":1.50,"}']
+    assert evaluate(spark, json_text.elements("value", "data"), [f'{{"data": [{" , ".join(sent)}]}}']) == [sent]
+    quoted = ['{"a":["12345678.50","9007199254740993.0","-0","1E+2",7]}', sent[2], "{1.5:01.5}"]
+    assert evaluate(spark, json_text.quote_numbers("value"), [*sent[1:], "{1.5:01.5}"]) == quoted
 
 
 def test_half_cents_go_away_from_zero(spark):

@@ -5,20 +5,24 @@ from datetime import date
 
 import pytest
 
-from crewledger import Warehouse
+from crewledger import Warehouse, schemas
+from crewledger.loads.areas import sync_areas
 from crewledger.loads.publish import STAFF
+from crewledger.loads.replay import replay_dead_letters
 from crewledger.plans.catch_up import load_landed_batches
 from crewledger.plans.extraction import extract_feeds
-from crewledger.schemas import API_PAGES, EMPLOYEE_FEED, EMPLOYEES, INCIDENT_FEED, INCIDENTS, PAYROLL_FEED, SETTLEMENTS
+from crewledger.schemas import EMPLOYEE_FEED, EMPLOYEES, INCIDENT_FEED, INCIDENTS, PAYROLL_FEED, SETTLEMENTS
 from crewledger.session import small_frame
 from crewledger.sources import client, database, landing, pages
 from crewledger.sources.client import Reply, Request, RetryPolicy, walk_extract
-from crewledger.sources.dead_letters import latest_dead_letters
-from crewledger.sources.fetch import fetch_feeds_with_retry, recorded_source
+from crewledger.sources.dead_letters import first_seq, latest_dead_letters
+from crewledger.sources.fetch import FETCHED_PAGES, fetch_feeds_with_retry
+from crewledger.table import Field, Table
 from tests.support import (
     FEBRUARY,
     JANUARY,
     LONG_AGO,
+    TABLES,
     TODAY,
     body,
     incident_record,
@@ -70,18 +74,51 @@ def test_the_audit_tells_where_an_extract_broke(spark, warehouse):
     ]
 
 
-@pytest.mark.parametrize("pages_per_stretch", [1, 2, 256])
-def test_a_fetch_keeps_the_pages_of_complete_extracts_only(spark, warehouse, pages_per_stretch):
+def test_a_body_with_anything_after_its_object_is_no_page(spark, warehouse):
+    cut_off = '{"data":[{"id":1}]},"pagination":{"next":"https://source.example/next"}'
+    audit = pages.audit_extract_completeness(spark, warehouse(api_pages=[response(1, "areas", [], body=cut_off)]))
+    assert values(audit, "failed_responses", "complete") == [(1, False)]
+
+
+def test_records_and_text_columns_keep_numbers_as_they_were_sent(spark, warehouse):
+    sent = ['{"id":9007199254740993.0,"cost_center":1.10}', '{"id":1e17,"cost_center":12345678.50}']
+    store = warehouse(api_pages=[response(1, "areas", [], body=f'{{"data":[{",".join(sent)}]}}')])
+    ids = [9007199254740993, 10**17]
+    assert values(pages.scan_linked_pages(spark, store), "record_id", "record") == list(zip(ids, sent))
+    assert values(sync_areas(spark, store), "id", "cost_center") == list(zip(ids, ["1.10", "12345678.50"]))
+
+
+def test_each_letter_has_its_own_seq_in_order_of_arrival(spark, warehouse):
+    def letters_after(*ids):
+        store = warehouse(api_pages=[response(1, "areas", [{"id": each} for each in ids])])
+        sync_areas(spark, store)
+        return [(seq, json.loads(sent)["id"]) for seq, sent in values(latest_dead_letters(spark, store), "seq", "payload")]
+
+    first = first_seq("areas", TODAY)
+    assert letters_after(*"dcca") == letters_after(*"dcca") == list(enumerate("dcca", first + 1))
+    assert letters_after(*"dccab") == list(enumerate("dccab", first + 1))
+    days, entities = (TODAY, date(2024, 3, 2)), [table.entity for table in TABLES.values()]
+    assert len({first_seq(entity, day) for entity in entities for day in days}) == 2 * len(entities)
+
+
+def test_a_replay_that_recovers_nothing_rewrites_no_table(spark, warehouse):
+    tables = (schemas.AREAS, schemas.VACATIONS, INCIDENTS)
+    store = warehouse(dead_letters=[letter(n, table.entity, '{"id":5},"name":"x"') for n, table in enumerate(tables)])
+    assert values(replay_dead_letters(spark, store), "outcome") == ["failed"] * 3
+    assert sync_areas(spark, store).isEmpty()
+    assert [store.parts(table) for table in tables] == [{}] * 3
+
+
+def test_a_fetch_keeps_the_pages_of_complete_extracts_only(spark, warehouse):
     store = warehouse(api_pages=RESPONSES)
-    api = recorded_source(store.read(API_PAGES), pages_per_stretch)
-    outcomes = fetch_feeds_with_retry(spark, store, api, TOKEN, RetryPolicy(backoff=0))
+    outcomes = fetch_feeds_with_retry(spark, store)
     assert values(outcomes.drop("feed", "batch_date", "load_period")) == [
         (1, "complete", 3, 2, 2),
         (2, "failed", 6, 1, 0),
         (3, "complete", 1, 1, 0),
         (4, "failed", 5, 0, 0),
     ]
-    assert values(store.read(API_PAGES), "extract_id", "page") == [(1, 1), (1, 2), (3, 1)]
+    assert values(store.read(FETCHED_PAGES), "extract_id", "page") == [(1, 1), (1, 2), (3, 1)]
 
 
 def test_waits_grow_between_tries_and_stop_with_the_last(monkeypatch):
@@ -180,7 +217,7 @@ def test_a_batch_stays_pending_until_its_load_succeeds(spark, warehouse):
     with pytest.raises(ZeroDivisionError):
         landing.load_pending(store, INCIDENT_FEED, lambda *_: 1 / 0)
     assert landing.pending_batches(store, INCIDENT_FEED) == [str(eve), str(TODAY)]
-    assert [load_landed_batches(spark, store).count() for _ in range(2)] == [4, 0]
+    assert [load_landed_batches(spark, store).count() for _ in range(2)] == [4, 4]
     assert [values(store.read(table), "id") for table in (EMPLOYEES, INCIDENTS, SETTLEMENTS)] == [[1], [2], [1]]
 
 
@@ -203,3 +240,18 @@ def test_publishing_keeps_text_exact_and_survives_repeats_and_failures(spark):
             database.upsert_rows(target, STAFF, small_frame(spark, STAFF.ddl, [*second, (30, "", "Other", "", "")]))
         database.upsert_rows(target, STAFF, small_frame(spark, STAFF.ddl, second))
         assert values(database.read_rows(spark, target, STAFF)) == [first[0], *second]
+
+
+def test_merges_are_bounded_and_text_is_never_cut(spark, monkeypatch):
+    notes = Table("notes", [Field("id", "bigint"), Field("tag", limit=2), Field("text")], key=["id"])
+    rows = [(n, None, None if n == 0 else "ñ" * 20_000 * n) for n in range(5)]
+    batches, fill = [], database._fill_batch_sql
+    monkeypatch.setattr(database, "_fill_batch_sql", lambda *given: batches.append(given[-1]) or fill(*given))
+    with database.embedded_database(spark) as trial:
+        target = database.Database(trial.url, connections=1, batch_size=2)
+        database.upsert_rows(target, notes, small_frame(spark, notes.ddl, [(n, "a", "old") for n in range(5)]))
+        assert batches == [range(0, 2), range(2, 4), range(4, 6)]
+        database.upsert_rows(target, notes, small_frame(spark, notes.ddl, rows))
+        with pytest.raises(ValueError, match="tag: length"):
+            database.upsert_rows(target, notes, small_frame(spark, notes.ddl, [(1, "too long", "")]))
+        assert values(database.read_rows(spark, target, notes)) == rows

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from crewledger.loads.replay import replay_dead_letters
+from crewledger.loads.vacations import sync_vacations
 from crewledger.schemas import API_PAGES, DEAD_LETTERS, INCIDENT_FEED, PAYROLL_FEED
 from crewledger.sources import files
 from crewledger.streaming import extracts, incidents
@@ -139,3 +141,22 @@ def test_vacation_pages_wait_for_their_extract_and_can_be_answered_again(warehou
     answered_again = deliver(response(3, "vacations", [{"id": 3}], more=True))
     assert values(answered_again, "id", "status") == [(1, "stored"), (2, None), (3, None)]
     assert store.read(DEAD_LETTERS).count() == 1
+
+
+def test_the_vacation_stream_leaves_other_jobs_rows_alone(spark, warehouse, feeder):
+    def streamed(*ids):
+        return [{"id": number, "status": "streamed"} for number in ids]
+
+    store = warehouse(
+        dead_letters=[letter(1, "vacations", {"id": 77, "status": "replayed"})],
+        api_pages=[response(1, "vacations", [{"id": 88, "status": "synced"}, {"id": 3, "status": "synced"}])],
+    )
+    deliver = feeder(extracts.stream_vacation_sync, store, API_PAGES)
+    deliver(response(1, "vacations", streamed(1, 3)))
+    replay_dead_letters(spark, store)
+    sync_vacations(spark, store)
+    others = [(3, "synced"), (77, "replayed"), (88, "synced")]
+    table = deliver(response(2, "vacations", streamed(2), extract_id=2))
+    assert values(table, "id", "status") == [(1, "streamed"), (2, "streamed"), *others]
+    assert store.note("stream_vacation_sync") == {"merged_ids": 1}
+    assert values(deliver(response(3, "vacations", [])), "id", "status") == [(2, "streamed"), *others]
