@@ -9,8 +9,8 @@ from crewledger.session import small_frame
 
 # Names that the operators use for their own working columns and results.
 CLASHING = (
-    "carried", "row_key", "key", "group", "size", "words", "lines", "lost", "rank", "score", "report", "node",
-    "class_id", "original", "vector", "stretch", "n_words", "found", "col", "pos", "odd name.with `marks`",
+    *("carried", "row_key", "key", "group", "size", "words", "lines", "lost", "rank", "score", "report", "node"),
+    *("class_id", "original", "vector", "stretch", "n_words", "found", "col", "pos", "odd name.with `marks`"),
 )
 
 ODD_TEXTS = [
@@ -19,7 +19,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "\n\ntwo words\n",
-    "Ünï 😀 çödé İstanbul \x00 ſ K\x1f\x85 end",
+    "Ünï 😀\xa0çödé\u2028İstanbul \x00 ſ K\x1f\x85 end",
     "x" * 70_000,
     "la " * 30_000,
 ]
@@ -32,10 +32,10 @@ def split_words(text):
 def prose(seed, n_words):
     """Sentences of invented words with English function words between them."""
     rng, common = random.Random(seed), "the of and to a in is that it for was on with as be by at this".split()
-    found = []
+    found, shares = [], [1 / (rank + 2) for rank in range(len(common))]
     for place in range(n_words):
         invented = "".join(rng.choice("bdfgklmnprstv") + rng.choice("aeiou") for _ in range(rng.randint(2, 4)))
-        word = rng.choices(common, [1 / (rank + 2) for rank in range(len(common))])[0] if rng.random() < 0.3 else invented
+        word = rng.choices(common, shares)[0] if rng.random() < 0.3 else invented
         found.append(word.capitalize() if place % 11 == 0 else word + "." if place % 11 == 10 else word)
     return " ".join(found)
 

@@ -52,7 +52,7 @@ def test_malformed_expressions(expression):
 def test_odd_rows_match_brute_force(spark):
     rng = random.Random(9)
     phrases = ["GNU General", "public", "LICENSE", "cc", "by", "by nc", "mit", "Apache", "x", "SPDX-License-Identifier"]
-    gaps = [" ", " ", "-", "_\n ", "", " ", "é"]
+    gaps = [" ", " ", "-", "_\n ", "", "\xa0", "é"]
     rows = odd_rows(*("".join(rng.choice(phrases) + rng.choice(gaps) for _ in range(150)) for _ in range(80)))
     scanned = scan_licenses(documents(spark, rows)).collect()
     wanted = [(doc_id, *places_by_brute_force(text, PHRASES)) for doc_id, text in rows]

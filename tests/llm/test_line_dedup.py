@@ -30,7 +30,7 @@ def cleaned_by_brute_force(rows, min_chars=40, min_docs=5):
 def test_odd_rows_match_brute_force(spark):
     rng = random.Random(1)
     pool = [f"Shared line {number:02} " + "😀é"[number % 2] * (23 + number % 4) for number in range(60)]
-    spellings = [str, str.upper, " \t{}\r".format, " {}".format]
+    spellings = [str, str.upper, " \t{}\r".format, "\xa0{}".format]
     texts = ["\n".join(rng.choice(spellings)(rng.choice(pool)) for _ in range(rng.randint(1, 9))) for _ in range(110)]
     rows = odd_rows(*texts)
     docs = documents(spark, rows)

@@ -47,7 +47,7 @@ def test_the_corpus_meets_its_targets(spark, folder, corpus):
 
 
 def test_odd_rows_meet_their_targets_whatever_their_order(spark):
-    rng, sources = random.Random(2), ["", "B", "a", "￿", "😀", None]
+    rng, sources = random.Random(2), ["", "B", "a", "\uffff", "😀", None]
     rows = [(*row, sources[len(row[1] or "") % 6]) for row in odd_rows(*(prose(n, 30 * n + 9) for n in range(90)))]
     rows.append((500, None, "wordless"))
 

@@ -59,7 +59,8 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(n_elements, scale)
 def test_shingles_are_counted_like_tuples_of_words():
     rng = random.Random(1)
     vocabulary = ["a", "a\0", "abcdefgh", "abcdefghi", "abcdefghabcdefgh", "é"]
-    texts = [text or "" for text in ODD_TEXTS] + [" ".join(rng.choices(vocabulary[: n % 5 + 2], k=n)) for n in range(60)]
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += [" ".join(rng.choices(vocabulary[: n % 5 + 2], k=n)) for n in range(60)]
     sets = shingle_counts(hashed_words(pa.array([text.lower() for text in texts])), 5)
     assert len(set(sets.element)) == len({shingle for text in texts for shingle in shingles(text)})
     for row, text in enumerate(texts):
@@ -82,8 +83,12 @@ def test_crowds_chains_and_shared_passages_match_brute_force_without_all_pairs(s
     texts += [f"{prose(8, 2000)} {prose(n, 8000)}" for n in (9, 10)]
     rng.shuffle(texts)
 
+    def counting(classes, pairs):
+        compared.append(pairs.distinct().count())
+        link(classes, pairs)
+
     compared, link = [], Classes.link
-    monkeypatch.setattr(Classes, "link", lambda self, pairs: compared.append(pairs.distinct().count()) or link(self, pairs))
+    monkeypatch.setattr(Classes, "link", counting)
     found = dict(near_duplicate_classes(documents(spark, enumerate(texts))).collect())
     assert found == classes_by_brute_force(dict(enumerate(map(shingles, texts))))
     assert found[texts.index(prose(5, 104))] == found[texts.index(prose(5, 84))]

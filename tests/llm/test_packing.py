@@ -17,7 +17,7 @@ from crewledger.llm.queries import packed_pieces
 from crewledger.llm.tokens import Encoder, read_tokenizer
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 
-FRAGMENTS = [*" \n\t\r.,'sZ7é😀  \x85　한", "  ", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'sZ7é😀\xa0\u2003\x85\u3000한", "  ", "'ll", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +104,9 @@ def test_odd_rows_come_back_from_their_sequences(spark, ids_of, window, max_clas
         assert set(ids[sequence.n_tokens :]) <= {7}
         found.update((doc_id, start, *ids[at : at + length]) for at, doc_id, start, length in sequence.pieces)
     whole = [(doc_id, [*ids_of(text), 0]) for doc_id, text in rows]
-    assert found == Counter((key, at, *ids[at : at + window]) for key, ids in whole for at in range(0, len(ids), window))
+    assert found == Counter(
+        (key, at, *ids[at : at + window]) for key, ids in whole for at in range(0, len(ids), window)
+    )
 
 
 def test_no_documents(spark):
