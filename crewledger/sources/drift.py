@@ -80,5 +80,5 @@ def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     carried = seen.selectExpr("feed", "next_night as batch_date", *_FIELD, "true as was_there").dropna()
     drift = F.when(F.max("is_first"), "first").when(F.count("was_there") == 0, "new")
     drift = drift.when(F.count("records") == 0, "gone").otherwise("same")
-    fields = union_all([seen, carried]).groupBy(*_NIGHT, *_FIELD)
-    return fields.agg(total("occurrences").alias("occurrences"), total("records").alias("records"), drift.alias("drift"))
+    counts = [total(name).alias(name) for name in ("occurrences", "records")]
+    return union_all([seen, carried]).groupBy(*_NIGHT, *_FIELD).agg(*counts, drift.alias("drift"))

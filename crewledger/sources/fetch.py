@@ -236,7 +236,8 @@ def tally_nights(fetch: Fetch) -> dict[FeedNight, dict]:
     tallies = fetch.outcomes.groupBy("feed", "batch_date").agg(
         F.count_if(F.col("outcome") == COMPLETE), total("records"), F.min("error")
     )
-    return {(feed, night): dict(zip(("complete", "records", "error"), rest)) for feed, night, *rest in tallies.collect()}
+    names = "complete", "records", "error"
+    return {(feed, night): dict(zip(names, rest)) for feed, night, *rest in tallies.collect()}
 
 
 def fetch_feeds_with_retry(

@@ -1,6 +1,6 @@
 """Reading, auditing and fetching saved pages, restated in DuckDB SQL."""
 
-from crewledger.functions.values_sql import whole
+from crewledger.functions.values_sql import number, whole
 
 _EXTRACT = "x.extract_id, x.feed, x.batch_date, x.load_period"
 
@@ -11,7 +11,8 @@ bodies AS (
     FROM api_pages
 ),
 responses AS (
-    SELECT x, page, response_id, coalesce(json_type(envelope, '$.data') = 'ARRAY', false) AS good,
+    SELECT * EXCLUDE (extract_id, feed, batch_date, load_period, envelope),
+           coalesce(json_type(envelope, '$.data') = 'ARRAY', false) AS good,
            json_extract(envelope, '$.data[*]') AS data,
            CASE WHEN feed = 'payroll_peru' THEN len(data) < 100
                 ELSE coalesce(envelope ->> '$.pagination.next', '') = '' END AS is_last
@@ -66,10 +67,9 @@ SELECT {_EXTRACT}, responses, failed_responses, coalesce(pages, 0) AS pages,
 FROM asked LEFT JOIN got USING (x)
 """
 
-FETCH_FEEDS_WITH_RETRY_SQL = f"""
-WITH RECURSIVE {_RESPONSES},
+_WALK = f"""RECURSIVE {_RESPONSES},
 accepted AS MATERIALIZED (
-    SELECT x, page, attempt, len(data) AS size, is_last
+    SELECT x, page, attempt, data, len(data) AS size, is_last
     FROM (SELECT *, row_number() OVER (PARTITION BY x, page ORDER BY response_id) AS attempt FROM responses)
     WHERE good AND attempt <= 5 QUALIFY attempt = min(attempt) OVER (PARTITION BY x, page)
 ),
@@ -80,6 +80,71 @@ walk AS (
     SELECT w.x, coalesce(a.page, pages), requests + coalesce(attempt, 5), coalesce(records + size, 0),
            CASE WHEN a.page IS NULL THEN 'failed' WHEN is_last THEN 'complete' END
     FROM walk w LEFT JOIN accepted a ON a.x = w.x AND a.page = w.pages + 1 WHERE outcome IS NULL
-)
+)"""
+
+FETCH_FEEDS_WITH_RETRY_SQL = f"""
+WITH {_WALK}
 SELECT {_EXTRACT}, outcome, requests, pages, records FROM walk WHERE outcome IS NOT NULL
 """
+
+BACKFILL_FROM_SOURCE_SQL = f"""
+WITH {_WALK},
+served AS (
+    FROM walk WHERE outcome IS NOT NULL AND x.feed = 'payroll_peru'
+    QUALIFY x.batch_date = max(x.batch_date) OVER (PARTITION BY x.load_period)
+),
+months AS (
+    SELECT x.load_period, sum(requests) AS requests,
+           CASE WHEN bool_or(outcome = 'failed') THEN 'failed' WHEN sum(records) > 0 THEN 'loaded' END AS outcome
+    FROM served GROUP BY 1
+),
+payslips AS (
+    SELECT x.load_period, {whole("record ->> 'employee_id'")} IS NOT NULL AS fits,
+           {number("record ->> 'income_gross'")} AS gross, json_array_length(record, '$.lines_settlement') AS lines
+    FROM (SELECT x, unnest(data) AS record FROM served JOIN accepted USING (x) WHERE page BETWEEN 1 AND pages)
+)
+SELECT first_day::DATE AS load_period, coalesce(any_value(outcome), 'empty') AS outcome,
+       coalesce(any_value(requests), 0)::BIGINT AS requests, count(*) FILTER (fits) AS headers,
+       count(*) FILTER (NOT fits) AS rejected_headers, coalesce(sum(lines), 0)::BIGINT AS lines,
+       coalesce(sum(gross) FILTER (fits), 0) AS gross
+FROM generate_series(DATE '2019-01-01', DATE '2024-03-01', INTERVAL 1 MONTH) AS calendar(first_day)
+LEFT JOIN months m ON m.load_period = first_day
+LEFT JOIN payslips p ON p.load_period = first_day AND outcome = 'loaded'
+GROUP BY first_day
+"""
+
+FAILED_REQUEST_LOG_SQL = f"""
+WITH {_RESPONSES}
+SELECT response_id, {_EXTRACT}, page, url, fetched_at, http_status,
+       (row_number() OVER (PARTITION BY x, page ORDER BY response_id))::INT AS attempt,
+       CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status IN (401, 403) THEN 'denied'
+            WHEN http_status = 429 THEN 'throttled' WHEN http_status // 100 = 5 THEN 'server_error'
+            WHEN http_status <> 200 THEN 'other_status' WHEN json_valid(body) THEN 'no_data'
+            ELSE 'malformed_body' END AS cause,
+       bool_or(good) OVER (PARTITION BY x, page ORDER BY response_id DESC) AS recovered
+FROM responses QUALIFY NOT good
+"""
+
+FEED_SCHEMA_DRIFT_SQL = rf"""
+WITH {RECORDS},
+objects AS (FROM records WHERE json_type(record) = 'OBJECT'),
+nights AS (
+    SELECT *, lag(batch_date) OVER (PARTITION BY feed ORDER BY batch_date) AS previous
+    FROM (SELECT DISTINCT feed, batch_date FROM objects)
+),
+seen AS (
+    SELECT feed, batch_date, response_id, pos, regexp_replace(t.fullkey[3:], '\[\d+\]', '[]', 'g') AS path,
+           CASE WHEN t.type = 'VARCHAR' THEN 'string' WHEN t.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                ELSE lower(t.type) END AS json_type
+    FROM objects, json_tree(record) t WHERE t.fullkey <> '$'
+),
+paired AS (
+    SELECT n.*, path, json_type, response_id, pos, s.batch_date = n.batch_date AS tonight
+    FROM nights n JOIN seen s ON s.feed = n.feed AND s.batch_date IN (n.batch_date, previous)
+)
+SELECT feed, batch_date, replace(path, '"', '') AS path, json_type, count(*) FILTER (tonight) AS occurrences,
+       count(DISTINCT (response_id, pos)) FILTER (tonight) AS records,
+       CASE WHEN previous IS NULL THEN 'first' WHEN bool_and(tonight) THEN 'new'
+            WHEN bool_or(tonight) THEN 'same' ELSE 'gone' END AS drift
+FROM paired GROUP BY feed, batch_date, previous, path, json_type
+"""

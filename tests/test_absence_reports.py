@@ -81,7 +81,8 @@ def test_absence_outranks_vacation_on_the_same_day(spark, warehouse):
 
 
 def test_a_month_has_at_most_thirty_unworked_days(spark, warehouse):
-    headers = [(1, JANUARY, 30), (1, JANUARY, 31), (1, FEBRUARY, 0.5), (2, JANUARY, 0), (1, JANUARY, None), (1, None, 3)]
+    headers = [(1, JANUARY, 30), (1, JANUARY, 31), (1, FEBRUARY, 0.5), (2, JANUARY, 0)]
+    headers += [(1, JANUARY, None), (1, None, 3)]
     store = warehouse(
         settlements=table_of("employee_id pay_period dias_no_trabajados", *headers),
         incidents=[incident(1, 1, JANUARY, FEBRUARY), incident(2, 1, FEBRUARY, FEBRUARY)],
@@ -93,15 +94,16 @@ def test_a_month_has_at_most_thirty_unworked_days(spark, warehouse):
 
 
 def test_postnatal_leaves_are_listed_up_to_three_days_ahead(spark, warehouse):
-    leaves = [(1, "Post Natal", date(2024, 3, 4)), (9, "Licencia Post Natal", jan(31)), (1, "Post Natal", date(2024, 3, 5))]
-    leaves += [(1, "post natal", TODAY), (1, "Post Natal", None), (1, None, TODAY)]
+    leaves = [(1, "Post Natal", date(2024, 3, 4)), (9, "Licencia Post Natal", jan(31)), (1, None, TODAY)]
+    leaves += [(1, "post natal", TODAY), (1, "Post Natal", None), (1, "Post Natal", date(2024, 3, 5))]
     store = warehouse(employees=[employee(1)], incidents=table_of("employee_id type_permission end_date", *leaves))
     returns = leave.postnatal_returns(spark, store)
     assert values(returns, "incident_id", "full_name", "days_left") == [(1, "Person 1", 3), (2, None, -30)]
 
 
 def test_parental_leaves_match_in_any_case_but_are_not_normalised(spark, warehouse):
-    leaves = [(1, "NIÑO menor", TODAY, TODAY), (9, "Prenatal", JANUARY, FAR), (1, "nin\N{COMBINING TILDE}o", JANUARY, FAR)]
+    leaves = [(1, "NIÑO menor", TODAY, TODAY), (9, "Prenatal", JANUARY, FAR)]
+    leaves += [(1, "nin\N{COMBINING TILDE}o", JANUARY, FAR)]
     leaves += [(1, "parental", JANUARY, date(2024, 2, 29)), (1, "parental", None, FAR)]
     rows = table_of("employee_id type_permission start_date end_date", *leaves)
     current = leave.current_parental_leaves(spark, warehouse(employees=[employee(1)], incidents=rows))
@@ -129,7 +131,8 @@ def test_a_return_to_an_earlier_state_is_a_new_version(spark, warehouse):
     def seen(seq, start, status, number=1):
         return incident_record(seq, number, 1, start, None, status=status, batch_date=jan(seq))
 
-    feed = [seen(1, jan(5), "pending")] * 2 + [seen(2, "2024-1-5", " pending"), seen(3, jan(5), "-"), seen(4, jan(5), "")]
+    feed = [seen(1, jan(5), "pending")] * 2 + [seen(2, "2024-1-5", " pending")]
+    feed += [seen(3, jan(5), "-"), seen(4, jan(5), "")]
     store = warehouse(incident_feed=[*feed, seen(5, jan(5), "pending"), seen(6, jan(5), "pending", 0)])
     history = leave.incident_version_history(spark, store)
     assert values(history, "version", "status", "valid_from", "valid_to", "sightings") == [
@@ -141,7 +144,9 @@ def test_a_return_to_an_earlier_state_is_a_new_version(spark, warehouse):
 
 def test_an_incident_is_missed_from_the_eighth_day_after_its_end(spark, warehouse):
     entered = [datetime(2024, 1, 10, 23, 59) + timedelta(days=delay) for delay in range(-2, 18)]
-    store = warehouse(incidents=[incident(n, 1, jan(10), jan(12), created_at=at) for n, at in enumerate([*entered, None])])
+    store = warehouse(
+        incidents=[incident(n, 1, jan(10), jan(12), created_at=at) for n, at in enumerate([*entered, None])]
+    )
     assert values(leave.late_incident_arrivals(spark, store)) == [(JANUARY, None, 20, 8, 7.5, 16, 17)]
 
 
@@ -171,4 +176,5 @@ def test_deletions_are_foretold_and_then_logged(spark, warehouse):
     )
     assert values(incidents.superseded_incidents(spark, store), "id", "by_seq", "by_id") == [(1, 1, 11), (11, 2, 12)]
     assert values(incidents.sync_incidents(spark, store), "id") == [2, 12, 13]
-    assert values(store.read(incidents.DELETED_INCIDENTS), "id", "status", "seq") == [(1, "stored", None), (11, None, 1)]
+    log = store.read(incidents.DELETED_INCIDENTS)
+    assert values(log, "id", "status", "seq") == [(1, "stored", None), (11, None, 1)]

@@ -41,13 +41,17 @@ def test_a_recording_gives_what_walking_through_it_would(spark, warehouse):
     for number in range(900):
         page, link = rng.randint(1, 4), rng.choice([None, "", *[f"{HOST}/{number}"] * 4])
         text = json.dumps({"data": [{}] * rng.randrange(3), "pagination": {"next": link}})
-        text, status = rng.choice([(text, 200), (text, 200), (text + ',"a":1', 200), (text, 503), (None, None), ("{}", 200)])
+        text, status = rng.choice(
+            [(text, 200), (text, 200), (text + ',"a":1', 200), (text, 503), (None, None), ("{}", 200)]
+        )
         saved.append(response(number, "areas", [], page, extract_id=rng.randrange(45), body=text, http_status=status))
 
     wanted, accepted = [], []
     for extract in sorted({row["extract_id"] for row in saved}):
         own = [row for row in saved if row["extract_id"] == extract]
-        queues = {page: iter([Reply(r["http_status"], r["body"]) for r in own if r["page"] == page]) for page in range(6)}
+        queues = {
+            page: iter([Reply(r["http_status"], r["body"]) for r in own if r["page"] == page]) for page in range(6)
+        }
         made = list(walk_extract(lambda request: next(queues[request.page], Reply()), "areas", HOST, None, NO_WAITS))
         good = [each.body for each in made if each.http_status == 200 and each.body.endswith("}}")]
         is_complete = bool(good) and not json.loads(good[-1])["pagination"]["next"]
@@ -169,7 +173,10 @@ def test_a_failed_extract_fails_its_nightly_step_until_it_is_fetched_again(spark
 def test_a_failed_batch_holds_back_only_what_follows_it(spark, warehouse, monkeypatch):
     store = warehouse(
         employee_feed=[{"seq": 1, **employee(1, account_number="A1")}],
-        incident_feed=[incident_record(1, 1, 1, jan(1), jan(9), batch_date=EVE), incident_record(2, 2, 1, jan(2), jan(3))],
+        incident_feed=[
+            incident_record(1, 1, 1, jan(1), jan(9), batch_date=EVE),
+            incident_record(2, 2, 1, jan(2), jan(3)),
+        ],
         payroll_feed=[payslip(1, batch_date=EVE, amounts=["1", "2"]), payslip(2, fetch_error="timeout")],
     )
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -16,7 +16,8 @@ def test_payslips_are_reconciled_in_cents(spark, warehouse):
     store = warehouse(
         settlements=table_of(
             "liquidacion_id ingreso_bruto total_descuentos_legales total_otros_descuentos",
-            *[(1, 0.26, 2, None), (2, 5, None, None), (2, 5, None, None), (3, 5, 1, 1), (4, None, 0, 0), (None, 9, 9, 9)],
+            *[(1, 0.26, 2, None), (2, 5, None, None), (2, 5, None, None), (3, 5, 1, 1)],
+            *[(4, None, 0, 0), (None, 9, 9, 9)],
         ),
         settlement_items=table_of(
             "liquidacion_id item_type amount",
@@ -54,7 +55,11 @@ def test_restatements_compare_with_the_latest_sound_extract(spark, warehouse):
 def test_one_employed_day_calls_for_a_payslip(spark, warehouse):
     paid = [(1, jan(15), 1), (1, FEBRUARY, 2), (1, FEBRUARY, None), (3, JANUARY, 3), (9, JANUARY, None), (2, None, 4)]
     store = warehouse(
-        employees=[employee(1, active_since=DECEMBER, active_until=jan(1)), employee(2, active_since=jan(31)), employee(3)],
+        employees=[
+            employee(1, active_since=DECEMBER, active_until=jan(1)),
+            employee(2, active_since=jan(31)),
+            employee(3),
+        ],
         settlements=table_of("employee_id pay_period ingreso_bruto", *paid),
     )
     assert values(pay_checks.payroll_coverage_gaps(spark, store)) == [
@@ -78,7 +83,9 @@ def test_a_payslip_takes_the_job_held_at_the_end_of_its_month(spark, warehouse):
             snapshot_record(1, 1, jobs=[{"id": 9, "start_date": "2020-01-01"}]),
             snapshot_record(2, 1, current_job={"id": 4, "start_date": "2020-01-01"}, jobs=jobs),
         ],
-        settlements=table_of("employee_id pay_period", (1, DECEMBER), (1, JANUARY), (1, FEBRUARY), (1, None), (2, JANUARY)),
+        settlements=table_of(
+            "employee_id pay_period", (1, DECEMBER), (1, JANUARY), (1, FEBRUARY), (1, None), (2, JANUARY)
+        ),
     )
     none = (None,) * 5
     assert values(pay_checks.payslip_job_as_of(spark, store).drop("employee_id", "pay_period", "ingreso_bruto")) == [
@@ -94,11 +101,16 @@ def test_the_payroll_book_has_a_column_per_concept_and_a_folder_per_month(spark,
     lines = [("haber", "sueldo_base", 1), ("haber", "sueldo_base", 1), ("haber", "pension", 3), ("haber", None, 4)]
     lines += [("descuento", "pension", 5), ("descuento", "Salud", 6), (None, "salud", 0.125), ("aporte", None, None)]
     store = warehouse(
-        settlements=table_of("liquidacion_id employee_id pay_period", (1, 8, DECEMBER), (1, 9, JANUARY), (2, 9, FEBRUARY)),
+        settlements=table_of(
+            "liquidacion_id employee_id pay_period", (1, 8, DECEMBER), (1, 9, JANUARY), (2, 9, FEBRUARY)
+        ),
         settlement_items=table_of("liquidacion_id item_type item_code amount", *((1, *line) for line in lines)),
     )
     book = pay.payroll_book(spark, store)
-    assert values(book.drop("rut")) == [(1, 9, JANUARY, 2, 0, 0, 7, 5, 0, 0, 6, Decimal("0.13")), (2, 9, FEBRUARY, *[0] * 9)]
+    assert values(book.drop("rut")) == [
+        (1, 9, JANUARY, 2, 0, 0, 7, 5, 0, 0, 6, Decimal("0.13")),
+        (2, 9, FEBRUARY, *[0] * 9),
+    ]
     folders = store.parts(Table.like("payroll_book", book))
     assert {month: values(spark.read.parquet(folders[month]), "liquidacion_id") for month in folders} == {
         "2024-01": [1],
@@ -171,7 +183,8 @@ def test_lines_are_typed_but_not_checked(spark, warehouse):
     lines = [{"type": "x" * 101, "amount": " 1e2 ", "taxable": "true", "imponible": "false", "anticipo": "1,5"}, None]
     feed = [payslip(1, lines_settlement=lines), payslip(2, amounts=[]), payslip(3, fetch_error="timeout")]
     items = payroll.explode_settlement_items(spark, warehouse(payroll_feed=[*feed, payslip(4, lines_settlement=None)]))
-    assert values(items, "seq", "line_no", "employee_id", "item_type", "amount", "taxable", "imponible", "anticipo") == [
+    figures = "amount", "taxable", "imponible", "anticipo"
+    assert values(items, "seq", "line_no", "employee_id", "item_type", *figures) == [
         (1, 1, 1, "x" * 101, 100, 1, 0, None),
         (1, 2, 1, None, None, None, None, None),
     ]

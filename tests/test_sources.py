@@ -92,7 +92,9 @@ def test_each_letter_has_its_own_seq_in_order_of_arrival(spark, warehouse):
     def letters_after(*ids):
         store = warehouse(api_pages=[response(1, "areas", [{"id": each} for each in ids])])
         sync_areas(spark, store)
-        return [(seq, json.loads(sent)["id"]) for seq, sent in values(latest_dead_letters(spark, store), "seq", "payload")]
+        return [
+            (seq, json.loads(sent)["id"]) for seq, sent in values(latest_dead_letters(spark, store), "seq", "payload")
+        ]
 
     first = first_seq("areas", TODAY)
     assert letters_after(*"dcca") == letters_after(*"dcca") == list(enumerate("dcca", first + 1))

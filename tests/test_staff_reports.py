@@ -86,7 +86,9 @@ def test_turnover_has_no_gaps_between_months(spark, warehouse):
 def test_a_hire_is_observed_and_retained_on_the_day_of_the_horizon(spark, warehouse):
     hired = date(2023, 12, 2)
     spans = [(hired, TODAY, " Fijo"), (hired, date(2024, 2, 29), "fijo"), (date(2023, 12, 3), None, "fijo")]
-    store = warehouse(employees=table_of("active_since active_until contract_type", *spans, (date(2023, 9, 3), None, None)))
+    store = warehouse(
+        employees=table_of("active_since active_until contract_type", *spans, (date(2023, 9, 3), None, None))
+    )
     assert values(workforce.hire_cohort_retention(spark, store)) == [
         (date(2023, 7, 1), "", 90, 1, 1, 1),
         (date(2023, 7, 1), "", 180, 1, 1, 1),
@@ -147,9 +149,12 @@ def test_time_to_fill_uses_finished_processes_with_sound_dates(spark, warehouse)
 
 def test_changes_are_logged_field_by_field(spark, warehouse):
     stored = employee(1, account_number="A1", base_wage=10, active_until=jan(5), area_id=7)
-    fed = snapshot_record(2, 1, account_number=" A1", status="Activo", active_until="soon", current_job={"base_wage": "10.9"})
+    fed = snapshot_record(
+        2, 1, account_number=" A1", status="Activo", active_until="soon", current_job={"base_wage": "10.9"}
+    )
     feed = [snapshot_record(1, 1, full_name="Earlier"), fed, snapshot_record(3, 3)]
-    assert values(data_quality.employee_change_log(spark, warehouse(employees=[stored, employee(2)], employee_feed=feed))) == [
+    store = warehouse(employees=[stored, employee(2)], employee_feed=feed)
+    assert values(data_quality.employee_change_log(spark, store)) == [
         (1, "active_until", "2024-01-05", None),
         (1, "area_id", "7", None),
         (1, "status", "activo", "Activo"),
@@ -177,9 +182,13 @@ def test_broken_references_are_counted_per_link(spark, warehouse):
 
 def test_duplicates_are_two_edits_apart_and_of_different_persons(spark, warehouse):
     people = [(1, "Ana Ruiz", jan(1), "1.0-K"), (2, " ANA\xa0 ruiz", jan(1), "10-k"), (2, "Ana Ruíza", jan(1), "-")]
-    people += [(3, "Eva Ruis", jan(1), "-"), (4, "Ana Ruiz", jan(2), None), (5, "Al", None, None), (6, "Al", None, None)]
+    people += [(3, "Eva Ruis", jan(1), "-"), (4, "Ana Ruiz", jan(2), None)]
+    people += [(5, "Al", None, None), (6, "Al", None, None)]
     store = warehouse(employees=table_of("person_id full_name birthday rut", *people))
-    assert values(data_quality.likely_duplicate_persons(spark, store)) == [(1, 2, jan(1), 0, True), (1, 3, jan(1), 2, False)]
+    assert values(data_quality.likely_duplicate_persons(spark, store)) == [
+        (1, 2, jan(1), 0, True),
+        (1, 3, jan(1), 2, False),
+    ]
 
 
 def test_identities_chain_through_any_usable_identifier(spark, warehouse):
