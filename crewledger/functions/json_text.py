@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crewledger.functions.text import Text
+from crewledger.functions.text import Text, column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _MARKER = '{"#end#":true}'
@@ -48,13 +48,23 @@ def is_json(text: Text) -> Column:
     return _listed(text, "string", lambda last: last == _MARKER).isNotNull()
 
 
+def _replace_inexact(text: Text, replacement: str) -> Column:
+    """Most texts have no such number, which a much simpler pattern can tell."""
+    text = column(text)
+    return F.when(text.rlike(r"\d[.eE]|-0(?!\d)"), F.regexp_replace(text, _NEXT_INEXACT, replacement)).otherwise(text)
+
+
 def quote_numbers(text: Text) -> Column:
     """The JSON text with quotes around the numbers that a text field would otherwise not get as they were sent."""
-    return F.regexp_replace(text, _NEXT_INEXACT, '$1"$2"')
+    return _replace_inexact(text, '$1"$2"')
 
 
 def elements(text: Text, field: str) -> Column:
     """The elements of an object's array as texts, with every number spelt as it was sent."""
-    sheltered = F.regexp_replace(text, _NEXT_INEXACT, '$1{"#exact#":"$2"}')
-    found = F.from_json(sheltered, f"`{field}` array<string>")[field]
-    return F.transform(found, lambda element: F.regexp_replace(element, r'\{"#exact#":"([^"]*)"\}', "$1"))
+
+    def restored(element: Column) -> Column:
+        unwrapped = F.regexp_replace(element, r'\{"#exact#":"([^"]*)"\}', "$1")
+        return F.when(element.contains("#exact#"), unwrapped).otherwise(element)
+
+    sheltered = _replace_inexact(text, '$1{"#exact#":"$2"}')
+    return F.transform(F.from_json(sheltered, f"`{field}` array<string>")[field], restored)

@@ -101,9 +101,8 @@ class Recording:
     policy: RetryPolicy = RetryPolicy()
 
     def nights(self, run_date: date) -> list[FeedNight]:
-        """What there is to fetch up to the run date."""
-        held = self.saved.where(F.col("batch_date") <= run_date).select("feed", "batch_date").distinct()
-        return sorted(map(tuple, held.collect()))
+        """What there is to fetch: every feed on every date on which it was recorded."""
+        return sorted(map(tuple, self.saved.select("feed", "batch_date").distinct().collect()))
 
     def fetch_all(self, store: Warehouse, run_date: date) -> Fetch:
         """Fetch every saved extract."""
