@@ -106,24 +106,30 @@ def _first_ranks(rows: DataFrame, group: str, order: list[str], count: int) -> D
     return ranked.where(F.col("rank") <= count)
 
 
-def _scan(probes: DataFrame, postings: DataFrame, count: int, block_rows: int) -> DataFrame:
-    """The `count` nearest distinct vectors of each query, among the postings of the lists that it probes.
+def _list_sizes(rows: DataFrame, n_lists: int) -> np.ndarray:
+    sizes = np.zeros(n_lists, np.int64)
+    for list_id, size in rows.groupBy("list_id").count().collect():
+        sizes[list_id] = size
+    return sizes
+
+
+def _scan(probes: DataFrame, postings: DataFrame, index: PostingIndex) -> DataFrame:
+    """Each query's nearest distinct vectors, one more than `k`, among the postings of the lists that it probes.
 
     Both sides of a list are cut into blocks, and each pair of blocks is a tile for one call. So neither
     a long list nor a popular one has to fit into a task.
     """
 
-    def n_blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("list_id").agg(F.ceil(F.count("*") / block_rows).alias(name))
+    def n_blocks(rows: DataFrame) -> Column:
+        return F.lit(-(-_list_sizes(rows, len(index.home_sizes)) // index.settings.block_rows))[F.col("list_id")]
 
     def tiled(rows: DataFrame, own: str, other: str, columns: list[str]) -> DataFrame:
-        rows = rows.join(grid, "list_id").withColumn(own, F.pmod(F.xxhash64(columns[0]), F.col(own)))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(columns[0]), blocks[own]))
+        rows = rows.withColumn(other, F.explode(F.when(blocks[other] > 0, F.sequence(F.lit(0), blocks[other] - 1))))
         # Aliases keep the two sides' columns apart when both come from one table.
         return rows.select(*(F.col(name).alias(name) for name in (*_TILE, *columns)))
 
-    grid = n_blocks(probes, "query_block").join(n_blocks(postings, "vector_block"), "list_id")
-    grid = materialize(grid).broadcast_if_few()
+    blocks, count = {"query_block": n_blocks(probes), "vector_block": n_blocks(postings)}, index.settings.k + 1
     asking = tiled(probes, "query_block", "vector_block", ["query_id", "vector"])
     stored = tiled(postings, "vector_block", "query_block", ["vector_id", "first_id", "vector"])
     tiles = asking.groupBy(*_TILE).cogroup(stored.groupBy(*_TILE))
@@ -134,7 +140,7 @@ def _scan(probes: DataFrame, postings: DataFrame, count: int, block_rows: int) -
 
 def _scan_everything(queries: DataFrame, index: PostingIndex) -> DataFrame:
     one_list = [rows.withColumn("list_id", F.lit(0)) for rows in (queries, index.postings.where("replica = 0"))]
-    return _scan(*one_list, index.settings.k + 1, index.settings.block_rows)
+    return _scan(*one_list, index)
 
 
 def _calibrated(index: PostingIndex, trials: DataFrame) -> PostingIndex:
@@ -186,9 +192,7 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> P
     lists = _lists(lambda points: graph.assign(points, settings.replica_ratio, settings.max_replicas))
     postings = vectors.select("vector_id", "first_id", "vector", F.posexplode(lists).alias("replica", "list_id"))
     postings = materialize(postings).rows
-    home_sizes = np.zeros(n_lists, np.int64)
-    for list_id, size in postings.where("replica = 0").groupBy("list_id").count().collect():
-        home_sizes[list_id] = size
+    home_sizes = _list_sizes(postings.where("replica = 0"), n_lists)
 
     copies = materialize(copies.select("vector_id", "vec_id").distinct()).rows
     trials = _sample(vectors, counts["rows"], settings.trial_queries, 1).selectExpr("vector_id as query_id", "vector")
@@ -228,7 +232,7 @@ def search(index: PostingIndex | None, queries: DataFrame) -> DataFrame:
 
     routed = materialize(_as_queries(queries, index).withColumn("lists", _lists(choose))).rows
     probes = routed.select("query_id", "vector", F.explode("lists").alias("list_id"))
-    return _ranked_ids(_scan(probes, index.postings, wanted, index.settings.block_rows), index)
+    return _ranked_ids(_scan(probes, index.postings, index), index)
 
 
 def search_exactly(index: PostingIndex | None, queries: DataFrame) -> DataFrame:
