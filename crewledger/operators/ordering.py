@@ -66,6 +66,9 @@ def preceding(
     levels = [f"_block{level}" for level in range(len(blocks))]
     values = {name: figure.value for name, figure in figures.items()}
     rows = rows.withColumns({**dict(zip(levels, blocks)), **values})
+    if len(levels) > 2:
+        # Each level reads the rows again, and in a chain of calls those copies of the plan would multiply.
+        rows = materialize(rows).rows
     return _accumulate(rows, keys, levels, order, figures).drop(*levels)
 
 
