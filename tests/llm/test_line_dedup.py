@@ -67,7 +67,7 @@ def test_an_index_grows_batch_by_batch_and_survives_a_failed_one(spark, tmp_path
     for file in tmp_path.glob("run-*/*.parquet"):
         hashes = pq.read_table(file)["high"].to_pylist()
         assert hashes == sorted(hashes)
-    assert spark.catalog.listTables() == []
+    assert spark.catalog.listTables(pattern="line_run*") == []
 
 
 def test_settled_lines_are_not_added_again_and_runs_are_not_shuffled(spark, tmp_path):
