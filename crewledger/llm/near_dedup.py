@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import GOLDEN, WeightedSets, as_lists, hashed_words, mix, shingle_counts, slices, spread
-from crewledger.llm.corpus import carried, or_empty, row_key, with_results
+from crewledger.llm.corpus import carried, or_empty, with_results
 from crewledger.llm.dart_minhash import band_keys, signatures
 from crewledger.llm.similar_sets import Classes
-from crewledger.operators.keyed import lookup
+from crewledger.operators.keyed import earliest, lookup
 from crewledger.session import materialize
 
 
@@ -76,15 +76,24 @@ def _units(rules: NearCopyRules) -> Column:
     return units(_folded_text())
 
 
-def _link_originals(docs: DataFrame, originals: DataFrame, rules: NearCopyRules) -> Classes:
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share an id, keep the one whose text hashes lowest. Only those rows are shuffled."""
+    repeated = docs.groupBy("doc_id").agg(F.count("doc_id").alias("n_rows")).where("n_rows > 1").select("doc_id")
+    if not repeated.count():
+        return docs
+    rows = docs.select(carried(), "doc_id", F.xxhash64("text").alias("text_hash"))
+    repeated = materialize(repeated).broadcast_if_few()
+    chosen = earliest(lookup(rows, repeated, "doc_id", "semi"), ["doc_id"], ["text_hash"])
+    return with_results(lookup(rows, repeated, "doc_id", "anti").unionByName(chosen), {})
+
+
+def _link_originals(texts: DataFrame, originals: DataFrame, rules: NearCopyRules) -> Classes:
     buckets = originals.select("node", F.explode(F.slice("sketch", 2, rules.bands)).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
     shared = materialize(shared.where("n_members > 1")).broadcast_if_few()
-    members = materialize(lookup(buckets, shared, "bucket", "inner")).rows
+    candidates = materialize(lookup(buckets, shared, "bucket", "inner"))
 
-    wanted = materialize(originals.join(members, "node", "left_semi").select("row_key")).broadcast_if_few()
-    texts = lookup(docs.select(row_key(), "text"), wanted, "row_key", "semi")
-    texts = texts.select(F.col("row_key.doc_id").alias("node"), "text").distinct()
+    members, texts = candidates.rows, texts.join(candidates.broadcast_if_few(), "node", "left_semi")
     classes = Classes(materialize(texts.select("node", _units(rules).alias("units"))).rows, rules.threshold)
     classes.link(members.selectExpr("node as a", "pivot as b"))
 
@@ -95,23 +104,6 @@ def _link_originals(docs: DataFrame, originals: DataFrame, rules: NearCopyRules)
     return classes
 
 
-def _classify(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
-    """One row per id: `doc_id`, `class_id`, `n_rows`, and the `row_key` of the text that stands for it."""
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
-    sketched = docs.select("doc_id", F.struct(row_key(), _sketch(rules).alias("sketch")).alias("text"))
-    per_id = sketched.groupBy("doc_id").agg(F.min("text").alias("text"), F.count("*").alias("n_rows"))
-    per_id = materialize(per_id.select("doc_id", "n_rows", "text.*")).rows
-    originals = per_id.groupBy("sketch").agg(F.min("row_key").alias("row_key"), F.count("*").alias("n_copies"))
-    originals = materialize(originals.withColumn("node", F.col("row_key.doc_id"))).rows
-
-    classes = _link_originals(docs, originals, rules)
-    content = F.slice("sketch", 1, 2).alias("content")
-    copied = originals.where("n_copies > 1").select(content, "node")
-    nodes = lookup(per_id.select("doc_id", "n_rows", "row_key", content), copied, "content")
-    labelled = classes.label(nodes.withColumn("node", F.coalesce("node", "doc_id")))
-    return labelled.select("doc_id", "class_id", "n_rows", "row_key")
-
-
 def near_duplicate_classes(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
     """Each `doc_id` with its `class_id`: the lowest id that a chain of links leads to.
 
@@ -122,7 +114,18 @@ def near_duplicate_classes(docs: DataFrame, rules: NearCopyRules = NearCopyRules
     are copies of each other. Rows that share an id are one document, with the text that hashes lowest.
     Rows without an id take no part, and other columns are ignored.
     """
-    return _classify(docs, rules).select("doc_id", "class_id")
+    return _classify(_one_row_per_id(docs.select("doc_id", "text")), rules)
+
+
+def _classify(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
+    texts = docs.selectExpr("doc_id as node", "text").where("node is not null")
+    sketched = materialize(texts.select("node", _sketch(rules).alias("sketch"))).rows
+    sketched = sketched.withColumns({"checksum": F.col("sketch")[0], "band": F.col("sketch")[1]})
+    copied = sketched.groupBy("checksum", "band").agg(F.min("node").alias("original"), F.count("*").alias("n_copies"))
+    copied = materialize(copied.where("n_copies > 1")).broadcast_if_few()
+    folded = lookup(sketched, copied, ["checksum", "band"])
+    folded = materialize(folded.selectExpr("node as doc_id", "coalesce(original, node) as node", "sketch")).rows
+    return _link_originals(texts, folded.where("doc_id = node"), rules).label(folded).select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
@@ -130,11 +133,6 @@ def drop_near_duplicates(docs: DataFrame, rules: NearCopyRules = NearCopyRules()
 
     Rows without an id all stay.
     """
-    is_first = F.col("doc_id") == F.col("class_id")
-    surplus = materialize(_classify(docs, rules).where(~is_first | (F.col("n_rows") > 1)), firsts=F.count_if(is_first))
-    rows = docs.select(carried(), "doc_id", row_key())
-    kept = lookup(rows, surplus.broadcast_if_few().select("doc_id"), "doc_id", "anti")
-    if surplus.measures["firsts"]:
-        repeated = lookup(rows, surplus.rows.where(is_first).select("row_key"), "row_key", "semi")
-        kept = kept.unionByName(repeated.dropDuplicates(["doc_id"]))
-    return with_results(kept, {})
+    docs = _one_row_per_id(docs)
+    surplus = materialize(_classify(docs, rules).where("doc_id != class_id").select("doc_id")).broadcast_if_few()
+    return with_results(lookup(docs.select(carried(), "doc_id"), surplus, "doc_id", "anti"), {})

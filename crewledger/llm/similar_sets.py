@@ -5,26 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.graph import connected_components
 from crewledger.operators.keyed import lookup
-from crewledger.session import materialize
+from crewledger.session import Saved, materialize
 
 # Keeps a pair that is exactly at the threshold from being lost to rounding.
 _SLACK = 1e-9
 
 
+def _downward(links: DataFrame) -> Saved:
+    ordered = links.where("a != b").selectExpr("greatest(a, b) as a", "least(a, b) as b")
+    return materialize(ordered.distinct())
+
+
+def _stars(links: DataFrame) -> Saved:
+    """Rewire the links (`a`, `b`) until each `a` has one, to the lowest node that it is connected with.
+
+    Each pass moves both ends of every link two steps along the lowest links, and ties each node to
+    where it was moved. So chains shorten by half or more, and no node's links are ever gathered.
+    """
+    edges = _downward(links)
+    while True:
+        ends = edges.rows.select(F.stack(F.lit(2), "a", "b", "b", F.lit(None)).alias("node", "lower"))
+        is_unsettled = (F.count("lower") > 0) & (F.count("*") > 1)
+        nodes = ends.groupBy("node").agg(F.min("lower").alias("lowest"), is_unsettled.alias("unsettled"))
+        if not nodes.where("unsettled").count():
+            return edges
+        steps = materialize(nodes.select("node", "lowest").dropna()).broadcast_if_few()
+        moved = edges.rows.withColumn("origin", F.col("a"))
+        for end in ("a", "a", "b", "b"):
+            moved = lookup(moved, steps.toDF(end, "lowest"), end).withColumn(end, F.coalesce("lowest", end))
+            moved = moved.drop("lowest")
+        edges = _downward(moved.select("a", F.explode(F.array("origin", "b")).alias("b")))
+
+
 class Classes:
     """A growing partition of the `node`s of `sets`, each of which has an array of distinct `units`."""
 
     def __init__(self, sets: DataFrame, threshold: float):
         self.sets, self.threshold = sets, threshold - _SLACK
-        self._moved: DataFrame | None = None
+        self._moved: Saved | None = None
 
     def label(self, rows: DataFrame, node: str = "node", name: str = "class_id") -> DataFrame:
         """Set the column `name` to the lowest node of the class that the column `node` is in."""
         if self._moved is None:
             return rows.withColumn(name, F.col(node))
-        found = lookup(rows, self._moved.toDF(node, "_class"), node)
+        found = lookup(rows, self._moved.broadcast_if_few().toDF(node, "_class"), node)
         return found.withColumn(name, F.coalesce("_class", node)).drop("_class")
 
     def link(self, pairs: DataFrame) -> None:
@@ -34,13 +59,9 @@ class Classes:
             pairs = lookup(pairs, self.sets.toDF(side, f"units_{side}"), side, "inner")
         needed = (F.size("units_a") + F.size("units_b")) * (self.threshold / (1 + self.threshold))
         links = pairs.where(F.size(F.array_intersect("units_a", "units_b")) >= needed).select("a", "b")
-        links, found = materialize(self.label(self.label(links, "a", "a"), "b", "b"))
-        if not found["rows"]:
-            return
-        earlier, self._moved = self._moved, connected_components(links)
-        if earlier is not None:
-            self._moved = self._moved.unionByName(self.label(earlier, "component", "component"))
-        self._moved = materialize(self._moved).rows
+        if self._moved is not None:
+            links = self.label(self.label(links, "a", "a"), "b", "b").unionByName(self._moved.rows)
+        self._moved = _stars(links)
 
     def link_all_among(self, nodes: DataFrame) -> None:
         """Find every link between different classes among some `node`s, given with their `class_id`.
@@ -56,10 +77,10 @@ class Classes:
         # The smaller set of a similar pair has room for a partner of its own size.
         can_host = F.col("room") >= F.col("size")
         central = F.max(F.struct(F.expr("room / size as slack"), "node", "class_id", "size", "room")).alias("other")
-        hubs = entries.where(can_host).groupBy("unit").agg(central)
-        entries, found = materialize(lookup(entries, hubs, "unit", "inner").where("node != other.node"))
-        if not found["rows"]:
+        hubs = materialize(entries.where(can_host).groupBy("unit").agg(central))
+        if not hubs.measures["rows"]:
             return
+        entries = lookup(entries, hubs.broadcast_if_few(), "unit", "inner").where("node != other.node")
         is_possible = "class_id != other.class_id and size <= other.room and other.size <= room"
         self.link(entries.where(is_possible).selectExpr("node as a", "other.node as b"))
 
