@@ -19,6 +19,17 @@ from crewledger.llm.quality_classifier import fit_discriminant, measure_document
 from crewledger.session import scratch_folder
 from crewledger.sources import files
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    A batch exists several times over outside the heap, which the shuffling stages have filled.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
 
 def _with_original(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole row where its results cannot replace anything."""
@@ -32,6 +43,7 @@ def _with_new_text(rows: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labels, and drop the documents that the classifier rejects."""
+    _use_small_batches(spark)
     model = fit_discriminant(measure_documents(docs), queries.training_labels(spark, sf_dir))
     scored = score_quality(_with_original(docs, "text"), model)
     return scored.where(F.col("score") >= queries.MIN_QUALITY_SCORE).select("original.*")
@@ -44,6 +56,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -56,6 +69,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place in a sequence."""
+    _use_small_batches(spark)
     placed = place_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select(*queries.PIECE_COLUMNS, "ids")
 

@@ -26,7 +26,7 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOT = "slot_class int, first_rank bigint, end_rank bigint, first_sequence bigint, per_sequence int"
-_ENCODED_BYTES = 1 << 23
+_ENCODED_BYTES = 1 << 21
 
 
 def cut_pieces(docs: DataFrame, window: int = 1024, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:

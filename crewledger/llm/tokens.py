@@ -64,6 +64,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread of the tokenizer would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -85,6 +87,7 @@ class Encoder:
         found = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers).dictionary_encode()
         ids = self._ids_of_words(found.dictionary).take(found.indices)
         counts = np.diff(ids.offsets.to_numpy()[np.searchsorted(starts, bounds)])
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), counts.astype(np.int64)
 
     def _ids(self, text: str | list[str]) -> list[int]:
@@ -92,7 +95,10 @@ class Encoder:
         return self.tokenizer.encode_batch_fast([text], is_pretokenized=is_split, add_special_tokens=False)[0].ids
 
     def _ids_of_words(self, distinct: pa.Array) -> pa.ListArray:
-        places = pc.index_in(distinct, self.known_words).fill_null(-1).to_numpy().copy()
+        # Looking the known words up among the batch's needs a much smaller hash table than the reverse.
+        found = pc.index_in(self.known_words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         is_new = places < 0
         new = distinct.filter(is_new)
         calls = (self._ids(some.to_pylist()) for some in slices(new))
