@@ -12,30 +12,34 @@ from crewledger.session import Saved, materialize
 _SLACK = 1e-9
 
 
-def _downward(links: DataFrame) -> Saved:
-    ordered = links.where("a != b").selectExpr("greatest(a, b) as a", "least(a, b) as b")
-    return materialize(ordered.distinct())
+def _follow(rows: DataFrame, steps: Saved, node: str) -> DataFrame:
+    """Move the column `node` one step on, where `steps` lead from it (`a`) to another (`b`)."""
+    found = lookup(rows, steps.broadcast_if_few().toDF(node, "_ahead"), node)
+    return found.withColumn(node, F.coalesce("_ahead", node)).drop("_ahead")
 
 
-def _stars(links: DataFrame) -> Saved:
+def stars(links: DataFrame) -> Saved:
     """Rewire the links (`a`, `b`) until each `a` has one, to the lowest node that it is connected with.
 
     Each pass moves both ends of every link two steps along the lowest links, and ties each node to
-    where it was moved. So chains shorten by half or more, and no node's links are ever gathered.
+    where it was moved. So chains shorten by half or more for one aggregation, and no node's links are
+    ever gathered.
     """
-    edges = _downward(links)
     while True:
+        edges = materialize(links.where("a != b").selectExpr("greatest(a, b) as a", "least(a, b) as b"))
+        if not edges.measures["rows"]:
+            return edges
         ends = edges.rows.select(F.stack(F.lit(2), "a", "b", "b", F.lit(None)).alias("node", "lower"))
-        is_unsettled = (F.count("lower") > 0) & (F.count("*") > 1)
+        is_unsettled = (F.min("lower") != F.max("lower")) | (F.count("lower") < F.count("*"))
         nodes = ends.groupBy("node").agg(F.min("lower").alias("lowest"), is_unsettled.alias("unsettled"))
-        if not nodes.where("unsettled").count():
-            return edges
-        steps = materialize(nodes.select("node", "lowest").dropna()).broadcast_if_few()
-        moved = edges.rows.withColumn("origin", F.col("a"))
+        nodes, counts = materialize(nodes.where("lowest is not null"), unsettled=F.count_if("unsettled"))
+        steps = Saved(nodes.selectExpr("node as a", "lowest as b"), counts)
+        if not counts["unsettled"]:
+            return steps
+        links = edges.rows
         for end in ("a", "a", "b", "b"):
-            moved = lookup(moved, steps.toDF(end, "lowest"), end).withColumn(end, F.coalesce("lowest", end))
-            moved = moved.drop("lowest")
-        edges = _downward(moved.select("a", F.explode(F.array("origin", "b")).alias("b")))
+            links = _follow(links, steps, end)
+        links = links.unionByName(_follow(steps.rows, steps, "b"))
 
 
 class Classes:
@@ -47,10 +51,8 @@ class Classes:
 
     def label(self, rows: DataFrame, node: str = "node", name: str = "class_id") -> DataFrame:
         """Set the column `name` to the lowest node of the class that the column `node` is in."""
-        if self._moved is None:
-            return rows.withColumn(name, F.col(node))
-        found = lookup(rows, self._moved.broadcast_if_few().toDF(node, "_class"), node)
-        return found.withColumn(name, F.coalesce("_class", node)).drop("_class")
+        rows = rows.withColumn(name, F.col(node))
+        return rows if self._moved is None else _follow(rows, self._moved, name)
 
     def link(self, pairs: DataFrame) -> None:
         """Compare the pairs (`a`, `b`) and merge the classes of the similar ones. A `b` may be in very many pairs."""
@@ -59,9 +61,12 @@ class Classes:
             pairs = lookup(pairs, self.sets.toDF(side, f"units_{side}"), side, "inner")
         needed = (F.size("units_a") + F.size("units_b")) * (self.threshold / (1 + self.threshold))
         links = pairs.where(F.size(F.array_intersect("units_a", "units_b")) >= needed).select("a", "b")
-        if self._moved is not None:
-            links = self.label(self.label(links, "a", "a"), "b", "b").unionByName(self._moved.rows)
-        self._moved = _stars(links)
+        # Only the classes are merged; their earlier members then follow in one step.
+        merged = stars(self.label(self.label(links, "a", "a"), "b", "b"))
+        if self._moved is None:
+            self._moved = merged
+        elif merged.measures["rows"]:
+            self._moved = materialize(_follow(self._moved.rows, merged, "b").unionByName(merged.rows))
 
     def link_all_among(self, nodes: DataFrame) -> None:
         """Find every link between different classes among some `node`s, given with their `class_id`.

@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from crewledger.llm.batches import WeightedSets, hashed_words, shingle_counts
 from crewledger.llm.dart_minhash import signatures
 from crewledger.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from crewledger.llm.queries import near_duplicates
-from crewledger.llm.similar_sets import Classes
+from crewledger.llm.similar_sets import Classes, stars
 from crewledger.session import small_frame
 from tests.llm.support import ODD_TEXTS, documents, prose, split_words
 from tests.support import values
@@ -106,6 +106,14 @@ def test_the_exact_step_alone_finds_every_link(spark):
     assert 20 < len(set(wanted.values())) < 230
 
 
+def test_long_chains_hubs_and_repeated_links_become_stars(spark):
+    chain = random.Random(12).sample(range(150), 150)
+    hub = [(900, leaf) for leaf in range(500, 560)]
+    links = [*pairwise(chain), *hub, *hub, (1000, 1001), (1001, 1000), (2000, 2000)]
+    wanted = [(node, 0) for node in range(1, 150)] + [(node, 500) for node in (*range(501, 560), 900)] + [(1001, 1000)]
+    assert values(stars(small_frame(spark, "a bigint, b bigint", links)).rows) == wanted
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 300)
     rows = [(1, text), (1, text), (2, text + " more"), (3, None), (4, " "), (5, "two words"), (6, "two other words")]
