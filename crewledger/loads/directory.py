@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.parsing import as_whole
+from crewledger.functions.totals import total
 from crewledger.operators.keyed import action_counts, latest, union_all, upsert
 from crewledger.operators.staff import ACTIVE, precedence
 from crewledger.schemas import AREAS, EMPLOYEES
@@ -134,12 +135,14 @@ def sync_directory(spark: SparkSession, source: Source, target: str | None = Non
             F.col("area_id").alias("source_area"),
             (F.col("status") == ACTIVE).alias("activo"),
             F.col("picture_url").alias("url_picture"),
-        ).join(places, "source_area")
+        )
         is_mapped = F.expr(" and ".join(f"{level.label}_id is not null" for level in DIMENSIONS))
-        entries = latest(staff.where(is_mapped), ["rut"], precedence()).select(DIRECTORY.columns)
-        merged = upsert(directory.read_or_empty(DIRECTORY), entries, DIRECTORY.key)
-        (written, counts), skipped = in_parallel(
-            spark, lambda: directory.replace(DIRECTORY, merged, **action_counts()), staff.where(~is_mapped).count
+        entries = latest(staff.join(places.where(is_mapped), "source_area"), ["rut"], precedence())
+        merged = upsert(directory.read_or_empty(DIRECTORY), entries.select(DIRECTORY.columns), DIRECTORY.key)
+        # Counted before the join: a large area's bare ids would compress too well for Spark to split them.
+        unmapped = staff.groupBy("source_area").count().join(places.where(~is_mapped), "source_area")
+        (written, counts), (skipped,) = in_parallel(
+            spark, lambda: directory.replace(DIRECTORY, merged, **action_counts()), unmapped.agg(total("count")).first
         )
         store.report("sync_directory", processed=counts["inserted"] + counts["updated"], skipped=skipped)
     return written.select(DIRECTORY.columns)

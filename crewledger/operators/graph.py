@@ -172,7 +172,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not counts["rows"]:
             return components
         folded = chain_ends(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("ahead")))
-        edges = relabel(relabel(edges, "a", folded), "b", folded)
+        # A hub's edges are all alike once one end has moved, and would compress too well for Spark to split them.
+        edges = relabel(relabel(edges, "a", folded).distinct(), "b", folded)
         components = relabel(components, "component", folded).unionByName(
             folded.select("node", F.col("end").alias("component"))
         )
