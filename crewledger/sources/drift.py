@@ -68,7 +68,7 @@ def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """
     with updating(spark, source) as store:
         pages = complete_pages(register_extracts(store, store.read(API_PAGES)))
-    records = pages.select(*_NIGHT, F.explode("data").alias("raw")).where(F.col("raw").startswith("{"))
+    records = pages.select(*_NIGHT, F.explode_outer("data").alias("raw")).where(F.col("raw").startswith("{"))
     shapes = records.groupBy(*_NIGHT, _shape("raw").alias("value")).agg(F.count("*").alias("copies"))
     shapes = materialize(shapes.withColumn("shape_id", F.monotonically_increasing_id())).rows
     seen = _values(shapes).groupBy(*_NIGHT, *_FIELD, "shape_id", "copies").count().groupBy(*_NIGHT, *_FIELD)

@@ -55,6 +55,12 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "GreaterThanOrEqual(end_date,2024-02-23)" in plan("scan_recent_leave")
 
 
+def test_the_parse_of_a_page_is_not_copied_into_a_filter(plan):
+    text = plan("scan_linked_pages")
+    assert "from_json" in text
+    assert not re.search(r"Filter .*from_json", text)
+
+
 @pytest.mark.parametrize("job", ["top_overtime_earners", "latest_dead_letters"])
 def test_rank_limits_apply_before_the_shuffle(plan, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan(job))
