@@ -18,13 +18,15 @@ from crewledger.functions.parsing import as_date, as_local_time, as_truncated
 from crewledger.functions.periods import inclusive_days
 from crewledger.functions.text import clean_text, first_non_empty
 from crewledger.functions.totals import total
-from crewledger.operators.containment import BEFORE_ALL, RANGE, START, first_ends, last_inside, next_inside
-from crewledger.operators.keyed import KEPT, action_counts, latest, lookup, union_all, upsert
+from crewledger.loads.changes import find_changes, write_changes
+from crewledger.loads.keyed_load import check_batch
+from crewledger.operators.containment import BEFORE_ALL, RANGE, containing, last_inside, next_inside
+from crewledger.operators.keyed import INSERTED, UPDATED, latest, lookup
 from crewledger.operators.ordering import by_group_size, id_blocks, preceding, running_min
 from crewledger.operators.staff import by_employee_id
 from crewledger.operators.validation import conform, is_valid
 from crewledger.schemas import EMPLOYEES, INCIDENT_FEED, INCIDENTS
-from crewledger.session import Saved, in_parallel, materialize, measuring
+from crewledger.session import Saved, in_parallel, materialize
 from crewledger.sources.dead_letters import file_dead_letters
 from crewledger.sources.warehouse import Source, Warehouse, read_tables, updating
 from crewledger.table import Field, Table
@@ -86,42 +88,66 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=RANGE)
 
 
-def apply_incidents(store: Warehouse, records: DataFrame) -> Saved:
-    """Apply typed records to `incidents` as if one by one; return the table and its net changes.
+def _verdicts(store: Warehouse, records: DataFrame) -> DataFrame:
+    """Each id that the records concern: its last record, if any, as `sent`, and whether it is `superseded`.
 
     A stored row goes if it contains any record, and an id's last record if it contains a later one.
-    What goes is added to `deleted_incidents`.
+    Stored history is only scanned, in four columns, for rows that last until some record's end.
     """
-    stored, arrivals = store.read_or_empty(INCIDENTS), _dated(records)
+    arrivals = _dated(records)
+    n_arrivals, first_end = arrivals.agg(F.count("*"), F.min("end_date")).first()
     last_versions = latest(records.select(*INCIDENTS.columns, "seq"), ["id"], ["seq"])
-    merged = upsert(stored.withColumn("seq", F.lit(BEFORE_ALL)), last_versions, ["id"])
-    old = lookup(merged.where(F.col("action") == KEPT), first_ends(_dated(stored), arrivals), START)
-    new = lookup(merged.where(F.col("action") != KEPT), last_inside(arrivals), RANGE)
-    is_gone = F.expr("coalesce(first_end <= end_date, seq < inside_seq, false)")
-    judged, observation = measuring(union_all([old, new]), {**action_counts(), "superseded": F.count_if(is_gone)})
-    written = store.replace(INCIDENTS, judged.where(~is_gone).select(INCIDENTS.columns))
-    if observation.get["superseded"]:
-        gone = union_all([stored, records.select(*DELETED_INCIDENTS.columns)]).join(written.rows, "id", "left_anti")
-        store.append(DELETED_INCIDENTS, latest(gone, ["id"], ["seq"]))
-    return Saved(written.rows, {**observation.get, **written.measures})
-
-
-def load_incidents(store: Warehouse, feed: DataFrame, run_date: date) -> DataFrame:
-    """Apply raw records to `incidents`, filing those that do not fit as dead letters."""
-    records, counts = materialize(triage_incidents(feed, store.read(EMPLOYEES)), **_refusal_counts())
+    sent = lookup(last_versions, last_inside(arrivals, n_arrivals), RANGE).select(
+        "id",
+        "seq",
+        F.struct(*INCIDENTS.columns).alias("sent"),
+        F.expr("coalesce(seq < inside_seq, false)").alias("superseded"),
+    )
+    lasting = store.read_or_empty(INCIDENTS).select("id", *RANGE).where(F.col("end_date") >= F.lit(first_end))
+    wider = containing(_dated(lasting), arrivals, n_arrivals).select("id")
+    return sent.join(wider, "id", "full").fillna(True, ["superseded"])
+
+
+def apply_incidents(store: Warehouse, records: DataFrame) -> Saved:
+    """Apply typed records to `incidents` as if one by one, writing only the key ranges that change.
+
+    Returns each changed `id` with its row `before` and `after` and its `change`, and the load's
+    figures. What goes is added to `deleted_incidents`, unless the table stays as it was.
+    """
+    is_sent, is_stored = F.col("sent").isNotNull(), F.col("before").isNotNull()
+    tallies = {
+        INSERTED: F.count_if(is_sent & ~is_stored),
+        UPDATED: F.count_if(is_sent & is_stored),
+        "superseded": F.count_if("superseded"),
+    }
+    standing = F.when(~F.col("superseded"), F.col("sent"))
+    changes = find_changes(store, INCIDENTS, _verdicts(store, records), standing, **tallies)
+    writes = [lambda: write_changes(store, INCIDENTS, changes)]
+    if changes.measures["superseded"] and changes.measures["changed"]:
+        gone = changes.rows.where("superseded").select(F.coalesce("sent", "before").alias("row"), "seq")
+        writes.append(lambda: store.append(DELETED_INCIDENTS, gone.select("row.*", "seq")))
+    written = in_parallel(store.spark, *writes)[0]
+    net = changes.rows.where("change is not null").select("id", "before", "after", "change")
+    return Saved(net, changes.measures | written)
+
+
+def load_incidents(store: Warehouse, feed: DataFrame, run_date: date) -> Saved:
+    """Apply raw records as `apply_incidents` does, filing those that do not fit as dead letters."""
+    records, counts = check_batch(store, INCIDENTS, triage_incidents(feed, store.read(EMPLOYEES)), **_refusal_counts())
     writes = [lambda: apply_incidents(store, records.where(F.col("outcome") == ACCEPTED))]
     if counts[REJECTED]:
         rejected = records.where(F.col("outcome") == REJECTED)
         writes.append(lambda: file_dead_letters(store, rejected, INCIDENTS, run_date))
-    merged, changes = in_parallel(store.spark, *writes)[0]
-    store.report("sync_incidents", received=counts.pop("rows"), **counts, **changes)
-    return merged
+    changes = in_parallel(store.spark, *writes)[0]
+    store.report("sync_incidents", received=counts.pop("rows"), **counts, **changes.measures)
+    return changes
 
 
 def sync_incidents(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Apply the incident feed to `incidents`, removing what newer records supersede; return the table."""
     with updating(spark, source) as store:
-        return load_incidents(store, store.read(INCIDENT_FEED), run_date)
+        load_incidents(store, store.read(INCIDENT_FEED), run_date)
+        return store.read(INCIDENTS)
 
 
 def version_endings(stored: DataFrame, records: DataFrame) -> DataFrame:

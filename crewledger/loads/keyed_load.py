@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.clock import run_time
-from crewledger.operators.keyed import KEPT, action_counts, latest, upsert
+from crewledger.loads.changes import find_changes, write_changes
+from crewledger.operators.keyed import INSERTED, KEPT, UPDATED, action_counts, latest, upsert
 from crewledger.operators.validation import conform, is_valid
 from crewledger.schemas import AUDIT_COLUMNS
 from crewledger.session import Saved, in_parallel, materialize
@@ -23,6 +24,16 @@ def fed_columns(table: Table) -> list[str]:
     return [name for name in table.columns if name not in AUDIT_COLUMNS]
 
 
+def _stamped(table: Table, records: DataFrame, order: Sequence[str], run_date: date) -> tuple[DataFrame, list[str]]:
+    """Each key's last record as a row of the table, and the columns in which a stored value stays."""
+    supplied = [name for name in table.columns if name in records.columns]
+    stamped = [name for name in table.columns if name not in supplied]
+    if order:
+        records = latest(records.select(*supplied, *order), table.key, order)
+    batch = records.select(*supplied, *(run_time(run_date).alias(name) for name in stamped))
+    return batch, [name for name in stamped if name == "created_at"]
+
+
 def stamped_upsert(
     stored: DataFrame, table: Table, records: DataFrame, order: Sequence[str], run_date: date
 ) -> DataFrame:
@@ -31,19 +42,35 @@ def stamped_upsert(
     Columns of the table that the records lack are audit columns and get the run time, except that a
     stored `created_at` stays.
     """
-    supplied = [name for name in table.columns if name in records.columns]
-    stamped = [name for name in table.columns if name not in supplied]
-    if order:
-        records = latest(records.select(*supplied, *order), table.key, order)
-    batch = records.select(*supplied, *(run_time(run_date).alias(name) for name in stamped))
-    preserved = [name for name in stamped if name == "created_at"]
+    batch, preserved = _stamped(table, records, order, run_date)
     return upsert(stored, batch, table.key, preserved).select(*table.columns, "action")
 
 
 def merge_into(store: Warehouse, table: Table, records: DataFrame, order: Sequence[str], run_date: date) -> Saved:
-    """Write a stamped upsert of typed records; return the table with `action`, and the actions' counts."""
-    merged = stamped_upsert(store.read_or_empty(table), table, records, order, run_date)
-    return store.replace(table, merged, **action_counts())
+    """Write a stamped upsert of typed records; return the table with `action`, and the actions' counts.
+
+    Of a table that is filed by key ranges, only those that change are written. The other tables come
+    from feeds that send every row every night, so they are written whole.
+    """
+    if not table.range_rows:
+        merged = stamped_upsert(store.read_or_empty(table), table, records, order, run_date)
+        return store.replace(table, merged, **action_counts())
+
+    batch, preserved = _stamped(table, records, order, run_date)
+    is_new = F.col("before").isNull()
+    row = {name: F.col(name) for name in table.columns}
+    row |= {name: F.when(is_new, F.col(name)).otherwise(F.col("before")[name]).alias(name) for name in preserved}
+    changes = find_changes(store, table, batch, F.struct(*row.values()), new=F.count_if(is_new))
+    counts = {INSERTED: changes.measures["new"], UPDATED: changes.measures["rows"] - changes.measures["new"]}
+    written = write_changes(store, table, changes)
+    actions = changes.rows.select(*table.key, F.when(is_new, INSERTED).otherwise(UPDATED).alias("action"))
+    return Saved(store.read(table).join(actions, list(table.key), "left").fillna(KEPT, ["action"]), written | counts)
+
+
+def check_batch(store: Warehouse, table: Table, checked: DataFrame, /, **measures: Column) -> Saved:
+    """Save a batch's checked records. A table that has no key ranges yet is cut meanwhile."""
+    tasks = [lambda: materialize(checked, **measures), lambda: table.range_rows and store.ranges(table)]
+    return in_parallel(store.spark, *tasks)[0]
 
 
 def _left_alone(store: Warehouse, table: Table) -> Saved:
@@ -69,9 +96,8 @@ def load_records(
     good one in force. Those that meet `skip` are only counted. `measures` are taken over all.
     """
     skip = F.lit(False) if skip is None else skip
-    checked, counts = materialize(
-        conform(records, table), skipped=F.count_if(skip), rejected=F.count_if(~skip & ~is_valid()), **measures
-    )
+    refusals = {"skipped": F.count_if(skip), "rejected": F.count_if(~skip & ~is_valid())}
+    checked, counts = check_batch(store, table, conform(records, table), **refusals, **measures)
     offered = checked.where(~skip)
     if counts["rows"] > counts["skipped"] + counts["rejected"]:
         writes = [lambda: merge_into(store, table, offered.where(is_valid()), order, run_date)]

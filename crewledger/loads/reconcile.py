@@ -52,11 +52,17 @@ def reconcile(employees: DataFrame, snapshot: DataFrame, max_share: float = MAX_
 def mark_absent(
     store: Warehouse, snapshot: DataFrame, run_date: date, max_share: float = MAX_ABSENT_SHARE
 ) -> DataFrame:
-    """Set the status of the absent rows in `employees`; return the table with `marked`."""
+    """Set the status of the absent rows in `employees`; return the table with `marked`.
+
+    If there is nobody to mark, nothing is written.
+    """
     employees = store.read(EMPLOYEES)
     found = reconcile(employees, snapshot, max_share)
     if found.blocked:
         log.warning("The snapshot lacks %d of %d live employees; deleting nobody.", found.absent, found.live)
+    store.report("soft_delete_absent_employees", live=found.live, absent=found.absent, blocked=found.blocked)
+    if found.blocked or not found.absent:
+        return employees.withColumn("marked", F.lit(False))
     flagged = employees.join(found.deleted.select("id", F.lit(True).alias("marked")), "id", "left")
     marked = F.col("marked").isNotNull()
     changes = {
@@ -64,9 +70,7 @@ def mark_absent(
         "updated_at": F.when(marked, run_time(run_date)).otherwise(F.col("updated_at")),
         "marked": marked,
     }
-    written = store.replace(EMPLOYEES, flagged.withColumns(changes))
-    store.report("soft_delete_absent_employees", live=found.live, absent=found.absent, blocked=found.blocked)
-    return written.rows
+    return store.replace(EMPLOYEES, flagged.withColumns(changes)).rows
 
 
 def soft_delete_absent_employees(

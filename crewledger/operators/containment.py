@@ -3,8 +3,8 @@
 A range contains another if it starts no later and ends no earlier; reversed ranges follow the same
 rule. All inputs have `employee_id`, `start_date` and `end_date`, none of them null.
 
-One employee may hold a third of all rows. Windows here therefore run only over an employee's
-*distinct* ranges, whose number the calendar bounds.
+One employee may hold a third of all rows. Everything here therefore works on *distinct* ranges or
+days, and an employee who has many even of those is handled in blocks of days.
 
 Rank the ranges by falling start, and halve the ranks again and again. Of any two ranges, the one
 that starts later is in the lower half of exactly one cell that has the other in its upper half, or
@@ -19,43 +19,78 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.operators.keyed import lookup, union_all
-from crewledger.operators.ordering import by_group_size, id_blocks, preceding, running_min
-from crewledger.session import materialize
+from crewledger.operators.keyed import lookup
+from crewledger.operators.ordering import by_group_size, id_blocks, preceding, running_max, running_min
+from crewledger.session import Saved, materialize
 
-START = ["employee_id", "start_date"]
-RANGE = [*START, "end_date"]
+RANGE = ["employee_id", "start_date", "end_date"]
 BEFORE_ALL = -(2**63)
 
 _CELL = ["employee_id", "start_cell", "end_cell"]
-_AXES = {"start": F.desc, "end": F.asc}
+_AXES = {"start": -1, "end": 1}
 
+# Days form blocks of 64 and those again blocks of 64. Fewer than a thousand of these reach the year 9999.
+_DAY_BITS, _DAY_LEVELS = 6, 3
 
-def first_ends(ranges: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """For the starts of `ranges`, the `first_end` among the `arrivals` that start no earlier.
 
-    A range contains some arrival exactly if it lasts until then. Starts from which no range does
-    are left out.
+def _day_slot(day: str, level: int) -> Column:
+    return F.shiftright(F.unix_date(day), _DAY_BITS * level)
+
+
+def _start_block(level: int) -> Column:
+    """A number, distinct across levels, for the block that holds a start's slot of that level."""
+    above = _day_slot("start_date", level + 1) if level + 1 < _DAY_LEVELS else F.lit(0)
+    return above * _DAY_LEVELS + level
+
+
+def containing(ranges: DataFrame, arrivals: DataFrame, n_arrivals: int | None = None) -> DataFrame:
+    """The rows of `ranges` that contain some arrival.
+
+    The arrivals are summed up as their earliest end per slot of start days, from coarse to fine. A
+    range goes down those levels as through three semi-joins, and is dropped at the first at which
+    nothing that starts in or after its slot ends in time. If the arrivals were counted to be few,
+    the summary goes to the ranges, which then are not shuffled at all.
     """
-    asked = ranges.select(*START, F.col("end_date").alias("asked_end"))
-    offered = arrivals.select(*START, F.col("end_date").alias("offered_end"))
-    starting_no_earlier = Window.partitionBy("employee_id").orderBy(F.desc("start_date"))
-    return (
-        union_all([asked, offered])
-        .groupBy(*START)
-        .agg(F.max("asked_end").alias("asked_end"), F.min("offered_end").alias("offered_end"))
-        .withColumn("first_end", F.min("offered_end").over(starting_no_earlier))
-        .where("first_end <= asked_end")
-        .select(*START, "first_end")
+    places = [
+        F.struct(_start_block(level).alias("_block"), _day_slot("start_date", level).alias("slot"))
+        for level in range(_DAY_LEVELS)
+    ]
+    summary = (
+        arrivals.select("employee_id", "end_date", F.inline(F.array(*places)))
+        .groupBy("employee_id", "_block", "slot")
+        .agg(F.min("end_date").alias("first_end"))
+        .groupBy("employee_id", "_block")
+        .agg(F.collect_list(F.struct("slot", "first_end")).alias("_slots"))
     )
+    if n_arrivals is not None:
+        summary = Saved(summary, {"rows": n_arrivals * _DAY_LEVELS}).broadcast_if_few()
+
+    last_fitting = F.expr("array_max(filter(_slots, arrived -> arrived.first_end <= end_date).slot)")
+    left, is_sure = ranges.withColumn("_is_sure", F.lit(False)), F.col("_is_sure")
+    for level in reversed(range(_DAY_LEVELS)):
+        met = lookup(left.withColumn("_block", _start_block(level)), summary, ["employee_id", "_block"])
+        own = _day_slot("start_date", level)
+        left = met.where(is_sure | (last_fitting >= own)).withColumn("_is_sure", is_sure | (last_fitting > own))
+        left = left.drop("_block", "_slots")
+    return left.drop("_is_sure")
+
+
+def _end_blocks() -> list[Column]:
+    return [_day_slot("end_date", 1), _day_slot("end_date", 0)]
 
 
-def last_inside(arrivals: DataFrame) -> DataFrame:
+def last_inside(arrivals: DataFrame, n_arrivals: int | None = None) -> DataFrame:
     """Each distinct range with `inside_seq`, the highest `seq` among the arrivals that it contains."""
-    cells = _in_cells(_ranked(arrivals.groupBy(*RANGE).agg(F.max("seq").alias("seq")), "start"), "start")
-    ending_no_later = Window.partitionBy("employee_id", "start_cell").orderBy("end_date")
-    seen = cells.withColumn("inside_seq", F.max(F.when(F.col("offers"), F.col("seq"))).over(ending_no_later))
-    return seen.where("asks").groupBy(*RANGE).agg(F.max("inside_seq").alias("inside_seq"))
+    offered = F.when(F.col("offers"), F.col("seq"))
+
+    def look_back(ranges: DataFrame, blocks: Sequence[Column]) -> DataFrame:
+        cells = _in_cells(_ranked(ranges, bool(blocks), "start"), "start")
+        order = ["end_date", F.desc("offers")]
+        seen = preceding(cells, ["employee_id", "start_cell"], order, blocks, inside_seq=running_max(offered))
+        return seen.where("asks").groupBy(*RANGE).agg(F.max(F.greatest("inside_seq", offered)).alias("inside_seq"))
+
+    distinct = arrivals.groupBy(*RANGE).agg(F.max("seq").alias("seq"))
+    return by_group_size(distinct, ["employee_id"], _end_blocks(), look_back, n_arrivals)
 
 
 def next_inside(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -63,8 +98,7 @@ def next_inside(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     Returns the range, its `seq` (`BEFORE_ALL` if it is stored) and `inside_seq`, where there is one.
     """
-    containing = lookup(stored, first_ends(stored, arrivals), START, "inner").where("first_end <= end_date")
-    waiting = containing.select(*RANGE, F.lit(BEFORE_ALL).alias("seq")).distinct()
+    waiting = containing(stored, arrivals).select(*RANGE, F.lit(BEFORE_ALL).alias("seq")).distinct()
     watchers = materialize(waiting.unionByName(arrivals.select(*RANGE, "seq"))).rows
     cells = materialize(meeting_cells(watchers)).rows
     seq = F.col("seq")
@@ -86,19 +120,35 @@ def meeting_cells(ranges: DataFrame) -> DataFrame:
     Most ranges are short and lie in few others, so most cells have only offers or only asks. Leaving
     those out here keeps the records from multiplying.
     """
-    cells = _in_cells(_ranked(ranges.select(*RANGE).distinct(), "start", "end"), "start", "end")
-    cell = Window.partitionBy(*_CELL)
-    met = cells.withColumn("met", F.bool_or("offers").over(cell) & F.bool_or("asks").over(cell)).where("met")
+
+    def meet(distinct: DataFrame, blocks: Sequence[Column]) -> DataFrame:
+        cells = _in_cells(_ranked(distinct, bool(blocks), "start", "end"), "start", "end")
+        if blocks:
+            met = cells.groupBy(*_CELL).agg((F.bool_or("offers") & F.bool_or("asks")).alias("met"))
+            return lookup(cells, met.where("met"), _CELL, "inner")
+        cell = Window.partitionBy(*_CELL)
+        return cells.withColumn("met", F.bool_or("offers").over(cell) & F.bool_or("asks").over(cell)).where("met")
+
+    met = by_group_size(ranges.select(*RANGE).distinct(), ["employee_id"], _end_blocks(), meet)
     return met.groupBy(*RANGE).agg(F.collect_list(F.struct("start_cell", "end_cell", "offers", "asks")).alias("cells"))
 
 
-def _ranked(ranges: DataFrame, *axes: str) -> DataFrame:
-    """Add, per axis, the range's rank from 0 and the number of halvings that its employee needs."""
+def _ranked(ranges: DataFrame, is_crowded: bool, *axes: str) -> DataFrame:
+    """Add, per axis, the range's rank from 0 and the number of halvings that its employee needs.
+
+    A crowded employee has ranges on most days, so the day itself serves as the rank and nothing is sorted.
+    """
     employee = Window.partitionBy("employee_id")
-    for axis in axes:
-        rank = F.dense_rank().over(employee.orderBy(_AXES[axis](f"{axis}_date"))) - 1
-        halvings = F.ceil(F.log2(F.max(f"{axis}_rank").over(employee) + 1)).cast("int")
-        ranges = ranges.withColumn(f"{axis}_rank", rank).withColumn(f"{axis}_halvings", halvings)
+    days = {axis: F.unix_date(f"{axis}_date") * _AXES[axis] for axis in axes}
+    if is_crowded:
+        spans = [F.array(F.min(day), F.max(day)).alias(f"{axis}_span") for axis, day in days.items()]
+        ranges = lookup(ranges, ranges.groupBy("employee_id").agg(*spans), "employee_id")
+    for axis, day in days.items():
+        span = F.col(f"{axis}_span")
+        rank = day - span[0] if is_crowded else F.dense_rank().over(employee.orderBy(day)) - 1
+        highest = span[1] - span[0] if is_crowded else F.max(f"{axis}_rank").over(employee)
+        halvings = F.ceil(F.log2(highest + 1)).cast("int")
+        ranges = ranges.withColumn(f"{axis}_rank", rank).withColumn(f"{axis}_halvings", halvings).drop(f"{axis}_span")
     return ranges
 
 

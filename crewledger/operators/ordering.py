@@ -98,11 +98,15 @@ def by_group_size(
     keys: Sequence[str],
     blocks: Sequence[Column],
     work: Callable[[DataFrame, Sequence[Column]], DataFrame],
+    at_most: int | None = None,
 ) -> DataFrame:
     """Call `work` with `blocks` for the groups larger than a block, and with none for the rest.
 
-    Cutting costs shuffles, so only the groups that need it pay. `rows` is read more than once.
+    Cutting costs shuffles, so only the groups that need it pay. `rows` is read more than once, unless
+    they are known to be `at_most` as many as a block holds.
     """
+    if at_most is not None and at_most <= 1 << BLOCK_BITS:
+        return work(rows, [])
     sizes = rows.groupBy(*keys).count()
     crowded, found = materialize(sizes.where(F.col("count") > 1 << BLOCK_BITS).select(*keys))
     if not found["rows"]:

@@ -6,7 +6,7 @@ single job writes are declared beside that job.
 
 from __future__ import annotations
 
-from crewledger.table import Field, Table, fields, name_and_day
+from crewledger.table import RANGE_ROWS, Field, Table, fields, name_and_day
 
 AUDIT_COLUMNS = ("created_at", "updated_at")
 _AUDIT = fields("timestamp_ntz", *AUDIT_COLUMNS)
@@ -101,6 +101,7 @@ INCIDENTS = Table(
     ],
     key=["id"],
     alias="consolidado_incidencias",
+    range_rows=RANGE_ROWS,
 )
 
 VACATIONS = Table(
@@ -114,6 +115,7 @@ VACATIONS = Table(
         *_AUDIT,
     ],
     key=["id"],
+    range_rows=RANGE_ROWS,
 )
 
 JOB_HISTORY = Table(

@@ -46,9 +46,14 @@ class Saved(NamedTuple):
     rows: DataFrame
     measures: dict[str, Any]
 
+    @property
+    def is_few(self) -> bool:
+        """Whether the rows, if narrow, may be sent to every executor."""
+        return self.measures["rows"] <= BROADCAST_ROWS
+
     def broadcast_if_few(self) -> DataFrame:
         """Narrow rows as the side of a join: broadcast if they were counted to be few, else shuffled."""
-        return F.broadcast(self.rows) if self.measures["rows"] <= BROADCAST_ROWS else self.rows
+        return F.broadcast(self.rows) if self.is_few else self.rows
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -25,16 +25,18 @@ def _newest(spark: SparkSession, output: str) -> tuple[int, dict]:
     name = files.last_name(spark, f"{output}/_published", "[0-9]*.json")
     if name is None:
         return 0, empty()
-    return int(name.removesuffix(".json")), json.loads(files.read_text(spark, f"{output}/_published/{name}"))
+    text = files.read_text(spark, f"{output}/_published/{name}")
+    return int(name.removesuffix(".json")), empty() | json.loads(text)
 
 
 def empty() -> dict:
     """A manifest of nothing.
 
     `parts` maps a table's parts to their folders, or to None where a part was emptied. `whole` marks
-    the tables of which the input no longer counts. `notes` holds the jobs' progress and figures.
+    the tables of which the input no longer counts. `ranges` has the cuts of the tables that are filed
+    by key, and `notes` holds the jobs' progress and figures.
     """
-    return {"parts": {}, "whole": {}, "notes": {}}
+    return {"parts": {}, "whole": {}, "ranges": {}, "notes": {}}
 
 
 def load(spark: SparkSession, output: str) -> dict:
@@ -47,12 +49,19 @@ def _changes(before: dict, after: dict) -> dict[str, Any]:
     return {key: value for key, value in after.items() if value != before.get(key, _ABSENT)}
 
 
+def _changed_tables(before: dict, after: dict) -> set[str]:
+    return {table for section in ("parts", "ranges") for table in _changes(before[section], after[section])}
+
+
 def publish(spark: SparkSession, output: str, before: dict, after: dict) -> None:
     """Make a job's changes current, keeping what other jobs have published since `before`."""
     if before == after:
         return
     with _PUBLISHING:
         number, current = _newest(spark, output)
+        # Parts of one table that were written under different cuts may overlap.
+        for table in _changed_tables(before, after) & _changed_tables(before, current) & after["ranges"].keys():
+            raise WriteConflict(table)
         for table, parts in _changes(before["parts"], after["parts"]).items():
             old, theirs = before["parts"].get(table, {}), current["parts"].get(table, {})
             ours = _changes(old, parts)
@@ -60,6 +69,6 @@ def publish(spark: SparkSession, output: str, before: dict, after: dict) -> None
                 raise WriteConflict(table)
             merged = theirs | ours
             current["parts"][table] = {part: folder for part, folder in merged.items() if folder is not _ABSENT}
-        for section in ("whole", "notes"):
+        for section in ("whole", "ranges", "notes"):
             current[section] |= _changes(before[section], after[section])
         files.create_text(spark, f"{output}/_published", f"{number + 1:012d}.json", json.dumps(current, indent=1))

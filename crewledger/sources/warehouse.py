@@ -22,8 +22,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from crewledger.operators.keyed import union_all
-from crewledger.session import Saved, measuring, scratch_folder
+from crewledger.session import Saved, materialize, measuring, scratch_folder
 from crewledger.sources import files, manifest
+from crewledger.sources.key_ranges import KeyRanges
 from crewledger.table import Table
 
 log = logging.getLogger(__name__)
@@ -100,8 +101,13 @@ class Warehouse:
 
         Columns beyond the declared ones are in the returned rows, but `read` leaves them out.
         """
-        saved, parts = self._write(table, rows, measures)
-        self._record(table, parts, whole=True, keep_others=False)
+        with self.update() as draft:
+            if table.range_rows:
+                rows = materialize(rows).rows
+                ranges = draft._record_ranges(KeyRanges.cut(table, rows))
+                table, rows = ranges.filed, ranges.gathered(rows)
+            saved, parts = draft._write(table, rows, measures)
+            draft._record(table, parts, whole=True, keep_others=False)
         return saved
 
     def replace_parts(self, table: Table, rows: DataFrame, emptied: Iterable[str] = (), /, **measures: Column) -> Saved:
@@ -110,9 +116,24 @@ class Warehouse:
         self._record(table, dict.fromkeys(emptied) | parts)
         return saved
 
+    def ranges(self, table: Table) -> KeyRanges:
+        """The key ranges of a table with `range_rows`. The first call cuts them from its present rows."""
+        with self.update() as draft:
+            if table.name not in draft._draft["ranges"]:
+                if draft.parts(table):
+                    draft.replace(table, draft.read(table))
+                else:
+                    draft._record_ranges(KeyRanges.cut(table, draft.read_or_empty(table)))
+            return KeyRanges(table, {int(low): rows for low, rows in draft._draft["ranges"][table.name].items()})
+
+    def replace_ranges(self, ranges: KeyRanges, rows: DataFrame, replaced: Iterable[str]) -> Saved:
+        """Put `rows` in place of the `replaced` key ranges, which `ranges` may have cut further."""
+        with self.update() as draft:
+            return draft.replace_parts(draft._record_ranges(ranges).filed, rows, replaced)
+
     def append(self, table: Table, rows: DataFrame, /, **measures: Column) -> Saved:
         """Add rows to a table that is not filed in parts."""
-        if table.filed_by:
+        if table.filed_by or table.range_rows:
             raise ValueError(f"Table {table.name} is filed in parts; replace those instead.")
         saved, parts = self._write(table, rows, measures)
         self._record(table, {folder: folder for folder in parts.values()})
@@ -121,8 +142,13 @@ class Warehouse:
     def take_over(self, table: Table) -> None:
         """Copy the rows that only the input holds, so that the output has the whole table."""
         given = self._left_in_input(table, self._manifest())
-        if given is not None:
-            self._record(table, self._write(table, given, {})[1], whole=True)
+        if given is None:
+            return
+        with self.update() as draft:
+            if table.range_rows:
+                ranges = draft.ranges(table)
+                table, given = ranges.filed, ranges.gathered(given)
+            draft._record(table, draft._write(table, given, {})[1], whole=True)
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value stored by `set_note`."""
@@ -163,6 +189,10 @@ class Warehouse:
                 draft._draft["whole"][table.name] = True
             known[table.name] = (known.get(table.name, {}) if keep_others else {}) | parts
 
+    def _record_ranges(self, ranges: KeyRanges) -> KeyRanges:
+        self._draft["ranges"][ranges.table.name] = {str(low): rows for low, rows in sorted(ranges.sizes.items())}
+        return ranges
+
     def _write(self, table: Table, rows: DataFrame, measures: Mapping[str, Column]) -> tuple[Saved, dict[str, str]]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         path = f"{self.output}/{folder}"
@@ -186,8 +216,8 @@ class Warehouse:
         given = self._left_in_input(table, current)
         if given is not None and wanted is None:
             frames.append(given)
-        elif given is not None:
-            frames.append(given.where(table.part.isin([part for part in wanted if part not in parts])))
+        elif given is not None and (left := [part for part in wanted if part not in parts]):
+            frames.append(given.where(self.ranges(table).within(left) if table.range_rows else table.part.isin(left)))
         return union_all(frames) if frames else table.empty(self.spark)
 
     def _in_input(self, table: Table) -> bool:
@@ -207,8 +237,10 @@ class Warehouse:
             given = self.spark.read.schema(table.ddl).parquet(f"{self.inputs}/{table.name}.parquet")
         else:
             given = table.shape(self.inputs[table.name])
-        replaced = list(current["parts"].get(table.name, {})) if table.filed_by else []
-        return given.where(~table.part.isin(replaced)) if replaced else given
+        replaced = current["parts"].get(table.name)
+        if replaced and table.range_rows:
+            return given.where(self.ranges(table).without(replaced))
+        return given.where(~table.part.isin(list(replaced))) if replaced and table.filed_by else given
 
 
 Source = Inputs | Warehouse

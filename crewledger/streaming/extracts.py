@@ -16,6 +16,7 @@ from crewledger.clock import DEFAULT_RUN_DATE, run_time
 from crewledger.functions.parsing import as_flag, as_number
 from crewledger.functions.totals import total
 from crewledger.loads import payroll, vacations
+from crewledger.loads.changes import find_changes, with_stored, write_changes
 from crewledger.loads.keyed_load import fed_columns, stamped_upsert
 from crewledger.operators.keyed import KEPT
 from crewledger.operators.validation import conform, valid_records
@@ -25,14 +26,17 @@ from crewledger.sources.dead_letters import file_dead_letters
 from crewledger.sources.pages import PAGE_ORDER, PAGE_ORDER_FIELDS, complete_pages, parse_records, register_extracts
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
 from crewledger.streaming.runner import Inbox, drain, read_inbox
-from crewledger.table import Field, Table, fields
+from crewledger.table import RANGE_ROWS, Field, Table, fields
 
 HELD_PAYROLL = replace(PAYROLL_FEED, name="held_payroll")
 HELD_VACATION_PAGES = replace(API_PAGES, name="held_vacation_pages")
 
 # For each id that the stream has set: the row it wrote, and the one that would stand without it, if any.
 STREAMED_VACATIONS = Table(
-    "streamed_vacations", [Field("id", "bigint"), *fields(f"struct<{VACATIONS.ddl}>", "written", "displaced")]
+    "streamed_vacations",
+    [Field("id", "bigint"), *fields(VACATIONS.row_type, "written", "displaced")],
+    key=["id"],
+    range_rows=RANGE_ROWS,
 )
 
 FETCHED_VACATIONS = Table(
@@ -107,19 +111,23 @@ def _reread_vacation_days(store: Warehouse, days: list[date], run_date: date) ->
 
 def _merge_touched(store: Warehouse, touched: DataFrame, run_date: date) -> None:
     """Give each touched id its last valid record or, if it has none left, the row that the stream displaced."""
-    table, streamed = store.read_or_empty(VACATIONS), store.read_or_empty(STREAMED_VACATIONS)
-    whole_row = F.struct(*VACATIONS.columns)
-    known = touched.join(table.select("id", whole_row.alias("present")), "id", "left").join(streamed, "id", "left")
+
+    def set_rows(table: Table, rows: DataFrame) -> None:
+        batch = touched.join(rows.select("id", F.struct(*table.columns).alias("row")), "id", "left")
+        write_changes(store, table, find_changes(store, table, batch, F.col("row")))
+
+    present = with_stored(store, VACATIONS, touched).withColumnRenamed("before", "present")
     # A row that is no longer the one that the stream wrote is another job's, and is what would stand.
-    bases = materialize(known.selectExpr("id", "if(present = written, displaced, present) as displaced")).rows
+    displaced = "if(present = before.written, before.displaced, present) as displaced"
+    bases = materialize(with_stored(store, STREAMED_VACATIONS, present).selectExpr("id", displaced)).rows
     records = valid_records(store.read(FETCHED_VACATIONS)).join(touched, "id", "left_semi")
     merged = stamped_upsert(bases.dropna().select("displaced.*"), VACATIONS, records, PAGE_ORDER, run_date)
     merged = materialize(merged).rows
-    written = merged.where(F.col("action") != KEPT).select("id", whole_row.alias("written")).join(bases, "id")
+    written = merged.where(F.col("action") != KEPT).select("id", F.struct(*VACATIONS.columns).alias("written"))
     in_parallel(
         store.spark,
-        lambda: store.replace(VACATIONS, table.join(touched, "id", "left_anti").unionByName(merged.drop("action"))),
-        lambda: store.replace(STREAMED_VACATIONS, streamed.join(touched, "id", "left_anti").unionByName(written)),
+        lambda: set_rows(VACATIONS, merged),
+        lambda: set_rows(STREAMED_VACATIONS, written.join(bases, "id")),
     )
 
 

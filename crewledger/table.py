@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A key range of this many narrow rows is a file of about a hundred megabytes.
+RANGE_ROWS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Field:
@@ -24,7 +27,8 @@ class Table:
     """A named table.
 
     `filed_by` is a SQL expression that names the part a row belongs to. Each part has its own
-    folder and can be replaced alone. `alias` is the table's name in dead letters, if different.
+    folder and can be replaced alone. A table with `range_rows` is filed by ranges of its key instead,
+    of up to about that many rows. `alias` is the table's name in dead letters, if different.
     """
 
     name: str
@@ -33,6 +37,7 @@ class Table:
     filed_by: str | None = None
     format: str = "parquet"
     alias: str | None = None
+    range_rows: int | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, filed_by: str | None = None) -> Table:
@@ -54,6 +59,11 @@ class Table:
         """The schema as Spark reads it."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    @property
+    def row_type(self) -> str:
+        """The type of a whole row as one value."""
+        return f"struct<{self.ddl}>"
+
     @property
     def part(self) -> Column:
         """The name of a row's part."""

@@ -3,7 +3,9 @@
 import functools
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -63,6 +65,24 @@ def values(rows, *columns):
     return [row[0] for row in picked] if len(columns) == 1 else picked
 
 
+@contextmanager
+def work_done(spark):
+    """Yield a counter that afterwards holds the rows that the block's stages `read`, `shuffled` and `wrote`."""
+    context, work = spark._jsc.sc(), Counter()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    yield work
+    for stage in takewhile(lambda stage: stage.stageId() > last, stages()):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+
+
 def table_of(columns, *rows):
     """Rows given as tuples of the named columns, with ids from 1."""
     return [{"id": number, **dict(zip(columns.split(), row, strict=True))} for number, row in enumerate(rows, 1)]

@@ -43,18 +43,26 @@ def inside(outer, ranges):
     return [seq for who, start, end, seq in ranges if who == outer[0] and outer[1] <= start and end <= outer[2]]
 
 
-def test_containment_of_ranges(spark):
+def test_containment_of_ranges(spark, any_group_size):
     rng = random.Random(1)
     stored, arrivals = random_ranges(rng, 300), random_ranges(rng, 400)
     stored_rows, arrival_rows = small_frame(spark, RANGES, stored), small_frame(spark, RANGES, arrivals)
-    reached = stored_rows.join(containment.first_ends(stored_rows, arrival_rows), containment.START)
-    containing = reached.where("first_end <= end_date").drop("first_end")
+    containing = containment.containing(stored_rows, arrival_rows)
     assert values(containing) == sorted(row for row in stored if inside(row, arrivals))
     assert values(containment.last_inside(arrival_rows)) == sorted(
         {(*row[:3], max(inside(row, arrivals))) for row in arrivals}
     )
 
 
+def test_containment_across_blocks_of_days(spark):
+    rng = random.Random(6)
+    edges = [date(1970, 1, 1) + timedelta(days) for days in (-8192, -64, 0, 4096, 20_480, 20_544)]
+    days = [date.min, date.max, *(edge + timedelta(step) for edge in edges for step in (-65, -1, 0, 1, 63))]
+    stored, arrivals = ([(n % 150, *rng.choices(days, k=2), n) for n in range(count)] for count in (3000, 400))
+    found = containment.containing(small_frame(spark, RANGES, stored), small_frame(spark, RANGES, arrivals), 400)
+    assert values(found, "seq") == [row[3] for row in stored if inside(row, arrivals)]
+
+
 def test_next_range_inside(spark, any_group_size):
     rng = random.Random(2)
     stored, arrivals = random_ranges(rng, 300), random_ranges(rng, 400)
