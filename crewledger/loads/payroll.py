@@ -18,8 +18,9 @@ from crewledger.clock import DEFAULT_RUN_DATE, month_series, previous_month, run
 from crewledger.functions.parsing import as_measure, as_month
 from crewledger.functions.totals import total
 from crewledger.loads.payroll_parts import Cleared, clear_months, note_summaries, summary
+from crewledger.operators import ordering
 from crewledger.operators.keyed import lookup, union_all
-from crewledger.operators.ordering import numbered
+from crewledger.operators.ordering import id_blocks, preceding, running_sum
 from crewledger.operators.validation import conform, is_valid
 from crewledger.schemas import (
     PAYROLL_FEED,
@@ -28,7 +29,7 @@ from crewledger.schemas import (
     SETTLEMENT_ITEMS,
     SETTLEMENTS,
 )
-from crewledger.session import in_parallel, small_frame
+from crewledger.session import Saved, in_parallel, materialize, small_frame
 from crewledger.sources.dead_letters import file_dead_letters
 from crewledger.sources.warehouse import Source, Warehouse, read_table, updating
 from crewledger.table import Table
@@ -38,7 +39,7 @@ FIRST_MONTH = date(2019, 1, 1)
 Extracts = dict[date, date | None]
 
 PAYSLIP_IDS = ("seq", "load_period", "liquidacion_id", "employee_id", "rut")
-_DELIVERY_COLUMNS = ("seq", "batch_date", "load_period", "fetch_error")
+_DELIVERY_COLUMNS = ("seq", "batch_date", "load_period", "fetch_error", "raw_payload")
 
 
 def payslip_headers(
@@ -67,9 +68,9 @@ def payslip_lines(payslips: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 
 def feed_record_json() -> Column:
-    """A row of the payroll feed as the JSON that the source sent."""
+    """A row of the payroll feed as the JSON that the source sent, rebuilt from its columns if that is lost."""
     record = F.struct(*(name for name in PAYROLL_FEED.columns if name not in _DELIVERY_COLUMNS))
-    return F.to_json(record, {"ignoreNullFields": "false"})
+    return F.coalesce("raw_payload", F.to_json(record, {"ignoreNullFields": "false"}))
 
 
 def sound_extracts(feed: DataFrame) -> Extracts:
@@ -94,6 +95,24 @@ def payslips_of(feed: DataFrame, extracts: Extracts) -> DataFrame:
     )
 
 
+def _with_places(payslips: DataFrame) -> DataFrame:
+    """Add each payslip's `record_no` in its month, and the `headers_before` and `lines_before` it in all months.
+
+    Only one count of lines per payslip is sorted, never the lines themselves.
+    """
+    lines = F.coalesce(F.array_size("lines_settlement.type"), F.lit(0)).alias("lines")
+    outline, found = materialize(payslips.select("seq", "load_period", F.lit(1).alias("headers"), lines))
+    counts = ("headers", "lines")
+    sums = {name: running_sum(F.col(name)) for name in counts}
+    blocks = id_blocks("seq") if found["rows"] > 1 << ordering.BLOCK_BITS else []
+    in_month = preceding(outline, ["load_period"], ["seq"], blocks, **sums)
+    months = outline.groupBy("load_period").agg(*(F.sum(name).alias(name) for name in counts))
+    earlier = preceding(months, [], ["load_period"], [], **sums).toDF("load_period", "other_headers", "other_lines")
+    before = [f"{name} + other_{name} as {name}_before" for name in counts]
+    places = in_month.join(earlier, "load_period").fillna(0).selectExpr("seq", "headers + 1 as record_no", *before)
+    return payslips.join(materialize(places).broadcast_if_few(), "seq")
+
+
 def replace_months(store: Warehouse, feed: DataFrame, extracts: Extracts, run_date: date) -> DataFrame:
     """Replace each month that has a sound extract, in both tables; leave all other months alone.
 
@@ -101,36 +120,39 @@ def replace_months(store: Warehouse, feed: DataFrame, extracts: Extracts, run_da
     rejected row; the rows themselves are filed as dead letters.
     """
 
-    def stage(table: Table, rows: DataFrame) -> DataFrame:
-        return numbered(conform(rows, table), "id")
-
-    def load(table: Table, checked: DataFrame, stamp: str, cleared: Cleared) -> DataFrame:
-        stamped = checked.withColumns({"id": F.col("id") + (cleared.last_id + 1), stamp: run_time(run_date)})
-        per_month = stamped.groupBy("load_period").agg(summary(table, is_valid()), F.count("error"))
-        (_, written), tallies = in_parallel(
-            store.spark,
-            lambda: store.replace_parts(table, stamped.where(is_valid()).selectExpr(*table.columns), map(str, sound)),
-            per_month.collect,
+    def write(table: Table, valid: DataFrame) -> int:
+        written, counts = store.replace_parts(table, valid.selectExpr(*table.columns), map(str, sound))
+        per_month = written.groupBy("load_period").agg(summary(table, F.lit(True)))
+        note_summaries(store, table, {str(month): figures.asDict() for month, figures in per_month.collect()})
+        return counts["rows"]
+
+    def set_aside(table: Table, checked: DataFrame) -> Saved:
+        rejected = materialize(checked.where(~is_valid()))
+        if rejected.measures["rows"]:
+            file_dead_letters(store, rejected.rows, table, run_date, "liquidacion_id")
+        return rejected
+
+    def load(table: Table, rows: DataFrame, place: str, stamp: str, cleared: Cleared) -> DataFrame:
+        checked = conform(rows, table)
+        stamped = checked.withColumns({"id": F.expr(place) + (cleared.last_id + 1), stamp: run_time(run_date)})
+        inserted, (rejected, counts) = in_parallel(
+            store.spark, partial(write, table, stamped.where(is_valid())), partial(set_aside, table, checked)
         )
-        note_summaries(store, table, {str(month): figures.asDict() for month, figures, _ in tallies})
-        if rejected := sum(count for _, _, count in tallies):
-            file_dead_letters(store, checked, table, run_date, "liquidacion_id")
-        store.report(f"load_{table.name}", deleted=cleared.removed, inserted=written["rows"], rejected=rejected)
-        return checked.where(~is_valid()).select(F.lit(table.name).alias("table"), "load_period")
+        store.report(f"load_{table.name}", deleted=cleared.removed, inserted=inserted, rejected=counts["rows"])
+        return rejected.select(F.lit(table.name).alias("table"), "load_period")
+
+    def unnest() -> tuple[DataFrame, DataFrame]:
+        payslips = _with_places(payslips_of(feed, sound))
+        headers = payslip_headers(payslips, [*PAYSLIP_IDS, "record_no", "headers_before"], feed_record_json())
+        return headers, payslip_lines(payslips, [*PAYSLIP_IDS, "lines_before"])
 
     sound = {month: batch for month, batch in extracts.items() if batch}
-    payslips = payslips_of(feed, sound)
-    (for_headers, for_lines), headers, lines = in_parallel(
-        store.spark,
-        partial(clear_months, store, sound),
-        lambda: stage(SETTLEMENTS, payslip_headers(payslips, PAYSLIP_IDS, feed_record_json())),
-        lambda: stage(SETTLEMENT_ITEMS, payslip_lines(payslips, PAYSLIP_IDS)),
-    )
+    (for_headers, for_lines), (headers, lines) = in_parallel(store.spark, partial(clear_months, store, sound), unnest)
     return union_all(
         in_parallel(
             store.spark,
-            partial(load, SETTLEMENTS, headers, "created_at", for_headers),
-            partial(load, SETTLEMENT_ITEMS, lines, "create_at", for_lines),
+            partial(load, SETTLEMENTS, headers, "headers_before", "created_at", for_headers),
+            partial(load, SETTLEMENT_ITEMS, lines, "lines_before + pos", "create_at", for_lines),
         )
     )
 
@@ -156,7 +178,7 @@ def replace_payroll_month(
             "reloaded": F.col("load_period").eqNullSafe(month) & bool(extracts.get(month)),
             "item_count": F.coalesce("count", F.lit(0)),
         }
-    ).drop("id", "created_at", "load_period", "raw_payload", "count")
+    ).drop("id", "created_at", "load_period", "raw_payload", "record_no", "count")
 
 
 def backfill_payroll(

@@ -1,25 +1,35 @@
-"""From the live source to the raw tables that the nightly run reads."""
+"""From the paged source to the raw tables that the nightly run reads.
+
+A *batch* is what a feed sends on one night, and in payroll for one month. It has an extract per source
+account, and is whole only if all of those are complete.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 from crewledger.clock import DEFAULT_RUN_DATE, INCIDENT_WINDOW_DAYS
-from crewledger.functions.parsing import as_whole
-from crewledger.operators.ordering import numbered
-from crewledger.schemas import API_PAGES, EMPLOYEE_FEED, INCIDENT_FEED, PAYROLL_FEED
-from crewledger.sources.client import RetryPolicy, Transport, http_get
-from crewledger.sources.fetch import FAILED, INCIDENT_FEEDS, Fetch, LiveSource, land_pages, landed_pages, tally_nights
+from crewledger.functions.parsing import as_number, as_whole
+from crewledger.operators.keyed import lookup, union_all
+from crewledger.operators.ordering import preceding, running_sum
+from crewledger.schemas import API_PAGES, EMPLOYEE_FEED, INCIDENT_FEED, PAYROLL_FEED, SOURCE_PAGES
+from crewledger.session import in_parallel, materialize, small_frame
+from crewledger.sources.client import RetryPolicy, Transport
+from crewledger.sources.feed_source import INCIDENT_FEEDS
+from crewledger.sources.fetch import Endpoints, Fetch, LiveSource, Recording, land_pages, landed_pages
 from crewledger.sources.landing import land_anew
-from crewledger.sources.pages import open_pages, with_fields
-from crewledger.sources.warehouse import Source, updating
+from crewledger.sources.pages import EXTRACT, open_pages, raw_records, with_fields
+from crewledger.sources.warehouse import Source, Warehouse, updating
 from crewledger.table import Table
 
-EMPLOYEES_FEED, PAYROLL_CHILE_FEED = "employees", "payroll_chile"
+EMPLOYEES_FEED, PAYROLL_CHILE_FEED = "employees", "payroll"
 
 # The raw tables, each with the feeds that fill it, in order. Other feeds are read straight from their pages.
 _UNPACKED = (
@@ -27,74 +37,193 @@ _UNPACKED = (
     (INCIDENT_FEED, INCIDENT_FEEDS),
     (PAYROLL_FEED, [PAYROLL_CHILE_FEED]),
 )
+MAIN_FEEDS = [feed for _, feeds in _UNPACKED for feed in feeds]
+
+_DELIVERY_COLUMNS = ("seq", "batch_date", "feed", "load_period", "fetch_error", "raw_payload")
+_PAGE_BLOCK_BITS = 12
+
+
+class Batch(NamedTuple):
+    """A feed on one night, with the month if it is payroll."""
+
+    feed: str
+    night: date
+    month: date | None
+
+    @property
+    def name(self) -> str:
+        """As in `payroll/2024-03-01/2024-02-01`."""
+        return "/".join(str(part) for part in self if part)
 
-_DELIVERY_COLUMNS = ("seq", "batch_date", "feed", "load_period", "fetch_error")
 
-# `seq` counts days, then records, so that it keeps rising from one night to the next.
-_SEQ_PER_DAY = 10**12
+def _month() -> Column:
+    return F.when(F.col("feed") == PAYROLL_CHILE_FEED, F.col("load_period"))
 
 
-def unpack_pages(pages: DataFrame, table: Table) -> DataFrame:
-    """The records of one night's accepted pages as rows of a raw table, numbered in the order in which they apply."""
-    in_order = pages.orderBy(F.array_position(F.lit(list(INCIDENT_FEEDS)), F.col("feed")), "extract_id", "page")
-    listed = open_pages(in_order).select("batch_date", "feed", "load_period", F.explode("data").alias("raw"))
-    sent = [field for field in table.fields if field.name not in _DELIVERY_COLUMNS]
-    records = with_fields(numbered(listed, "seq"), Table(table.name, sent).ddl.replace("bigint", "string"))
-    typed = {
-        field.name: as_whole(field.name) if field.type == "bigint" else F.col(field.name).try_cast(field.type)
-        for field in sent
-        if "bigint" in field.type
-    }
-    return table.shape(records.withColumns({**typed, "seq": F.unix_date("batch_date") * _SEQ_PER_DAY + F.col("seq")}))
+def _batch_name() -> Column:
+    return F.concat_ws("/", "feed", "batch_date", _month())
 
 
-def _failure_markers(fetch: Fetch, pages: DataFrame) -> DataFrame:
-    """A row of the payroll feed for each month that failed and has no `pages` from earlier that night."""
-    failed = fetch.outcomes.where((F.col("outcome") == FAILED) & (F.col("feed") == PAYROLL_CHILE_FEED))
-    markers = {
-        "seq": F.unix_date("batch_date") * _SEQ_PER_DAY - F.col("extract_id"),
-        "fetch_error": F.format_string("no good response for page %s", F.col("pages") + 1),
-    }
-    return PAYROLL_FEED.shape(failed.join(pages, "load_period", "left_anti").withColumns(markers))
+def _typed(text: Column, kind: DataType) -> Column:
+    """A value whose leaves are all text, with those that are declared whole read as such."""
+    if isinstance(kind, LongType):
+        return as_whole(text)
+    if "bigint" not in kind.simpleString():
+        return text
+    if isinstance(kind, ArrayType):
+        return F.transform(text, lambda element: _typed(element, kind.elementType))
+    return F.when(text.isNotNull(), F.struct(*(_typed(text[one.name], one.dataType).alias(one.name) for one in kind)))
+
+
+def unpack_pages(pages: DataFrame, table: Table, first_seq: int = 1) -> DataFrame:
+    """The records of accepted pages as rows of a raw table, numbered without gaps in the order in which they apply.
+
+    The numbers come from each page's count of `records`, so neither pages nor records are sorted.
+    """
+    place = [*EXTRACT, "page"]
+    blocks = [
+        F.struct("batch_date", _month(), F.array_position(F.lit(MAIN_FEEDS), F.col("feed"))),
+        F.struct("extract_id", "load_period", F.shiftright("page", _PAGE_BLOCK_BITS)),
+    ]
+    counted = preceding(pages.select(*place, "records"), [], ["page"], blocks, before=running_sum(F.col("records")))
+    starts = materialize(counted.drop("records").fillna(0, ["before"])).broadcast_if_few()
+    delivery = [name for name in pages.columns if name in _DELIVERY_COLUMNS]
+    listed = raw_records(open_pages(lookup(pages, starts, place, nulls_match=True)), *delivery, "before")
+
+    sent = Table(table.name, [field for field in table.fields if field.name not in _DELIVERY_COLUMNS])
+    records = with_fields(listed, sent.ddl.replace("bigint", "string"))
+    typed = {field.name: _typed(F.col(field.name), field.dataType) for field in StructType.fromDDL(sent.ddl)}
+    seq = F.col("before") + F.col("pos") + first_seq
+    return table.shape(records.withColumns({**typed, "seq": seq, "raw_payload": F.col("raw")}))
+
+
+def extracted_batches(store: Warehouse, feed: str) -> dict[str, dict]:
+    """A feed's batches by name: whether each has ever arrived `whole`, and the `error` of its last fetch."""
+    return store.note(f"extracted/{feed}", {})
+
+
+def _note_batches(store: Warehouse, errors: Mapping[Batch, str | None]) -> None:
+    for feed in {batch.feed for batch in errors}:
+        own, noted = {batch: error for batch, error in errors.items() if batch.feed == feed}, {}
+        earlier = extracted_batches(store, feed)
+        for batch, error in own.items():
+            noted[batch.name] = {"whole": not error or earlier.get(batch.name, {}).get("whole", False), "error": error}
+        store.set_note(f"extracted/{feed}", earlier | noted)
+        night = max(batch.night for batch in own)
+        error = min((error for batch, error in own.items() if error and batch.night == night), default=None)
+        number = store.note("last_response_id", 0)
+        store.set_note(f"fetch/{feed}", {"run_date": str(night), "error": error, "number": number})
+
+
+def _failure_markers(spark: SparkSession, failed: Mapping[Batch, str]) -> DataFrame:
+    """For each failed batch, a page whose one record is null, with the `fetch_error`."""
+    rows = [(*batch, error) for batch, error in failed.items()]
+    markers = small_frame(spark, "feed string, batch_date date, load_period date, fetch_error string", rows)
+    return markers.withColumns({"page": F.lit(1), "records": F.lit(1), "body": F.lit('{"data": [null]}')})
+
+
+def _fill_raw_table(store: Warehouse, table: Table, feeds: Sequence[str], errors: Mapping[Batch, str | None]) -> None:
+    """Make the table the whole batches of the nights just fetched, and land those as pending."""
+    whole = [name for feed in feeds for name, noted in extracted_batches(store, feed).items() if noted["whole"]]
+    own = {batch: error for batch, error in errors.items() if batch.feed in feeds}
+    failed = {batch: error for batch, error in own.items() if table is PAYROLL_FEED and batch.name not in whole}
+    nights = sorted({batch.night for batch, error in own.items() if not error or batch in failed})
+    nights = nights[-1:] if table is EMPLOYEE_FEED else nights
+    if not nights:
+        return
+    pages = landed_pages(store, feeds, *nights).where(_batch_name().isin(whole))
+    if failed:
+        pages = union_all([pages, _failure_markers(store.spark, failed)])
+
+    # A later night carries on counting, since the streams tell records apart by `seq`.
+    last = store.note(f"numbered/{table.name}", {"night": "", "first_seq": 1, "rows": 0})
+    first_seq = last["first_seq"] + (last["rows"] if str(nights[0]) > last["night"] else 0)
+    rows, written = store.replace(table, unpack_pages(pages, table, first_seq))
+    store.set_note(f"numbered/{table.name}", {"night": str(nights[-1]), "first_seq": first_seq, **written})
+    land_anew(store, table, rows, nights)
+
+
+def fetch_raw_tables(store: Warehouse, api: LiveSource | Recording, run_date: date) -> None:
+    """Fetch all that `api` has, record how each batch fared, and make the whole ones the raw data."""
+    fetch = api.fetch_all(store, run_date)
+    judged = fetch.outcomes.groupBy("feed", "batch_date", _month()).agg(F.min("error"))
+    errors = {Batch(*batch): error for *batch, error in judged.collect()}
+    arrived = [batch for batch, error in errors.items() if not error]
+    land_pages(store, Fetch(*(rows.where(_batch_name().isin([batch.name for batch in arrived])) for rows in fetch)))
+    _note_batches(store, errors)
+
+    writes = [partial(_fill_raw_table, store, table, feeds, errors) for table, feeds in _UNPACKED]
+    if paged := [batch.feed for batch in arrived if batch.feed not in MAIN_FEEDS]:
+        others = store.read_or_empty(API_PAGES).where(~F.col("feed").isin(paged))
+        fetched = API_PAGES.shape(landed_pages(store, paged, run_date))
+        writes.append(partial(store.replace, API_PAGES, others.unionByName(fetched)))
+    in_parallel(store.spark, *writes)
+    for table in (API_PAGES, *(table for table, _ in _UNPACKED)):
+        if not store.has(table):
+            store.create(table)
+
+
+def recorded_feeds(store: Warehouse, feeds: Sequence[str] = MAIN_FEEDS) -> Recording:
+    """The saved `source_pages` of some feeds as a source. Their raw tables start empty, whatever the input holds."""
+    for table, filling in _UNPACKED:
+        if not set(feeds).isdisjoint(filling):
+            store.create(table)
+    has_batch = (F.col("feed") != PAYROLL_CHILE_FEED) | F.col("load_period").isNotNull()
+    return Recording(store.read(SOURCE_PAGES).where(F.col("feed").isin(*feeds) & has_batch))
+
+
+def _raw_outline(store: Warehouse) -> DataFrame:
+    def outline(table: Table, record: str, owner: str, amount: str, nested: str | None, **given: Column) -> DataFrame:
+        lacking = {"load_period": F.lit(None).cast("date"), "fetch_error": F.lit(None)}
+        rows = store.read(table).withColumns(given if table is PAYROLL_FEED else lacking | given)
+        return rows.select(
+            F.lit(table.name).alias("table_name"),
+            *("seq", "feed", "batch_date", "load_period"),
+            F.col("fetch_error").isNotNull().alias("failed"),
+            F.col(record).alias("record_id"),
+            F.col(owner).alias("owner_id"),
+            as_number(amount).alias("amount"),
+            (F.coalesce(F.array_size(nested), F.lit(0)) if nested else F.lit(0)).alias("nested_elements"),
+        )
+
+    night = store.note(f"numbered/{EMPLOYEE_FEED.name}", {}).get("night")
+    snapshot = {"feed": F.lit(EMPLOYEES_FEED), "batch_date": F.lit(night).cast("date")}
+    payslips = {"feed": F.lit(PAYROLL_CHILE_FEED)}
+    return union_all(
+        [
+            outline(EMPLOYEE_FEED, "id", "person_id", "current_job.base_wage", "jobs", **snapshot),
+            outline(INCIDENT_FEED, "id", "employee_id", "days_count", None),
+            outline(PAYROLL_FEED, "liquidacion_id", "employee_id", "income_gross", "lines_settlement", **payslips),
+        ]
+    )
 
 
 def extract_feeds(
     spark: SparkSession,
     source: Source,
-    endpoints: Mapping[str, str],
+    endpoints: Endpoints | None = None,
     token: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     payroll_months: Sequence[date] | None = None,
     incident_days: int | None = INCIDENT_WINDOW_DAYS,
     policy: RetryPolicy = RetryPolicy(pause=0.5),
-    transport: Transport = http_get,
+    transport: Transport | None = None,
 ) -> DataFrame:
-    """Fetch the feeds in `endpoints` (name to URL) for the nightly run; return each extract's outcome.
+    """Fetch the feeds in `endpoints`, or else replay `source_pages`, into the raw tables of the nightly run.
+
+    What arrives whole becomes that feed's raw data, of employees only the latest snapshot, and is landed
+    as a batch that stays pending until it is loaded. Other feeds, and one whose fetch fails, keep what
+    they had, but a failed payroll month gets a row with the `fetch_error`. Every failure is noted with
+    its cause, see `extracted_batches`, and fails that feed's step of the night until it is fetched
+    again. A live source is asked for the payroll of the month before the run date unless months are given.
 
-    What arrives whole becomes that feed's raw data, and is landed as a batch that stays pending until
-    it is loaded. Other feeds, and one whose fetch fails, keep what they had. A failure is noted with
-    its cause and fails that feed's step of the night, until it is fetched again. Payroll is fetched
-    for the month before the run date unless months are given.
+    Returns each raw row with its batch, its own and its owner's id, its main amount (wage, days or
+    gross pay) and its number of jobs or lines.
     """
-    api = LiveSource(endpoints, token, policy, transport, payroll_months, incident_days)
     with updating(spark, source) as store:
-        fetch = api.fetch_all(store, run_date)
-        land_pages(store, fetch)
-        tallies = {feed: tally for (feed, _), tally in tally_nights(fetch).items()}
-        for feed, tally in tallies.items():
-            number = store.note("last_response_id")
-            store.set_note(f"fetch/{feed}", {"run_date": str(run_date), "error": tally["error"], "number": number})
-
-        arrived = [feed for feed, tally in tallies.items() if tally["complete"]]
-        others = store.read_or_empty(API_PAGES).where(~F.col("feed").isin(arrived))
-        store.replace(API_PAGES, others.unionByName(landed_pages(store, arrived, run_date)))
-        for table, feeds in _UNPACKED:
-            if not set(feeds).isdisjoint(arrived):
-                pages = landed_pages(store, feeds, run_date)
-                rows = unpack_pages(pages, table)
-                if table is PAYROLL_FEED:
-                    rows = rows.unionByName(_failure_markers(fetch, pages))
-                land_anew(store, table, store.replace(table, rows).rows, run_date)
-            elif not store.has(table):
-                store.create(table)
-    return fetch.outcomes
+        if endpoints is None:
+            api = recorded_feeds(store)
+        else:
+            api = LiveSource(endpoints, token, policy, transport, payroll_months, incident_days)
+        fetch_raw_tables(store, api, run_date)
+        return _raw_outline(store)

@@ -20,13 +20,15 @@ from crewledger.clock import DEFAULT_RUN_DATE, month_series
 from crewledger.functions.totals import total
 from crewledger.loads import peru
 from crewledger.loads.areas import load_areas
+from crewledger.loads.employees import load_employees
 from crewledger.loads.payroll import FIRST_MONTH, replace_months
 from crewledger.loads.recruitment import SELECTION_PROCESSES, load_recruitment
 from crewledger.loads.vacations import load_vacations
 from crewledger.plans.catch_up import BATCH_LOADS
 from crewledger.plans.extraction import EMPLOYEES_FEED, PAYROLL_CHILE_FEED, unpack_pages
 from crewledger.session import Saved, in_parallel, materialize, small_frame
-from crewledger.sources.fetch import INCIDENT_FEEDS, Api, land_pages, landed_pages, open_api, tally_nights
+from crewledger.sources.feed_source import INCIDENT_FEEDS
+from crewledger.sources.fetch import Api, land_pages, landed_pages, open_api, tally_landed
 from crewledger.sources.pages import open_pages
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse, updating
 from crewledger.table import Table
@@ -37,12 +39,18 @@ LOADED, EMPTY, FAILED = "loaded", "empty", "failed"
 
 _STEPS = "feed string, batch_date date, outcome string, records long, inserted long, updated long, table_rows long"
 
+_Load = Callable[[Warehouse, DataFrame, date], Mapping]
+
 
 class _Target(NamedTuple):
-    """The table that a feed fills, and the load that takes its landed pages and gives its figures."""
+    """The table that a feed fills, and the load that takes its landed pages and gives its figures.
+
+    `load_some` stands in for a load that would mistake the pages for all there is, while an extract is missing.
+    """
 
     table: Table
-    load: Callable[[Warehouse, DataFrame, date], Mapping]
+    load: _Load
+    load_some: _Load | None = None
 
 
 def _from_pages(table: Table, load: Callable[[Warehouse, DataFrame, date], Saved]) -> _Target:
@@ -54,11 +62,17 @@ def _from_raw(table: Table, raw: Table) -> _Target:
     return _Target(table, lambda store, pages, night: load(store, materialize(unpack_pages(pages, raw)).rows, night))
 
 
+def _load_some_employees(store: Warehouse, pages: DataFrame, night: date) -> Mapping:
+    """Nobody counts as absent from a snapshot that lacks an account."""
+    load_employees(store, materialize(unpack_pages(pages, schemas.EMPLOYEE_FEED)).rows, night)
+    return store.note("sync_employees")
+
+
 # Within a chain each feed needs those before it. Chains run side by side.
 _CHAINS = (
     {
         "areas": _from_pages(schemas.AREAS, load_areas),
-        EMPLOYEES_FEED: _from_raw(schemas.EMPLOYEES, schemas.EMPLOYEE_FEED),
+        EMPLOYEES_FEED: _from_raw(schemas.EMPLOYEES, schemas.EMPLOYEE_FEED)._replace(load_some=_load_some_employees),
         **dict.fromkeys(INCIDENT_FEEDS, _from_raw(schemas.INCIDENTS, schemas.INCIDENT_FEED)),
     },
     {"vacations": _from_pages(schemas.VACATIONS, load_vacations)},
@@ -87,7 +101,7 @@ def _note_step(store: Warehouse, feed: str, night: date | str, **changes: object
 
 
 def _fetch_and_land(store: Warehouse, api: Api, token: str | None, feeds: Sequence[str], run_date: date) -> None:
-    """Fetch the steps that are new or have failed. If one now brings more, the nights after it load again too."""
+    """Fetch the steps that are new or have failed. If its landed pages change, a step and those after it load."""
     source, known = open_api(store, api, token), {feed: feed_steps(store, feed) for feed in feeds}
     due = [
         (feed, night)
@@ -99,9 +113,9 @@ def _fetch_and_land(store: Warehouse, api: Api, token: str | None, feeds: Sequen
     with store.update() as draft:
         fetch = source.fetch_nights(draft, due)
         land_pages(draft, fetch)
-        for (feed, night), tally in tally_nights(fetch).items():
+        for (feed, night), tally in tally_landed(draft, fetch, due).items():
             _note_step(draft, feed, night, **tally)
-            if tally["complete"] > known[feed].get(str(night), {}).get("complete", -1):
+            if tally["digest"] != known[feed].get(str(night), {}).get("digest", "none yet"):
                 for later in feed_steps(draft, feed):
                     if later >= str(night):
                         _note_step(draft, feed, later, pending=True)
@@ -113,7 +127,8 @@ def _load_step(store: Warehouse, feed: str, target: _Target, night: date) -> Non
         if not draft.has(target.table):
             draft.create(target.table)
         if step["records"]:
-            figures = target.load(draft, landed_pages(draft, [feed], night), night)
+            load = target.load_some if step["error"] and target.load_some else target.load
+            figures = load(draft, landed_pages(draft, [feed], night), night)
         else:
             figures = {"inserted": 0, "updated": 0, "rows": draft.read(target.table).count()}
         # What an earlier load of this step inserted, this one finds to update.
@@ -158,9 +173,9 @@ def fetch_land_and_load(
 ) -> DataFrame:
     """Take those of `feeds` that the source has to their tables, night by night; return every step so far.
 
-    A step is `failed` if any of its extracts broke off, though its complete ones load; running again
-    fetches it again. It shows its landed `records`, the keys `inserted` and `updated`, and the table's
-    size afterwards. The note `nights` has each night's outcome and the causes. A load that raises
+    A step is `failed` until each of its extracts has come whole, though those that have do load; running
+    again fetches it again. It shows its landed `records`, the keys `inserted` and `updated`, and the
+    table's size afterwards. The note `nights` has each night's outcome and the causes. A load that raises
     stays pending and holds back only what must follow it.
     """
     if unknown := set(feeds) - set(FEEDS):

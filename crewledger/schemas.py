@@ -6,6 +6,8 @@ single job writes are declared beside that job.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from crewledger.table import RANGE_ROWS, Field, Table, fields, name_and_day
 
 AUDIT_COLUMNS = ("created_at", "updated_at")
@@ -205,6 +207,7 @@ SETTLEMENTS = Table(
         Field("employee_id", "bigint", required=True),
         Field("rut", limit=20),
         *PAYSLIP_HEADER_FIELDS,
+        Field("record_no", "bigint"),
     ],
     key=["id"],
     filed_by="coalesce(string(load_period), concat('inherited-', trunc(pay_period, 'month')))",
@@ -283,6 +286,7 @@ RAW_PAYSLIP_FIELDS = [
     ),
 ]
 
+# `raw_payload` is the record as it was sent, with the keys that have no column, where the fetch has kept it.
 PAYROLL_FEED = Table(
     "payroll_feed",
     [
@@ -292,6 +296,7 @@ PAYROLL_FEED = Table(
         *fields("bigint", "liquidacion_id", "employee_id"),
         Field("rut"),
         *RAW_PAYSLIP_FIELDS,
+        Field("raw_payload"),
     ],
 )
 
@@ -309,3 +314,6 @@ API_PAGES = Table(
         Field("body"),
     ],
 )
+
+# Saved responses of the feeds behind the employee, incident and payroll raw tables.
+SOURCE_PAGES = replace(API_PAGES, name="source_pages")

@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The nightly run has several hundred distinct stages, far more than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A record that repeats a key is read by its last value, as a variant too.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams drop nothing for being late, so their state grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,23 +6,25 @@ on which the package is not installed.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import json
 import re
 import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator
-from http.client import HTTPException
+from collections.abc import Callable, Iterator, Mapping
+from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
 from typing import NamedTuple
 from urllib.parse import parse_qsl, urlencode
 
 # Payroll is read by page number and ends at the first page that is not full. Other feeds link each
 # page to the next.
-NUMBERED_FEEDS = ("payroll_chile", "payroll_peru")
+NUMBERED_FEEDS = ("payroll", "payroll_peru")
 PAGE_SIZE = 100
 TOKEN_HEADER = "auth_token"
 
+_MIN_RANGE_PAGES = 4
+
 
 class Request(NamedTuple):
     """One request for a page."""
@@ -33,10 +35,15 @@ class Request(NamedTuple):
 
 
 class Reply(NamedTuple):
-    """What came back. Both fields are None after a timeout or a broken connection."""
+    """What came back. All fields are None after a timeout or a broken connection."""
 
     http_status: int | None = None
     body: str | None = None
+    headers: Mapping[str, str] | None = None
+
+    def header(self, name: str) -> str | None:
+        """The value of a header, whose name is given in lower case."""
+        return next((value for key, value in (self.headers or {}).items() if key.lower() == name), None)
 
 
 Transport = Callable[[Request], Reply]
@@ -45,75 +52,66 @@ Transport = Callable[[Request], Reply]
 class RetryPolicy(NamedTuple):
     """A page gets `tries` attempts, and failed attempt n is followed by `backoff ** n` seconds of rest.
 
-    `pause` is the rest between pages, to stay under the source's rate limit.
+    If the source asks for a longer rest with `Retry-After`, it gets that, up to `max_rest`. `pause`
+    is the rest between pages, to stay under the source's rate limit.
     """
 
     tries: int = 5
     backoff: float = 1.5
     pause: float = 0.0
+    max_rest: float = 300.0
+
+    def rest(self, attempt: int, reply: Reply) -> float:
+        """The seconds to wait after a failed attempt."""
+        return max(self.backoff**attempt, min(_asked_rest(reply), self.max_rest))
 
 
 class Attempt(NamedTuple):
-    """A request that was made, and its reply."""
+    """A request that was made, and its reply.
+
+    `off_course` marks a page after which the extract does not go on as its ranges were planned.
+    """
 
     page: int
     url: str
     http_status: int | None
     body: str | None
+    fetched_at: datetime
+    off_course: bool = False
 
 
-def http_get(request: Request, timeout: float = 30) -> Reply:
-    """The transport for a live source. It follows web links only, never one to a local file."""
-    if not request.url.startswith(("https://", "http://")):
-        return Reply()
-    try:
-        call = urllib.request.Request(request.url)
-        if request.token:
-            call.add_unredirected_header(TOKEN_HEADER, request.token)
-        with urllib.request.urlopen(call, timeout=timeout) as response:
-            return Reply(response.status, response.read().decode(errors="replace"))
-    except urllib.error.HTTPError as refusal:
-        return Reply(refusal.code)
-    except (OSError, ValueError, HTTPException):
-        return Reply()
+class PageRange(NamedTuple):
+    """The pages from `first`, which is at `url`, through `last`, or without a `last` to the extract's end.
+
+    `seen` has the marks of earlier pages, by which a loop is noticed.
+    """
+
+    first: int
+    url: str
+    last: int | None = None
+    seen: tuple[str, ...] = ()
 
 
 def with_query(url: str, **values: object) -> str:
     """The URL with some query parameters set."""
-    address, _, query = url.partition("?")
-    query = urlencode({**dict(parse_qsl(query, keep_blank_values=True)), **values})
+    address, query = _split(url)
+    query = urlencode(query | values)
     return f"{address}?{query}" if query else address
 
 
-def walk_extract(
-    transport: Transport, feed: str, first_url: str, token: str | None, policy: RetryPolicy
-) -> Iterator[Attempt]:
-    """Request pages from `first_url` on, until one is the last or has used up its tries.
+def origin(url: str) -> str:
+    """The scheme, host and port."""
+    return re.match(r"(?:[^/?#]*//)?[^/?#]*", url).group()
 
-    The walk also stops, short of a last page, where a link or a numbered page comes round again.
-    """
-    url, seen = first_url, {hash(first_url)}
-    for page in itertools.count(1):
-        # The source supplies the links, so the token goes only to the host that the caller named.
-        request = Request(page, url, token if _origin(url) == _origin(first_url) else None)
-        for attempt in range(1, policy.tries + 1):
-            reply = transport(request)
-            yield Attempt(page, url, *reply)
-            envelope = _read_envelope(reply)
-            if envelope is not None:
-                break
-            if attempt == policy.tries:
-                return
-            time.sleep(policy.backoff**attempt)
-        url = _next_url(feed, request, envelope)
-        mark = hash(reply.body if feed in NUMBERED_FEEDS else url)
-        if url is None or mark in seen:
-            return
-        seen.add(mark)
-        time.sleep(policy.pause)
+
+def mark(text: str) -> str:
+    """A short fingerprint that is the same in every process."""
+    return hashlib.blake2b(text.encode(errors="replace"), digest_size=10).hexdigest()
 
 
-def _read_envelope(reply: Reply) -> dict | None:
+def read_envelope(reply: Reply) -> dict | None:
+    """The JSON of a good reply: one with status 200 and an object that has a list `data`."""
+
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
@@ -126,15 +124,111 @@ def _read_envelope(reply: Reply) -> dict | None:
     return envelope if isinstance(envelope, dict) and isinstance(envelope.get("data"), list) else None
 
 
+def paced(transport: Transport, policy: RetryPolicy) -> Transport:
+    """The transport, resting before every request but those for an extract's first page."""
+
+    def send(request: Request) -> Reply:
+        if request.page > 1:
+            time.sleep(policy.pause)
+        return transport(request)
+
+    return send
+
+
+def open_extract(
+    transport: Transport, feed: str, first_url: str, token: str | None, policy: RetryPolicy, max_ranges: int
+) -> tuple[list[Attempt], list[PageRange]]:
+    """Request an extract's first page, and cut the pages after it into ranges that can be fetched side by side.
+
+    That takes a `total_pages` and a link that differs from `first_url` only in the page number.
+    Otherwise there is one range, which follows the links. The last range is open, as a feed may grow.
+    """
+    request = Request(1, first_url, token)
+    attempts, envelope = _ask(transport, request, policy)
+    link = envelope and _next_url(feed, request, envelope)
+    if not link or link == first_url:
+        return attempts, []
+    seen, total = (mark(attempts[-1].body),), str(_pagination(envelope).get("total_pages"))
+    is_numbered = _split(with_query(link, page_size="")) == _split(with_query(first_url, page=2, page_size=""))
+    n_pages = int(total) - 1 if is_numbered and re.fullmatch("[0-9]{1,9}", total) else 0
+    n_ranges = min(max_ranges, n_pages // _MIN_RANGE_PAGES)
+    if n_ranges < 2:
+        return attempts, [PageRange(2, link, seen=seen)]
+    firsts = [2 + n_pages * nth // n_ranges for nth in range(n_ranges)]
+    lasts = [*(first - 1 for first in firsts[1:]), None]
+    return attempts, [PageRange(first, with_query(link, page=first), last, seen) for first, last in zip(firsts, lasts)]
+
+
+def walk_extract(
+    transport: Transport,
+    feed: str,
+    first_url: str,
+    token: str | None,
+    policy: RetryPolicy,
+    pages: PageRange | None = None,
+) -> Iterator[Attempt]:
+    """Request some `pages`, by default all, until one is the extract's last or has used up its tries.
+
+    The walk also stops, short of a last page, where a link or a numbered page comes round again. If a
+    link within a range leads anywhere but to the next number, the links are followed to their end.
+    """
+    pages = pages or PageRange(1, first_url)
+    url, last, seen = pages.url, pages.last, {mark(first_url), mark(pages.url), *pages.seen}
+    for page in itertools.count(pages.first):
+        # The source supplies the links, so the token goes only to the host that the caller named.
+        request = Request(page, url, token if origin(url) == origin(first_url) else None)
+        (*failed, final), envelope = _ask(transport, request, policy)
+        url = envelope and _next_url(feed, request, envelope)
+        if not url:
+            yield from (*failed, final)
+            return
+        fingerprint = mark(final.body if feed in NUMBERED_FEEDS else url)
+        strays = last is not None and _split(url) != _split(with_query(pages.url, page=page + 1))
+        yield from (*failed, final._replace(off_course=strays or fingerprint in seen))
+        last = None if strays else last
+        if fingerprint in seen or page == last:
+            return
+        seen.add(fingerprint)
+
+
+def _ask(transport: Transport, request: Request, policy: RetryPolicy) -> tuple[list[Attempt], dict | None]:
+    attempts, envelope = [], None
+    while envelope is None and len(attempts) < policy.tries:
+        reply = transport(request)
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        attempts.append(Attempt(request.page, request.url, reply.http_status, reply.body, now))
+        envelope = read_envelope(reply)
+        if envelope is None and len(attempts) < policy.tries:
+            time.sleep(policy.rest(len(attempts), reply))
+    return attempts, envelope
+
+
+def _asked_rest(reply: Reply) -> float:
+    """`Retry-After` is a number of seconds, or a time by the source's own clock."""
+    asked = (reply.header("retry-after") or "").strip()
+    if re.fullmatch("[0-9]+", asked):
+        return float(asked)
+    try:
+        now = parsedate_to_datetime(sent) if (sent := reply.header("date")) else datetime.now(timezone.utc)
+        return (parsedate_to_datetime(asked) - now).total_seconds()
+    except (TypeError, ValueError):
+        return 0.0
+
+
+def _split(url: str) -> tuple[str, dict]:
+    address, _, query = url.partition("?")
+    return address, dict(parse_qsl(query, keep_blank_values=True))
+
+
+def _pagination(envelope: dict) -> dict:
+    pagination = envelope.get("pagination")
+    return pagination if isinstance(pagination, dict) else {}
+
+
 def _next_url(feed: str, request: Request, envelope: dict) -> str | None:
     if feed in NUMBERED_FEEDS:
         return with_query(request.url, page=request.page + 1) if len(envelope["data"]) >= PAGE_SIZE else None
-    pagination = envelope.get("pagination")
-    link = pagination.get("next") if isinstance(pagination, dict) else None
+    link = _pagination(envelope).get("next")
     if link is None or link == "":
         return None
-    return _origin(request.url) + link if str(link).startswith("/") else str(link)
-
-
-def _origin(url: str) -> str:
-    return re.match(r"(?:[^/?#]*//)?[^/?#]*", url).group()
+    return origin(request.url) + link if str(link).startswith("/") else str(link)

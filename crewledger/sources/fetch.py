@@ -6,46 +6,50 @@ aggregates tell from those what each extract came to. Only live requests run in
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+import logging
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime, timedelta, timezone
-from itertools import batched
+from datetime import date
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from crewledger.clock import DEFAULT_RUN_DATE, INCIDENT_WINDOW_DAYS, VACATION_WINDOW_DAYS, previous_month
+from crewledger.clock import DEFAULT_RUN_DATE, INCIDENT_WINDOW_DAYS
 from crewledger.functions.totals import total
-from crewledger.operators.keyed import lookup
-from crewledger.schemas import API_PAGES, EXTRACT_FIELDS
-from crewledger.session import materialize, small_frame
-from crewledger.sources import client
-from crewledger.sources.client import NUMBERED_FEEDS, PAGE_SIZE, RetryPolicy, Transport, walk_extract, with_query
+from crewledger.operators.keyed import lookup, union_all
+from crewledger.schemas import API_PAGES
+from crewledger.session import materialize
+from crewledger.sources import files
+from crewledger.sources.client import RetryPolicy, Transport
+from crewledger.sources.feed_source import register_feeds
 from crewledger.sources.pages import EXTRACT, judge_extracts, outline_responses
 from crewledger.sources.request_log import log_failures
+from crewledger.sources.transports import open_folder
 from crewledger.sources.warehouse import Source, Warehouse, updating
 from crewledger.table import Field, Table, name_and_day
 
-cloudpickle.register_pickle_by_value(client)
+log = logging.getLogger(__name__)
 
 COMPLETE, FAILED = "complete", "failed"
-INCIDENT_FEEDS = ("licences", "absences", "permissions")
 
-FETCHED_PAGES = replace(API_PAGES, name="fetched_pages", filed_by=name_and_day("feed", "batch_date"))
+FETCHED_PAGES = Table(
+    "fetched_pages", [*API_PAGES.fields, Field("records", "int")], filed_by=name_and_day("feed", "batch_date")
+)
 
-_ROWS_IN_MEMORY = 256
+_LOOP = "looping_link"
+
+# Each feed's URL, or one URL for each of its source accounts.
+Endpoints = Mapping[str, str | Sequence[str]]
 
 # A feed and the date on which it is fetched.
 FeedNight = tuple[str, date]
 
 
 class Fetch(NamedTuple):
-    """What each extract came to, and the accepted pages of the complete ones.
+    """What each extract came to, and the accepted pages of the complete ones with their `records` counted.
 
     `outcomes` has the `outcome`, the numbers of `requests`, accepted `pages` and `records`, and the
     `error` of a failed extract.
@@ -85,9 +89,9 @@ def _settle(responses: DataFrame, outline: DataFrame, tries: int, unanswered: tu
         total("records", is_accepted & is_complete).alias("records"),
         F.when(~is_complete, error).alias("error"),
     )
-    accepted = judged.where(is_accepted & is_complete).select(F.col("good_id").alias("response_id"))
+    accepted = judged.where(is_accepted & is_complete).selectExpr("good_id as response_id", "records")
     outcomes = materialize(outcomes.drop("complete", "first_missing_page")).rows
-    return Fetch(outcomes, responses.join(accepted, "response_id", "left_semi"))
+    return Fetch(outcomes, responses.join(accepted, "response_id"))
 
 
 @dataclass(frozen=True)
@@ -126,17 +130,19 @@ class Recording:
 
 @dataclass(frozen=True)
 class LiveSource:
-    """The real source: the URL of each feed, with at most `connections` requests in flight.
+    """The real source, read through `feed_source` with at most `connections` requests in flight.
+
+    Payroll is fetched for `payroll_months`, by default the month before the run date, and incidents for
+    the last `incident_days`, or all if that is None.
 
-    Each page tells whether another follows, so an extract's requests are serial. Pages leave the task
-    in small batches as they arrive. Payroll is fetched for `payroll_months`, by default the month
-    before the run date, and incidents for the last `incident_days`, or all if that is None.
+    Good pages are kept under `<output>/_cursors`. A lost task, a restart, and a rerun on the same day
+    after an extract has failed all go on from there. Once a feed has arrived, the next fetch starts afresh.
     """
 
-    endpoints: Mapping[str, str]
+    endpoints: Endpoints
     token: str | None = field(default=None, repr=False)
     policy: RetryPolicy = RetryPolicy(pause=0.5)
-    transport: Transport = client.http_get
+    transport: Transport | None = None
     payroll_months: Sequence[date] | None = None
     incident_days: int | None = INCIDENT_WINDOW_DAYS
     connections: int = 8
@@ -151,62 +157,65 @@ class LiveSource:
 
     def fetch_nights(self, store: Warehouse, nights: Sequence[FeedNight]) -> Fetch:
         """Fetch some feeds, and log the tries that fail."""
-        # A month's extract is numbered after it, so that a second fetch replaces the first.
-        starts = [
-            (month.year * 100 + month.month if month else 1, feed, night, month, url)
-            for feed, night in nights
-            for month, url in self._first_urls(feed, night).items()
-        ]
-        planned = small_frame(store.spark, Table("extracts", [*EXTRACT_FIELDS, Field("url")]).ddl, starts)
         last_id = store.note("last_response_id", 0)
-        numbered = self._request(planned).withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1))
-        responses, made = materialize(numbered, last_id=F.max("response_id"))
+        numbered = self.requests(store, nights).withColumn("response_id", F.monotonically_increasing_id() + last_id + 1)
+        responses, made = materialize(numbered, last_id=F.max("response_id"), off_course=F.count_if("off_course"))
         store.set_note("last_response_id", made["last_id"] or last_id)
+        responses = API_PAGES.shape(_as_linked(responses) if made["off_course"] else responses)
         outline, found = materialize(outline_responses(responses), failures=F.count("cause"))
         if found["failures"]:
             log_failures(store, outline)
-        return _settle(responses, outline, self.policy.tries, ("looping_link", 0))
+        fetch = _settle(responses, outline, self.policy.tries, (_LOOP, 0))
+
+        # Going on from the pages of a loop would only lead into it again.
+        unfinished = fetch.outcomes.where(~F.col("error").startswith(_LOOP)).agg(F.collect_set("feed")).first()[0]
+        for feed in {feed for feed, _ in nights} - set(unfinished):
+            store.set_note(f"cursor/{feed}", store.note(f"cursor/{feed}", 0) + 1)
+        return fetch
 
     def fetch_months(self, store: Warehouse, feed: str, months: Sequence[date], run_date: date) -> Fetch:
         """Fetch some months of a payroll feed."""
         return replace(self, payroll_months=months).fetch_nights(store, [(feed, run_date)])
 
-    def _first_urls(self, feed: str, night: date) -> dict[date | None, str]:
-        """The URL at which each of a feed's extracts starts, by `load_period`."""
-        url, query = self.endpoints[feed], {}
-        if feed in NUMBERED_FEEDS:
-            return {
-                month.replace(day=1): with_query(url, date=f"01-{month:%m-%Y}", page_size=PAGE_SIZE, page=1)
-                for month in ([previous_month(night)] if self.payroll_months is None else self.payroll_months)
+    def requests(self, store: Warehouse, nights: Sequence[FeedNight]) -> DataFrame:
+        """One row per request. An action on the result asks the source for whatever the cursors lack."""
+        name = f"paged_feeds_{uuid.uuid4().hex}"
+        register_feeds(store.spark, name, self.token, self.transport)
+
+        def read(night: date) -> DataFrame:
+            feeds = [feed for feed, day in nights if day == night]
+            options = {
+                "endpoints": {feed: self.endpoints[feed] for feed in feeds},
+                "incident_days": self.incident_days,
+                "payroll_months": self.payroll_months and list(map(str, self.payroll_months)),
+                "connections": self.connections,
+                "policy": self.policy._asdict(),
+                "cursors": _cursor_folders(store, feeds, night),
             }
-        if feed in INCIDENT_FEEDS and self.incident_days is not None:
-            query = {"from": night - timedelta(days=self.incident_days), "to": night}
-        elif feed == "vacations":
-            query = {"end_after": night - timedelta(days=VACATION_WINDOW_DAYS), "page_size": PAGE_SIZE}
-        elif feed.startswith("areas"):
-            query = {"status": "both"}
-        return {None: with_query(url, **query)}
-
-    def _request(self, planned: DataFrame) -> DataFrame:
-        """One row per request. Every action on the result asks the source again, so save it first."""
-        schema = StructType.fromDDL(API_PAGES.ddl)
-        arrow_schema, transport, token, policy = to_arrow_schema(schema), self.transport, self.token, self.policy
-
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            responses = (
-                {**extract, **attempt._asdict(), "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
-                for batch in batches
-                for extract in batch.to_pylist()
-                for attempt in walk_extract(transport, extract["feed"], extract["url"], token, policy)
-            )
-            for some in batched(responses, _ROWS_IN_MEMORY):
-                yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
-
-        return planned.repartition(self.connections).mapInArrow(task, schema)
+            reader = store.spark.read.format(name).options(**{key: json.dumps(value) for key, value in options.items()})
+            return reader.load(run_date=str(night))
+
+        return union_all(map(read, sorted({night for _, night in nights}))).coalesce(self.connections)
+
+
+def _cursor_folders(store: Warehouse, feeds: Sequence[str], night: date) -> dict[str, str]:
+    home = files.uri(store.spark, f"{store.output}/_cursors/{night}")
+    try:
+        open_folder(home)
+    except (OSError, ValueError, NotImplementedError) as error:
+        log.warning("Python cannot reach %s, so a task that is lost asks for its pages again: %s", home, error)
+        return {}
+    return {feed: f"{home}/{feed}-{store.note(f'cursor/{feed}', 0)}" for feed in feeds}
+
+
+def _as_linked(responses: DataFrame) -> DataFrame:
+    """Leave out the ranges after one that went off course: the links do not lead to their pages."""
+    turns = responses.where("off_course").groupBy(*EXTRACT).agg(F.min("first_page").alias("turned"))
+    return lookup(responses, turns, EXTRACT, nulls_match=True).where("turned is null or first_page <= turned")
 
 
 # How a job is told where to fetch: a source, the URL of each feed, or None for the saved `api_pages`.
-Api = LiveSource | Recording | Mapping[str, str] | None
+Api = LiveSource | Recording | Endpoints | None
 
 
 def open_api(store: Warehouse, api: Api, token: str | None) -> LiveSource | Recording:
@@ -225,18 +234,24 @@ def land_pages(store: Warehouse, fetch: Fetch) -> None:
     store.replace_parts(FETCHED_PAGES, others.unionByName(fetch.pages))
 
 
-def landed_pages(store: Warehouse, feeds: Sequence[str], night: date) -> DataFrame:
-    """The pages that some feeds landed on one date."""
-    return store.read_parts(FETCHED_PAGES, [f"{feed}-{night}" for feed in feeds])
+def landed_pages(store: Warehouse, feeds: Sequence[str], *nights: date) -> DataFrame:
+    """The pages that some feeds landed on some dates."""
+    return store.read_parts(FETCHED_PAGES, [f"{feed}-{night}" for feed in feeds for night in nights])
 
 
-def tally_nights(fetch: Fetch) -> dict[FeedNight, dict]:
-    """Per feed and date: how many extracts are `complete`, their `records`, and the `error` of a failed one."""
-    tallies = fetch.outcomes.groupBy("feed", "batch_date").agg(
-        F.count_if(F.col("outcome") == COMPLETE), total("records"), F.min("error")
+def tally_landed(store: Warehouse, fetch: Fetch, nights: Sequence[FeedNight]) -> dict[FeedNight, dict]:
+    """Per feed and date, after a fetch: the `records` of all that is landed, and a `digest` of those pages.
+
+    `error` is that of an extract that has failed now and has not been landed earlier either.
+    """
+    landed = store.read_parts(FETCHED_PAGES, [f"{feed}-{night}" for feed, night in nights])
+    extracts = landed.groupBy(*EXTRACT).agg(
+        total("records").alias("records"), F.bit_xor(F.xxhash64(*EXTRACT, "page", "body")).alias("digest")
     )
-    names = "complete", "records", "error"
-    return {(feed, night): dict(zip(names, rest)) for feed, night, *rest in tallies.collect()}
+    missing = lookup(fetch.outcomes.select(*EXTRACT, "error"), extracts, EXTRACT, "anti", nulls_match=True)
+    figures = {"records": total("records"), "digest": F.bit_xor("digest"), "error": F.min("error")}
+    tallies = union_all([extracts, missing]).groupBy("feed", "batch_date").agg(*figures.values())
+    return {(feed, night): dict(zip(figures, rest)) for feed, night, *rest in tallies.collect()}
 
 
 def fetch_feeds_with_retry(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme and host that Spark assumes for it."""
+    system, location = _locate(spark, path)
+    return re.sub("^file:/+", "file:///", system.makeQualified(location).toUri().toASCIIString())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries."""
     system, location = _locate(spark, folder)

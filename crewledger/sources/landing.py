@@ -6,7 +6,7 @@ the record of what the source said.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -55,10 +55,11 @@ def land(store: Warehouse, feed: Table, rows: DataFrame, run_date: date) -> None
     store.replace_parts(landed(feed), _dated(rows, run_date).where(~F.col("batch_date").isin(known)))
 
 
-def land_anew(store: Warehouse, feed: Table, rows: DataFrame, run_date: date) -> None:
-    """Make `rows` the pending batch of `run_date`, even if one of that date has been loaded."""
-    store.replace_parts(landed(feed), _dated(rows, run_date), [str(run_date)])
-    _note_batch(store, feed, str(run_date), {})
+def land_anew(store: Warehouse, feed: Table, rows: DataFrame, nights: Sequence[date]) -> None:
+    """Make `rows` the pending batches of some nights, even if batches of those dates have been loaded."""
+    store.replace_parts(landed(feed), _dated(rows, nights[-1]), map(str, nights))
+    for night in nights:
+        _note_batch(store, feed, str(night), {})
 
 
 def batch_records(store: Warehouse, feed: Table) -> dict[str, dict]:

@@ -184,10 +184,10 @@ def with_fields(records: DataFrame, schema: str) -> DataFrame:
 def _element_by_element(field: StructField) -> Column:
     """Spark gives up a whole list over one element that is no object. This reads the others."""
     texts = F.from_json(quote_numbers("raw"), f"`{field.name}` array<string>")[field.name]
-    return F.transform(texts, lambda text: F.from_json(text, field.dataType.elementType))
+    return F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, field.dataType.elementType)))
 
 
-def _raw_records(pages: DataFrame, *columns: Column | str) -> DataFrame:
+def raw_records(pages: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of each page, once for each `pos` and `raw` text in its `data`."""
     # From a plain explode Spark infers a filter on `data`, and copies the parse of the body into it several times.
     return pages.select(*columns, F.posexplode_outer("data").alias("pos", "raw")).where("pos is not null")
@@ -196,7 +196,7 @@ def _raw_records(pages: DataFrame, *columns: Column | str) -> DataFrame:
 def parse_records(pages: DataFrame, schema: str) -> DataFrame:
     """One row per record: its place in `PAGE_ORDER`, its `load_period`, its `raw` JSON and its fields."""
     place = ["batch_date", "extract_id", "load_period", "page", F.col("response_id").alias("seq")]
-    return with_fields(_raw_records(pages, *place), schema)
+    return with_fields(raw_records(pages, *place), schema)
 
 
 def text_schema(names: Iterable[str]) -> str:
@@ -225,7 +225,7 @@ def _numbered_records(spark: SparkSession, source: Source, wanted: Column) -> Da
     with updating(spark, source) as store:
         register = register_extracts(store, store.read(API_PAGES).where(wanted))
     pages = _with_data(_records_before(_counted_pages(register)), register.responses)
-    records = with_fields(_raw_records(pages, "*"), "id string")
+    records = with_fields(raw_records(pages, "*"), "id string")
     return records.select(
         "response_id",
         "pos",

@@ -152,6 +152,29 @@ def test_a_failed_fetch_is_repeated_and_a_failed_load_is_not_fetched_again(spark
     assert (store.note("nights")[str(TODAY)]["outcome"], store.read(schemas.DEAD_LETTERS).count()) == ("loaded", 1)
 
 
+def test_an_extract_that_completes_only_on_the_rerun_is_loaded(spark, warehouse):
+    def run(*accounts):
+        saved = [
+            response(number, "areas", [sent], extract_id=number, http_status=200 if sent else 503)
+            for number, sent in enumerate(accounts)
+        ]
+        store = warehouse(api_pages=saved)
+        (step,) = values(ingestion.fetch_land_and_load(spark, store).drop("feed", "batch_date"))
+        return step, values(store.read(schemas.AREAS), "id", "name")
+
+    assert run({"id": 1, "name": "a"}, None) == (("failed", 1, 1, 0, 1), [(1, "a")])
+    assert run({"id": 1, "name": "b"}, None) == (("failed", 1, 1, 0, 1), [(1, "b")])
+    assert run(None, {"id": 2}) == (("loaded", 2, 2, 0, 2), [(1, "b"), (2, None)])
+
+
+def test_nobody_is_absent_from_a_snapshot_that_lacks_an_account(spark, warehouse):
+    staff = [employee(n, account_number=f"A{n}") for n in range(1, 6)]
+    saved = [response(1, "employees", staff[:4]), response(2, "employees", [], extract_id=2, http_status=503)]
+    store = warehouse(employees=staff, api_pages=saved)
+    assert values(ingestion.fetch_land_and_load(spark, store), "outcome", "updated") == [("failed", 4)]
+    assert values(store.read(schemas.EMPLOYEES), "status") == ["activo"] * 5
+
+
 def test_a_failed_extract_fails_its_nightly_step_until_it_is_fetched_again(spark, tmp_path):
     def night():
         return nightly.run_steps(store, nightly.nightly_steps(TODAY)[:5], TODAY)
@@ -167,7 +190,8 @@ def test_a_failed_extract_fails_its_nightly_step_until_it_is_fetched_again(spark
             extract_feeds(spark, store, urls("recruitment"), transport=serving(recruitment=[]))
         assert [record["outcome"] for record in night().values()] == ["skipped"] * 4 + ["done"]
         assert store.read(schemas.EMPLOYEES).count() == store.read(schemas.EMPLOYEE_FEED).count() == count
-    assert values(store.read(schemas.API_PAGES), "feed") == ["areas", "employees", "recruitment"]
+    assert values(store.read(FETCHED_PAGES), "feed") == ["areas", "employees", "recruitment"]
+    assert values(store.read(schemas.API_PAGES), "feed") == ["areas", "recruitment"]
 
 
 def test_a_failed_batch_holds_back_only_what_follows_it(spark, warehouse, monkeypatch):
@@ -198,7 +222,7 @@ def test_a_failed_batch_holds_back_only_what_follows_it(spark, warehouse, monkey
     assert values(store.read(schemas.INCIDENTS), "id") == [2]
 
 
-@pytest.mark.parametrize("feed", ["payroll_chile", "payroll_peru"])
+@pytest.mark.parametrize("feed", ["payroll", "payroll_peru"])
 def test_a_backfill_asks_for_its_own_months(spark, tmp_path, feed):
     payslips = [{"employee_id": 1, "income_gross": 2.5, "lines_settlement": [{}, {}]}, {"lines_settlement": [{}]}]
     site = {"01-01-2024": Reply(200, body(payslips)), "01-02-2024": Reply(429), "01-03-2024": Reply(200, body([]))}
