@@ -11,7 +11,7 @@ _KIND = """CASE lower(feed)
 
 _ENTERED = trimmed("coalesce(nullif(created_at, ''), nullif(requested_at, ''), approved_at)")
 
-_VERSIONS = f"""
+VERSIONS = f"""
 fed AS (
     SELECT DISTINCT seq, batch_date, id, employee_id,
            coalesce(trunc({number("days_count")}), {day("end_date")} - {day("start_date")} + 1) AS days_count,
@@ -34,19 +34,19 @@ _SUPERSEDES = """r.employee_id = v.employee_id AND r.id <> v.id AND r.seq > v.se
     AND v.start_date <= r.start_date AND v.end_date >= r.end_date"""
 
 SYNC_INCIDENTS_SQL = f"""
-WITH {_VERSIONS},
+WITH {VERSIONS},
 final AS (SELECT * FROM versions QUALIFY seq = max(seq) OVER (PARTITION BY id))
 SELECT * EXCLUDE (seq, batch_date) REPLACE (days_count::INT AS days_count)
 FROM final v WHERE NOT EXISTS (SELECT 1 FROM applied r WHERE {_SUPERSEDES})
 """
 
 CONSOLIDATE_INCIDENTS_SQL = f"""
-WITH {_VERSIONS}
+WITH {VERSIONS}
 SELECT * EXCLUDE (refusal) REPLACE (try_cast(days_count AS INT) AS days_count), coalesce(refusal, 'accepted') AS outcome
 FROM judged
 """
 
-_DELETIONS = f"""{_VERSIONS},
+_DELETIONS = f"""{VERSIONS},
 lives AS (SELECT *, lead(seq) OVER (PARTITION BY id ORDER BY seq) AS replaced_at FROM versions),
 deletions AS (
     SELECT v.id, v.seq, v.employee_id, v.start_date, v.end_date, min(r.seq) AS deleted_at

@@ -1,6 +1,8 @@
 """Streams over the incident feed, whose files arrive in `seq` order.
 
-Every batch rereads the last week, so most records are repeats or corrections of earlier ones.
+Every batch rereads the last week, so most records are repeats or corrections of earlier ones. What
+has been seen is remembered in Spark's state store. A delivery therefore passes on only what is new,
+and opens only the parts of its result that this changes.
 """
 
 from __future__ import annotations
@@ -14,19 +16,25 @@ from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.functions.parsing import as_date
 from crewledger.functions.text import fold_label
 from crewledger.functions.totals import total
+from crewledger.loads.changes import change_kind, find_changes, write_changes
 from crewledger.loads.incidents import has_id, load_incidents
 from crewledger.operators.keyed import earliest, lookup, union_all
 from crewledger.operators.staff import by_employee_id
 from crewledger.schemas import EMPLOYEES, INCIDENT_FEED, INCIDENTS
 from crewledger.session import materialize
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
-from crewledger.streaming.runner import Inbox, drain, first_sightings, read_inbox
-from crewledger.table import Field, Table, fields
+from crewledger.streaming.runner import Inbox, drain, first_of_each, first_sightings, read_inbox
+from crewledger.table import RANGE_ROWS, Field, Table, fields
 
 PENDING = "pending"
 DECISIONS = ("approved", "rejected")
 
-RECEIVED_RECORDS = Table("received_incident_records", [Field("seq", "bigint")])
+INCIDENT_CHANGES = Table(
+    "incident_changes",
+    [Field("batch_date", "date"), Field("id", "bigint"), *fields(INCIDENTS.row_type, "before", "after")],
+    key=["batch_date", "id"],
+    filed_by="batch_date",
+)
 
 FIRST_SEEN_INCIDENTS = Table(
     "first_seen_incidents",
@@ -51,6 +59,7 @@ INCIDENT_DECISIONS = Table(
         Field("decided_on", "date"),
     ],
     key=["id"],
+    range_rows=RANGE_ROWS,
 )
 
 TRAILING_WEEK = Table(
@@ -62,6 +71,7 @@ TRAILING_WEEK = Table(
         *fields("bigint", "incidents", "people"),
     ],
     key=["window_start", "area_id"],
+    filed_by="trunc(window_start, 'quarter')",
 )
 
 
@@ -74,57 +84,117 @@ def stream_incident_sync(
     """
 
     def load(draft: Warehouse, rows: DataFrame) -> None:
-        earlier = draft.read_or_empty(RECEIVED_RECORDS)
-        lowest = draft.append(RECEIVED_RECORDS, rows.select("seq"), lowest=F.min("seq")).measures["lowest"]
-        copies = earlier.where(F.col("seq") >= F.lit(lowest)).distinct()
-        load_incidents(draft, lookup(rows, copies, "seq", "anti"), run_date)
+        load_incidents(draft, materialize(rows).rows, run_date)
 
     store = open_warehouse(spark, source)
-    drain(store, "incident_sync", read_inbox(spark, inbox, INCIDENT_FEED), load)
+    drain(store, "incident_sync", first_sightings(read_inbox(spark, inbox, INCIDENT_FEED)), load)
     return store.read_or_empty(INCIDENTS)
 
 
+def _log_changes(store: Warehouse, changes: DataFrame, batch: date) -> None:
+    """Add net changes to the log. If their batch has come in part before, the two steps become one."""
+    logged = store.parts(INCIDENT_CHANGES)
+    # Replayed by date, the log has to give the table, so a straggler is filed with the newest batch.
+    day = max([str(batch), *logged])
+    if day in logged:
+        earlier = store.read_parts(INCIDENT_CHANGES, [day]).withColumn("step", F.lit(0))
+        steps = union_all([earlier, changes.withColumn("step", F.lit(1))]).groupBy("id")
+        ends = steps.agg(F.min_by("before", "step").alias("before"), F.max_by("after", "step").alias("after"))
+        changes = ends.where(change_kind().isNotNull())
+    dated = changes.withColumn("batch_date", F.lit(day))
+    store.replace_parts(INCIDENT_CHANGES, INCIDENT_CHANGES.shape(dated), [day])
+
+
+def logged_changes(store: Warehouse, since: date = date.min) -> DataFrame:
+    """The changes of the batches from `since` on, each with the row after it or, if deleted, before it.
+
+    A downstream copy applies them by `batch_date`. Earlier batches' files are not opened.
+    """
+    logged = store.read_parts(INCIDENT_CHANGES, [day for day in store.parts(INCIDENT_CHANGES) if day >= str(since)])
+    row = F.coalesce("after", "before")
+    values = [row[name].alias(name) for name in INCIDENTS.columns if name != "id"]
+    return logged.select("batch_date", "id", change_kind().alias("change"), *values)
+
+
+def stream_incident_changes(
+    spark: SparkSession, source: Source, inbox: Inbox | str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Apply each night's batch to `incidents`, and log only what it really changes; return that log.
+
+    An id is `inserted`, `updated` or `deleted` if its row just after the batch differs from that just
+    before. One that is sent again unchanged, or comes and goes within a batch, is neither logged nor
+    written. A batch may come in several deliveries, and a delivery may bring several batches.
+    """
+
+    def load(draft: Warehouse, rows: DataFrame) -> None:
+        records, found = materialize(rows, batches=F.collect_set("batch_date"))
+        for batch in sorted(found["batches"]):
+            changes, counts = load_incidents(draft, records.where(F.col("batch_date") == batch), run_date)
+            if counts["changed"]:
+                _log_changes(draft, changes, batch)
+
+    store = open_warehouse(spark, source)
+    drain(store, "incident_changes", first_sightings(read_inbox(spark, inbox, INCIDENT_FEED)), load)
+    return logged_changes(store)
+
+
 def stream_first_seen_incidents(spark: SparkSession, source: Source, inbox: Inbox | str) -> DataFrame:
     """Emit each incident once, as it first appeared, with the employee's area and boss."""
 
     def emit(draft: Warehouse, rows: DataFrame) -> None:
-        new = earliest(rows, ["id"], ["seq"]).join(draft.read_or_empty(FIRST_SEEN_INCIDENTS), "id", "left_anti")
-        typed = new.withColumns(
+        typed = rows.withColumns(
             {"feed": F.lower("feed"), "start_date": as_date("start_date"), "end_date": as_date("end_date")}
         )
         places = by_employee_id(draft.read(EMPLOYEES), "area_id", "rut_boss")
-        draft.append(FIRST_SEEN_INCIDENTS, lookup(typed, places, "employee_id"))
+        draft.append(FIRST_SEEN_INCIDENTS, lookup(materialize(typed).rows, places, "employee_id"))
 
     store = open_warehouse(spark, source)
     records = read_inbox(spark, inbox, INCIDENT_FEED).where(has_id("id") & has_id("employee_id"))
     sightings = records.select("id", "seq", "batch_date", "feed", "employee_id", "start_date", "end_date")
-    drain(store, "first_seen_incidents", sightings, emit)
+    drain(store, "first_seen_incidents", first_of_each(sightings, "id", "seq"), emit)
     return store.read_or_empty(FIRST_SEEN_INCIDENTS)
 
 
+def _moving_lifecycles(statuses: DataFrame) -> DataFrame:
+    """The ids that a delivery may open or decide, each with its first pending record.
+
+    The state of an id is that record and its first answer. Once the answer has followed the record, the
+    id is settled and never passed on again. An answer from before it settles nothing.
+    """
+    is_pending, moment = F.col("status") == PENDING, [F.col("at"), F.col("seq")]
+    lives = statuses.withColumn("at", F.current_timestamp()).groupBy("id")
+    state = lives.agg(
+        F.min(F.when(is_pending, F.struct(*moment, "batch_date", "employee_id"))).alias("opened"),
+        F.min(F.when(~is_pending, F.struct(*moment))).alias("answered"),
+        F.max("at").alias("delivered"),
+    )
+    moving = state.where("opened is not null and (delivered in (opened.at, answered.at) or answered.seq < opened.seq)")
+    return moving.selectExpr(
+        "id", "opened.employee_id", "opened.seq as pending_seq", "opened.batch_date as pending_since"
+    )
+
+
 def stream_incident_decisions(spark: SparkSession, source: Source, inbox: Inbox | str) -> DataFrame:
     """Follow each pending incident until it is approved or rejected, and tell how long it waited."""
 
     def follow(draft: Warehouse, rows: DataFrame) -> None:
         rows = materialize(rows).rows
-        stored = draft.read_or_empty(INCIDENT_DECISIONS)
-        is_pending, is_decided = F.col("status") == PENDING, F.col("decision").isNotNull()
-        opened = (
-            earliest(rows.where(is_pending), ["id"], ["seq"])
-            .join(stored, "id", "left_anti")
-            .selectExpr("id", "employee_id", "seq as pending_seq", "batch_date as pending_since")
-        )
-        waiting = stored.where(~is_decided).select(opened.columns).unionByName(opened)
-        answers = lookup(rows.where(~is_pending), waiting.select("id", "pending_seq"), "id", "inner")
-        decisions = earliest(answers.where("seq > pending_seq"), ["id"], ["seq"]).selectExpr(
-            "id", "status as decision", "batch_date as decided_on"
-        )
-        draft.replace(INCIDENT_DECISIONS, stored.where(is_decided).unionByName(waiting.join(decisions, "id", "left")))
+        waiting = rows.where("pending_seq is not null").select(moving.columns)
+        met = lookup(rows.select(answers.columns), waiting.select("id", "pending_seq"), "id", "inner")
+        decisions = earliest(met.where("seq > pending_seq"), ["id"], ["seq"]).select("id", "decision", "decided_on")
+        after = F.when(F.col("before.decision").isNull(), F.struct(*INCIDENT_DECISIONS.columns))
+        batch = waiting.join(decisions, "id", "left")
+        changes = find_changes(draft, INCIDENT_DECISIONS, batch, after.otherwise(F.col("before")))
+        written = write_changes(draft, INCIDENT_DECISIONS, changes)
+        draft.report("stream_incident_decisions", passed_on=changes.measures["rows"], **written)
 
     store = open_warehouse(spark, source)
     records = read_inbox(spark, inbox, INCIDENT_FEED).where(has_id("id"))
-    statuses = records.select("id", "seq", "batch_date", "employee_id", fold_label("status").alias("status"))
-    drain(store, "incident_decisions", statuses.where(F.col("status").isin(PENDING, *DECISIONS)), follow)
+    statuses = records.withColumn("status", fold_label("status")).where(F.col("status").isin(PENDING, *DECISIONS))
+    moving = _moving_lifecycles(statuses)
+    answers = statuses.where(F.col("status") != PENDING)
+    answers = answers.selectExpr("id", "seq", "status as decision", "batch_date as decided_on")
+    drain(store, "incident_decisions", union_all([moving, answers]), follow)
     followed = store.read_or_empty(INCIDENT_DECISIONS).drop("pending_seq")
     return followed.withColumn("days_waited", F.datediff("decided_on", "pending_since"))
 
@@ -133,7 +203,7 @@ def stream_incident_trailing_week(spark: SparkSession, source: Source, inbox: In
     """Keep, per area, sliding seven-day counts of the incidents that start and the people they concern.
 
     An incident counts once per start date that it is ever given. Spark's state remembers what has
-    been counted, so each delivery passes on only what has to be added.
+    been counted, so each delivery passes on only what has to be added, to the quarters that it falls in.
     """
 
     def in_windows(rows: DataFrame) -> DataFrame:
@@ -153,8 +223,9 @@ def stream_incident_trailing_week(spark: SparkSession, source: Source, inbox: In
             .join(by_employee_id(draft.read(EMPLOYEES), "area_id"), "employee_id")
             .withColumnRenamed("day", "window_start")
         )
-        counts = add_up(union_all([draft.read_or_empty(TRAILING_WEEK), added]), *TRAILING_WEEK.key)
-        draft.replace(TRAILING_WEEK, counts.withColumn("window_end", F.date_add("window_start", 6)))
+        added, found = materialize(add_up(added, *TRAILING_WEEK.key), parts=F.collect_set(TRAILING_WEEK.part))
+        counts = add_up(union_all([draft.read_parts(TRAILING_WEEK, found["parts"]), added]), *TRAILING_WEEK.key)
+        draft.replace_parts(TRAILING_WEEK, counts.withColumn("window_end", F.date_add("window_start", 6)))
 
     store = open_warehouse(spark, source)
     records = read_inbox(spark, inbox, INCIDENT_FEED).where(has_id("id"))

@@ -43,6 +43,14 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return delivered.agg((F.min("_at") == F.max("_at")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
+def first_of_each(stream: DataFrame, key: str, order: str) -> DataFrame:
+    """Each key's earliest row in `order`, in the delivery that first brings the key."""
+    others = [name for name in stream.columns if name not in (key, order)]
+    delivered = stream.withColumn("_at", F.current_timestamp()).groupBy(key)
+    firsts = delivered.agg(F.min(F.struct("_at", order, *others)).alias("_first"), F.max("_at").alias("_now"))
+    return firsts.where("_first._at = _now").select(key, "_first.*").drop("_at")
+
+
 def drain(store: Warehouse, name: str, stream: DataFrame, apply: Callable[[Warehouse, DataFrame], object]) -> None:
     """Pass every pending delivery of `stream` to `apply`, and return when none is left."""
     if store.is_draft:

@@ -1,5 +1,6 @@
 """Every delivery is followed by a fresh start of the stream, so each test also resumes from a checkpoint."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from crewledger.loads.replay import replay_dead_letters
 from crewledger.loads.vacations import sync_vacations
-from crewledger.schemas import API_PAGES, DEAD_LETTERS, INCIDENT_FEED, PAYROLL_FEED
+from crewledger.schemas import API_PAGES, DEAD_LETTERS, INCIDENT_FEED, INCIDENTS, PAYROLL_FEED
 from crewledger.sources import files
 from crewledger.streaming import extracts, incidents
 from crewledger.streaming.dead_letters import stream_dead_letter_bursts
@@ -27,6 +28,7 @@ from tests.support import (
     payslip,
     response,
     values,
+    work_done,
 )
 
 
@@ -76,6 +78,60 @@ def test_a_crash_neither_loses_nor_repeats_a_delivery(warehouse, feeder, monkeyp
     assert values(counts, "incidents", "people") == [(2, 1)] * 7
 
 
+def test_only_net_changes_are_logged_however_batches_are_delivered(warehouse, feeder, monkeypatch):
+    def sent(seq, night, number, start, end, **changes):
+        return incident_record(seq, number, 1, jan(start), jan(end), batch_date=jan(night), **changes)
+
+    store = warehouse(employees=[employee(1)], incidents=[incident(1, 1, jan(1), jan(9))])
+    deliver = feeder(incidents.stream_incident_changes, store, INCIDENT_FEED)
+    first = [sent(1, 20, 2, 2, 3), sent(2, 20, 3, 11, 11), sent(3, 21, 2, 2, 3), sent(4, 21, 4, 14, 18)]
+    deliver(*first)
+    logged = store.parts(incidents.INCIDENT_CHANGES)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "create_text", lambda *_: 1 / 0)
+        deliver(*first, sent(5, 21, 5, 15, 16), sent(6, 21, 3, 11, 11, status="approved"))
+    assert values(deliver(), "batch_date", "id", "change", "end_date") == [
+        (jan(20), 1, "deleted", jan(9)),
+        (jan(20), 2, "inserted", jan(3)),
+        (jan(20), 3, "inserted", jan(11)),
+        (jan(21), 3, "updated", jan(11)),
+        (jan(21), 5, "inserted", jan(16)),
+    ]
+    assert store.parts(incidents.INCIDENT_CHANGES)[str(jan(20))] == logged[str(jan(20))]
+    assert values(incidents.logged_changes(store, jan(21)), "id") == [3, 5]
+
+    folders = store.parts(INCIDENTS), store.parts(incidents.INCIDENT_CHANGES)
+    deliver(sent(7, 22, 4, 14, 18), sent(8, 22, 5, 15, 16))
+    assert (store.parts(INCIDENTS), store.parts(incidents.INCIDENT_CHANGES)) == folders
+    assert values(store.read(INCIDENTS), "id") == [2, 3, 5]
+
+
+@pytest.mark.parametrize("name", ["first_seen_incidents", "incident_decisions", "incident_trailing_week"])
+def test_a_small_delivery_does_not_go_through_the_earlier_ones(spark, warehouse, feeder, monkeypatch, name):
+    def pending(number):
+        return incident_record(number, number, 1, date(2000, 1, 1) + timedelta(number), None, status="pending")
+
+    monkeypatch.setattr(incidents, "INCIDENT_DECISIONS", replace(incidents.INCIDENT_DECISIONS, range_rows=200))
+    deliver = feeder(getattr(incidents, f"stream_{name}"), warehouse(employees=[employee(1)]), INCIDENT_FEED)
+    before = deliver(*map(pending, range(1, 6001))).count()
+    with work_done(spark) as work:
+        result = deliver(*map(pending, range(5990, 6011)))
+    assert result.count() == before + 10
+    assert max(work.values()) < before / 10
+
+
+def test_a_settled_incident_is_not_passed_on_again(warehouse, feeder):
+    def said(seq, number, status):
+        return incident_record(seq, number, 1, None, None, status=status)
+
+    store = warehouse()
+    deliver = feeder(incidents.stream_incident_decisions, store, INCIDENT_FEED)
+    deliver(said(1, 1, "pending"), said(2, 1, "approved"), said(3, 2, "pending"), said(4, 3, "pending"))
+    decided = deliver(said(5, 1, "rejected"), said(6, 2, "pending"), said(7, 3, "rejected"), said(8, 4, "approved"))
+    assert values(decided, "id", "decision") == [(1, "approved"), (2, None), (3, "rejected")]
+    assert store.note("stream_incident_decisions")["passed_on"] == 1
+
+
 def test_a_late_letter_joins_two_bursts(warehouse, feeder):
     def at(seconds):
         return datetime(2024, 2, 29) + timedelta(seconds=seconds)
