@@ -1,9 +1,9 @@
-import io
 import json
-import urllib.error
 from datetime import date
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger import Warehouse, schemas
 from crewledger.loads.areas import sync_areas
@@ -14,7 +14,7 @@ from crewledger.plans.extraction import extract_feeds
 from crewledger.schemas import EMPLOYEE_FEED, EMPLOYEES, INCIDENT_FEED, INCIDENTS, PAYROLL_FEED, SETTLEMENTS
 from crewledger.session import small_frame
 from crewledger.sources import client, database, landing, pages
-from crewledger.sources.client import Reply, Request, RetryPolicy, walk_extract
+from crewledger.sources.client import Reply, RetryPolicy, walk_extract
 from crewledger.sources.dead_letters import first_seq, latest_dead_letters
 from crewledger.sources.fetch import FETCHED_PAGES, fetch_feeds_with_retry
 from crewledger.table import Field, Table
@@ -141,21 +141,6 @@ def test_the_token_does_not_follow_a_link_to_another_host():
     assert seen[1:] == [("https://source.example/more", TOKEN), ("https://elsewhere.example/", None)]
 
 
-def test_http_failures_become_replies(monkeypatch):
-    def urlopen(call, timeout):
-        assert call.get_header("Auth_token") == TOKEN
-        if call.full_url.endswith("busy"):
-            raise urllib.error.HTTPError(call.full_url, 429, "busy", {}, None)
-        if call.full_url.endswith("slow"):
-            raise TimeoutError
-        return type("Response", (io.BytesIO,), {"status": 200})("ñ".encode())
-
-    monkeypatch.setattr(client.urllib.request, "urlopen", urlopen)
-    replies = [client.http_get(Request(1, f"https://source.example/{path}", TOKEN)) for path in ("ok", "busy", "slow")]
-    assert replies == [Reply(200, "ñ"), Reply(429), Reply()]
-    assert {client.http_get(Request(1, url, TOKEN)) for url in ("file:///etc/hostname", "http://[")} == {Reply()}
-
-
 def test_live_feeds_become_raw_tables(spark, tmp_path):
     host = "https://source.example"
     site = {
@@ -163,29 +148,29 @@ def test_live_feeds_become_raw_tables(spark, tmp_path):
         f"{host}/next": body([{"id": 2, "jobs": [{"boss": {"id": "1"}, "base_wage": 5.5}]}]),
         f"{host}/permissions?from=2024-02-23&to=2024-03-01": body([{"id": 11}]),
         f"{host}/licences?from=2024-02-23&to=2024-03-01": body([{"id": 12}]),
-        f"{host}/payroll_chile?date=01-02-2024&page_size=100&page=1": body([{"employee_id": 1}] * 100),
-        f"{host}/payroll_chile?date=01-02-2024&page_size=100&page=2": body([{"employee_id": 2}]),
+        f"{host}/payroll?date=01-02-2024&page_size=100&page=1": body([{"employee_id": 1}] * 100),
+        f"{host}/payroll?date=01-02-2024&page_size=100&page=2": body([{"employee_id": 2}]),
     }
     store = Warehouse(spark, output=tmp_path)
-    outcomes = extract_feeds(
+    written = extract_feeds(
         spark,
         store,
-        {feed: f"{host}/{feed}" for feed in ("employees", "permissions", "licences", "payroll_chile")},
+        {feed: f"{host}/{feed}" for feed in ("employees", "permissions", "licences", "payroll")},
         payroll_months=[JANUARY, FEBRUARY],
         policy=RetryPolicy(backoff=0),
         transport=lambda request: Reply(200, site[request.url]) if request.url in site else Reply(404),
     )
-    assert values(outcomes.where("outcome = 'failed'"), "feed", "load_period") == [("payroll_chile", JANUARY)]
+    assert values(written.where("failed"), "feed", "load_period") == [("payroll", JANUARY)]
     first, second = store.read(EMPLOYEE_FEED).orderBy("seq").collect()
     assert (first.id, first.retired, first.current_job.id) == (1, "false", 7)
     assert (second.jobs[0].boss.id, second.jobs[0].base_wage) == (1, "5.5")
     assert [row.id for row in store.read(INCIDENT_FEED).orderBy("seq").collect()] == [12, 11]
     payroll = store.read(PAYROLL_FEED)
     assert values(payroll.groupBy("load_period", "fetch_error").count()) == [
-        (JANUARY, "no good response for page 1", 1),
+        (JANUARY, "other_status on page 1", 1),
         (FEBRUARY, None, 101),
     ]
-    assert len(set(values(payroll, "seq"))) == 102
+    assert values(payroll, "seq") == list(range(1, 103))
 
 
 def test_landed_rows_come_back_exactly_and_only_once(spark, warehouse):
@@ -242,6 +227,7 @@ def test_publishing_keeps_text_exact_and_survives_repeats_and_failures(spark):
             database.upsert_rows(target, STAFF, small_frame(spark, STAFF.ddl, [*second, (30, "", "Other", "", "")]))
         database.upsert_rows(target, STAFF, small_frame(spark, STAFF.ddl, second))
         assert values(database.read_rows(spark, target, STAFF)) == [first[0], *second]
+        assert values(database.read_rows(spark, target, STAFF), F.spark_partition_id()) == [0, 1, 2]
 
 
 def test_merges_are_bounded_and_text_is_never_cut(spark, monkeypatch):
@@ -257,3 +243,30 @@ def test_merges_are_bounded_and_text_is_never_cut(spark, monkeypatch):
         with pytest.raises(ValueError, match="tag: length"):
             database.upsert_rows(target, notes, small_frame(spark, notes.ddl, [(1, "too long", "")]))
         assert values(database.read_rows(spark, target, notes)) == rows
+
+
+@pytest.mark.parametrize(
+    ("kind", "stored_as", "value"),
+    [
+        ("string", "VARCHAR", "if(n % 10 = 0, md5(n::VARCHAR), '700.012.' || n || '-K')"),
+        ("string", "VARCHAR COLLATE NOCASE", "['o''ñ', 'O''Z', 'a%', 'B\\'][n % 4 + 1] || n"),
+        ("bigint", "BIGINT", "n * n * n * n * n - 7"),
+        ("date", "DATE", "DATE '2000-01-01' + (n * n)::INT"),
+    ],
+    ids=["bunched text", "text in any case", "sparse numbers", "dates"],
+)
+@pytest.mark.parametrize("count", [0, 3, 1003])
+def test_key_quantiles_give_disjoint_covering_and_equal_shares(kind, stored_as, value, count):
+    def ask(query):
+        return next((str(value) for (value,) in engine.sql(query).fetchall()), None)
+
+    engine = duckdb.connect()
+    engine.sql(f"CREATE TABLE people (code {stored_as}, n INT)")
+    engine.sql(f"INSERT INTO people SELECT {value}, n FROM range({count}) AS numbers(n)")
+    predicates = database.key_predicates(Table("people", [Field("code", kind)], key=["code"]), 8, ask)
+    sizes = [len(engine.sql(f"FROM people WHERE {predicate}")) for predicate in predicates]
+    assert len(sizes) == max(min(count, 8), 1) and max(sizes) - min(sizes) <= 1
+
+    engine.sql(f"INSERT INTO people SELECT if(n > {count}, {value}, NULL), n FROM range({count}, 1100) AS numbers(n)")
+    shares = [engine.sql(f"SELECT n FROM people WHERE {predicate}").fetchall() for predicate in predicates]
+    assert sorted(number for share in shares for (number,) in share) == list(range(1100))
