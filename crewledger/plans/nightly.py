@@ -33,8 +33,9 @@ from crewledger.operators.keyed import union_all
 from crewledger.plans.catch_up import catch_up
 from crewledger.plans.extraction import EMPLOYEES_FEED, PAYROLL_CHILE_FEED
 from crewledger.reports import absence_kpis, organisation, pay
+from crewledger.reports.cost_updates import update_employee_costs
 from crewledger.session import in_parallel
-from crewledger.sources.fetch import INCIDENT_FEEDS
+from crewledger.sources.feed_source import INCIDENT_FEEDS
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
 from crewledger.table import Table
 
@@ -42,7 +43,7 @@ log = logging.getLogger(__name__)
 
 DONE, FAILED, BLOCKED, SKIPPED = "done", "failed", "blocked", "skipped"
 
-TABLES = (
+_LOADED = (
     schemas.AREAS,
     schemas.EMPLOYEES,
     schemas.VACATIONS,
@@ -51,6 +52,13 @@ TABLES = (
     schemas.CONTRACT_ALERTS,
     schemas.SETTLEMENTS,
     schemas.SETTLEMENT_ITEMS,
+)
+
+# The tables whose rows in the input are the starting point.
+INHERITED = (*_LOADED, schemas.DEAD_LETTERS)
+
+TABLES = (
+    *_LOADED,
     absence_kpis.ABSENTEEISM_REPORT,
     absence_kpis.KPI_MONTHLY,
     absence_kpis.KPI_WEEKLY,
@@ -81,9 +89,7 @@ def _create_missing(spark: SparkSession, store: Warehouse) -> None:
 
 def _take_over(spark: SparkSession, store: Warehouse) -> None:
     """Copy to the output the parts that no step has rewritten, so that it stands without the input."""
-    keyed = (schemas.AREAS, schemas.EMPLOYEES, schemas.VACATIONS, schemas.INCIDENTS, schemas.JOB_HISTORY)
-    filed = (schemas.SETTLEMENTS, schemas.SETTLEMENT_ITEMS, schemas.DEAD_LETTERS)
-    in_parallel(spark, *(partial(store.take_over, table) for table in (*keyed, schemas.CONTRACT_ALERTS, *filed)))
+    in_parallel(spark, *(partial(store.take_over, table) for table in INHERITED))
 
 
 def _payroll_was_reloaded(store: Warehouse) -> bool:
@@ -104,7 +110,7 @@ def nightly_steps(run_date: date) -> list[Step]:
         """Load what has been landed, missed nights included. If nothing is pending, read the raw table."""
         return lambda spark, store: catch_up(store, run_date, raw) or job(spark, store, run_date)
 
-    loads = ["payroll", "replay_vacations", "replay_incidents", "job_history", "contract_alerts"]
+    loads = ["payroll", "replay_vacations", "replay_incidents", "job_history", "contract_alerts", "employee_costs"]
     payroll = landed_or(replace_payroll_month, schemas.PAYROLL_FEED)
     return [
         Step("create_tables", _create_missing),
@@ -123,7 +129,7 @@ def nightly_steps(run_date: date) -> list[Step]:
         Step("absenteeism_report", dated(absence_kpis.refresh_absenteeism_report), ["replay_incidents"]),
         Step("kpi_monthly", dated(absence_kpis.refresh_absence_kpi_monthly), ["replay_incidents"]),
         Step("kpi_weekly", dated(absence_kpis.refresh_absence_kpi_weekly), ["replay_incidents"]),
-        Step("employee_costs", pay.refresh_employee_costs, ["payroll", "soft_delete"]),
+        Step("employee_costs", update_employee_costs, ["payroll", "soft_delete"]),
         Step("management_hierarchy", organisation.refresh_management_hierarchy, ["soft_delete"]),
         Step("take_over_history", _take_over, loads),
     ]

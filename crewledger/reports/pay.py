@@ -40,7 +40,7 @@ EMPLOYEE_COSTS = Table(
 _UNITS = ["empresa", "subarea", "area"]
 
 
-def _monthly_pay(settlements: DataFrame) -> DataFrame:
+def monthly_pay(settlements: DataFrame) -> DataFrame:
     """One row per employee and pay period, which also flattens an employee with many payslips."""
     return (
         settlements.where(F.col("pay_period").isNotNull())
@@ -53,10 +53,15 @@ def _monthly_pay(settlements: DataFrame) -> DataFrame:
     )
 
 
-def employee_costs(settlements: DataFrame, employees: DataFrame, areas: DataFrame) -> DataFrame:
-    """Monthly pay per known employee, under their present company, area, cost centre and role."""
+def placements(employees: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each employee's present company, sub-area, area, cost centre and role."""
     staff = employees.selectExpr("id as employee_id", "area_id", "cost_center as centro_costo", "name_role as cargo")
-    return with_org_units(_monthly_pay(settlements).join(staff, "employee_id"), areas).select(EMPLOYEE_COSTS.columns)
+    return with_org_units(staff, areas)
+
+
+def employee_costs(settlements: DataFrame, employees: DataFrame, areas: DataFrame) -> DataFrame:
+    """Monthly pay per known employee, under their `placements`."""
+    return monthly_pay(settlements).join(placements(employees, areas), "employee_id").select(EMPLOYEE_COSTS.columns)
 
 
 def refresh_employee_costs(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,7 +74,7 @@ def refresh_employee_costs(spark: SparkSession, source: Source) -> DataFrame:
 def payroll_cost_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly payroll per area (`level` 3), sub-area (2), company (1) and overall (0)."""
     settlements, employees, areas = read_tables(spark, source, SETTLEMENTS, EMPLOYEES, AREAS)
-    placed = _monthly_pay(settlements).join(by_employee_id(employees, "area_id"), "employee_id", "left")
+    placed = monthly_pay(settlements).join(by_employee_id(employees, "area_id"), "employee_id", "left")
     # An employee has one area, so counts of people add up from level to level.
     per_area = placed.groupBy("pay_period", "area_id").agg(
         F.sum("payslips").alias("payslips"),
