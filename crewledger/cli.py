@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or ask a question in SQL."""
 
 from __future__ import annotations
 
@@ -8,11 +8,16 @@ import json
 import logging
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
+from pyspark.sql import DataFrame
+
+from crewledger.plans.catalog import Catalog
 from crewledger.plans.jobs import all_jobs
+from crewledger.plans.nightly import INHERITED
 from crewledger.session import build_session
 from crewledger.sources.warehouse import Warehouse
 
@@ -40,15 +45,32 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     commands.add_parser("list", help="show every job and what it does")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs, metavar="JOB")
-    run.add_argument("--input", help="folder of <table>.parquet; it is only read")
-    run.add_argument("--output", help="folder of the written tables; without it nothing is kept")
-    run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; default today")
     run.add_argument("--set", type=parse_option, action="append", default=[], metavar="NAME=VALUE", help="job option")
-    run.add_argument("--export", metavar="FOLDER", help="write the result to this new folder instead of showing it")
-    run.add_argument("--format", default="parquet", help="file format of --export")
+    sql = commands.add_parser("sql", help="run one SQL statement over the tables and views")
+    sql.add_argument("statement")
+    for command in (run, sql):
+        add = command.add_argument
+        add("--input", help="folder of <table>.parquet; it is only read")
+        add("--output", help="folder of the written tables; without it nothing is kept")
+        add("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; default today")
+        add("--export", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+        add("--format", default="parquet", help="file format of --export")
     return parser
 
 
+def _run_job(job: Callable[..., DataFrame], options: Mapping[str, Any], is_kept: bool, store: Warehouse) -> DataFrame:
+    """Run a job. If its output is kept, a table that it wrote in part is completed, so as not to need the input."""
+    result = job(store.spark, store, **options)
+    for table in INHERITED:
+        if is_kept and store.parts(table):
+            store.take_over(table)
+    return result
+
+
+def _run_sql(statement: str, run_date: date, store: Warehouse) -> DataFrame:
+    return Catalog(store, run_date).sql(statement)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in `arguments`, or in those of the process."""
     jobs = all_jobs()
@@ -59,19 +81,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = jobs[given.job]
-    signature = inspect.signature(job)
-    ambient = {"run_date": given.run_date, "token": os.environ.get(TOKEN_VARIABLE)}
-    options = {name: value for name, value in ambient.items() if name in signature.parameters} | dict(given.set)
-    try:
-        signature.bind(None, None, **options)
-    except TypeError as mismatch:
-        parser.error(f"{given.job}: {mismatch}")
+    if given.command == "sql":
+        command = partial(_run_sql, given.statement, given.run_date)
+    else:
+        signature = inspect.signature(jobs[given.job])
+        ambient = {"run_date": given.run_date, "token": os.environ.get(TOKEN_VARIABLE)}
+        options = {name: value for name, value in ambient.items() if name in signature.parameters} | dict(given.set)
+        try:
+            signature.bind(None, None, **options)
+        except TypeError as mismatch:
+            parser.error(f"{given.job}: {mismatch}")
+        command = partial(_run_job, jobs[given.job], options, bool(given.output))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crewledger").setLevel(logging.INFO)
-    spark = build_session()
-    result = job(spark, Warehouse(spark, given.input, given.output), **options)
+    result = command(Warehouse(build_session(), given.input, given.output))
     if given.export:
         result.write.save(given.export, given.format, header=True)
     else:

@@ -83,13 +83,17 @@ def current_parental_leaves(spark: SparkSession, source: Source, run_date: date
     return _named_incidents(spark, source, in_force & contains_any("type_permission", PARENTAL_WORDS))
 
 
-def incident_listing(spark: SparkSession, source: Source) -> DataFrame:
-    """All incidents of known employees with a tidied name, numbered newest first (undated on top)."""
+def incident_listing(spark: SparkSession, source: Source, lazy: bool = False) -> DataFrame:
+    """All incidents of known employees with a tidied name, numbered newest first (undated on top).
+
+    A `lazy` listing saves nothing on the way, so it can serve as a view. It cuts a day into one level of blocks.
+    """
     incidents, employees = read_tables(spark, source, INCIDENTS, EMPLOYEES)
     names = by_employee_id(employees, "rut", title_case(single_spaced("full_name")).alias("employee_name"))
     age = F.coalesce(-F.unix_date("start_date"), F.lit(-(2**31)))
     listed = lookup(incidents, names, "employee_id", "inner")
-    numbered = preceding(listed, [], ["id"], [age, *id_blocks("id")], before=running_sum(F.lit(1)))
+    blocks = [age, *id_blocks("id")[-1 if lazy else 0 :]]
+    numbered = preceding(listed, [], ["id"], blocks, before=running_sum(F.lit(1)))
     return numbered.selectExpr(
         "id as incident_id",
         "coalesce(before, 0) + 1 as position",

@@ -6,15 +6,20 @@ Manifests are numbered and never changed; the one with the highest number counts
 from __future__ import annotations
 
 import json
+import logging
 import threading
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from crewledger.sources import files
 
+log = logging.getLogger(__name__)
+
 _PUBLISHING = threading.Lock()
 _ABSENT = object()
+_WATCHERS: dict[SparkSession, tuple[str, Callable[[], None]]] = {}
 
 
 class WriteConflict(RuntimeError):
@@ -72,3 +77,14 @@ def publish(spark: SparkSession, output: str, before: dict, after: dict) -> None
         for section in ("whole", "ranges", "notes"):
             current[section] |= _changes(before[section], after[section])
         files.create_text(spark, f"{output}/_published", f"{number + 1:012d}.json", json.dumps(current, indent=1))
+    watched, notify = _WATCHERS.get(spark, (None, None))
+    if watched and watched == files.uri(spark, output):
+        try:
+            notify()
+        except Exception:
+            log.exception("The changes to %s are published, but the session could not follow them.", output)
+
+
+def watch(spark: SparkSession, output: str, notify: Callable[[], None]) -> None:
+    """Call `notify` whenever the session has published to an output folder. A session watches one at a time."""
+    _WATCHERS[spark] = files.uri(spark, output), notify

@@ -84,6 +84,11 @@ class Warehouse:
         written = self._manifest()["parts"].get(table.name, {})
         return {part: f"{self.output}/{folder}" for part, folder in written.items() if folder}
 
+    def version(self, table: Table) -> tuple:
+        """A value that changes with every write to the table."""
+        current = self._manifest()
+        return current["parts"].get(table.name), table.name in current["whole"]
+
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that are no longer current. They may be removed while no job runs."""
         home = f"{self.output}/{table.name}"

@@ -1,10 +1,12 @@
 from datetime import date
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewledger import Warehouse, cli, schemas
 from crewledger.loads import alerts_sql, directory_sql, employees_sql, payroll_sql
-from crewledger.plans import nightly
+from crewledger.plans import catalog, nightly
 from crewledger.plans.extraction import extract_feeds
 from crewledger.plans.jobs import all_jobs
 from crewledger.plans.nightly import RunFailed, daily_hr_run, run_steps
@@ -26,6 +28,7 @@ from tests.support import (
     snapshot_record,
     values,
 )
+from tests.test_against_sql import STATEMENTS
 
 # Tables that follow from the run's own final staff, leave and payroll tables.
 DERIVED = {
@@ -41,9 +44,15 @@ DERIVED = {
 
 
 @pytest.fixture(scope="module")
-def unbroken(spark, data_dir, tmp_path_factory):
+def published(spark, data_dir, tmp_path_factory):
+    """A whole night, run while its SQL names are defined, and their profile."""
     store = Warehouse(spark, data_dir / "sf0.01", tmp_path_factory.mktemp("night"))
-    return store, dict(daily_hr_run(spark, store).collect())
+    return store, values(catalog.publish_sql_catalog(spark, store))
+
+
+@pytest.fixture(scope="module")
+def unbroken(spark, published):
+    return published[0], dict(daily_hr_run(spark, published[0]).collect())
 
 
 def contents(spark, output):
@@ -60,6 +69,28 @@ def test_later_steps_read_what_earlier_ones_wrote(unbroken):
     assert {name: len(database.sql(statement)) for name, statement in DERIVED.items()}.items() <= counts.items()
 
 
+def test_sql_sees_every_name_as_it_is_before_and_after_the_night(published):
+    def profile(stage, name, kind, rows):
+        types = from_arrow_schema(rows.schema, prefer_timestamp_ntz=True)
+        shown = [field for field in types if field.name not in ("created_at", "create_at", "updated_at")]
+        counts = {field.name: (len(rows), len(rows) - rows[field.name].null_count) for field in shown}
+        return [(stage, name, field.name, kind, field.dataType.simpleString(), *counts[field.name]) for field in shown]
+
+    (store, got), wanted = published, []
+    database = duckdb_over(store.inputs)
+    jobs = {"job_history": "sync", "recruitment": "sync", "absenteeism_report": "refresh"}
+    for name, verb in jobs.items():
+        database.sql(f"CREATE VIEW {name} AS FROM ({STATEMENTS[f'{verb}_{name}']}) LIMIT 0")
+    for stage in ("before", "after"):
+        for name, table in catalog.TABLES.items():
+            if stage == "after":
+                database.register(name, store.read(table).select(database.table(name).columns).toArrow())
+            wanted += profile(stage, name, "table", pa.table(database.sql(f"FROM {name}")))
+        for name in catalog.standard_views(TODAY):
+            wanted += profile(stage, name, "view", pa.table(database.sql(STATEMENTS[name])))
+    assert got == sorted(wanted)
+
+
 def test_a_second_run_changes_nothing(spark, unbroken):
     store, counts = unbroken
     folders = [store.parts(table) for table in nightly.TABLES]
@@ -106,7 +137,7 @@ def test_a_first_night_needs_nothing_but_the_source(spark, tmp_path):
         "areas": {"id": 7, "name": "Yard"},
         "employees": employee(1, account_number="A1", active_since="2024-02-01", current_job={"id": 1, "area_id": 7}),
         "absences": incident(1, 1, "2024-02-26", "2024-02-27"),
-        "payroll_chile": {"employee_id": 1, "year": 2024, "month": 2, "income_gross": 900.5},
+        "payroll": {"employee_id": 1, "year": 2024, "month": 2, "income_gross": 900.5},
     }
     endpoints = {feed: f"https://source.example/{feed}" for feed in records}
     site = {endpoints[feed]: Reply(200, body([record])) for feed, record in records.items()}
