@@ -129,3 +129,10 @@ def numbered(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
     # Without keys there is one shift per partition.
     shifted = saved.rows.join(materialize(shifts).broadcast_if_few() if keys else F.broadcast(shifts), [*keys, "_part"])
     return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+
+
+def placed(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, crowded: bool) -> DataFrame:
+    """Number the rows of each group from 0 in `order`. Groups that are `crowded` are sorted by several tasks."""
+    if crowded:
+        return numbered(rows.orderBy(*keys, *order), name, keys)
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint") - 1)
