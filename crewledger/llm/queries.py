@@ -10,19 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.llm.corpus import or_empty, read_table, word_count
+from crewledger.llm.language_id import fit_languages, identify_languages
 from crewledger.llm.license_scan import CORE_PHRASES, scan_licenses
 from crewledger.llm.line_dedup import drop_common_lines
 from crewledger.llm.mixing import cycled_weights, mix_sources
 from crewledger.llm.near_dedup import near_duplicate_classes
 from crewledger.llm.neighbours import build_index, search
 from crewledger.llm.packing import cut_pieces, place_pieces
+from crewledger.llm.prefix_trie import build_trie, end_digests
 from crewledger.llm.quality_classifier import fit_discriminant, measure_documents
 from crewledger.llm.quality_rules import apply_quality_rules
 from crewledger.llm.secret_scan import scan_secrets
+from crewledger.llm.whitening import fit_whitener, identity_error, is_usable, whiten
 from crewledger.session import materialize
 
 MIN_QUALITY_SCORE = 0.3
 WEIGHT_CYCLE, MIX_FACTOR, MAX_EPOCHS = (3, 1, 2), 1.5, 2
+WHITENED_COMPONENTS = 8
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 _CORE_SECRETS = ("assign", "access", "hex")
@@ -120,3 +124,49 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, named by its lowest id, and whether it is the one to keep."""
     return near_duplicate_classes(_texts(spark, folder)).withColumn("kept", F.expr("doc_id = class_id"))
+
+
+def trie_outline(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The figures of each node of some turns' prefix trie, with a digest of the conversations that end there."""
+    nodes, ends = build_trie(turns, conversations)
+    outlined = nodes.join(end_digests(ends), "node", "left").drop("node", "parent", "turn_key", "size")
+    return outlined.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def whitening_report(embeddings: DataFrame) -> DataFrame:
+    """The leading whitened coordinates of vectors of whole numbers, one per row, with figures that check the fit.
+
+    `deviation` is a vector's squared distance from the mean times `n` squared: exact, or null if no long holds it.
+    """
+    whitener = fit_whitener(embeddings, WHITENED_COMPONENTS)
+    n, sums = F.lit(whitener.moments.n).cast("bigint"), F.lit(whitener.moments.sums.tolist()).try_cast("array<bigint>")
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, F.coalesce(x, F.lit(0))), s))
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap)))
+    projected = whiten(embeddings.where(is_usable("embedding")), whitener)
+    projected = materialize(projected.select("vec_id", deviation.alias("deviation"), "whitened")).rows
+    return projected.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitener.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(projected)).alias("identity_error"),
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's nearest language by models that have not seen a quarter of the documents.
+
+    `accepted_lang` is the same, or `und` where the text is too unlike that language.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    identifier = fit_languages(read_table(spark, folder, "documents").where(~held_out))
+    return identify_languages(_texts(spark, folder), identifier).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest_language").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        "cross_entropy",
+        F.col("language").alias("accepted_lang"),
+    )
