@@ -11,7 +11,7 @@ import itertools
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from crewledger.llm.batches import starts_of
 from crewledger.llm.corpus import or_empty
 from crewledger.llm.tokens import Encoder, read_tokenizer
+from crewledger.operators.ordering import by_group_size, id_blocks, placed, preceding, running_sum
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -35,7 +36,7 @@ _SEGMENT = """conv_id bigint, stretch bigint, segment int, n_turns bigint, text
         n_tokens: bigint>>,
     n_tokens bigint"""
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
-_LAST_STRETCH = 2**63 - 1
+_KINDS = ("image", "audio", "document", "file")
 _BATCH_CHARS = 1 << 22
 
 Part = dict[str, Any]
@@ -45,8 +46,8 @@ class ChatTemplate(NamedTuple):
     """Whose texts are learned, and how many tokens the model's encoders make of an attachment.
 
     An image takes one token per square of `patch_pixels`. An attachment of unknown size or type takes
-    `default_tokens`. A segment holds turns from one range of `segment_turns` turn numbers, and ends
-    early after the turn that brings it to `segment_chars`.
+    `default_tokens`. A segment holds up to `segment_turns` turns, and ends early after the turn that
+    brings it to `segment_chars`.
     """
 
     learned_roles: tuple[str, ...] = ("assistant",)
@@ -79,16 +80,19 @@ def _measure(part: Part, name: str) -> float:
 
 
 class PartFlattener:
-    """Visits the parts of consecutive turns and writes them into one segment."""
+    """Visits the parts of consecutive turns and writes them into one segment.
 
-    def __init__(self, template: ChatTemplate):
+    Placeholders are numbered on from the attachments of each kind that have been `seen` before it.
+    """
+
+    def __init__(self, template: ChatTemplate, seen: Mapping[str, int] | None = None):
         self.template = template
         self.output: list[str] = []
         self.plain_runs: list[str] = []
         self.loss_spans: list[tuple[int, int]] = []
         self.attachments: list[tuple] = []
         self.n_chars = self.n_turns = self.n_reserved_tokens = 0
-        self._seen: Counter[str] = Counter()
+        self.seen = Counter(seen)
         self._waiting: list[str] = []
         self._turn, self._is_learned = None, False
 
@@ -131,8 +135,8 @@ class PartFlattener:
         self._attach("file", part, 0)
 
     def _attach(self, kind: str, part: Part, n_tokens: int) -> None:
-        self._seen[kind] += 1
-        placeholder, n_tokens = f"<|{kind}_{self._seen[kind]}|>", n_tokens or self.template.default_tokens
+        self.seen[kind] += 1
+        placeholder, n_tokens = f"<|{kind}_{self.seen[kind]}|>", n_tokens or self.template.default_tokens
         self._write_control(placeholder, n_tokens)
         start = self.n_chars - len(placeholder)
         self.attachments.append((placeholder, part["type"], part.get("uri"), self._turn, start, n_tokens))
@@ -156,11 +160,12 @@ class PartFlattener:
 def _segments(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[tuple[tuple, PartFlattener]]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for key, turns in itertools.groupby(rows, lambda row: (row["conv_id"], row["stretch"])):
-        number, flattener = 0, PartFlattener(template)
+        number, flattener = 0, None
         for turn in turns:
-            if flattener.n_chars >= template.segment_chars:
+            flattener = flattener or PartFlattener(template, {kind: turn.get(kind) or 0 for kind in _KINDS})
+            if flattener.n_chars >= template.segment_chars or flattener.n_turns >= template.segment_turns:
                 yield (*key, number), flattener
-                number, flattener = number + 1, PartFlattener(template)
+                number, flattener = number + 1, PartFlattener(template, flattener.seen)
             flattener.add_turn(turn["turn"], turn["role"], turn["parts"] or [])
         yield (*key, number), flattener
 
@@ -176,6 +181,22 @@ def _as_batch(segments: list[tuple[tuple, PartFlattener]], encoder: Encoder, sch
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
+def _with_attachments_before(turns: DataFrame, blocks: Sequence[Column]) -> DataFrame:
+    """Add, per kind, how many attachments a conversation has in the stretches before the turn's."""
+    if "type" not in turns.schema["parts"].dataType.elementType.names:
+        return turns
+
+    def count(kind: str) -> Column:
+        def is_of_kind(name: Column) -> Column:
+            return ~name.isin("", "text", *_KINDS[:-1]) if kind == "file" else name == kind
+
+        return F.sum(F.array_size(F.filter("parts.type", is_of_kind))).alias(kind)
+
+    totals = turns.groupBy("conversation", "stretch").agg(*map(count, _KINDS))
+    sums = {kind: running_sum(F.col(kind)) for kind in _KINDS}
+    return turns.join(preceding(totals, ["conversation"], ["stretch"], blocks, **sums), ["conversation", "stretch"])
+
+
 def format_chats(
     turns: DataFrame, parts: Column | None = None, template: ChatTemplate = ChatTemplate(), tokenizer: str | None = None
 ) -> DataFrame:
@@ -183,9 +204,10 @@ def format_chats(
 
     The content is `parts`, an array of `PART_TYPE` whose unused fields may be left out, or else the
     column `text`. An ordinary conversation is one segment; a huge one is several, ordered by `stretch`
-    and `segment`, that different tasks format. A segment has `n_turns`, its `text`, the `loss_spans`
-    of the learned texts (code points, end exclusive), its `attachments` in order, and `n_tokens` with
-    each marker as one token and each attachment expanded.
+    and `segment`, that different tasks format. Put together, they read the same however they were cut.
+    A segment has `n_turns`, its `text`, the `loss_spans` of the learned texts (code points, end
+    exclusive), its `attachments` in order, and `n_tokens` with each marker as one token and each
+    attachment expanded.
 
     Null roles, texts and parts are empty. Turns without a number come last, ties are ordered by role
     and content, and repeated rows all stay. Rows without a `conv_id` form one conversation. Other
@@ -206,13 +228,22 @@ def format_chats(
         if ready:
             yield _as_batch(ready, encoder, arrow_schema)
 
+    def in_stretches(rows: DataFrame, blocks: Sequence[Column]) -> DataFrame:
+        order, rows = [F.asc_nulls_last("turn"), "role", "parts"], rows.withColumn("stretch", F.lit(0))
+        if blocks:
+            rows = placed(rows, ["conversation"], order, "place", crowded=True)
+            rows = rows.withColumn("stretch", F.expr(f"place div {template.segment_turns}"))
+            rows = _with_attachments_before(rows, blocks)
+        gathered = rows.drop("conversation").repartition("conv_id", "stretch")
+        return gathered.sortWithinPartitions("conv_id", "stretch", *order).mapInArrow(write, schema)
+
     if parts is None:
         parts = F.array(F.struct(F.make_valid_utf8(or_empty("text")).alias("text")))
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
-        F.coalesce(F.floor(F.col("turn") / template.segment_turns), F.lit(_LAST_STRETCH)).alias("stretch"),
+        F.struct("conv_id").alias("conversation"),
         F.col("turn").cast("bigint"),
         F.make_valid_utf8(or_empty("role")).alias("role"),
         parts.alias("parts"),
     )
-    return rows.repartition("conv_id", "stretch").sortWithinPartitions(*rows.columns).mapInArrow(write, schema)
+    return by_group_size(rows, ["conversation"], id_blocks("stretch"), in_stretches)

@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewledger.llm.batches import GOLDEN, WeightedSets, as_lists, hashed_words, mix, shingle_counts, slices, spread
-from crewledger.llm.corpus import carried, or_empty, with_results
+from crewledger.llm.corpus import carried, or_empty, row_key, with_results
 from crewledger.llm.dart_minhash import band_keys, signatures
 from crewledger.llm.similar_sets import Classes
 from crewledger.operators.keyed import earliest, lookup
@@ -76,15 +77,19 @@ def _units(rules: NearCopyRules) -> Column:
     return units(_folded_text())
 
 
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share an id, keep the one whose text hashes lowest. Only those rows are shuffled."""
+def _as_nodes(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows, each id and text once, and what names them: the id, with the text's hash if some ids repeat.
+
+    Only rows that share an id are shuffled.
+    """
     repeated = docs.groupBy("doc_id").agg(F.count("doc_id").alias("n_rows")).where("n_rows > 1").select("doc_id")
     if not repeated.count():
-        return docs
-    rows = docs.select(carried(), "doc_id", F.xxhash64("text").alias("text_hash"))
+        return docs, F.col("doc_id").alias("node")
+    rows = docs.select(carried(), "doc_id", row_key())
     repeated = materialize(repeated).broadcast_if_few()
-    chosen = earliest(lookup(rows, repeated, "doc_id", "semi"), ["doc_id"], ["text_hash"])
-    return with_results(lookup(rows, repeated, "doc_id", "anti").unionByName(chosen), {})
+    chosen = earliest(lookup(rows, repeated, "doc_id", "semi"), ["row_key"], [F.to_json("carried")])
+    distinct = with_results(lookup(rows, repeated, "doc_id", "anti").unionByName(chosen), {})
+    return distinct, F.when(F.col("doc_id").isNotNull(), row_key()).alias("node")
 
 
 def _link_originals(texts: DataFrame, originals: DataFrame, rules: NearCopyRules) -> Classes:
@@ -104,28 +109,45 @@ def _link_originals(texts: DataFrame, originals: DataFrame, rules: NearCopyRules
     return classes
 
 
+def _classify(texts: DataFrame, rules: NearCopyRules) -> tuple[DataFrame, Classes]:
+    """Each `member` with the `node` that stands for its exact copies and the `last_copy` of those, and the classes."""
+    texts = texts.where("node is not null")
+    sketched = materialize(texts.select("node", _sketch(rules).alias("sketch"))).rows
+    sketched = sketched.withColumns({"checksum": F.col("sketch")[0], "band": F.col("sketch")[1]})
+    copied = sketched.groupBy("checksum", "band").agg(F.min("node").alias("original"), F.max("node").alias("last_copy"))
+    copied = materialize(copied.where("original != last_copy")).broadcast_if_few()
+    folded = lookup(sketched, copied, ["checksum", "band"])
+    folded = materialize(folded.selectExpr("node as member", "coalesce(original, node) as node", "last_copy", "sketch"))
+    return folded.rows, _link_originals(texts, folded.rows.where("member = node"), rules)
+
+
 def near_duplicate_classes(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
-    """Each `doc_id` with its `class_id`: the lowest id that a chain of links leads to.
+    """Each `doc_id` with its `class_id`, the lowest id that a chain of links leads to, and whether it is `kept`.
+
+    `partner_id` is an exact copy or else the closest document that it was found to be linked with, and
+    `similarity` is theirs; both are null for a document that is alone in its class.
 
     Words are parted by ASCII white space and compared in lower case. A shingle weighs as often as it
     occurs. Every link is checked on the whole texts' shingles.
 
     A text shorter than a shingle is one shingle, so it matches only its copies; null and empty texts
-    are copies of each other. Rows that share an id are one document, with the text that hashes lowest.
-    Rows without an id take no part, and other columns are ignored.
+    are copies of each other. Repeated rows are one document, but different texts under one id each get
+    their own row. Rows without an id take no part, and other columns are ignored.
     """
-    return _classify(_one_row_per_id(docs.select("doc_id", "text")), rules)
-
-
-def _classify(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
-    texts = docs.selectExpr("doc_id as node", "text").where("node is not null")
-    sketched = materialize(texts.select("node", _sketch(rules).alias("sketch"))).rows
-    sketched = sketched.withColumns({"checksum": F.col("sketch")[0], "band": F.col("sketch")[1]})
-    copied = sketched.groupBy("checksum", "band").agg(F.min("node").alias("original"), F.count("*").alias("n_copies"))
-    copied = materialize(copied.where("n_copies > 1")).broadcast_if_few()
-    folded = lookup(sketched, copied, ["checksum", "band"])
-    folded = materialize(folded.selectExpr("node as doc_id", "coalesce(original, node) as node", "sketch")).rows
-    return _link_originals(texts, folded.where("doc_id = node"), rules).label(folded).select("doc_id", "class_id")
+    docs, node = _as_nodes(docs.select("doc_id", "text"))
+    members, classes = _classify(docs.select(node, "text"), rules)
+    closest = classes.links().groupBy("node").agg(F.max(F.struct("similarity", "partner")).alias("link"))
+    copy = F.expr("struct(1D as similarity, if(member = node, last_copy, node) as partner)")
+    rows = lookup(classes.label(members), closest, "node")
+    rows = rows.withColumn("link", F.when(F.col("last_copy").isNotNull(), copy).otherwise(F.col("link")))
+    its_id = ".doc_id" if isinstance(members.schema["node"].dataType, StructType) else ""
+    return rows.selectExpr(
+        f"member{its_id} as doc_id",
+        f"class_id{its_id} as class_id",
+        "member = class_id as kept",
+        f"link.partner{its_id} as partner_id",
+        "link.similarity",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
@@ -133,6 +155,7 @@ def drop_near_duplicates(docs: DataFrame, rules: NearCopyRules = NearCopyRules()
 
     Rows without an id all stay.
     """
-    docs = _one_row_per_id(docs)
-    surplus = materialize(_classify(docs, rules).where("doc_id != class_id").select("doc_id")).broadcast_if_few()
-    return with_results(lookup(docs.select(carried(), "doc_id"), surplus, "doc_id", "anti"), {})
+    docs, node = _as_nodes(docs)
+    members, classes = _classify(docs.select(node, "text"), rules)
+    surplus = materialize(classes.label(members).where("member != class_id").selectExpr("member as node"))
+    return with_results(lookup(docs.select(carried(), node), surplus.broadcast_if_few(), "node", "anti"), {})

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.llm.chat import format_chats
+from crewledger.llm.chat_audit import audit_chats
 from crewledger.llm.corpus import or_empty, read_table, word_count
 from crewledger.llm.language_id import fit_languages, identify_languages
 from crewledger.llm.license_scan import CORE_PHRASES, scan_licenses
@@ -77,6 +79,12 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return place_pieces(pieces).select(*PIECE_COLUMNS)
 
 
+def chat_digests(spark: SparkSession, folder: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """Format every conversation, and any `more_turns`, and read each back as counts and digests."""
+    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    return audit_chats(format_chats(turns if more_turns is None else turns.unionByName(more_turns)))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the three core kinds."""
 
@@ -122,8 +130,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near copies, named by its lowest id, and whether it is the one to keep."""
-    return near_duplicate_classes(_texts(spark, folder)).withColumn("kept", F.expr("doc_id = class_id"))
+    """Each document's class of near copies, whether it is the one to keep, and its closest link."""
+    return near_duplicate_classes(_texts(spark, folder))
 
 
 def trie_outline(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.keyed import lookup
+from crewledger.operators.keyed import lookup, union_all
 from crewledger.session import Saved, materialize
 
 # Keeps a pair that is exactly at the threshold from being lost to rounding.
@@ -48,19 +48,29 @@ class Classes:
     def __init__(self, sets: DataFrame, threshold: float):
         self.sets, self.threshold = sets, threshold - _SLACK
         self._moved: Saved | None = None
+        self._links: list[DataFrame] = []
 
     def label(self, rows: DataFrame, node: str = "node", name: str = "class_id") -> DataFrame:
         """Set the column `name` to the lowest node of the class that the column `node` is in."""
         rows = rows.withColumn(name, F.col(node))
         return rows if self._moved is None else _follow(rows, self._moved, name)
 
+    def links(self) -> DataFrame:
+        """Every link found, once from each end: `node`, `partner` and their `similarity`."""
+        ends = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "partner")
+        return union_all(self._links).select(ends, "similarity")
+
     def link(self, pairs: DataFrame) -> None:
         """Compare the pairs (`a`, `b`) and merge the classes of the similar ones. A `b` may be in very many pairs."""
         pairs = pairs.where("a != b").distinct()
         for side in ("a", "b"):
             pairs = lookup(pairs, self.sets.toDF(side, f"units_{side}"), side, "inner")
-        needed = (F.size("units_a") + F.size("units_b")) * (self.threshold / (1 + self.threshold))
-        links = pairs.where(F.size(F.array_intersect("units_a", "units_b")) >= needed).select("a", "b")
+        sizes = F.size("units_a") + F.size("units_b")
+        similarity = sizes / F.size(F.array_union("units_a", "units_b")) - 1
+        # A generator keeps Spark from comparing the sets again for the filter.
+        compared = pairs.select("a", "b", F.explode_outer(F.array(similarity)).alias("similarity"))
+        links = materialize(compared.where(F.col("similarity") >= self.threshold)).rows
+        self._links.append(links)
         # Only the classes are merged; their earlier members then follow in one step.
         merged = stars(self.label(self.label(links, "a", "a"), "b", "b"))
         if self._moved is None:

@@ -11,7 +11,10 @@ from tokenizers import Tokenizer
 
 from crewledger.llm.chat import PART_TYPE, ChatTemplate, PartFlattener, escape, format_chats, read_turns, unescape
 from crewledger.llm.chat_audit import audit_chats
+from crewledger.llm.corpus import read_table
+from crewledger.llm.queries import chat_digests
 from crewledger.llm.tokens import read_tokenizer
+from crewledger.operators import ordering
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import values
 
@@ -84,5 +87,23 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
     assert segment.n_tokens == n_plain + 6 + (6 + 38 + 1024 + 256 + 256)
 
 
+@pytest.mark.parametrize("block_bits", [ordering.BLOCK_BITS, 3], ids=["in one task", "in several"])
+def test_placeholders_count_on_from_segment_to_segment(spark, monkeypatch, block_bits):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", block_bits)
+    kinds, whole = ["image", "video", "audio", None, "document", "", "file"], PartFlattener(ChatTemplate())
+    rows = [(None, 250 + 3 * n, "user", [{"type": kinds[n % 7]}, None, {"type": kinds[n % 3]}]) for n in range(40)]
+    for _, turn, role, content in rows:
+        whole.add_turn(turn, role, content)
+    turns = documents(spark, rows, f"conv_id bigint, turn bigint, role string, content array<{PART_TYPE}>")
+    segments = format_chats(turns, F.col("content"), ChatTemplate(segment_turns=3, segment_chars=90))
+    texts = [text for *_, text in values(segments, "stretch", "segment", "text")]
+    assert len(texts) > 14 and "".join(texts) == "".join(whole.output)
+
+
+def test_every_conversation_of_the_table_is_read_back(spark, folder):
+    stored = read_table(spark, folder, "conversations").collect()
+    assert {row[:5] for row in chat_digests(spark, folder).collect()} == set(digests_by_brute_force(stored))
+
+
 def test_no_turns(spark):
     assert audit_chats(format_chats(documents(spark, [], TURNS))).collect() == []

@@ -69,7 +69,13 @@ def test_shingles_are_counted_like_tuples_of_words():
 
 def test_the_corpus_matches_brute_force(spark, folder, corpus):
     wanted = classes_by_brute_force({doc_id: shingles(text) for doc_id, text in corpus.items()})
-    assert values(near_duplicates(spark, folder)) == sorted((key, low, key == low) for key, low in wanted.items())
+    found, sizes = values(near_duplicates(spark, folder)), Counter(wanted.values())
+    assert [row[:3] for row in found] == sorted((key, low, key == low) for key, low in wanted.items())
+    for doc_id, class_id, _, partner, similarity in found:
+        assert (partner is None) == (sizes[class_id] == 1) and partner != doc_id
+        if partner is not None:
+            own, other = shingles(corpus[doc_id]), shingles(corpus[partner])
+            assert 0.8 - 1e-9 <= similarity == pytest.approx((own & other).total() / (own | other).total())
     assert len(set(wanted.values())) < len(set(corpus.values()))
 
 
@@ -89,7 +95,7 @@ def test_crowds_chains_and_shared_passages_match_brute_force_without_all_pairs(s
 
     compared, link = [], Classes.link
     monkeypatch.setattr(Classes, "link", counting)
-    found = dict(near_duplicate_classes(documents(spark, enumerate(texts))).collect())
+    found = dict(values(near_duplicate_classes(documents(spark, enumerate(texts))), "doc_id", "class_id"))
     assert found == classes_by_brute_force(dict(enumerate(map(shingles, texts))))
     assert found[texts.index(prose(5, 104))] == found[texts.index(prose(5, 84))]
     assert sum(compared) < 15 * len(texts)
@@ -120,7 +126,9 @@ def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, [*rows, (7, "either"), (7, "or"), (None, text), (None, text)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert values(kept, "doc_id") == [None, None, 1, 3, 5, 6, 7]
+    assert values(kept, "doc_id") == [None, None, 1, 3, 5, 6, 7, 7]
+    linked = values(near_duplicate_classes(docs).where("doc_id in (1, 2, 4, 7)"), "doc_id", "class_id", "partner_id")
+    assert linked == [(1, 1, 2), (2, 1, 1), (4, 3, 3), (7, 7, None), (7, 7, None)]
 
 
 def test_no_documents(spark):
