@@ -8,7 +8,7 @@ closest; how nearly is measured against brute force when the index is built.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.batches import as_lists, as_matrix, spread
 from crewledger.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from crewledger.operators.keyed import lookup
+from crewledger.operators.keyed import lookup, union_all
 from crewledger.session import materialize, small_frame
 
 _FOUND = "query_id bigint, vector_id bigint, first_id bigint, score double"
@@ -29,10 +29,11 @@ _TILE = ("list_id", "query_block", "vector_block")
 class IndexSettings(NamedTuple):
     """How an index is built.
 
-    Centroids are fitted on about `sample_size` vectors, at least 16 for each. A vector stands in up to
-    `max_replicas` lists within `replica_ratio` of its nearest. The pruning ratio is the smallest at
-    which about `trial_queries` indexed vectors find `target_recall` of their `k` true neighbours. A
-    task compares about `block_rows` queries with as many vectors at a time.
+    Centroids are fitted on about `sample_size` vectors or `sample_bytes`, whichever is less, and at least
+    16 vectors for each. A vector stands in up to `max_replicas` lists within `replica_ratio` of its
+    nearest. The pruning ratio is the smallest at which about `trial_queries` indexed vectors find
+    `target_recall` of their `k` true neighbours. A task compares about `block_rows` queries with as many
+    vectors at a time.
     """
 
     k: int = 10
@@ -42,6 +43,7 @@ class IndexSettings(NamedTuple):
     max_replicas: int = 4
     replica_ratio: float = 1.05
     block_rows: int = 1024
+    sample_bytes: int = 1 << 27
 
 
 class PostingIndex(NamedTuple):
@@ -165,18 +167,20 @@ def _calibrated(index: PostingIndex, trials: DataFrame) -> PostingIndex:
     return index._replace(probe_ratio=1 + 2**high, recall=recall_at(1 + 2**high))
 
 
-def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> PostingIndex | None:
-    """Index every usable row of `vec_id` and `embedding`; None if there is none.
+def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> dict[int, PostingIndex]:
+    """Index every usable row of `vec_id` and `embedding`. Vectors of each length have an index of their own.
 
-    A row is not usable if its id or vector is null, if the vector is zero or has a null or non-finite
-    component, or if its length is not the commonest. Other columns are ignored.
+    A row is not usable if its id or vector is null, or if the vector is zero or has a null or non-finite
+    component. Other columns are ignored.
     """
     usable = _usable(rows)
-    commonest = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if commonest is None:
-        return None
+    widths = usable.agg(F.collect_set(F.size("vector"))).first()[0]
+    return {width: _index_of_width(usable, width, settings) for width in sorted(widths)}
+
+
+def _index_of_width(usable: DataFrame, width: int, settings: IndexSettings) -> PostingIndex:
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
-    usable = usable.where(F.size("vector") == commonest["width"]).withColumn("digest", digest)
+    usable = usable.where(F.size("vector") == width).withColumn("digest", digest)
     vectors = usable.groupBy("digest").agg(
         F.min("vec_id").alias("first_id"), F.max("vec_id").alias("last_id"), F.first("vector").alias("vector")
     )
@@ -184,7 +188,8 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> P
     copied = vectors.where("first_id != last_id").select("digest", "vector_id", "first_id")
     copies = lookup(usable.drop("vector"), copied, "digest", "inner").where("vec_id != first_id")
 
-    sampled = _sample(vectors, counts["rows"], settings.sample_size, 0).select("digest.high", "vector").toArrow()
+    sample_size = min(settings.sample_size, settings.sample_bytes // (8 * width))
+    sampled = _sample(vectors, counts["rows"], sample_size, 0).select("digest.high", "vector").toArrow()
     sample = as_matrix((sampled.sort_by("high") if len(sampled) else vectors.limit(1).toArrow())["vector"])
     n_lists = max(min(round(2 * math.sqrt(counts["rows"])), len(sample) // 16), 1)
     graph = CentroidGraph(balanced_centroids(sample, n_lists))
@@ -200,8 +205,8 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> P
 
 
 def _as_queries(queries: DataFrame, index: PostingIndex) -> DataFrame:
-    fitting = _usable(queries).where(F.size("vector") == index.graph.centroids.shape[1])
-    return fitting.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
+    distinct = _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
+    return distinct.where(F.size("vector") == index.graph.centroids.shape[1])
 
 
 def _ranked_ids(found: DataFrame, index: PostingIndex) -> DataFrame:
@@ -215,15 +220,7 @@ def _ranked_ids(found: DataFrame, index: PostingIndex) -> DataFrame:
     return _first_ranks(rows, "query_id", ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
-def search(index: PostingIndex | None, queries: DataFrame) -> DataFrame:
-    """The nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and the exact distance as `score`.
-
-    Queries have `vec_id` and `embedding`, and never find their own id. Ties go to the smaller id. Each
-    gets `k` rows, or all there are. A query that would not be usable in the index gives none, and a
-    repeated query id counts once, with its lowest vector.
-    """
-    if index is None:
-        return small_frame(queries.sparkSession, _RESULT, [])
+def _search_lists(index: PostingIndex, queries: DataFrame) -> DataFrame:
     graph, ratio, sizes, wanted = index.graph, index.probe_ratio, index.home_sizes, index.settings.k + 1
 
     def choose(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -235,8 +232,18 @@ def search(index: PostingIndex | None, queries: DataFrame) -> DataFrame:
     return _ranked_ids(_scan(probes, index.postings, index), index)
 
 
-def search_exactly(index: PostingIndex | None, queries: DataFrame) -> DataFrame:
+def search(index: Mapping[int, PostingIndex], queries: DataFrame) -> DataFrame:
+    """The nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and the exact distance as `score`.
+
+    Queries have `vec_id` and `embedding`, and never find their own id. Ties go to the smaller id. Each
+    gets `k` rows, or all there are of its length. A query that would not be usable in the index gives
+    none, and a repeated query id counts once, with its lowest vector.
+    """
+    found = [_search_lists(lists, queries) for lists in index.values()]
+    return union_all([small_frame(queries.sparkSession, _RESULT, []), *found])
+
+
+def search_exactly(index: Mapping[int, PostingIndex], queries: DataFrame) -> DataFrame:
     """As `search`, but comparing each query with every vector. For measuring recall."""
-    if index is None:
-        return small_frame(queries.sparkSession, _RESULT, [])
-    return _ranked_ids(_scan_everything(_as_queries(queries, index), index), index)
+    found = [_ranked_ids(_scan_everything(_as_queries(queries, lists), lists), lists) for lists in index.values()]
+    return union_all([small_frame(queries.sparkSession, _RESULT, []), *found])

@@ -55,17 +55,17 @@ def test_a_sampled_index_holds_every_row_and_reads_few_lists(spark):
     points = lumpy_points(3000)
     vectors = dict(enumerate(points.tolist()))
     rows = documents(spark, vectors.items(), VECTORS)
-    index = build_index(rows, IndexSettings(sample_size=1500, block_rows=64))
+    index = (by_length := build_index(rows, IndexSettings(sample_size=1500, block_rows=64)))[12]
     assert values(index.postings.where("replica = 0"), "first_id") == list(vectors)
     assert index.postings.count() > len(vectors) and index.recall >= 0.98
     probed = index.graph.probe(points[::50], index.probe_ratio, index.home_sizes, 11)
     assert np.mean(list(map(len, probed))) < len(index.home_sizes) / 4
-    assert recall(values(search(index, rows.where("vec_id % 50 = 0"))), vectors, range(0, 3000, 50)) >= 0.9
+    assert recall(values(search(by_length, rows.where("vec_id % 50 = 0"))), vectors, range(0, 3000, 50)) >= 0.9
 
 
 def test_copies_tie_by_id_and_unusable_rows_take_no_part(spark):
     vectors = {n: [1.0, 1.0] if n % 3 == 0 else [float(n % 7), 1.0 + n % 5] for n in range(150)}
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [*vectors.items(), *enumerate(unusable, 200), (None, [1.0, 1.0]), (3, [1.0, 1.0]), (1, vectors[1])]
     rows = documents(spark, rows, VECTORS)
     index = build_index(rows, IndexSettings(block_rows=16))
@@ -78,3 +78,10 @@ def test_fewer_rows_than_neighbours(spark, count):
     vectors = {n: [n + 1.0] for n in range(count)}
     rows = documents(spark, vectors.items(), VECTORS)
     assert values(search(build_index(rows), rows)) == list(nearest_by_brute_force(vectors, vectors))
+
+
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    short, long = {n: [1.0, float(n)] for n in range(3)}, {100: [1.0, 2.0, 3.0], 101: [1.0, 2.0, 5.0]}
+    rows = documents(spark, (short | long).items(), VECTORS)
+    wanted = [*nearest_by_brute_force(short, short), *nearest_by_brute_force(long, long)]
+    assert values(search(build_index(rows), rows)) == wanted
