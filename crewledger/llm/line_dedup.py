@@ -72,27 +72,35 @@ class LineIndex:
             raise ValueError("fan_in must be at least 2.")
         self.spark, self.folder = spark, folder
         self.rules = rules._replace(buckets=rules.buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
-        self.batches, self.runs = 0, []
+        self.batches, self.runs, self.batch_ids = 0, [], []
         if newest := files.last_name(spark, folder, "state-*.json"):
             state = json.loads(files.read_text(spark, f"{folder}/{newest}"))
             self.rules, self.batches = LineRules(**state["rules"]), state["batches"]
-            self.runs = [Run(*run) for run in state["runs"]]
+            self.runs, self.batch_ids = [Run(*run) for run in state["runs"]], state.get("batch_ids", [])
 
-    def add(self, docs: DataFrame) -> DataFrame:
-        """Record a batch of new documents, and return it without the lines that are common by now."""
-        lines = materialize(hashed_lines(docs, self.rules.min_chars)).rows
-        self.add_lines(lines)
+    def add(self, docs: DataFrame, batch_id: str | None = None) -> DataFrame:
+        """Record a batch of new documents, and return it without the lines that are common by now.
+
+        A batch is recorded once, so adding it again, as after a failure to write the result, is safe.
+        It is known by its `batch_id`, or else by a digest of its documents.
+        """
+        digest = F.sum(F.xxhash64("row_key").cast("decimal(38, 0)"))
+        lines, found = materialize(hashed_lines(docs, self.rules.min_chars), digest=digest)
+        batch_id = batch_id or f"{found['rows']} lines, digest {found['digest']}"
+        if batch_id not in self.batch_ids:
+            self.add_lines(lines, batch_id)
         return self.without_common_lines(docs, lines)
 
-    def add_lines(self, lines: DataFrame) -> None:
+    def add_lines(self, lines: DataFrame, batch_id: str | None = None) -> None:
         """Record a batch by its `hashed_lines`."""
         runs, fan_in = [*self.runs, self._write(self.unsettled_entries(lines), 0)], self.rules.fan_in
         while len(runs) >= fan_in and runs[-fan_in].level == runs[-1].level:
             runs[-fan_in:] = [self._write(self._merged(runs[-fan_in:]), runs[-1].level + 1)]
 
-        state = {"rules": self.rules._asdict(), "batches": self.batches + 1, "runs": runs}
+        batch_ids = [*self.batch_ids, batch_id]
+        state = {"rules": self.rules._asdict(), "batches": self.batches + 1, "runs": runs, "batch_ids": batch_ids}
         files.create_text(self.spark, self.folder, f"state-{self.batches:010}.json", json.dumps(state))
-        self.batches, self.runs = self.batches + 1, runs
+        self.batches, self.runs, self.batch_ids = self.batches + 1, runs, batch_ids
 
     def unsettled_entries(self, lines: DataFrame) -> DataFrame:
         """What a batch of `hashed_lines` has to add: its counts of the lines that no run knows to be common."""

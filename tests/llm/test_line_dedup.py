@@ -61,7 +61,7 @@ def test_an_index_grows_batch_by_batch_and_survives_a_failed_one(spark, tmp_path
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(files, "create_text", lambda *_: 1 / 0)
         add((2, "Menu\ntwo"))
-    assert add((2, "Menu\ntwo")) == (["Menu\ntwo"], [1])
+    assert add((2, "Menu\ntwo")) == add((2, "Menu\ntwo")) == (["Menu\ntwo"], [1])
     assert add((3, "three\nMENU")) == (["three"], [1, 0])
 
     for file in tmp_path.glob("run-*/*.parquet"):
