@@ -32,6 +32,11 @@ class Detector(NamedTuple):
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
+_URL = r"""(?<![a-z])[a-z]{2,12}+://[^\s"'<>]+"""
+_URL_USER, _URL_PASSWORD = r"""[^\s:/@"'<>]""", r"""[^\s/@"'<>]"""
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
+# A key reaches to its footer or, if that is cut off, as far as its lines of Base64.
+_KEY_BODY = rf"(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}|(?:\s++[A-Za-z0-9+/=]{{16,}}+)*+)"
 
 DETECTORS = (
     Detector(
@@ -43,16 +48,22 @@ DETECTORS = (
     ),
     Detector("access", IDENTIFIER, True, "AKIA[A-Z0-9]{16,}"),
     Detector("hex", SECRET, True, "[0-9a-f]{24,}"),
-    Detector("private_key", SECRET, True, "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Detector("private_key", SECRET, True, f"-----BEGIN {_KEY_LABEL}{_KEY_BODY}"),
     Detector(
         "account",
         IDENTIFIER,
         False,
         rf"(?i)(?:user(?:name)?|login|(?:client|account|key)_?id){_ASSIGNED}[A-Za-z0-9_.@-]{{3,}}",
     ),
-    Detector("opaque", SECRET, False, "[A-Za-z0-9+/_-]{20,}={0,2}", "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
+    # A URL is matched too, only to be dropped, so that its path cannot pass for a secret.
+    Detector(
+        "opaque", SECRET, False, f"{_URL}|[A-Za-z0-9+/_-]{{20,}}={{0,2}}", "^(?!.*://)(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"
+    ),
     Detector("short_secret", SECRET, False, rf"(?i)p(?<![a-z]p)(?:wd|ass|assphrase|in){_ASSIGNED}[^\s\"',;]{{4,}}"),
-    Detector("url", ENDPOINT, False, r"""(?<![a-z])[a-z]{2,12}+://[^\s"'<>]+"""),
+    Detector("url", ENDPOINT, False, _URL),
+    Detector("url_user", IDENTIFIER, False, f"(?<=://){_URL_USER}++(?=:{_URL_PASSWORD}++@)"),
+    Detector("url_password", SECRET, False, f"(?<=:)(?<=://{_URL_USER}{{0,128}}:){_URL_PASSWORD}++(?=@)"),
+    Detector("url_host", ENDPOINT, False, f"(?<=@)(?<=://{_URL_PASSWORD}{{1,512}}@)[A-Za-z0-9.-]+(?::[0-9]+)?"),
     Detector(
         "host",
         ENDPOINT,
@@ -99,21 +110,24 @@ def _find_parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
 
 def _with_links(parts: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
-    """Add `linked`: a complementary part of the same scope is within `reach`.
+    """Add `linked`: a complementary part of the same scope ends up to `reach` before it, or starts that far after it.
 
-    The interval join is an equality join on cells of `reach` characters. All parts that touch a cell
-    are first reduced to the stretch that they span, so a part meets three rows per cell however
-    crowded the text is.
+    The interval join is an equality join on cells of `reach` characters. An interval of that length
+    holds the last edge of one cell or the first of the next if it holds any, so a part meets four rows
+    however crowded the text is.
     """
-    cells = F.sequence(F.floor(F.col("start") / reach), F.floor(F.col("end") / reach))
     is_secret = _of_detector([detector.role == SECRET for detector in detectors])
-    parts = parts.select("*", is_secret.alias("is_secret"), F.explode(cells).alias("cell"))
-    place = ["row_key", "scope", "is_secret", "cell"]
-    partners = parts.withColumn("is_secret", ~F.col("is_secret")).groupBy(*place)
-    partners = partners.agg(F.min("start").alias("first_start"), F.max("end").alias("last_end"))
-    partners = partners.withColumn("cell", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)))
-    is_near = (F.col("start") <= F.col("last_end") + reach) & (F.col("end") >= F.col("first_start") - reach)
-    met = parts.join(partners, place, "left")
+    place = ["row_key", "scope", "is_secret", "side", "cell"]
+    edges = F.expr("stack(2, 'before', end, 'after', start)").alias("side", "edge")
+    partners = parts.select("row_key", "scope", (~is_secret).alias("is_secret"), edges)
+    partners = partners.withColumn("cell", F.floor(F.col("edge") / reach)).groupBy(*place)
+    partners = partners.agg(F.min("edge").alias("first_edge"), F.max("edge").alias("last_edge"))
+
+    intervals = F.expr(f"stack(2, 'before', start - {reach}, 'after', end)").alias("side", "low")
+    low, first_cell = F.col("low"), F.floor(F.col("low") / reach)
+    asking = parts.select("*", is_secret.alias("is_secret"), intervals)
+    met = asking.withColumn("cell", F.explode(F.array(first_cell, first_cell + 1))).join(partners, place, "left")
+    is_near = F.col("first_edge").between(low, low + reach) | F.col("last_edge").between(low, low + reach)
     return met.groupBy("row_key", "detector", "start", "end").agg((F.count_if(is_near) > 0).alias("linked"))
 
 
@@ -121,9 +135,9 @@ def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     """Each row's `doc_id` and `findings`: `kind`, `role`, `start`, `end` and `linked`.
 
     Positions are code points, the end exclusive. Findings are ordered by start, then as the detectors
-    are. A secret is linked if an identifier or endpoint is at most `reach` characters away in the same
-    scope, and those are linked by a secret. A weak match is reported only if it is linked. The matched
-    text is never returned.
+    are. A secret is linked if an identifier or endpoint that does not overlap it is at most `reach`
+    characters away in the same scope, and those are linked by a secret. A weak match is reported only
+    if it is linked. The matched text is never returned.
 
     A null or empty text has no findings. Every row gets its own, even if its id is null or repeated.
     Other columns are ignored.

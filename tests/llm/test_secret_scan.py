@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import regex
+
 from crewledger.llm.queries import secret_spans
 from crewledger.llm.secret_scan import DETECTORS, SECRET, scan_secrets
 from tests.llm.support import documents, odd_rows, plan_of
@@ -15,7 +17,7 @@ OPAQUE = "MadeUpForTheTest0123456789/xyzXYZ"
 FRAGMENTS = [
     *(ACCESS, ACCESS[:-1], OPAQUE, "0a" * 12, "0a" * 11 + "f", "Token", "API_KEY", "passwd", "ſecret", "=", " : ", '"'),
     *("short", "longer", "user=nobody", " pwd=none1", " https://db.example/x", "host: db.example", " ", " ", "😀"),
-    *("\n", "\n \n", "\n[other]", "~" * 17),
+    *("\n", "\n \n", "\n[other]", "~" * 17, " db://nobody:", "@db.example"),
 ]
 
 
@@ -34,14 +36,14 @@ def findings_by_brute_force(text, reach):
     parts = [
         (detector, *match.span(), sum(at <= match.start() for at in breaks))
         for detector in DETECTORS
-        for match in re.finditer(detector.pattern, text, re.A)
+        for match in regex.finditer(detector.pattern, text, regex.A)
         if re.search(detector.valid, match[0])
     ]
     for detector, start, end, scope in sorted(parts, key=lambda part: part[1]):
         linked = any(
             (other.role == SECRET) != (detector.role == SECRET) and where == scope
             for other, begins, ends, where in parts
-            if begins - end <= reach and start - ends <= reach
+            if 0 <= begins - end <= reach or 0 <= start - ends <= reach
         )
         if linked or detector.is_strong:
             yield detector.kind, detector.role, start, end, linked
@@ -76,6 +78,20 @@ def test_a_weak_match_needs_a_complement_nearby_in_its_scope(spark):
     assert [kinds for _, kinds in scanned] == list(cases.values())
 
 
+def test_plain_links_give_nothing_and_real_credentials_are_covered_whole(spark):
+    page, header = "https://example.org/wiki/List_of_Presidents_since_1990", "-----BEGIN RSA PRIVATE KEY-----"
+    login = [("url_user", 11, 16), ("url_password", 17, 27), ("url_host", 28, 43)]
+    cases = {
+        page: [],
+        f"{page} and {page}": [],
+        "postgres://admin:Madeup99pw@db.example:5432/app": login,
+        f"{header}\nProc-Type: 4\n\nMADEUP\n{header.replace('BEGIN', 'END')} and so on": [("private_key", 0, 82)],
+        f"{header}\n{'MADEUP' * 3}\nand so on": [("private_key", 0, 50)],
+    }
+    scanned = values(scan_secrets(documents(spark, enumerate(cases))))
+    assert [[(each.kind, each.start, each.end) for each in found] for _, found in scanned] == list(cases.values())
+
+
 def test_the_corpus_matches_brute_force(spark, folder, corpus):
     spans = secret_spans(spark, folder)
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(spans))
