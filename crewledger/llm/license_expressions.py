@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 
 class Verdict(NamedTuple):
-    """An expression with explicit brackets, the licences that it names, and its position in `TERMS`."""
+    """An expression with explicit brackets, the known licences that it names, and its position in `TERMS`."""
 
     expression: str
     licenses: tuple[str, ...]
@@ -35,6 +36,11 @@ def terms_of(identifier: str) -> int:
     return next((terms for terms, names in _FAMILIES.items() if re.match(rf"({names})\b", identifier)), UNKNOWN)
 
 
+def is_identifier(name: str) -> bool:
+    """Whether a lower-case name is of a known family of licences, or declares itself as a licence of one's own."""
+    return terms_of(name) != UNKNOWN or "licenseref-" in name
+
+
 def to_postfix(tokens: Iterable[str]) -> list[str]:
     """Reorder lower-case tokens by the shunting-yard algorithm. Raises ValueError if they are malformed.
 
@@ -67,19 +73,27 @@ def to_postfix(tokens: Iterable[str]) -> list[str]:
 
 def evaluate(tokens: Iterable[str]) -> Verdict:
     """OR offers the freer side and AND demands the stricter. WITH a linking exception weakens copyleft."""
-    stack: list[Verdict] = []
+    names: list[str] = []
+    operators: dict[int, str] = {}
+    opened, closed = Counter(), Counter()
+    # A partial result is its terms, and the places in `names` of its first and last operand.
+    stack: list[tuple[int, int, int]] = []
     for token in to_postfix(tokens):
         if token not in _PRECEDENCE:
-            stack.append(Verdict(token, (token,), terms_of(token)))
+            stack.append((terms_of(token), len(names), len(names)))
+            names.append(token)
             continue
-        right, left = stack.pop(), stack.pop()
-        expression = f"({left.expression} {token.upper()} {right.expression})"
+        (right, second, last), (left, first, _) = stack.pop(), stack.pop()
         if token != "with":
-            choose = min if token == "or" else max
-            stack.append(Verdict(expression, left.licenses + right.licenses, choose(left.terms, right.terms)))
-        elif left.expression.startswith("(") or right.expression.startswith("("):
+            terms = min(left, right) if token == "or" else max(left, right)
+        elif last > first + 1:
             raise ValueError("WITH joins one licence and one exception.")
         else:
-            is_eased = left.terms == COPYLEFT and right.expression.startswith(_LINKING_EXCEPTIONS)
-            stack.append(Verdict(expression, left.licenses, WEAK_COPYLEFT if is_eased else left.terms))
-    return stack[0]
+            terms = WEAK_COPYLEFT if left == COPYLEFT and names[last].startswith(_LINKING_EXCEPTIONS) else left
+        operators[second] = f" {token.upper()} "
+        opened[first] += 1
+        closed[last] += 1
+        stack.append((terms, first, last))
+    spelt = (operators.get(at, "") + "(" * opened[at] + name + ")" * closed[at] for at, name in enumerate(names))
+    licenses = (name for at, name in enumerate(names) if operators.get(at) != " WITH " and is_identifier(name))
+    return Verdict("".join(spelt), tuple(licenses), stack[0][0])

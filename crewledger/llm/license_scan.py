@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from crewledger.llm.corpus import carried, or_empty, with_results
-from crewledger.llm.license_expressions import TERMS, UNKNOWN, Verdict, evaluate, terms_of
+from crewledger.llm.license_expressions import TERMS, UNKNOWN, Verdict, evaluate, is_identifier, terms_of
 
 # Notice phrases, as lower-case words, and the label that each gives.
 CORE_PHRASES = {
@@ -47,7 +47,7 @@ PHRASES = CORE_PHRASES | {
 }
 
 _TAG = "spdx license identifier"
-_TAG_END = re.compile(rb"identifier[\"']?[ \t]*[:=]?[ \t]*[\"']?")
+_TAG_SPELLING = re.compile(rb"spdx-license-identifier[\"']?[ \t]*[:=][ \t]*[\"']?")
 _EXPRESSION_TOKEN = re.compile(rb"[ \t]*([()]|[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?)")
 # Every ASCII character but letters and digits parts words.
 _SEPARATORS_TO_SPACES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -59,14 +59,22 @@ _REPORT = """n_words bigint, notices array<struct<word: bigint, phrase: string,
     score double"""
 
 
-def _read_tag(lowered: bytes, position: int) -> Verdict | None:
+def _read_tag(text: bytes, lowered: bytes, position: int) -> Verdict | None:
+    def is_prose(operator: re.Match) -> bool:
+        """An `and` or `or` that is not in capitals and has no licence after it begins a remark."""
+        ahead = _EXPRESSION_TOKEN.match(lowered, operator.end())
+        is_continued = ahead and (ahead[1] == b"(" or is_identifier(ahead[1].decode()))
+        return not is_continued and not text[slice(*operator.span(1))].isupper()
+
     def tokens(position: int) -> Iterator[str]:
         while found := _EXPRESSION_TOKEN.match(lowered, position):
+            if found[1] in (b"and", b"or") and is_prose(found):
+                return
             position = found.end()
             yield found[1].decode()
 
     try:
-        return evaluate(tokens(_TAG_END.match(lowered, position).end()))
+        return evaluate(tokens(position))
     except ValueError:
         return None
 
@@ -88,13 +96,15 @@ def _report(text: bytes, automaton: ahocorasick.Automaton, phrases: Mapping[str,
     notices = [(word, phrase, phrases[phrase]) for word, phrase in places if phrase in phrases]
     labels = {label for _, _, label in notices}
     terms = [terms_of(label) for label in labels]
-    doubt = _PHRASE_DOUBT ** len({phrase for _, phrase in places})
+    doubt = _PHRASE_DOUBT ** len({phrase for _, phrase, _ in notices})
 
     tags = []
-    if tagged := [word for word, phrase in places if phrase == _TAG]:
+    if mentions := [word for word, phrase in places if phrase == _TAG]:
         word_starts = np.flatnonzero(np.diff(np.frombuffer(spaced, np.uint8) != 0x20, prepend=False))[::2]
-        verdicts = [_read_tag(lowered, word_starts[word + _TAG.count(" ")]) for word in tagged]
+        tagged = {word: found.end() for word in mentions if (found := _TAG_SPELLING.match(lowered, word_starts[word]))}
+        verdicts = [_read_tag(text, lowered, position) for position in tagged.values()]
         tags = [(word, each and each.expression, each and TERMS[each.terms]) for word, each in zip(tagged, verdicts)]
+        doubt *= _PHRASE_DOUBT if tagged else 1
         if any(verdicts):
             terms, doubt = [], doubt * _TAG_DOUBT
         terms += [verdict.terms if verdict else UNKNOWN for verdict in verdicts]
@@ -110,8 +120,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
 
     - `n_words`;
     - `notices`: each `phrase` found, its `label` and the number of its first `word`, from 0;
-    - `tags`: each `SPDX-License-Identifier`, with its `expression` and `terms`, null if it is malformed;
-    - `labels`: those of the notices and the licences in the tags, distinct and sorted;
+    - `tags`: each `SPDX-License-Identifier:`, with its `expression` and `terms`, null if it is malformed;
+    - `labels`: those of the notices and the known licences in the tags, distinct and sorted;
     - `terms`: the strictest that the tags come to or, without a well-formed tag, that the notices have;
     - `score`: from 0 to 1, how sure it is that the document states a licence.
 

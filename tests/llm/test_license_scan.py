@@ -77,6 +77,22 @@ def test_tags_are_evaluated_and_outrank_notices(spark):
     ]
 
 
+def test_prose_about_tags_gives_no_licence(spark):
+    cases = {
+        "Each file needs an SPDX license identifier at the top": ([], None),
+        "GNU General Public License. Keep the SPDX-License-Identifier in it.": (["gpl"], "copyleft"),
+        "SPDX-License-Identifier: MIT and see the notes": (["mit"], "permissive"),
+        "SPDX-License-Identifier: mit and LicenseRef-Own AND Other": (["licenseref-own", "mit"], "unknown"),
+    }
+    scanned = values(scan_licenses(documents(spark, enumerate(cases))), "doc_id", "labels", "terms", "score")
+    assert [row[1:3] for row in scanned] == list(cases.values()) and scanned[0][3] == 0
+
+
+def test_a_very_long_expression():
+    verdict = evaluate(["mit", *["and", "gpl"] * 100_000])
+    assert (verdict.expression.count("("), TERMS[verdict.terms]) == (100_000, "copyleft")
+
+
 def test_own_phrases_are_normalised(spark):
     scanned = scan_licenses(documents(spark, [(1, "Tous droits réservés.")]), {"Droits, réservés": "reserved"})
     assert scanned.first().notices == [(1, "droits réservés", "reserved")]
