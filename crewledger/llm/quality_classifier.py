@@ -50,11 +50,14 @@ class Discriminant(NamedTuple):
         return np.exp(-np.logaddexp(0, self.poor.log_density(points) - self.good.log_density(points)))
 
     def score(self, statistics: Column | str) -> Column:
-        """The probability of label 1 for a column of statistics."""
+        """The probability of label 1 for a column of statistics; 0 where there are none."""
 
         @F.arrow_udf("double")
         def probability(rows: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(as_matrix(rows)))
+            scores = np.zeros(len(rows))
+            if rows.null_count < len(rows):
+                scores[np.asarray(rows.is_valid())] = self.probabilities(as_matrix(rows.drop_null()))
+            return pa.array(scores)
 
         return probability(statistics)
 
@@ -73,7 +76,8 @@ def _class_moments(examples: DataFrame, width: int) -> dict[int, Moments]:
     products = [f"avg(statistics[{i}] * statistics[{j}])" for i, j in pairs]
     figures = [F.expr(f"array({', '.join(each)})") for each in (means, products)]
     moments = {}
-    for label, size, mean, upper in examples.groupBy("label").agg(F.count("*"), *figures).collect():
+    classes = examples.groupBy("label").agg(F.count("statistics").alias("size"), *figures).where("size > 0")
+    for label, size, mean, upper in classes.collect():
         second = np.zeros((width, width))
         second[np.triu_indices(width)] = upper
         moments[label] = Moments(size, np.array(mean), second + np.triu(second, 1).T - np.outer(mean, mean))
@@ -98,9 +102,9 @@ def fit_discriminant(
     """Fit on all rows of `doc_id` and `statistics` that `labels` gives a `quality` of 0 or 1.
 
     `pooling` draws each class's covariance towards the common one, and `shrinkage` towards a sphere.
-    Other labels and null ids are ignored, and an id with both labels counts as 0. Unless both classes
-    have examples, the model gives every text the same score: the share of label 1, counting one more
-    example of each.
+    Other labels, null ids and null statistics are ignored, and an id with both labels counts as 0. Unless
+    both classes have examples, the model gives every text with a letter the same score: the share of
+    label 1, counting one more example of each.
     """
     width, label = len(USUAL_SHARES), F.min("quality").cast("int").alias("label")
     labels = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(label)
@@ -119,6 +123,6 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 def score_quality(docs: DataFrame, model: Discriminant) -> DataFrame:
     """Every row with all its columns and with `score` set, from 0 to 1.
 
-    The score depends on `text` alone. A null or empty text shows no fault and scores like usual prose.
+    The score depends on `text` alone. A null or empty text, or any other without a letter, scores 0.
     """
     return docs.withColumn("score", model.score(text_statistics("text")))

@@ -20,7 +20,8 @@ from crewledger.llm.languages import CHARACTER_CLASSES, REFERENCES, LanguageRefe
 # Lower-case letters, and those of scripts without capitals.
 _LETTER = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _PUNCTUATION = r""".,;:!?'"()\p{Pd}\p{Pi}\p{Pf}¿¡…"""
-_REFERENCE_TYPE = "array<struct<language: string, classes: array<double>, words: array<string>, shares: array<double>>>"
+_REFERENCE_TYPE = """array<struct<
+    language: string, classes: array<double>, words: array<string>, shares: array<double>, widest_limit: double>>"""
 
 
 class QualityLimits(NamedTuple):
@@ -29,7 +30,8 @@ class QualityLimits(NamedTuple):
     It fails outright with under `min_words` words, or with over `max_repeat_percent` of them in
     repeated three-word windows. Its Jensen-Shannon distances (0 to 1) are judged only from
     `min_sample` characters or words on. Their limits widen for short texts, by `chance_factor` times
-    the divergence that a sample of that size shows by chance.
+    the divergence that a sample of that size shows by chance. That for words never exceeds
+    `widest_share` of the distance of a text with none of the reference's words.
     """
 
     min_words: int = 50
@@ -38,6 +40,7 @@ class QualityLimits(NamedTuple):
     max_word_distance: float = 0.25
     min_sample: int = 50
     chance_factor: float = 1.5
+    widest_share: float = 0.95
 
 
 def _count(text: Column | str, characters: str) -> Column:
@@ -129,9 +132,10 @@ def jensen_shannon(left: Column, right: Column) -> Column:
 def _comparison(reference: Column, limits: QualityLimits) -> Column:
     """How a document compares with one reference. Those that it is within the limits of sort first."""
 
-    def too_far(distance: Column, limit: float, n_bins: Column, sample: Column) -> Column:
+    def too_far(distance: Column, limit: float, n_bins: Column, sample: Column, widest: Column) -> Column:
         by_chance = (n_bins - 1) / (8 * math.log(2) * F.greatest(sample, F.lit(1)))
-        return (sample >= limits.min_sample) & (distance > F.sqrt(limit**2 + limits.chance_factor * by_chance))
+        widened = F.least(F.sqrt(limit**2 + limits.chance_factor * by_chance), widest)
+        return (sample >= limits.min_sample) & (distance > widened)
 
     def with_other_words(shares: Column) -> Column:
         return F.concat(shares, F.array(F.greatest(1 - _total(shares), F.lit(0.0))))
@@ -140,8 +144,9 @@ def _comparison(reference: Column, limits: QualityLimits) -> Column:
     word_distance = jensen_shannon(with_other_words(shares), with_other_words(reference["shares"]))
     classes = F.array(*(F.col(name) / F.greatest("n_chars", F.lit(1)) for name in CHARACTER_CLASSES))
     class_distance = jensen_shannon(classes, reference["classes"])
-    odd_words = too_far(word_distance, limits.max_word_distance, F.size(reference["words"]) + 1, F.col("n_words"))
-    odd_classes = too_far(class_distance, limits.max_class_distance, F.size(classes), F.col("n_chars"))
+    n_bins = F.size(reference["words"]) + 1
+    odd_words = too_far(word_distance, limits.max_word_distance, n_bins, F.col("n_words"), reference["widest_limit"])
+    odd_classes = too_far(class_distance, limits.max_class_distance, F.size(classes), F.col("n_chars"), F.lit(1.0))
     return F.struct(
         (odd_words | odd_classes).alias("diverges"),
         word_distance.alias("word_distance"),
@@ -150,6 +155,19 @@ def _comparison(reference: Column, limits: QualityLimits) -> Column:
     )
 
 
+def _described(reference: LanguageReference, limits: QualityLimits) -> dict:
+    language, classes, shares = reference
+    others = max(1 - sum(shares.values()), 1e-12)
+    bits_without_any = (1 - others + math.log2(2 / (1 + others)) + others * math.log2(2 * others / (1 + others))) / 2
+    return {
+        "language": language,
+        "classes": list(classes),
+        "words": list(shares),
+        "shares": list(shares.values()),
+        "widest_limit": max(limits.widest_share * math.sqrt(bits_without_any), limits.max_word_distance),
+    }
+
+
 def apply_quality_rules(
     docs: DataFrame, references: Sequence[LanguageReference] = REFERENCES, limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
@@ -168,11 +186,7 @@ def apply_quality_rules(
     """
     if not references:
         raise ValueError("At least one language reference is needed.")
-    described = [
-        {"language": language, "classes": list(classes), "words": list(shares), "shares": list(shares.values())}
-        for language, classes, shares in references
-    ]
-    known = F.from_json(F.lit(json.dumps(described)), _REFERENCE_TYPE)
+    known = F.from_json(F.lit(json.dumps([_described(each, limits) for each in references])), _REFERENCE_TYPE)
     vocabulary = sorted({word for reference in references for word in reference.word_shares})
 
     rows = _with_word_shares(_with_repetition(_with_class_counts(docs)), vocabulary)

@@ -6,6 +6,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,12 +32,13 @@ _PRIOR_WORDS, _PRIOR_CHARS = 30, 200
 # Added before the root is taken, so that one stray character does not look like a large change.
 _FLOOR = 0.02
 
+_CONTROLS = "".join(chr(code) for code in (*range(32), 127) if chr(code) not in string.whitespace)
 _BYTE_CLASSES = {
     "capitals": string.ascii_uppercase,
     "digits": string.digits,
     "punctuation": ".,;:'\"()-",
     "exclamations": "!?",
-    "symbols": "#$%&*+/<=>@[\\]^_`{|}~",
+    "symbols": "#$%&*+/<=>@[\\]^_`{|}~" + _CONTROLS,
     "spaces": string.whitespace,
 }
 
@@ -46,6 +48,7 @@ def _character_counts(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarra
     cells = np.repeat(np.arange(len(texts)) * 256, np.diff(bounds)) + data
     histogram = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
     counts = {name: histogram[:, list(members.encode())].sum(axis=1) for name, members in _BYTE_CLASSES.items()}
+    counts["symbols"] += pc.count_substring(texts, "\N{REPLACEMENT CHARACTER}").to_numpy()
     return counts, np.diff(bounds) - histogram[:, 0x80:0xC0].sum(axis=1)
 
 
@@ -71,11 +74,11 @@ def measure(texts: pa.Array) -> np.ndarray:
 
 
 def text_statistics(text: Column | str) -> Column:
-    """The statistics of a whole text as an array. A null or empty text has the usual values."""
+    """The statistics of a whole text as an array. A text without a letter is no prose at all, and has null."""
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
         rows = np.concatenate([measure(some) for some in slices(texts)])
         return as_lists(rows, np.full(len(texts), len(USUAL_SHARES)))
 
-    return statistics(or_empty(text).cast("binary"))
+    return F.when(or_empty(text).rlike(r"\p{L}"), statistics(or_empty(text).cast("binary")))

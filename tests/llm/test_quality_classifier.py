@@ -1,3 +1,4 @@
+import re
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from crewledger.llm.quality_classifier import fit_discriminant, measure_document
 from crewledger.llm.queries import quality_scores
 from crewledger.llm.text_statistics import USUAL_SHARES, measure
 from crewledger.session import small_frame
-from tests.llm.support import ODD_TEXTS, documents, odd_rows, prose
+from tests.llm.support import ODD_TEXTS, documents, odd_rows, prose, split_words
 from tests.support import values
 
 LABELS = "doc_id bigint, quality int"
@@ -64,21 +65,38 @@ def test_a_text_is_measured_whole_and_apart_from_its_neighbours():
     assert np.isfinite(together).all() and together[-1, symbols] > 1.5 * together[-2, symbols]
 
 
+def test_the_statistics_match_plain_counting(corpus):
+    def statistics(text):
+        words = split_words(text)
+        sizes, triples = [len(word.encode()) for word in words], list(zip(words, words[1:], words[2:]))
+        symbols = r"#$%&*+/<=>@\[\\\]^_`{|}~\x00-\x08\x0e-\x1f\x7f\ufffd"
+        kinds = ["A-Z", "0-9", r""".,;:'"()\-""", "!?", symbols, r" \t-\r"]
+        found = [(len(re.findall(f"[{kind}]", text)), len(text), 200) for kind in kinds]
+        counts = sizes.count(1), sizes.count(2) + sizes.count(3), sum(map(str.__eq__, words, words[1:]))
+        found += [(count, len(words), 30) for count in (*counts, len(triples) - len(set(triples)))]
+        blended = [(n + prior * usual) / (of + prior) for (n, of, prior), usual in zip(found, USUAL_SHARES.values())]
+        return np.sqrt(np.array(blended) + 0.02)
+
+    texts = [text or "" for text in ODD_TEXTS] + ["a \ufffd\ufffd", *list(corpus.values())[:300]]
+    assert measure(pa.array(texts)) == pytest.approx(np.array(list(map(statistics, texts))))
+
+
 def test_odd_rows_and_labels_all_get_a_score(spark):
     # Every other text is deliberately spoilt, made up for the test.
     rows = odd_rows(*(prose(n, 80) if n % 2 else prose(n, 80).replace(" ", "### ") for n in range(20)))
+    rows += [(50, "#$%&"), (51, "\ufffd" * 3000)]
     docs = documents(spark, rows)
     labels = [*((n, n % 2) for n in range(1, 10)), (2, 0), (2, 1), (11, None), (12, 7), (None, 0), (999, 1)]
     model = fit_discriminant(measure_documents(docs), documents(spark, labels, LABELS))
     scored = score_quality(docs, model).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 and row.report == "mine" for row in scored)
     assert all((row.score >= 0.3) == row.doc_id % 2 for row in scored if row.doc_id in range(1, 20))
-    assert len({row.score for row in scored if not row.text}) == 1
+    assert {row.score for row in scored if not any(map(str.isalpha, row.text or ""))} == {0}
     assert score_quality(documents(spark, []), model).collect() == []
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([(1, 1)], 2 / 3), ([(1, 1), (2, 0)], 1 / 2)])
 def test_too_little_to_learn_from_gives_one_score(spark, labels, score):
-    docs = documents(spark, [(1, "same"), (2, "same"), (3, None)])
+    docs = documents(spark, [(1, "same"), (2, "same"), (3, "OTHER!"), (4, None)])
     model = fit_discriminant(measure_documents(docs), small_frame(spark, LABELS, labels))
-    assert values(score_quality(docs, model), "score") == pytest.approx([score] * 3)
+    assert values(score_quality(docs, model), "score") == pytest.approx([0, *[score] * 3])

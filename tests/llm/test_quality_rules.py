@@ -72,6 +72,14 @@ def test_each_histogram_rejects_alone_but_only_with_enough_text(spark):
     assert [kept for _, kept in values(judged, "doc_id", "kept")] == [True, False, False, True, False]
 
 
+def test_short_gibberish_fails_and_short_prose_does_not(spark):
+    # Random consonants, made up for the test.
+    rng, sizes = random.Random(8), (50, 55, 60, 80)
+    gibberish = [" ".join("".join(rng.choices("bcdfghklmnprstz", k=6)) for _ in range(size)) for size in sizes]
+    judged = apply_quality_rules(documents(spark, enumerate([*gibberish, *(prose(size, size) for size in sizes)])))
+    assert [kept for _, kept in values(judged, "doc_id", "kept")] == [False] * 4 + [True] * 4
+
+
 def test_a_learned_reference_admits_another_language(spark):
     mirrored = [(n, " ".join(word[::-1] + "q" for word in prose(n, 400).split())) for n in range(12)]
     learned = learn_reference(documents(spark, mirrored[1:]), "mirror")
