@@ -7,6 +7,8 @@ among the pieces of its length.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -68,11 +70,20 @@ def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, int, int, int, in
         next_sequence += repeats
 
 
-def place_pieces(pieces: DataFrame, window: int = 1024, max_classes: int = 256) -> DataFrame:
+def _scattered(number: str, counts: Sequence[int], which: Column) -> Column:
+    """Permute the numbers below `counts[which]` by steps of the golden ratio, so that neighbours land far apart."""
+    strides = [next(s for s in itertools.count(int(0.618034 * n)) if math.gcd(s, n) == 1) for n in counts]
+    return (F.col(number).cast("decimal(19, 0)") * F.lit(strides)[which] % F.lit(list(counts))[which]).cast("bigint")
+
+
+def place_pieces(pieces: DataFrame, window: int = 1024, max_classes: int = 256, scatter: bool = False) -> DataFrame:
     """Give each piece a `sequence_id` and its `offset` there; both count from 0 without gaps.
 
     Pieces need a `length` from 1 to `window`, and keep all their columns. Lengths are rounded up to
     at most `max_classes` classes, which bounds the histogram and the plan for any window.
+
+    Pieces of a length fill their sequences in the order of the input. With `scatter`, those that come
+    close together, such as a document's epochs, go to sequences that lie far apart.
     """
     grain = -(-window // max_classes)
     capacity = window // grain
@@ -84,9 +95,15 @@ def place_pieces(pieces: DataFrame, window: int = 1024, max_classes: int = 256)
     histogram = np.zeros(capacity + 1, np.int64)
     for found, count in ranked.groupBy("length_class").count().collect():
         histogram[found] = count
-    slots = F.broadcast(small_frame(pieces.sparkSession, _SLOT, _slots(plan_sequences(histogram))))
+    patterns = plan_sequences(histogram)
+    if scatter:
+        ranked = ranked.withColumn("rank", _scattered("rank", histogram.tolist(), F.col("length_class")))
+    slots = F.broadcast(small_frame(pieces.sparkSession, _SLOT, _slots(patterns)))
     placed = ranked.join(slots, F.expr("length_class = slot_class and rank >= first_rank and rank < end_rank"))
     placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
+    if scatter:
+        n_sequences = sum(int(repeats) for _, repeats in patterns)
+        placed = placed.withColumn("sequence_id", _scattered("sequence_id", [n_sequences], F.lit(0)))
 
     # A piece that fills its sequence has no neighbours to meet in a shuffle.
     is_alone = F.col("length_class") == capacity

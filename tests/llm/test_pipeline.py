@@ -1,8 +1,9 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -15,8 +16,9 @@ from tests.llm.test_near_dedup import classes_by_brute_force, shingles
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
-def written(output):
-    return [pq.read_table(output / name).to_pylist() for name, _ in corpus_pipeline.STAGES]
+def written(spark, output):
+    folders = [corpus_pipeline.finished_stage(spark, str(output), name) for name, _ in corpus_pipeline.STAGES]
+    return [pq.read_table(folder).to_pylist() for folder in folders]
 
 
 def texts_of(rows):
@@ -24,8 +26,16 @@ def texts_of(rows):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, quality, tmp_path, monkeypatch):
+    def fail_while_writing(spark, docs, folder):
+        return docs.withColumn("text", F.raise_error("disk full").cast("string"))
+
+    settings = spark.conf.getAll
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], ("line_dedup", fail_while_writing)])
+        corpus_pipeline.run(spark, folder, str(tmp_path))
     packed = corpus_pipeline.run(spark, folder, str(tmp_path))
-    good, cleaned, distinct, mixed, pieces = written(tmp_path)
+    assert spark.conf.getAll == settings
+    good, cleaned, distinct, mixed, pieces = written(spark, tmp_path)
     for rows in (good, cleaned, distinct, mixed):
         assert list(rows[0]) == ["doc_id", "text", "lang", "source", "n_chars"]
         assert all(row["n_chars"] == len(row["text"]) for row in rows)
@@ -43,6 +53,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, quality, tmp
     found = ((piece["doc_id"], token) for piece in pieces for token in np.frombuffer(piece["ids"], "<u4").tolist())
     assert Counter(found) == wanted
 
+    places, sequences = defaultdict(list), {piece["sequence_id"] for piece in pieces}
+    for piece in pieces:
+        places[piece["doc_id"], piece["start"], piece["length"]].append(piece["sequence_id"])
+    gaps = [np.ptp(epochs) for epochs in places.values() if len(epochs) > 1]
+    assert sequences == set(range(len(sequences))) and np.median(gaps) > len(sequences) / 5
+
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, folder, str(tmp_path)).count() == packed.count()
 
@@ -53,7 +69,7 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, tmp_path, rows):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     small_frame(spark, "doc_id bigint, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
     corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
-    good, cleaned, _, mixed, pieces = written(tmp_path / "stages")
-    assert len(good) == len(cleaned) == len(rows)
+    good, cleaned, _, mixed, pieces = written(spark, tmp_path / "stages")
+    assert len(good) == len(cleaned) == sum(bool(split_words(text)) for _, text in rows)
     assert all(list(row) == docs.columns and row["size"] == row["score"] == "mine" for row in mixed)
     assert {piece["doc_id"] for piece in pieces} == {doc_id for doc_id, text in rows if split_words(text)}
