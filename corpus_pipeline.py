@@ -1,11 +1,14 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to pieces of token ids, each with its place in a training sequence.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`, and every stage passes an empty table on as empty.
+`packing.assemble_sequences` joins the last stage's pieces into padded sequences.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from crewledger.session import scratch_folder
 from crewledger.sources import files
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FINISHED = "finished.txt"
 
 
 def _use_small_batches(spark: SparkSession) -> None:
@@ -42,7 +46,10 @@ def _with_new_text(rows: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labels, and drop the documents that the classifier rejects."""
+    """Learn quality from the labels, and drop the documents that the classifier rejects.
+
+    Null and empty texts, and others without a letter, go. Repeated rows and null ids are judged like any row.
+    """
     _use_small_batches(spark)
     model = fit_discriminant(measure_documents(docs), queries.training_labels(spark, sf_dir))
     scored = score_quality(_with_original(docs, "text"), model)
@@ -50,27 +57,41 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that many documents share out of all but one of them."""
+    """Take lines that many documents share out of all but one of them.
+
+    Every row stays, a null or empty text as it is. Rows that share an id, or have none, count as one document.
+    """
     return _with_new_text(drop_common_lines(_with_original(docs, "doc_id", "text")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
+    """Keep one document of each class of near copies, that with the lowest id.
+
+    Null and empty texts form one class, and repeated rows become one. Unrelated texts under one id both
+    stay, and so do all rows without an id.
+    """
     _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source until it has its share. A repeated document keeps its id."""
+    """Thin out or repeat each source until it has its share. A repeated document keeps its id.
+
+    Null and empty texts have no words to take, and go. A null source is a source of its own, and repeated
+    rows each count.
+    """
     weights = cycled_weights(docs, queries.WEIGHT_CYCLE)
     rows = _with_original(docs, "doc_id", "source", "text")
     return _with_new_text(draw_mix(mix_sources(rows, weights, queries.MIX_FACTOR, queries.MAX_EPOCHS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place in a sequence."""
+    """One row per piece, with its token ids and its place in a sequence. A document's epochs lie far apart.
+
+    A null or empty text is the end id alone. Every row is a document, even if its id is null or repeated.
+    """
     _use_small_batches(spark)
-    placed = place_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    placed = place_pieces(cut_pieces(docs), scatter=True).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select(*queries.PIECE_COLUMNS, "ids")
 
 
@@ -83,16 +104,28 @@ STAGES = [
 ]
 
 
+def finished_stage(spark: SparkSession, output: str, name: str) -> str | None:
+    """The folder of a stage's result, if an attempt at it has finished."""
+    record = f"{output}/{name}/{_FINISHED}"
+    return f"{output}/{name}/{files.read_text(spark, record)}" if files.exists(spark, record) else None
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, writing each result as Parquet and reading it back for the next.
 
-    The results go to `<output>/<stage>`, or to scratch space. A second run with the same `output`
-    continues after the last stage that was finished.
+    Each attempt at a stage gets a new folder under `<output>/<stage>`, or in scratch space, and is recorded
+    once it is whole. A second run with the same `output` continues after the last stage that was finished.
     """
-    output = output or scratch_folder(spark)
+    output, had_batch_size = output or scratch_folder(spark), spark.conf.get(_ARROW_BATCH_BYTES, None) is not None
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        if not files.exists(spark, f"{output}/{name}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    try:
+        for name, stage in STAGES:
+            if not finished_stage(spark, output, name):
+                attempt = uuid.uuid4().hex
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}/{attempt}")
+                files.create_text(spark, f"{output}/{name}", _FINISHED, attempt)
+            docs = spark.read.parquet(finished_stage(spark, output, name))
+    finally:
+        if not had_batch_size:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
     return docs
