@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +22,7 @@ _FIELD = ["path", "json_type"]
 
 # All that precedes the next string or number that is not a key, and a string's opening quote.
 _NEXT_VALUE = rf'\G((?:[^"\d-]++|{JSON_STRING}(?=\s*:))*+)(?:(?=(")){JSON_STRING}|{JSON_NUMBER})'
-# The JSON type of a value of a shape, by its first character once it is read as text.
-_TYPES = {"{": "object", "[": "array", " ": "string", "0": "number", "t": "boolean", "f": "boolean"}
+_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
 
 
 def _shape(record: Column | str) -> Column:
@@ -27,36 +30,26 @@ def _shape(record: Column | str) -> Column:
     return F.regexp_replace(record, _NEXT_VALUE, "$1$2 0$2")
 
 
-def _children() -> Column:
-    """The `path` and `value` of what an object or array holds. Of a repeated key, the last counts."""
-
-    def child(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return F.array_position("keys_backwards", entry["key"]) == F.size("entries") - index
-
-    def member(entry: Column) -> Column:
-        return child(F.concat_ws(".", "path", entry["key"]), entry["value"])
+def _fields(shape: str) -> Column:
+    """Each `path` and `json_type` in a shape, at any depth, with its `count`. Of a repeated key, the last counts."""
 
-    items = F.transform(F.from_json("value", "array<string>"), lambda item: child(F.expr("path || '[]'"), item))
-    return F.coalesce(F.transform(F.filter("entries", is_last), member), items)
+    def tally(text: str) -> list[tuple[bytes, str, int]]:
+        found, waiting = Counter(), list(json.loads(text).items())
+        while waiting:
+            path, value = waiting.pop()
+            found[path.encode(errors="replace"), _TYPES[type(value)]] += 1
+            if isinstance(value, dict):
+                waiting += [(f"{path}.{key}", member) for key, member in value.items()]
+            elif isinstance(value, list):
+                waiting += [(f"{path}[]", item) for item in value]
+        return [(*field, count) for field, count in found.items()]
 
+    @F.arrow_udf("array<struct<path: string, json_type: string, count: bigint>>")
+    def fields(shapes: pa.Array) -> pa.Array:
+        kind = pa.struct({"path": pa.string(), "json_type": pa.string(), "count": pa.int64()})
+        return pa.array(list(map(tally, shapes.to_pylist())), pa.list_(kind))
 
-def _values(shapes: DataFrame) -> DataFrame:
-    """Every value inside the shapes, one level of nesting per pass."""
-    value, owner = F.col("value"), [*_NIGHT, "shape_id", "copies"]
-    level, levels = shapes.withColumn("path", F.lit(None).cast("string")), []
-    while True:
-        entries = F.when(value.startswith("{"), F.map_entries(F.from_json(value, "map<string, string>")))
-        opened = level.withColumn("entries", entries).withColumn("keys_backwards", F.reverse("entries.key"))
-        is_nested = value.startswith("{") | value.startswith("[")
-        found, counts = materialize(opened.select(*owner, F.inline(_children())), nested=F.count_if(is_nested))
-        level = found.where(is_nested)
-        levels.append(found)
-        if not counts["nested"]:
-            types = F.create_map(*(F.lit(text) for pair in _TYPES.items() for text in pair))
-            return union_all(levels).withColumn("json_type", F.coalesce(types[value.substr(1, 1)], F.lit("null")))
+    return fields(shape)
 
 
 def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,8 +63,8 @@ def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
         pages = complete_pages(register_extracts(store, store.read(API_PAGES)))
     records = pages.select(*_NIGHT, F.explode_outer("data").alias("raw")).where(F.col("raw").startswith("{"))
     shapes = records.groupBy(*_NIGHT, _shape("raw").alias("value")).agg(F.count("*").alias("copies"))
-    shapes = materialize(shapes.withColumn("shape_id", F.monotonically_increasing_id())).rows
-    seen = _values(shapes).groupBy(*_NIGHT, *_FIELD, "shape_id", "copies").count().groupBy(*_NIGHT, *_FIELD)
+    shapes = materialize(shapes).rows
+    seen = shapes.select(*_NIGHT, "copies", F.inline_outer(_fields("value"))).dropna().groupBy(*_NIGHT, *_FIELD)
     seen = seen.agg(F.sum(F.col("count") * F.col("copies")).alias("occurrences"), F.sum("copies").alias("records"))
 
     in_order = Window.partitionBy("feed").orderBy("batch_date")

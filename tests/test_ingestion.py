@@ -19,7 +19,19 @@ from crewledger.sources.client import Reply, RetryPolicy, walk_extract
 from crewledger.sources.drift import feed_schema_drift
 from crewledger.sources.fetch import FETCHED_PAGES, LiveSource, fetch_feeds_with_retry, page_tries
 from crewledger.sources.request_log import FAILED_REQUESTS, failed_request_log
-from tests.support import FEBRUARY, JANUARY, TODAY, body, employee, incident_record, jan, payslip, response, values
+from tests.support import (
+    FEBRUARY,
+    JANUARY,
+    TODAY,
+    body,
+    employee,
+    incident_record,
+    jan,
+    payslip,
+    response,
+    values,
+    work_done,
+)
 
 HOST = "https://source.example"
 EVE = date(2024, 2, 29)
@@ -113,6 +125,15 @@ def test_fields_that_come_and_go_are_reported(spark, warehouse):
     ]
 
 
+def test_a_deep_record_is_walked_in_one_pass(spark, warehouse):
+    record = True
+    for _ in range(40):
+        record = {"a": [record]}
+    with work_done(spark) as work:
+        drift = values(feed_schema_drift(spark, warehouse(api_pages=[response(1, "areas", [record, {}])])), "path")
+    assert (len(drift), drift[-1]) == (80, ".".join(["a[]"] * 40)) and work["wrote"] < 10
+
+
 def test_night_by_night_ends_with_the_tables_of_the_single_loads(spark, data_dir, tmp_path):
     store = Warehouse(spark, data_dir / "sf0.01", tmp_path)
     steps = values(ingestion.fetch_land_and_load(spark, store))
