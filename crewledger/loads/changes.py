@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.keyed import DELETED, INSERTED, UPDATED
 from crewledger.session import Saved, materialize
+from crewledger.sources.key_ranges import KeyRanges
 from crewledger.sources.warehouse import Warehouse
 from crewledger.table import Table
 
@@ -27,9 +28,10 @@ def change_kind() -> Column:
 def with_stored(store: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
     """Add `before`, the key's stored row as a struct or null, to a batch that has one row per key."""
     (key,) = table.key
-    batch, found = materialize(batch, lows=F.collect_set(store.ranges(table).low))
-    keys = Saved(batch.select(key), found).broadcast_if_few()
-    stored = store.read_parts(table, map(str, found["lows"])).join(keys, key, "left_semi")
+    with store.update() as draft:
+        batch, found = materialize(batch, lows=F.collect_set(draft.ranges(table).low))
+        stored = draft.read_parts(table, map(str, found["lows"]))
+    stored = stored.join(Saved(batch.select(key), found).broadcast_if_few(), key, "left_semi")
     return batch.join(stored.select(key, F.struct(*table.columns).alias("before")), key, "left")
 
 
@@ -45,13 +47,15 @@ def find_changes(store: Warehouse, table: Table, batch: DataFrame, after: Column
 
 def write_changes(store: Warehouse, table: Table, changes: Saved) -> dict[str, int]:
     """Apply what `find_changes` found; return the table's `rows` and how many of them were `rewritten`."""
-    (key,), ranges = table.key, store.ranges(table)
-    if not store.has(table):
-        store.create(table)
-    if not changes.measures["changed"]:
-        return {"rows": ranges.rows, "rewritten": 0}
+    with store.update() as draft:
+        if not draft.has(table):
+            draft.create(table)
+        rewritten = _rewrite_touched(draft, draft.ranges(table), changes) if changes.measures["changed"] else 0
+        return {"rows": draft.ranges(table).rows, "rewritten": rewritten}
 
-    changed = changes.rows.where("change is not null")
+
+def _rewrite_touched(store: Warehouse, ranges: KeyRanges, changes: Saved) -> int:
+    table, (key,), changed = ranges.table, ranges.table.key, changes.rows.where("change is not null")
     growth = dict(changed.groupBy(ranges.low).agg(F.count("after") - F.count("before")).collect())
     touched = [str(low) for low in growth]
     keys = Saved(changed.select(key), {"rows": changes.measures["changed"]})
@@ -64,4 +68,4 @@ def write_changes(store: Warehouse, table: Table, changes: Saved) -> dict[str, i
         # The stored rows are not shuffled. Fewer tasks keep a range from gaining a small file with every merge.
         size = sum(ranges.sizes[low] + added for low, added in growth.items())
         rows = rows.coalesce(max(len(touched), size // _ROWS_PER_TASK))
-    return {"rows": grown.rows, "rewritten": store.replace_ranges(grown, rows, touched).measures["rows"]}
+    return store.replace_ranges(grown, rows, touched).measures["rows"]

@@ -33,14 +33,13 @@ _AXES = {"start": -1, "end": 1}
 _DAY_BITS, _DAY_LEVELS = 6, 3
 
 
-def _day_slot(day: str, level: int) -> Column:
-    return F.shiftright(F.unix_date(day), _DAY_BITS * level)
+def _day_slot(day: str, level: int) -> str:
+    return f"shiftright(unix_date({day}), {_DAY_BITS * level})"
 
 
-def _start_block(level: int) -> Column:
+def _start_block(level: int) -> str:
     """A number, distinct across levels, for the block that holds a start's slot of that level."""
-    above = _day_slot("start_date", level + 1) if level + 1 < _DAY_LEVELS else F.lit(0)
-    return above * _DAY_LEVELS + level
+    return f"{_day_slot('start_date', level + 1) if level + 1 < _DAY_LEVELS else 0} * {_DAY_LEVELS} + {level}"
 
 
 def containing(ranges: DataFrame, arrivals: DataFrame, n_arrivals: int | None = None) -> DataFrame:
@@ -51,12 +50,9 @@ def containing(ranges: DataFrame, arrivals: DataFrame, n_arrivals: int | None =
     nothing that starts in or after its slot ends in time. If the arrivals were counted to be few,
     the summary goes to the ranges, which then are not shuffled at all.
     """
-    places = [
-        F.struct(_start_block(level).alias("_block"), _day_slot("start_date", level).alias("slot"))
-        for level in range(_DAY_LEVELS)
-    ]
+    places = ", ".join(f"{_start_block(level)}, {_day_slot('start_date', level)}" for level in range(_DAY_LEVELS))
     summary = (
-        arrivals.select("employee_id", "end_date", F.inline(F.array(*places)))
+        arrivals.selectExpr("employee_id", "end_date", f"stack({_DAY_LEVELS}, {places}) as (_block, slot)")
         .groupBy("employee_id", "_block", "slot")
         .agg(F.min("end_date").alias("first_end"))
         .groupBy("employee_id", "_block")
@@ -65,18 +61,17 @@ def containing(ranges: DataFrame, arrivals: DataFrame, n_arrivals: int | None =
     if n_arrivals is not None:
         summary = Saved(summary, {"rows": n_arrivals * _DAY_LEVELS}).broadcast_if_few()
 
-    last_fitting = F.expr("array_max(filter(_slots, arrived -> arrived.first_end <= end_date).slot)")
-    left, is_sure = ranges.withColumn("_is_sure", F.lit(False)), F.col("_is_sure")
+    last_fitting = "array_max(filter(_slots, arrived -> arrived.first_end <= end_date).slot)"
+    left, own = ranges.selectExpr("*", "false as _is_sure"), [f"`{name}`" for name in ranges.columns]
     for level in reversed(range(_DAY_LEVELS)):
-        met = lookup(left.withColumn("_block", _start_block(level)), summary, ["employee_id", "_block"])
-        own = _day_slot("start_date", level)
-        left = met.where(is_sure | (last_fitting >= own)).withColumn("_is_sure", is_sure | (last_fitting > own))
-        left = left.drop("_block", "_slots")
+        met = lookup(left.selectExpr("*", f"{_start_block(level)} as _block"), summary, ["employee_id", "_block"])
+        ahead = f"{last_fitting} - {_day_slot('start_date', level)}"
+        left = met.where(f"_is_sure or {ahead} >= 0").selectExpr(*own, f"_is_sure or {ahead} > 0 as _is_sure")
     return left.drop("_is_sure")
 
 
 def _end_blocks() -> list[Column]:
-    return [_day_slot("end_date", 1), _day_slot("end_date", 0)]
+    return [F.expr(_day_slot("end_date", level)) for level in (1, 0)]
 
 
 def last_inside(arrivals: DataFrame, n_arrivals: int | None = None) -> DataFrame:

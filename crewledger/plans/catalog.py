@@ -126,6 +126,7 @@ def publish_sql_catalog(spark: SparkSession, source: Source, run_date: date = DE
                 draft.create(table)
     catalog = Catalog(store, run_date)
     profiles = {"before": catalog.profile()}
-    in_parallel(spark, partial(daily_hr_run, spark, store, run_date), partial(sync_recruitment, spark, store, run_date))
+    daily_hr_run(spark, store, run_date)
+    sync_recruitment(spark, store, run_date)
     profiles["after"] = catalog.profile()
     return small_frame(spark, _PROFILE, [(stage, *row) for stage, rows in profiles.items() for row in rows])

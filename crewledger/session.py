@@ -39,6 +39,9 @@ SESSION_SETTINGS = {
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
+# A folder is used only after its write has returned, so it needs no file to say that it is finished.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
 
 
@@ -105,7 +108,7 @@ def materialize(rows: DataFrame, /, **measures: Column) -> Saved:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     observed, observation = measuring(rows, measures)
-    observed.write.parquet(folder)
+    observed.write.save(folder, "parquet", **NO_MARKER)
     return Saved(spark.read.schema(rows.schema).parquet(folder), observation.get)
 
 

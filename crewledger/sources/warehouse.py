@@ -22,7 +22,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from crewledger.operators.keyed import union_all
-from crewledger.session import Saved, materialize, measuring, scratch_folder
+from crewledger.session import NO_MARKER, Saved, materialize, measuring, scratch_folder
 from crewledger.sources import files, manifest
 from crewledger.sources.key_ranges import KeyRanges
 from crewledger.table import Table
@@ -122,14 +122,14 @@ class Warehouse:
         return saved
 
     def ranges(self, table: Table) -> KeyRanges:
-        """The key ranges of a table with `range_rows`. The first call cuts them from its present rows."""
+        """The key ranges of a table with `range_rows`. Until one is written, each update cuts them anew."""
         with self.update() as draft:
             if table.name not in draft._draft["ranges"]:
                 if draft.parts(table):
                     draft.replace(table, draft.read(table))
                 else:
                     draft._record_ranges(KeyRanges.cut(table, draft.read_or_empty(table)))
-            return KeyRanges(table, {int(low): rows for low, rows in draft._draft["ranges"][table.name].items()})
+            return _ranges_in(draft._draft, table)
 
     def replace_ranges(self, ranges: KeyRanges, rows: DataFrame, replaced: Iterable[str]) -> Saved:
         """Put `rows` in place of the `replaced` key ranges, which `ranges` may have cut further."""
@@ -179,8 +179,9 @@ class Warehouse:
         before = self._manifest()
         draft._draft = copy.deepcopy(before)
         yield draft
-        manifest.publish(self.spark, self.output, before, draft._draft)
-        draft._draft = None
+        after, draft._draft = draft._draft, None
+        after["ranges"] = {name: cuts for name, cuts in after["ranges"].items() if name in after["parts"]}
+        manifest.publish(self.spark, self.output, before, after)
 
     def _manifest(self) -> dict:
         if self.is_draft:
@@ -203,11 +204,11 @@ class Warehouse:
         path = f"{self.output}/{folder}"
         observed, observation = measuring(rows, measures)
         if table.filed_by:
-            observed.withColumn("part", table.part).write.partitionBy("part").save(path, table.format)
+            observed.withColumn("part", table.part).write.partitionBy("part").save(path, table.format, **NO_MARKER)
             names = [name for name in files.list_names(self.spark, path) if name.startswith("part=")]
             parts = {unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in sorted(names)}
         else:
-            observed.write.save(path, table.format)
+            observed.write.save(path, table.format, **NO_MARKER)
             parts = {"all": folder}
         written = self.spark.read.load(path, table.format, rows.schema, recursiveFileLookup=True)
         return Saved(written, observation.get), parts
@@ -222,7 +223,8 @@ class Warehouse:
         if given is not None and wanted is None:
             frames.append(given)
         elif given is not None and (left := [part for part in wanted if part not in parts]):
-            frames.append(given.where(self.ranges(table).within(left) if table.range_rows else table.part.isin(left)))
+            is_wanted = _ranges_in(current, table).within(left) if table.range_rows else table.part.isin(left)
+            frames.append(given.where(is_wanted))
         return union_all(frames) if frames else table.empty(self.spark)
 
     def _in_input(self, table: Table) -> bool:
@@ -244,10 +246,14 @@ class Warehouse:
             given = table.shape(self.inputs[table.name])
         replaced = current["parts"].get(table.name)
         if replaced and table.range_rows:
-            return given.where(self.ranges(table).without(replaced))
+            return given.where(_ranges_in(current, table).without(replaced))
         return given.where(~table.part.isin(list(replaced))) if replaced and table.filed_by else given
 
 
+def _ranges_in(current: dict, table: Table) -> KeyRanges:
+    return KeyRanges(table, {int(low): rows for low, rows in current["ranges"][table.name].items()})
+
+
 Source = Inputs | Warehouse
 
 
