@@ -100,7 +100,7 @@ def test_every_column_of_the_raw_tables_is_what_was_sent(spark, data_dir, tmp_pa
 
 
 def test_one_failed_account_fails_its_batch_and_a_rerun_changes_nothing(spark, warehouse):
-    job = {"id": "7.0", "role": "no object", "boss": {"id": 1.5, "rut": 3}, "base_wage": 1.10}
+    job = {"id": "7.0", "role": "no object", "boss": {"id": 1.5, "rut": 3}, "base_wage": 1.1}
     store = warehouse(
         source_pages=[
             response(1, "employees", [{"id": 1, "current_job": job, "jobs": [5, job]}, [{"id": 9}]], batch_date=EVE),
@@ -121,7 +121,7 @@ def test_one_failed_account_fails_its_batch_and_a_rerun_changes_nothing(spark, w
         ]
     first = store.read(EMPLOYEE_FEED).where("seq = 1").first()
     assert first.jobs == [None, first.current_job]
-    assert [first.current_job[name] for name in job] == [7, None, (None, "3"), "1.10"]
+    assert [first.current_job[name] for name in job] == [7, None, (None, "3"), "1.1"]
     assert extracted_batches(store, "employees")[f"employees/{TODAY}"] == {"whole": False, "error": "denied on page 1"}
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewledger import Warehouse, cli, schemas
 from crewledger.loads import alerts_sql, directory_sql, employees_sql, payroll_sql
+from crewledger.loads.recruitment import sync_recruitment
 from crewledger.plans import catalog, nightly
 from crewledger.plans.extraction import extract_feeds
 from crewledger.plans.jobs import all_jobs
@@ -111,6 +112,7 @@ def test_a_restart_leaves_the_same_tables_as_an_unbroken_run(spark, unbroken, tm
     outcomes = [store.note(f"step/{name}")["outcome"] for name in ("incidents", "kpi_weekly", "employee_costs")]
     assert outcomes == ["failed", "blocked", "done"]
     daily_hr_run(spark, store)
+    sync_recruitment(spark, store)
     assert contents(spark, tmp_path) == contents(spark, unbroken[0].output)
 
 
