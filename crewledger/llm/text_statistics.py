@@ -78,7 +78,8 @@ def text_statistics(text: Column | str) -> Column:
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
-        rows = np.concatenate([measure(some) for some in slices(texts)])
-        return as_lists(rows, np.full(len(texts), len(USUAL_SHARES)))
+        rows = np.concatenate([measure(some) for some in slices(texts.fill_null(b""))])
+        return pc.if_else(texts.is_valid(), as_lists(rows, np.full(len(texts), len(USUAL_SHARES))), None)
 
-    return F.when(or_empty(text).rlike(r"\p{L}"), statistics(or_empty(text).cast("binary")))
+    # With nothing between them, this function and one that takes its result share a Python worker.
+    return statistics(F.when(or_empty(text).rlike(r"\p{L}"), or_empty(text).cast("binary")))

@@ -10,7 +10,7 @@ from crewledger.llm.quality_classifier import fit_discriminant, measure_document
 from crewledger.llm.queries import quality_scores
 from crewledger.llm.text_statistics import USUAL_SHARES, measure
 from crewledger.session import small_frame
-from tests.llm.support import ODD_TEXTS, documents, odd_rows, prose, split_words
+from tests.llm.support import ODD_TEXTS, documents, odd_rows, plan_of, prose, split_words
 from tests.support import values
 
 LABELS = "doc_id bigint, quality int"
@@ -88,6 +88,7 @@ def test_odd_rows_and_labels_all_get_a_score(spark):
     docs = documents(spark, rows)
     labels = [*((n, n % 2) for n in range(1, 10)), (2, 0), (2, 1), (11, None), (12, 7), (None, 0), (999, 1)]
     model = fit_discriminant(measure_documents(docs), documents(spark, labels, LABELS))
+    assert plan_of(score_quality(docs, model)).count("ArrowEvalPython") == 1
     scored = score_quality(docs, model).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 and row.report == "mine" for row in scored)
     assert all((row.score >= 0.3) == row.doc_id % 2 for row in scored if row.doc_id in range(1, 20))
