@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from crewledger.llm.batches import GOLDEN, WeightedSets, as_lists, hashed_words, mix, shingle_counts, slices, spread
 from crewledger.llm.corpus import carried, or_empty, row_key, with_results
 from crewledger.llm.dart_minhash import band_keys, signatures
-from crewledger.llm.similar_sets import Classes
+from crewledger.llm.similar_sets import Classes, saved
 from crewledger.operators.keyed import earliest, lookup
 from crewledger.session import materialize
 
@@ -92,14 +92,14 @@ def _as_nodes(docs: DataFrame) -> tuple[DataFrame, Column]:
     return distinct, F.when(F.col("doc_id").isNotNull(), row_key()).alias("node")
 
 
-def _link_originals(texts: DataFrame, originals: DataFrame, rules: NearCopyRules) -> Classes:
+def _link_originals(texts: DataFrame, originals: DataFrame, n_texts: int, rules: NearCopyRules) -> Classes:
     buckets = originals.select("node", F.explode(F.slice("sketch", 2, rules.bands)).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
-    shared = materialize(shared.where("n_members > 1")).broadcast_if_few()
+    shared = saved(shared.where("n_members > 1"), n_texts * rules.bands).broadcast_if_few()
     candidates = materialize(lookup(buckets, shared, "bucket", "inner"))
 
     members, texts = candidates.rows, texts.join(candidates.broadcast_if_few(), "node", "left_semi")
-    classes = Classes(materialize(texts.select("node", _units(rules).alias("units"))).rows, rules.threshold)
+    classes = Classes(texts.select("node", _units(rules).alias("units")), rules.threshold)
     classes.link(members.selectExpr("node as a", "pivot as b"))
 
     # A bucket of two has had its one pair compared.
@@ -112,13 +112,14 @@ def _link_originals(texts: DataFrame, originals: DataFrame, rules: NearCopyRules
 def _classify(texts: DataFrame, rules: NearCopyRules) -> tuple[DataFrame, Classes]:
     """Each `member` with the `node` that stands for its exact copies and the `last_copy` of those, and the classes."""
     texts = texts.where("node is not null")
-    sketched = materialize(texts.select("node", _sketch(rules).alias("sketch"))).rows
+    sketched, found = materialize(texts.select("node", _sketch(rules).alias("sketch")))
     sketched = sketched.withColumns({"checksum": F.col("sketch")[0], "band": F.col("sketch")[1]})
     copied = sketched.groupBy("checksum", "band").agg(F.min("node").alias("original"), F.max("node").alias("last_copy"))
-    copied = materialize(copied.where("original != last_copy")).broadcast_if_few()
+    copied = saved(copied.where("original != last_copy"), found["rows"]).broadcast_if_few()
     folded = lookup(sketched, copied, ["checksum", "band"])
-    folded = materialize(folded.selectExpr("node as member", "coalesce(original, node) as node", "last_copy", "sketch"))
-    return folded.rows, _link_originals(texts, folded.rows.where("member = node"), rules)
+    folded = folded.selectExpr("node as member", "coalesce(original, node) as node", "last_copy", "sketch")
+    folded = saved(folded, found["rows"] * rules.bands).rows
+    return folded, _link_originals(texts, folded.where("member = node"), found["rows"], rules)
 
 
 def near_duplicate_classes(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:

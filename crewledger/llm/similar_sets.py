@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.keyed import lookup, union_all
@@ -10,6 +10,16 @@ from crewledger.session import Saved, materialize
 
 # Keeps a pair that is exactly at the threshold from being lost to rounding.
 _SLACK = 1e-9
+_ROWS_PER_TASK = 500_000
+
+
+def saved(rows: DataFrame, work: int, /, **measures: Column) -> Saved:
+    """Save a step that goes through about `work` narrow rows, in no more tasks than those and the cores call for.
+
+    Candidates are a small share of a corpus, and would otherwise leave a nearly empty file per shuffle partition.
+    """
+    tasks = max(work // _ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return materialize(rows.coalesce(tasks), **measures)
 
 
 def _follow(rows: DataFrame, steps: Saved, node: str) -> DataFrame:
@@ -25,14 +35,16 @@ def stars(links: DataFrame) -> Saved:
     where it was moved. So chains shorten by half or more for one aggregation, and no node's links are
     ever gathered.
     """
+    work = None
     while True:
-        edges = materialize(links.where("a != b").selectExpr("greatest(a, b) as a", "least(a, b) as b"))
-        if not edges.measures["rows"]:
+        edges = links.where("a != b").selectExpr("greatest(a, b) as a", "least(a, b) as b")
+        edges = saved(edges, work) if work else materialize(edges)
+        if not (work := 2 * edges.measures["rows"]):
             return edges
         ends = edges.rows.select(F.stack(F.lit(2), "a", "b", "b", F.lit(None)).alias("node", "lower"))
         is_unsettled = (F.min("lower") != F.max("lower")) | (F.count("lower") < F.count("*"))
         nodes = ends.groupBy("node").agg(F.min("lower").alias("lowest"), is_unsettled.alias("unsettled"))
-        nodes, counts = materialize(nodes.where("lowest is not null"), unsettled=F.count_if("unsettled"))
+        nodes, counts = saved(nodes.where("lowest is not null"), work, unsettled=F.count_if("unsettled"))
         steps = Saved(nodes.selectExpr("node as a", "lowest as b"), counts)
         if not counts["unsettled"]:
             return steps
@@ -46,7 +58,8 @@ class Classes:
     """A growing partition of the `node`s of `sets`, each of which has an array of distinct `units`."""
 
     def __init__(self, sets: DataFrame, threshold: float):
-        self.sets, self.threshold = sets, threshold - _SLACK
+        self.sets, found = materialize(sets, units=F.sum(F.size("units")))
+        self.n_units, self.threshold = found["units"] or 0, threshold - _SLACK
         self._moved: Saved | None = None
         self._links: list[DataFrame] = []
 
@@ -69,7 +82,7 @@ class Classes:
         similarity = sizes / F.size(F.array_union("units_a", "units_b")) - 1
         # A generator keeps Spark from comparing the sets again for the filter.
         compared = pairs.select("a", "b", F.explode_outer(F.array(similarity)).alias("similarity"))
-        links = materialize(compared.where(F.col("similarity") >= self.threshold)).rows
+        links = saved(compared.where(F.col("similarity") >= self.threshold), self.n_units).rows
         self._links.append(links)
         # Only the classes are merged; their earlier members then follow in one step.
         merged = stars(self.label(self.label(links, "a", "a"), "b", "b"))
@@ -85,14 +98,14 @@ class Classes:
         most central one, which unites a group of near copies in linear work. Only sets that this
         leaves outside are paired with the others, and only where the sizes still allow a link.
         """
-        nodes = materialize(nodes)
+        nodes = saved(nodes, self.n_units)
         if not nodes.measures["rows"]:
             return
-        entries = materialize(self._rarest_units(self.sets.join(nodes.broadcast_if_few(), "node"))).rows
+        entries = saved(self._rarest_units(self.sets.join(nodes.broadcast_if_few(), "node")), self.n_units).rows
         # The smaller set of a similar pair has room for a partner of its own size.
         can_host = F.col("room") >= F.col("size")
         central = F.max(F.struct(F.expr("room / size as slack"), "node", "class_id", "size", "room")).alias("other")
-        hubs = materialize(entries.where(can_host).groupBy("unit").agg(central))
+        hubs = saved(entries.where(can_host).groupBy("unit").agg(central), self.n_units)
         if not hubs.measures["rows"]:
             return
         entries = lookup(entries, hubs.broadcast_if_few(), "unit", "inner").where("node != other.node")
