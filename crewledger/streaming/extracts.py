@@ -6,6 +6,7 @@ the affected results are derived again from what is held, not patched.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
 
@@ -109,7 +110,18 @@ def _reread_vacation_days(store: Warehouse, days: list[date], run_date: date) ->
     return changes.where("net != 0").select("id").distinct()
 
 
-def _merge_touched(store: Warehouse, touched: DataFrame, run_date: date) -> None:
+def _deciding_records(store: Warehouse, touched: DataFrame, since: date) -> DataFrame:
+    """Valid records that include each touched id's last. Days before `since` are read only if an id has none later."""
+
+    def of_days(days: Iterable[str]) -> DataFrame:
+        return valid_records(store.read_parts(FETCHED_VACATIONS, days)).join(touched, "id", "left_semi")
+
+    days = store.parts(FETCHED_VACATIONS)
+    recent = of_days(day for day in days if day >= str(since))
+    return recent if touched.join(recent, "id", "left_anti").isEmpty() else of_days(days)
+
+
+def _merge_touched(store: Warehouse, touched: DataFrame, since: date, run_date: date) -> None:
     """Give each touched id its last valid record or, if it has none left, the row that the stream displaced."""
 
     def set_rows(table: Table, rows: DataFrame) -> None:
@@ -120,7 +132,7 @@ def _merge_touched(store: Warehouse, touched: DataFrame, run_date: date) -> None
     # A row that is no longer the one that the stream wrote is another job's, and is what would stand.
     displaced = "if(present = before.written, before.displaced, present) as displaced"
     bases = materialize(with_stored(store, STREAMED_VACATIONS, present).selectExpr("id", displaced)).rows
-    records = valid_records(store.read(FETCHED_VACATIONS)).join(touched, "id", "left_semi")
+    records = _deciding_records(store, touched, since)
     merged = stamped_upsert(bases.dropna().select("displaced.*"), VACATIONS, records, PAGE_ORDER, run_date)
     merged = materialize(merged).rows
     written = merged.where(F.col("action") != KEPT).select("id", F.struct(*VACATIONS.columns).alias("written"))
@@ -147,7 +159,7 @@ def stream_vacation_sync(
             return
         touched, counts = materialize(_reread_vacation_days(draft, days, run_date))
         if counts["rows"]:
-            _merge_touched(draft, touched, run_date)
+            _merge_touched(draft, touched, min(days), run_date)
         draft.report("stream_vacation_sync", merged_ids=counts["rows"])
 
     store = open_warehouse(spark, source)

@@ -199,6 +199,13 @@ def test_vacation_pages_wait_for_their_extract_and_can_be_answered_again(warehou
     assert store.read(DEAD_LETTERS).count() == 1
 
 
+def test_a_vacation_that_is_taken_back_returns_to_an_earlier_days_record(warehouse, feeder):
+    deliver = feeder(extracts.stream_vacation_sync, warehouse(), API_PAGES)
+    earlier = response(1, "vacations", [{"id": 1, "status": "earlier"}], batch_date=JANUARY)
+    assert values(deliver(earlier, response(2, "vacations", [{"id": 1, "status": "later"}])), "status") == ["later"]
+    assert values(deliver(response(3, "vacations", [])), "status") == ["earlier"]
+
+
 def test_the_vacation_stream_leaves_other_jobs_rows_alone(spark, warehouse, feeder):
     def streamed(*ids):
         return [{"id": number, "status": "streamed"} for number in ids]
