@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.llm.parity_screen import close_pairs, crowded_meetings
 from crewledger.operators.keyed import lookup, union_all
 from crewledger.session import Saved, materialize
 
 # Keeps a pair that is exactly at the threshold from being lost to rounding.
 _SLACK = 1e-9
 _ROWS_PER_TASK = 500_000
+_IS_POSSIBLE = "class_id != other.class_id and size <= other.room and other.size <= room"
 
 
 def saved(rows: DataFrame, work: int, /, **measures: Column) -> Saved:
@@ -28,6 +30,10 @@ def _follow(rows: DataFrame, steps: Saved, node: str) -> DataFrame:
     return found.withColumn(node, F.coalesce("_ahead", node)).drop("_ahead")
 
 
+def _at_meeting(entries: DataFrame, which: Column) -> DataFrame:
+    return entries.select(F.xxhash64("unit", which).alias("meeting"), "node", "class_id", "size", "room")
+
+
 def stars(links: DataFrame) -> Saved:
     """Rewire the links (`a`, `b`) until each `a` has one, to the lowest node that it is connected with.
 
@@ -96,7 +102,8 @@ class Classes:
 
         Two similar sets share one of their rarest units. Under each such unit, all sets first meet the
         most central one, which unites a group of near copies in linear work. Only sets that this
-        leaves outside are paired with the others, and only where the sizes still allow a link.
+        leaves outside are paired with the others, and only where the sizes still allow a link. Where
+        they are many, as with texts that fill in one template, `parity_screen` picks the pairs.
         """
         nodes = saved(nodes, self.n_units)
         if not nodes.measures["rows"]:
@@ -109,19 +116,29 @@ class Classes:
         if not hubs.measures["rows"]:
             return
         entries = lookup(entries, hubs.broadcast_if_few(), "unit", "inner").where("node != other.node")
-        is_possible = "class_id != other.class_id and size <= other.room and other.size <= room"
-        self.link(entries.where(is_possible).selectExpr("node as a", "other.node as b"))
+        self.link(entries.where(_IS_POSSIBLE).selectExpr("node as a", "other.node as b"))
 
         entries = entries.withColumn("hub", F.col("other.node")).drop("other")
         is_outside = F.col("class_id") != F.col("hub")
         entries, found = materialize(self.label(self.label(entries), "hub", "hub"), outside=F.count_if(is_outside))
         if not found["outside"]:
             return
-        outsiders, other = entries.where(is_outside), F.struct("node", "class_id", "size", "room").alias("other")
-        hosting = outsiders.where(can_host).join(entries.select("unit", other), "unit")
-        hosted = outsiders.where(~can_host).join(entries.where(can_host).select("unit", other), "unit")
-        pairs = hosting.unionByName(hosted).where(is_possible)
-        self.link(pairs.selectExpr("greatest(node, other.node) as a", "least(node, other.node) as b"))
+        # Hosts outside the hub's class meet everyone. Those inside meet the outsiders that cannot host.
+        hosts = _at_meeting(entries.where(can_host), is_outside)
+        guests = _at_meeting(entries, F.lit(True))
+        guests = guests.unionByName(_at_meeting(entries.where(is_outside & ~can_host), F.lit(False)))
+        self.link(self._possible_pairs(hosts, guests).selectExpr("greatest(a, b) as a", "least(a, b) as b"))
+
+    def _possible_pairs(self, hosts: DataFrame, guests: DataFrame) -> DataFrame:
+        """The hosts `a` and guests `b` of one meeting that could be linked: by sizes, or in a crowd by bitmaps."""
+        crowds = saved(crowded_meetings(hosts, guests), self.n_units)
+        quiet = [lookup(side, crowds.broadcast_if_few(), "meeting", "anti") for side in (hosts, guests)]
+        other = F.struct("node", "class_id", "size", "room").alias("other")
+        pairs = quiet[0].join(quiet[1].select("meeting", other), "meeting").where(_IS_POSSIBLE)
+        pairs = pairs.selectExpr("node as a", "other.node as b")
+        if not crowds.measures["rows"]:
+            return pairs
+        return pairs.unionByName(close_pairs(hosts, guests, crowds.rows, self.sets, self.threshold))
 
     def _rarest_units(self, sets: DataFrame) -> DataFrame:
         """The units under which a set could first meet a partner from another class.

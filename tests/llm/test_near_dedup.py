@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from crewledger.llm import parity_screen
 from crewledger.llm.batches import WeightedSets, hashed_words, shingle_counts
 from crewledger.llm.dart_minhash import signatures
 from crewledger.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -40,6 +41,26 @@ def edited(text, rng, n_edits):
     return " ".join(words)
 
 
+def filled_in(choices):
+    """One template of 300 words, with every fifteenth word chosen from a few."""
+    words = [f"word{at}" for at in range(300)]
+    words[7::15] = [f"slot{slot}value{choice}" for slot, choice in enumerate(choices)]
+    return " ".join(words)
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose whole sets were compared, step by step."""
+    counts, link = [], Classes.link
+
+    def counting(classes, pairs):
+        counts.append(pairs.distinct().count())
+        link(classes, pairs)
+
+    monkeypatch.setattr(Classes, "link", counting)
+    return counts
+
+
 def signed(weights, size):
     row, element = np.nonzero(weights)
     return signatures(WeightedSets(row, element.astype(np.uint64), weights[row, element]), size)
@@ -79,7 +100,7 @@ def test_the_corpus_matches_brute_force(spark, folder, corpus):
     assert len(set(wanted.values())) < len(set(corpus.values()))
 
 
-def test_crowds_chains_and_shared_passages_match_brute_force_without_all_pairs(spark, monkeypatch):
+def test_crowds_chains_and_shared_passages_match_brute_force_without_all_pairs(spark, compared):
     rng = random.Random(10)
     texts = [prose(1, 120)] * 50 + [edited(prose(2, 150), rng, rng.choice([1, 1, 2, 4])) for _ in range(250)]
     texts += [f"{prose(3, 160)} {prose(100 + n, 30)}" for n in range(250)] + [prose(2, 150), prose(4, 200)]
@@ -88,20 +109,42 @@ def test_crowds_chains_and_shared_passages_match_brute_force_without_all_pairs(s
     texts += [prose(5, 104), prose(5, 84), prose(6, 104), prose(6, 83), prose(7, 60), prose(7, 60).upper(), *ODD_TEXTS]
     texts += [f"{prose(8, 2000)} {prose(n, 8000)}" for n in (9, 10)]
     rng.shuffle(texts)
-
-    def counting(classes, pairs):
-        compared.append(pairs.distinct().count())
-        link(classes, pairs)
-
-    compared, link = [], Classes.link
-    monkeypatch.setattr(Classes, "link", counting)
     found = dict(values(near_duplicate_classes(documents(spark, enumerate(texts))), "doc_id", "class_id"))
     assert found == classes_by_brute_force(dict(enumerate(map(shingles, texts))))
     assert found[texts.index(prose(5, 104))] == found[texts.index(prose(5, 84))]
     assert sum(compared) < 15 * len(texts)
 
 
-def test_the_exact_step_alone_finds_every_link(spark):
+def test_twice_the_texts_of_one_template_cost_about_twice_the_comparisons(spark, compared):
+    costs = []
+    for count in (500, 1000):
+        choices = np.random.default_rng(13).integers(4, size=(count, 20))
+        found = near_duplicate_classes(documents(spark, enumerate(map(filled_in, choices))))
+        # A slot lies in five of 296 shingles, so two texts are linked if they differ in at most six slots.
+        lowest = np.arange(count)
+        for a, b in zip(*np.nonzero((choices[:, None] != choices).sum(axis=2) <= 6)):
+            lowest[np.isin(lowest, lowest[[a, b]])] = lowest[[a, b]].min()
+        assert values(found, "doc_id", "class_id") == list(enumerate(lowest)) and len(set(lowest)) < count
+        costs.append(sum(compared) - sum(costs))
+    assert costs[1] < 2.5 * costs[0] and compared[-1] < 1000
+
+
+def test_a_crowd_is_screened_across_bitmap_widths_under_repeated_ids(spark):
+    rng = random.Random(14)
+    sets = {(node // 2, node): [*range(100, 116), *rng.sample(range(30), rng.randint(12, 20))] for node in range(200)}
+    rows = [({"doc_id": doc_id, "key": key}, units) for (doc_id, key), units in sets.items()]
+    rows = small_frame(spark, "node struct<doc_id: bigint, key: bigint>, units array<bigint>", rows)
+    members = rows.selectExpr("0L as meeting", "node", "node as class_id", "size(units) as size")
+    crowds = parity_screen.crowded_meetings(members, members)
+    found = {(tuple(a), tuple(b)) for a, b in parity_screen.close_pairs(members, members, crowds, rows, 0.799).collect()}
+    similar = {(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] + sets[b]) >= 9 * len({*sets[a], *sets[b]})}
+    assert set(map(len, parity_screen.bitmaps(pa.array(sets.values())))) == {1, 2}
+    assert similar and similar <= found and len(found) < 200 * 199 / 5
+
+
+@pytest.mark.parametrize("block_sets", [16, 2048])
+def test_the_exact_step_alone_finds_every_link(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(parity_screen, "_BLOCK_SETS", block_sets)
     rng = random.Random(11)
     sets = {node: rng.sample(range(node % 4 * 9, node % 4 * 9 + 15), rng.randint(7, 13)) for node in range(240)}
     rows = small_frame(spark, "node bigint, units array<bigint>", sets.items())
