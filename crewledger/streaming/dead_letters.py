@@ -2,55 +2,96 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.coverage import number_runs
-from crewledger.operators.keyed import lookup
+from crewledger.operators.keyed import lookup, union_all
 from crewledger.schemas import DEAD_LETTERS
+from crewledger.session import materialize
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
 from crewledger.streaming.runner import Inbox, drain, read_inbox
 from crewledger.table import Field, Table, fields
 
 _SPAN = [*fields("timestamp_ntz", "first_at", "last_at"), Field("letters", "bigint")]
+_SLOT_AND_KEY = ("entidad", "slot", "clave")
 
-LETTER_SLOTS = Table("dead_letter_slots", [Field("entidad"), Field("slot", "bigint"), Field("clave"), *_SPAN])
+LETTER_SLOTS = Table(
+    "dead_letter_slots", [Field("entidad"), Field("slot", "bigint"), Field("clave"), *_SPAN], filed_by="date(first_at)"
+)
 
 BURSTS = Table(
-    "dead_letter_bursts", [Field("entidad"), *_SPAN, Field("distinct_keys", "bigint")], key=["entidad", "first_at"]
+    "dead_letter_bursts",
+    [Field("entidad"), *_SPAN, Field("distinct_keys", "bigint")],
+    key=["entidad", "first_at"],
+    filed_by="date(last_at)",
 )
 
 
+def _span() -> list[Column]:
+    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("letters").alias("letters")]
+
+
+def _chain(letters: DataFrame, gap: Column) -> DataFrame:
+    """The bursts that some rows of `LETTER_SLOTS` form."""
+    slots = number_runs(letters.groupBy("entidad", "slot").agg(*_span()), ["entidad"], "first_at", "last_at", gap)
+    numbered = lookup(letters, slots.select("entidad", "slot", "run"), ["entidad", "slot"], "inner")
+    return numbered.groupBy("entidad", "run").agg(*_span(), F.count_distinct("clave").alias("distinct_keys"))
+
+
+def _regroup(store: Warehouse, letters: DataFrame, gap: Column) -> None:
+    """File the letters by slot, and chain again the bursts that come within `gap` of them."""
+    arrived, found = materialize(
+        letters.groupBy(*_SLOT_AND_KEY).agg(*_span()),
+        days=F.collect_set(LETTER_SLOTS.part),
+        reached_day=F.to_date(F.min("first_at") - gap).cast("string"),
+    )
+    if not found["rows"]:
+        return
+    filed = store.read_parts(LETTER_SLOTS, found["days"]).unionByName(arrived)
+    store.replace_parts(LETTER_SLOTS, filed.groupBy(*_SLOT_AND_KEY).agg(*_span()), found["days"])
+
+    open_days = [day for day in store.parts(BURSTS) if day >= found["reached_day"]]
+    reach = arrived.groupBy("entidad").agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+    recent = lookup(store.read_parts(BURSTS, open_days), reach, "entidad")
+    is_reached = (F.col("last_at") + gap >= F.col("since")) & (F.col("first_at") - gap <= F.col("until"))
+    reopened, days = materialize(
+        union_all([arrived, recent.where(is_reached)]).groupBy("entidad").agg(*_span()),
+        first=F.min(LETTER_SLOTS.part),
+        last=F.max(BURSTS.part),
+    )
+
+    covered = [day for day in store.parts(LETTER_SLOTS) if days["first"] <= day <= days["last"]]
+    bounds = reopened.selectExpr("entidad", "first_at as since", "last_at as until")
+    inside = lookup(store.read_parts(LETTER_SLOTS, covered), bounds, "entidad", "inner")
+    chained = _chain(inside.where(F.col("first_at").between(F.col("since"), F.col("until"))), gap)
+    settled = recent.where(F.col("since").isNull() | ~is_reached)
+    store.replace_parts(BURSTS, BURSTS.shape(union_all([settled, chained])), open_days)
+
+
 def stream_dead_letter_bursts(
     spark: SparkSession, source: Source, inbox: Inbox | str, gap_seconds: int = 300
 ) -> DataFrame:
     """Group each entity's letters into bursts that have no pause longer than `gap_seconds`.
 
     Time is cut into slots as long as the gap. Letters of one slot always share a burst, so bursts
-    are chained from slots and never from single letters. A late letter reopens only the bursts
-    from its own time on.
+    are chained from slots and never from single letters. Both are filed by day, and a delivery opens
+    only the slots of the days that it and the bursts it reaches cover, however late it is.
+    Letters without an entity or a time belong to no burst.
     """
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("letters").alias("letters")]
 
     def regroup(draft: Warehouse, rows: DataFrame) -> None:
-        arrived = draft.append(LETTER_SLOTS, rows.groupBy("entidad", "slot", "clave").agg(*span)).rows
-        settled = draft.read_or_empty(BURSTS).where(F.col("last_at") + gap < arrived.agg(F.min("first_at")).scalar())
-        settled_until = settled.groupBy("entidad").agg(F.max("last_at").alias("settled_until"))
-        reopened = lookup(draft.read(LETTER_SLOTS), settled_until, "entidad").where(
-            "settled_until is null or first_at > settled_until"
-        )
-        slots = number_runs(reopened.groupBy("entidad", "slot").agg(*span), ["entidad"], "first_at", "last_at", gap)
-        bursts = (
-            lookup(reopened, slots.select("entidad", "slot", "run"), ["entidad", "slot"], "inner")
-            .groupBy("entidad", "run")
-            .agg(*span, F.count_distinct("clave").alias("distinct_keys"))
-        )
-        draft.replace(BURSTS, settled.unionByName(bursts.drop("run")))
+        # Tables that were written in one piece are filed by day first.
+        if "all" in draft.parts(BURSTS):
+            for table in (LETTER_SLOTS, BURSTS):
+                draft.replace(table, draft.read(table))
+        _regroup(draft, rows, gap)
 
     store = open_warehouse(spark, source)
     seconds = F.timestamp_diff("second", F.lit("0001-01-01").cast("timestamp_ntz"), "logged_at")
-    letters = read_inbox(spark, inbox, DEAD_LETTERS).select(
+    timed = read_inbox(spark, inbox, DEAD_LETTERS).dropna(subset=["entidad", "logged_at"])
+    letters = timed.select(
         "entidad",
         F.floor(seconds / gap_seconds).alias("slot"),
         "clave",

@@ -14,7 +14,7 @@ from crewledger.loads.vacations import sync_vacations
 from crewledger.schemas import API_PAGES, DEAD_LETTERS, INCIDENT_FEED, INCIDENTS, PAYROLL_FEED
 from crewledger.sources import files
 from crewledger.streaming import extracts, incidents
-from crewledger.streaming.dead_letters import stream_dead_letter_bursts
+from crewledger.streaming.dead_letters import BURSTS, LETTER_SLOTS, stream_dead_letter_bursts
 from tests.support import (
     FEBRUARY,
     JANUARY,
@@ -132,13 +132,15 @@ def test_a_settled_incident_is_not_passed_on_again(warehouse, feeder):
     assert store.note("stream_incident_decisions")["passed_on"] == 1
 
 
-def test_a_late_letter_joins_two_bursts(warehouse, feeder):
-    def at(seconds):
-        return datetime(2024, 2, 29) + timedelta(seconds=seconds)
+def at(seconds):
+    return datetime(2024, 2, 29) + timedelta(seconds=seconds)
+
+
+def failure(seconds, entity="areas"):
+    return letter(int(seconds), entity, {}, logged_at=at(seconds), clave=str(seconds % 600))
 
-    def failure(seconds, entity="areas"):
-        return letter(int(seconds), entity, {}, logged_at=at(seconds), clave=str(seconds % 600))
 
+def test_a_late_letter_joins_two_bursts(warehouse, feeder):
     deliver = feeder(stream_dead_letter_bursts, warehouse(), DEAD_LETTERS)
     assert deliver(failure(-900), failure(0), failure(600), failure(900.5), failure(300, "vacations")).count() == 5
     assert values(deliver(failure(300))) == [
@@ -149,6 +151,28 @@ def test_a_late_letter_joins_two_bursts(warehouse, feeder):
     ]
 
 
+def test_a_letter_opens_only_the_days_of_the_bursts_that_it_reaches(spark, warehouse, feeder):
+    store, day = warehouse(), 86_400
+    deliver = feeder(stream_dead_letter_bursts, store, DEAD_LETTERS)
+    around_midnight = [*range(-250, -200), *range(200, 250)]
+    assert deliver(*(failure(night * day + second) for night in range(30) for second in around_midnight)).count() == 60
+    before = store.parts(LETTER_SLOTS)
+    with work_done(spark) as work:
+        bursts = deliver(failure(20 * day))
+    assert bursts.count() == 59 and work["read"] < 3000 / 5
+    assert values(bursts.where("letters > 50")) == [("areas", at(20 * day - 250), at(20 * day + 249), 101, 101)]
+    assert [name for name, folder in store.parts(LETTER_SLOTS).items() if folder != before[name]] == ["2024-03-20"]
+
+
+def test_bursts_that_were_stored_in_one_piece_are_continued(warehouse, feeder):
+    store = warehouse()
+    deliver = feeder(stream_dead_letter_bursts, store, DEAD_LETTERS)
+    deliver(failure(-100), failure(-90_000))
+    for table in (LETTER_SLOTS, BURSTS):
+        store.replace(replace(table, filed_by=None), store.read(table))
+    assert values(deliver(failure(100)), "first_at", "letters") == [(at(-90_000), 1), (at(-100), 2)]
+
+
 def test_an_incident_is_emitted_when_first_seen(warehouse, feeder):
     store = warehouse(employees=[employee(1, area_id=7)])
     deliver = feeder(incidents.stream_first_seen_incidents, store, INCIDENT_FEED)
