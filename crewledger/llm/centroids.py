@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 _DEGREE = 24
@@ -43,26 +45,32 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def _links_of(centroids: np.ndarray, node: int) -> list[int]:
+    distances = np.square(centroids - centroids[node]).sum(axis=1)
+    near = np.argsort(distances, kind="stable")[1 : 8 * _DEGREE]
+    is_shadowed = squared_distances(centroids[near], centroids[near]) < distances[near]
+    is_open, diverse = np.ones(len(near), bool), []
+    while is_open.any() and len(diverse) < _DEGREE // 2:
+        diverse.append(is_open.argmax())
+        is_open &= ~is_shadowed[diverse[-1]]
+        is_open[diverse[-1]] = False
+    links = dict.fromkeys([(node + 1) % len(centroids), *near[diverse], *near, *range(len(near) + 1)])
+    return list(links)[:_DEGREE]
+
+
+def graph_edges(centroids: np.ndarray, nodes: Iterable[int]) -> np.ndarray:
+    """A row for each of some centroids, with those that it links to."""
+    return np.array([_links_of(centroids, node) for node in nodes], np.int64)
+
+
 class CentroidGraph:
     """Each centroid links to near ones in diverse directions, and to the next, so that all can be reached."""
 
-    def __init__(self, centroids: np.ndarray):
+    def __init__(self, centroids: np.ndarray, edges: np.ndarray | None = None):
         self.centroids = centroids
-        self.edges = np.array([self._links_of(node) for node in range(len(centroids))])
+        self.edges = graph_edges(centroids, range(len(centroids))) if edges is None else edges
         self.entries = np.unique(np.linspace(0, len(centroids) - 1, _BEAM).astype(int))
 
-    def _links_of(self, node: int) -> list[int]:
-        distances = np.square(self.centroids - self.centroids[node]).sum(axis=1)
-        near = np.argsort(distances, kind="stable")[1 : 8 * _DEGREE]
-        is_shadowed = squared_distances(self.centroids[near], self.centroids[near]) < distances[near]
-        is_open, diverse = np.ones(len(near), bool), []
-        while is_open.any() and len(diverse) < _DEGREE // 2:
-            diverse.append(is_open.argmax())
-            is_open &= ~is_shadowed[diverse[-1]]
-            is_open[diverse[-1]] = False
-        links = dict.fromkeys([(node + 1) % len(self.centroids), *near[diverse], *near, *range(len(near) + 1)])
-        return list(links)[:_DEGREE]
-
     def _distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         differences = self.centroids[nodes] - points[..., None, :]
         return np.sqrt(np.einsum("...i,...i->...", differences, differences))

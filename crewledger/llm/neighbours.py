@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import as_lists, as_matrix, spread
-from crewledger.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
+from crewledger.llm.centroids import CentroidGraph, balanced_centroids, graph_edges, squared_distances
 from crewledger.operators.keyed import lookup, union_all
 from crewledger.session import materialize, small_frame
 
 _FOUND = "query_id bigint, vector_id bigint, first_id bigint, score double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _TILE = ("list_id", "query_block", "vector_block")
+_SAMPLE_PER_LIST = 16
+# Each pass assigns all vectors again. The second evens out what the first one's samples missed.
+_SPLIT_PASSES = 2
 
 
 class IndexSettings(NamedTuple):
@@ -34,6 +37,9 @@ class IndexSettings(NamedTuple):
     nearest. The pruning ratio is the smallest at which about `trial_queries` indexed vectors find
     `target_recall` of their `k` true neighbours. A task compares about `block_rows` queries with as many
     vectors at a time.
+
+    Where the vectors outgrow the sample, a list of over twice `list_rows` is split into lists of about that
+    length, as long as all centroids stay within `max_lists` and `sample_bytes`.
     """
 
     k: int = 10
@@ -44,6 +50,8 @@ class IndexSettings(NamedTuple):
     replica_ratio: float = 1.05
     block_rows: int = 1024
     sample_bytes: int = 1 << 27
+    list_rows: int = 1024
+    max_lists: int = 1 << 18
 
 
 class PostingIndex(NamedTuple):
@@ -167,6 +175,50 @@ def _calibrated(index: PostingIndex, trials: DataFrame) -> PostingIndex:
     return index._replace(probe_ratio=1 + 2**high, recall=recall_at(1 + 2**high))
 
 
+def _posted(vectors: DataFrame, graph: CentroidGraph, settings: IndexSettings) -> tuple[DataFrame, np.ndarray]:
+    """The postings of all vectors, and how many vectors have each list as their nearest."""
+    lists = _lists(lambda points: graph.assign(points, settings.replica_ratio, settings.max_replicas))
+    postings = vectors.select("vector_id", "first_id", "vector", F.posexplode(lists).alias("replica", "list_id"))
+    postings = materialize(postings).rows
+    return postings, _list_sizes(postings.where("replica = 0"), len(graph.centroids))
+
+
+def _pieces(home_sizes: np.ndarray, list_rows: int, max_pieces: int, max_lists: int) -> np.ndarray:
+    """How many lists each list is to become. If there is no room for all, the long lists share what there is."""
+    more = np.where(home_sizes > 2 * list_rows, np.minimum(-(-home_sizes // list_rows), max_pieces) - 1, 0)
+    room = max(max_lists - len(home_sizes), 0)
+    return 1 + (more if more.sum() <= room else more * room // more.sum())
+
+
+def _split_graph(graph: CentroidGraph, postings: DataFrame, sizes: np.ndarray, pieces: np.ndarray) -> CentroidGraph:
+    """The graph with each list's centroid replaced by `pieces` of them, which a task fits on a sample of that list."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        points = as_matrix(sample.sort_by([("draw", "ascending"), ("first_id", "ascending")])["vector"])
+        fitted = balanced_centroids(points, min(sample["pieces"][0].as_py(), len(points)))
+        vectors = as_lists(fitted, np.full(len(fitted), points.shape[1]))
+        return pa.table({"list_id": sample["list_id"][: len(fitted)], "vector": vectors})
+
+    @F.arrow_udf("array<bigint>")
+    def links(nodes: pa.Array) -> pa.Array:
+        rows = graph_edges(centroids, nodes.to_pylist())
+        return as_lists(rows, np.full(len(rows), rows.shape[1]))
+
+    spark, long = postings.sparkSession, np.flatnonzero(pieces > 1)
+    plan = np.column_stack([long, sizes[long], pieces[long]]).tolist()
+    plan = small_frame(spark, "list_id int, size bigint, pieces int", plan)
+    members = postings.where("replica = 0").join(F.broadcast(plan), "list_id")
+    members = members.withColumn("draw", F.pmod(F.xxhash64(F.lit(2), "vector"), "size"))
+    sampled = members.where(F.col("draw") < F.col("pieces") * _SAMPLE_PER_LIST)
+    fitted = sampled.groupBy("list_id").applyInArrow(fit, "list_id int, vector array<double>").toArrow()
+    parents = np.append(np.flatnonzero(pieces == 1), fitted["list_id"].to_numpy())
+    centroids = np.vstack([graph.centroids[pieces == 1], as_matrix(fitted["vector"])])
+    # Neighbours stay next to each other, so the graph's evenly spaced entries still cover all regions.
+    centroids = centroids[np.argsort(parents, kind="stable")]
+    edges = spark.range(len(centroids)).withColumn("links", links("id")).toArrow().sort_by("id")
+    return CentroidGraph(centroids, as_matrix(edges["links"]).astype(np.int64))
+
+
 def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> dict[int, PostingIndex]:
     """Index every usable row of `vec_id` and `embedding`. Vectors of each length have an index of their own.
 
@@ -188,16 +240,20 @@ def _index_of_width(usable: DataFrame, width: int, settings: IndexSettings) -> P
     copied = vectors.where("first_id != last_id").select("digest", "vector_id", "first_id")
     copies = lookup(usable.drop("vector"), copied, "digest", "inner").where("vec_id != first_id")
 
-    sample_size = min(settings.sample_size, settings.sample_bytes // (8 * width))
+    n_in_memory = settings.sample_bytes // (8 * width)
+    sample_size, max_lists = min(settings.sample_size, n_in_memory), min(settings.max_lists, n_in_memory)
     sampled = _sample(vectors, counts["rows"], sample_size, 0).select("digest.high", "vector").toArrow()
     sample = as_matrix((sampled.sort_by("high") if len(sampled) else vectors.limit(1).toArrow())["vector"])
-    n_lists = max(min(round(2 * math.sqrt(counts["rows"])), len(sample) // 16), 1)
+    n_lists = max(min(round(2 * math.sqrt(counts["rows"])), len(sample) // _SAMPLE_PER_LIST), 1)
     graph = CentroidGraph(balanced_centroids(sample, n_lists))
 
-    lists = _lists(lambda points: graph.assign(points, settings.replica_ratio, settings.max_replicas))
-    postings = vectors.select("vector_id", "first_id", "vector", F.posexplode(lists).alias("replica", "list_id"))
-    postings = materialize(postings).rows
-    home_sizes = _list_sizes(postings.where("replica = 0"), n_lists)
+    postings, home_sizes = _posted(vectors, graph, settings)
+    for _ in range(_SPLIT_PASSES):
+        pieces = _pieces(home_sizes, settings.list_rows, max(sample_size // _SAMPLE_PER_LIST, 2), max_lists)
+        if pieces.max() == 1:
+            break
+        graph = _split_graph(graph, postings, home_sizes, pieces)
+        postings, home_sizes = _posted(vectors, graph, settings)
 
     copies = materialize(copies.select("vector_id", "vec_id").distinct()).rows
     trials = _sample(vectors, counts["rows"], settings.trial_queries, 1).selectExpr("vector_id as query_id", "vector")

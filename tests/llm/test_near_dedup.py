@@ -136,7 +136,7 @@ def test_a_crowd_is_screened_across_bitmap_widths_under_repeated_ids(spark):
     rows = small_frame(spark, "node struct<doc_id: bigint, key: bigint>, units array<bigint>", rows)
     members = rows.selectExpr("0L as meeting", "node", "node as class_id", "size(units) as size")
     crowds = parity_screen.crowded_meetings(members, members)
-    found = {(tuple(a), tuple(b)) for a, b in parity_screen.close_pairs(members, members, crowds, rows, 0.799).collect()}
+    found = set(values(parity_screen.close_pairs(members, members, crowds, rows, 0.799)))
     similar = {(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] + sets[b]) >= 9 * len({*sets[a], *sets[b]})}
     assert set(map(len, parity_screen.bitmaps(pa.array(sets.values())))) == {1, 2}
     assert similar and similar <= found and len(found) < 200 * 199 / 5

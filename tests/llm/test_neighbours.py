@@ -63,6 +63,21 @@ def test_a_sampled_index_holds_every_row_and_reads_few_lists(spark):
     assert recall(values(search(by_length, rows.where("vec_id % 50 = 0"))), vectors, range(0, 3000, 50)) >= 0.9
 
 
+@pytest.mark.parametrize("count", [1500, 6000])
+def test_lists_stay_short_when_the_vectors_outgrow_the_sample(spark, count):
+    vectors = dict(enumerate(lumpy_points(count).tolist()))
+    rows = documents(spark, vectors.items(), VECTORS)
+    index = (by_length := build_index(rows, IndexSettings(sample_size=160, list_rows=40)))[12]
+    assert index.home_sizes.sum() == count and 20 < index.home_sizes.mean() < 60 and index.home_sizes.max() < 4 * 40
+    assert recall(values(search(by_length, rows.where("vec_id % 50 = 0"))), vectors, range(0, count, 50)) >= 0.9
+
+
+def test_lists_grow_longer_once_the_centroids_reach_their_bound(spark):
+    rows = documents(spark, enumerate(lumpy_points(1500).tolist()), VECTORS)
+    sizes = build_index(rows, IndexSettings(sample_size=160, list_rows=10, max_lists=30))[12].home_sizes
+    assert 20 < len(sizes) <= 30 and sizes.sum() == 1500
+
+
 def test_copies_tie_by_id_and_unusable_rows_take_no_part(spark):
     vectors = {n: [1.0, 1.0] if n % 3 == 0 else [float(n % 7), 1.0 + n % 5] for n in range(150)}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
