@@ -2,6 +2,9 @@
 
 A merge first finds what really changes, by looking the batch's keys up in the ranges that they fall
 in. It then rewrites the ranges that hold a change. No other range is opened.
+
+Stored rows that the batch does not name are copied without a shuffle. A small batch's keys go to the
+executors as they are, and a large one's as a Bloom filter.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.bloom import BloomFilter
 from crewledger.operators.keyed import DELETED, INSERTED, UPDATED
 from crewledger.session import Saved, materialize
 from crewledger.sources.key_ranges import KeyRanges
@@ -17,6 +21,9 @@ from crewledger.table import Table
 
 _ROWS_PER_TASK = 2_000_000
 
+# Ranges of which over this share changes are shuffled whole, which reads them once and joins their files.
+_DENSE_SHARE = 0.25
+
 
 def change_kind() -> Column:
     """What turns the row `before` into the row `after`; null if they are the same."""
@@ -31,7 +38,11 @@ def with_stored(store: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
     with store.update() as draft:
         batch, found = materialize(batch, lows=F.collect_set(draft.ranges(table).low))
         stored = draft.read_parts(table, map(str, found["lows"]))
-    stored = stored.join(Saved(batch.select(key), found).broadcast_if_few(), key, "left_semi")
+    keys = Saved(batch.select(key), found)
+    if keys.is_few:
+        stored = stored.join(keys.broadcast_if_few(), key, "left_semi")
+    else:
+        stored = BloomFilter.of(batch, key, found["rows"]).hits(stored, key)
     return batch.join(stored.select(key, F.struct(*table.columns).alias("before")), key, "left")
 
 
@@ -57,15 +68,26 @@ def write_changes(store: Warehouse, table: Table, changes: Saved) -> dict[str, i
 def _rewrite_touched(store: Warehouse, ranges: KeyRanges, changes: Saved) -> int:
     table, (key,), changed = ranges.table, ranges.table.key, changes.rows.where("change is not null")
     growth = dict(changed.groupBy(ranges.low).agg(F.count("after") - F.count("before")).collect())
-    touched = [str(low) for low in growth]
-    keys = Saved(changed.select(key), {"rows": changes.measures["changed"]})
-    kept = store.read_parts(table, touched).join(keys.broadcast_if_few(), key, "left_anti")
-    rows = kept.unionByName(changed.where("after is not null").select("after.*"))
-    grown = ranges.grown(growth, rows)
-    if not keys.is_few:
-        rows = grown.gathered(rows)
-    elif store.parts(table).keys() >= set(touched):
-        # The stored rows are not shuffled. Fewer tasks keep a range from gaining a small file with every merge.
-        size = sum(ranges.sizes[low] + added for low, added in growth.items())
-        rows = rows.coalesce(max(len(touched), size // _ROWS_PER_TASK))
+    touched, n_changed = [str(low) for low in growth], changes.measures["changed"]
+    size = sum(ranges.sizes[low] + added for low, added in growth.items())
+    keys, stored = Saved(changed.select(key), {"rows": n_changed}), store.read_parts(table, touched)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        kept = rows.join(keys.broadcast_if_few(), key, "left_anti")
+        return kept.unionByName(changed.where("after is not null").select("after.*"))
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        # Fewer tasks keep a range that is not shuffled from gaining a small file with every merge.
+        is_filed = store.parts(table).keys() >= set(touched)
+        return rows.coalesce(max(len(touched), size // _ROWS_PER_TASK)) if is_filed else rows
+
+    if keys.is_few or n_changed > _DENSE_SHARE * size:
+        rows = merged(stored)
+        grown = ranges.grown(growth, rows)
+        rows = in_place(rows) if keys.is_few else grown.gathered(rows)
+    else:
+        named = BloomFilter.of(changed, key, n_changed)
+        untouched, moved = named.misses(stored, key), merged(named.hits(stored, key))
+        grown = ranges.grown(growth, untouched.unionByName(moved))
+        rows = in_place(untouched).unionByName(grown.gathered(moved))
     return store.replace_ranges(grown, rows, touched).measures["rows"]

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.operators.bloom import BloomFilter
 from crewledger.operators.keyed import lookup
 from crewledger.operators.ordering import by_group_size, id_blocks, preceding, running_max, running_min
 from crewledger.session import Saved, materialize
@@ -32,6 +33,10 @@ _AXES = {"start": -1, "end": 1}
 # Days form blocks of 64 and those again blocks of 64. Fewer than a thousand of these reach the year 9999.
 _DAY_BITS, _DAY_LEVELS = 6, 3
 
+# Arrivals are marked in periods of 8, 64 and 512 days, and in those before and since 1970.
+_PERIOD_BITS = (3, 6, 9, 31)
+_MOST_MARKED_DAYS = 512
+
 
 def _day_slot(day: str, level: int) -> str:
     return f"shiftright(unix_date({day}), {_DAY_BITS * level})"
@@ -42,13 +47,39 @@ def _start_block(level: int) -> str:
     return f"{_day_slot('start_date', level + 1) if level + 1 < _DAY_LEVELS else 0} * {_DAY_LEVELS} + {level}"
 
 
+def near_arrivals(ranges: DataFrame, arrivals: DataFrame, n_arrivals: int) -> DataFrame:
+    """All rows of `ranges` that contain some arrival, and few others, found without shuffling them.
+
+    An arrival marks its employee's periods, of every width, in which it starts. A range lies in two
+    periods of the width that suits its length, and looks those up in a Bloom filter of the marks. A
+    reversed arrival is inside every range that it overlaps, so it marks all its days, or if they are
+    very many its employee as a whole.
+    """
+    employee = "xxhash64(bigint(employee_id))"
+
+    def period(day: str, bits: str) -> str:
+        return f"shiftright(unix_date({day}), {bits})"
+
+    periods = f"sequence({period('least(start_date, end_date)', 'bits')}, {period('start_date', 'bits')})"
+    by_width = f"transform(array{_PERIOD_BITS}, bits -> transform({periods}, at -> xxhash64({employee}, bits, at)))"
+    marks = f"if(datediff(start_date, end_date) > {_MOST_MARKED_DAYS}, array({employee}), flatten({by_width}))"
+    marked = BloomFilter.of(arrivals.selectExpr(f"explode({marks}) as mark"), "mark", n_arrivals * len(_PERIOD_BITS))
+
+    *narrow, widest = _PERIOD_BITS
+    fitting = " ".join(f"when datediff(end_date, start_date) <= {1 << bits} then {bits}" for bits in narrow)
+    bits = f"case {fitting} else {widest} end"
+    ends = [f"xxhash64({employee}, {bits}, {period(day, bits)})" for day in ("start_date", "end_date")]
+    return marked.hits(ranges, *map(F.expr, (*ends, employee)))
+
+
 def containing(ranges: DataFrame, arrivals: DataFrame, n_arrivals: int | None = None) -> DataFrame:
     """The rows of `ranges` that contain some arrival.
 
     The arrivals are summed up as their earliest end per slot of start days, from coarse to fine. A
     range goes down those levels as through three semi-joins, and is dropped at the first at which
     nothing that starts in or after its slot ends in time. If the arrivals were counted to be few,
-    the summary goes to the ranges, which then are not shuffled at all.
+    the summary goes to the ranges, which then are not shuffled at all. If they were counted to be
+    many, only the ranges `near_arrivals` are.
     """
     places = ", ".join(f"{_start_block(level)}, {_day_slot('start_date', level)}" for level in range(_DAY_LEVELS))
     summary = (
@@ -59,7 +90,10 @@ def containing(ranges: DataFrame, arrivals: DataFrame, n_arrivals: int | None =
         .agg(F.collect_list(F.struct("slot", "first_end")).alias("_slots"))
     )
     if n_arrivals is not None:
-        summary = Saved(summary, {"rows": n_arrivals * _DAY_LEVELS}).broadcast_if_few()
+        counted = Saved(summary, {"rows": n_arrivals * _DAY_LEVELS})
+        summary = counted.broadcast_if_few()
+        if not counted.is_few:
+            ranges = near_arrivals(ranges, arrivals, n_arrivals)
 
     last_fitting = "array_max(filter(_slots, arrived -> arrived.first_end <= end_date).slot)"
     left, own = ranges.selectExpr("*", "false as _is_sure"), [f"`{name}`" for name in ranges.columns]

@@ -112,6 +112,19 @@ def test_the_newest_incidents_rewrite_under_a_tenth_and_a_rerun_nothing(spark, d
         assert least <= written <= most and written == store.note("sync_incidents")["rewritten"]
 
 
+def test_a_large_scattered_batch_shuffles_little_more_than_itself(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+    size, store = 40_000, Warehouse(spark, output=tmp_path)
+    store.replace(NOTES, spark.range(size).withColumn("text", F.lit("old")))
+    batch = {number: "new" if number % 2 else None for number in range(0, size + 2000, 199)}
+    with work_done(spark) as work:
+        written = merge(store, batch)
+    wanted = {number: text for number, text in (dict.fromkeys(range(size), "old") | batch).items() if text}
+    assert dict(store.read(NOTES).collect()) == wanted and written["rows"] == written["rewritten"] == len(wanted)
+    assert work["shuffled"] < 12 * len(batch) < size / 10
+
+
 def test_untouched_history_is_not_shuffled(spark, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     sent = [incident_record(n, 10**6 + n, n % 3 + 1, TODAY - timedelta(n % 7), TODAY) for n in range(1, 200)]
