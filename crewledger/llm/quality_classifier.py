@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.batches import as_matrix
 from crewledger.llm.text_statistics import USUAL_SHARES, text_statistics
+from crewledger.operators.bloom import BloomFilter
 from crewledger.operators.keyed import lookup
 
 # Keeps a covariance invertible when all examples agree.
@@ -120,6 +121,16 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_statistics("text").alias("statistics"))
 
 
+def fit_on_texts(docs: DataFrame, labels: DataFrame) -> Discriminant:
+    """The model that `fit_discriminant` gives for all documents, measuring hardly any text that has no label.
+
+    The labelled ids go to the texts as a Bloom filter, so no text is shuffled.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("string"))
+    labelled = BloomFilter.of(labels, key, labels.count()).hits(docs.select("doc_id", "text"), key)
+    return fit_discriminant(measure_documents(labelled), labels)
+
+
 def score_quality(docs: DataFrame, model: Discriminant) -> DataFrame:
     """Every row with all its columns and with `score` set, from 0 to 1.
 

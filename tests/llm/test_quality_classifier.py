@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from crewledger.llm.quality_classifier import fit_discriminant, measure_documents, score_quality
+from crewledger.llm.quality_classifier import fit_discriminant, fit_on_texts, measure_documents, score_quality
 from crewledger.llm.queries import quality_scores
 from crewledger.llm.text_statistics import USUAL_SHARES, measure
 from crewledger.session import small_frame
@@ -57,6 +57,13 @@ def test_scores_follow_the_textbook_formula(spark):
     assert model.probabilities(points) == pytest.approx(densities[1] / sum(densities), abs=1e-5)
 
 
+def test_measuring_only_labelled_texts_gives_the_same_model(spark, folder, corpus):
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    points = measure(pa.array([text or "" for text in corpus.values()]))
+    wanted = fit_discriminant(measure_documents(docs), labels).probabilities(points)
+    assert fit_on_texts(docs, labels).probabilities(points) == pytest.approx(wanted)
+
+
 def test_a_text_is_measured_whole_and_apart_from_its_neighbours():
     texts = [text or "" for text in ODD_TEXTS] + [prose(1, 5000), prose(1, 5000) + " ###" * 500]
     together = measure(pa.array(texts))
