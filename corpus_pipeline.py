@@ -18,7 +18,7 @@ from crewledger.llm.line_dedup import drop_common_lines
 from crewledger.llm.mixing import cycled_weights, draw_mix, mix_sources
 from crewledger.llm.near_dedup import drop_near_duplicates
 from crewledger.llm.packing import cut_pieces, place_pieces
-from crewledger.llm.quality_classifier import fit_discriminant, measure_documents, score_quality
+from crewledger.llm.quality_classifier import fit_on_texts, score_quality
 from crewledger.session import scratch_folder
 from crewledger.sources import files
 
@@ -51,7 +51,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Null and empty texts, and others without a letter, go. Repeated rows and null ids are judged like any row.
     """
     _use_small_batches(spark)
-    model = fit_discriminant(measure_documents(docs), queries.training_labels(spark, sf_dir))
+    model = fit_on_texts(docs, queries.training_labels(spark, sf_dir))
     scored = score_quality(_with_original(docs, "text"), model)
     return scored.where(F.col("score") >= queries.MIN_QUALITY_SCORE).select("original.*")
 
