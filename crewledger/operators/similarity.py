@@ -52,10 +52,10 @@ def candidate_pairs(rows: DataFrame, within: Sequence[str], text: str, pieces: i
 
     shorter, longer, found = uncut("a", range(1)), uncut("b", range(MAX_EDITS + 1)), []
     while True:
-        # Spark's estimate ignores that rows multiply here, so it gets to see the true size before it joins.
         shorter, longer = materialize(_cut(shorter, pieces, [0])).rows, _cut(longer, pieces, [-1, 0, 1])
         crowded, counts = materialize(_crowded_keys(shorter, longer))
-        found.append(lookup(shorter, crowded, "key", "anti").join(longer, "key").select("a", "b"))
+        # Each row stands once per key, and compresses so well that Spark would broadcast a side of any real size.
+        found.append(lookup(shorter, crowded, "key", "anti").join(longer.hint("merge"), "key").select("a", "b"))
         if not counts["rows"]:
             return union_all(found)
         shorter = lookup(shorter, crowded, "key", "semi")

@@ -104,7 +104,7 @@ def likely_duplicate_persons(spark: SparkSession, source: Source) -> DataFrame:
     pairs = near_pairs(employments.select(*person), ["birthday"], "name").where("a.person_id != b.person_id")
     for side in ("a", "b"):
         held = F.struct("id", national_id_key("rut").alias("rut_key")).alias(f"employment_{side}")
-        pairs = pairs.join(employments.select(F.struct(*person).alias(side), held), side)
+        pairs = pairs.join(employments.select(F.struct(*person).alias(side), held).hint("merge"), side)
     return pairs.selectExpr(
         "least(employment_a.id, employment_b.id) as id_a",
         "greatest(employment_a.id, employment_b.id) as id_b",

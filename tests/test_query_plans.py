@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.keyed import lookup
 from crewledger.plans.jobs import all_jobs
+from tests.support import employee, jan, values
 
 JOBS = all_jobs()
 
@@ -81,3 +82,11 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, configure):
     joined = lookup(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_search_for_duplicate_persons_broadcasts_no_names(spark, warehouse):
+    names = ["Ana Soto", "Ana Sotto", "Rui Prat"]
+    store = warehouse(employees=[employee(n, full_name=name, birthday=jan(1)) for n, name in enumerate(names)])
+    pairs = JOBS["likely_duplicate_persons"](spark, store)
+    assert not re.search("BroadcastHashJoin .*Inner", plan_of(pairs))
+    assert values(pairs, "id_a", "id_b", "distance") == [(0, 1, 1)]
