@@ -26,7 +26,7 @@ from crewledger.operators.ordering import by_group_size, id_blocks, preceding, r
 from crewledger.operators.staff import by_employee_id
 from crewledger.operators.validation import conform, is_valid
 from crewledger.schemas import EMPLOYEES, INCIDENT_FEED, INCIDENTS
-from crewledger.session import Saved, in_parallel, materialize
+from crewledger.session import Saved, in_parallel, materialize, shuffled_if_large
 from crewledger.sources.dead_letters import file_dead_letters
 from crewledger.sources.warehouse import Source, Warehouse, read_tables, updating
 from crewledger.table import Field, Table
@@ -97,7 +97,7 @@ def _verdicts(store: Warehouse, records: DataFrame) -> DataFrame:
     arrivals = _dated(records)
     n_arrivals, first_end = arrivals.agg(F.count("*"), F.min("end_date")).first()
     last_versions = latest(records.select(*INCIDENTS.columns, "seq"), ["id"], ["seq"])
-    sent = lookup(last_versions, last_inside(arrivals, n_arrivals), RANGE).select(
+    sent = lookup(last_versions, shuffled_if_large(last_inside(arrivals, n_arrivals)), RANGE).select(
         "id",
         "seq",
         F.struct(*INCIDENTS.columns).alias("sent"),

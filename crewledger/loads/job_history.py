@@ -13,6 +13,7 @@ from crewledger.loads.keyed_load import fed_columns, load_records
 from crewledger.operators.keyed import latest, lookup
 from crewledger.operators.staff import current_employee_per_person
 from crewledger.schemas import EMPLOYEE_FEED, EMPLOYEES, JOB_HISTORY
+from crewledger.session import shuffled_if_large
 from crewledger.sources.warehouse import Source, Warehouse, updating
 
 JOB_ORDER = ["seq", "pos"]
@@ -38,7 +39,7 @@ def explode_jobs(feed: DataFrame, *carried: str) -> DataFrame:
 
 def resolve_job_keys(jobs: DataFrame, employees: DataFrame) -> DataFrame:
     """Replace the person ids of holder and boss by their present employee ids, null if unknown."""
-    present = current_employee_per_person(employees)
+    present = shuffled_if_large(current_employee_per_person(employees))
     held = lookup(jobs, present, "person_id").drop("person_id").withColumnRenamed("employee_id", "person_id")
     return lookup(held, present.toDF("boss_person_id", "boss_id"), "boss_person_id").drop("boss_person_id")
 

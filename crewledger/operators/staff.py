@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.text import fold_label
 from crewledger.operators.coverage import clip
 from crewledger.operators.keyed import latest, lookup
+from crewledger.session import shuffled_if_large
 
 # Employment statuses: active, ended, and soft-deleted because the source no longer lists it.
 ACTIVE, INACTIVE, DELETED = "activo", "inactivo", "eliminado"
@@ -68,13 +69,13 @@ def with_boss(rows: DataFrame, employees: DataFrame, via: str = "rut_boss", /, *
     columns = dict.fromkeys(["rut", "id", "status", *wanted.values()])
     holders = latest(employees.where(F.col("rut") != "").select(*columns), ["rut"], precedence())
     bosses = holders.select(F.col("rut").alias(via), *(F.col(old).alias(new) for new, old in wanted.items()))
-    return lookup(rows, bosses, via)
+    return lookup(rows, shuffled_if_large(bosses), via)
 
 
 def reporting_lines(employees: DataFrame, *columns: Column | str) -> DataFrame:
     """One link per employee who has a boss: their id as `node` and the boss's id as `ahead`."""
     holders = employees.where(F.col("rut") != "").groupBy(F.col("rut").alias("rut_boss"))
-    linked = lookup(employees, holders.agg(present_id().alias("ahead")), "rut_boss", "inner")
+    linked = lookup(employees, shuffled_if_large(holders.agg(present_id().alias("ahead"))), "rut_boss", "inner")
     return linked.select(F.col("id").alias("node"), "ahead", *columns)
 
 

@@ -18,6 +18,7 @@ from crewledger.operators.ordering import by_group_size, id_blocks, preceding, r
 from crewledger.operators.quantiles import percentile, rank_span
 from crewledger.operators.staff import by_employee_id
 from crewledger.schemas import EMPLOYEES, INCIDENT_FEED, INCIDENTS, VACATIONS
+from crewledger.session import shuffled_if_large
 from crewledger.sources.warehouse import Source, read_table, read_tables, updating
 from crewledger.table import Field, Table
 
@@ -62,7 +63,8 @@ def scan_recent_leave(
 
 def _named_incidents(spark: SparkSession, source: Source, wanted: Column) -> DataFrame:
     incidents, employees = read_tables(spark, source, INCIDENTS, EMPLOYEES)
-    named = lookup(incidents.where(wanted), by_employee_id(employees, "rut", "full_name"), "employee_id")
+    names = shuffled_if_large(by_employee_id(employees, "rut", "full_name"))
+    named = lookup(incidents.where(wanted), names, "employee_id")
     return named.selectExpr(
         "id as incident_id", "employee_id", "rut", "full_name", "type_permission", "start_date", "end_date"
     )
@@ -91,7 +93,7 @@ def incident_listing(spark: SparkSession, source: Source, lazy: bool = False) ->
     incidents, employees = read_tables(spark, source, INCIDENTS, EMPLOYEES)
     names = by_employee_id(employees, "rut", title_case(single_spaced("full_name")).alias("employee_name"))
     age = F.coalesce(-F.unix_date("start_date"), F.lit(-(2**31)))
-    listed = lookup(incidents, names, "employee_id", "inner")
+    listed = lookup(incidents, shuffled_if_large(names), "employee_id", "inner")
     blocks = [age, *id_blocks("id")[-1 if lazy else 0 :]]
     numbered = preceding(listed, [], ["id"], blocks, before=running_sum(F.lit(1)))
     return numbered.selectExpr(

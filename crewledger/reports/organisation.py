@@ -18,7 +18,7 @@ from crewledger.operators.graph import chain_ends, loop_members, spread_upward,
 from crewledger.operators.keyed import lookup
 from crewledger.operators.staff import by_employee_id, is_active, reporting_lines, with_boss
 from crewledger.schemas import CONTRACT_ALERTS, EMPLOYEES, SETTLEMENTS
-from crewledger.session import materialize
+from crewledger.session import materialize, shuffled_if_large
 from crewledger.sources.warehouse import Source, read_table, read_tables, updating
 from crewledger.table import Field, Table, fields
 
@@ -52,7 +52,7 @@ def management_hierarchy(employees: DataFrame) -> DataFrame:
     links = materialize(reporting_lines(employees)).rows
     pairs = spread_upward(links, links).where(F.col("ancestor") != F.col("node"))
     names = employees.selectExpr("id as ancestor", "full_name as ancestor_name")
-    return lookup(pairs, names, "ancestor").selectExpr(
+    return lookup(pairs, shuffled_if_large(names), "ancestor").selectExpr(
         "node as employee_id", "ancestor as ancestor_id", "ancestor_name", "depth"
     )
 

@@ -6,7 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -39,6 +41,9 @@ SESSION_SETTINGS = {
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
+# The most bytes that a table's files may have for some of its columns to be sent to every executor.
+BROADCAST_FILE_BYTES = 8 * 2**20
+
 # A folder is used only after its write has returned, so it needs no file to say that it is finished.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -58,7 +63,17 @@ class Saved(NamedTuple):
 
     def broadcast_if_few(self) -> DataFrame:
         """Narrow rows as the side of a join: broadcast if they were counted to be few, else shuffled."""
-        return F.broadcast(self.rows) if self.is_few else self.rows
+        return F.broadcast(self.rows) if self.is_few else self.rows.hint("merge")
+
+
+def shuffled_if_large(rows: DataFrame) -> DataFrame:
+    """Rows that grow with their table, as the side of a join: never broadcast once its files are large.
+
+    Spark takes a few columns for their share of the compressed files. For names and ids that is many
+    times too little, and it would gather them on the driver for every join.
+    """
+    sizes = accumulate(files.size(rows.sparkSession, unquote(path)) for path in rows.inputFiles())
+    return rows.hint("merge") if any(size > BROADCAST_FILE_BYTES for size in sizes) else rows
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The path in full, with the scheme and host that Spark assumes for it."""
     system, location = _locate(spark, path)

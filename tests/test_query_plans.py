@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from crewledger import Warehouse, session
 from crewledger.operators.keyed import lookup
+from crewledger.plans.catalog import standard_views
 from crewledger.plans.jobs import all_jobs
-from tests.support import employee, jan, values
+from crewledger.schemas import EMPLOYEES, INCIDENTS
+from tests.support import TODAY, employee, frame, incident, jan, values
 
 JOBS = all_jobs()
 
@@ -90,3 +93,22 @@ def test_the_search_for_duplicate_persons_broadcasts_no_names(spark, warehouse):
     pairs = JOBS["likely_duplicate_persons"](spark, store)
     assert not re.search("BroadcastHashJoin .*Inner", plan_of(pairs))
     assert values(pairs, "id_a", "id_b", "distance") == [(0, 1, 1)]
+
+
+def test_names_from_large_staff_files_are_not_broadcast(spark, tmp_path, monkeypatch):
+    store = Warehouse(spark, output=tmp_path / "100% staff")
+    store.replace(EMPLOYEES, frame(spark, EMPLOYEES, [employee(1, rut_boss="2-0"), employee(2)]))
+    store.replace(INCIDENTS, frame(spark, INCIDENTS, [incident(1, 1, jan(1), TODAY, type_permission="parental")]))
+    views = ("employee_bosses", "current_parental_leaves", "incident_listing", "boss_span")
+    wanted = {view: values(JOBS[view](spark, store)) for view in views}
+    monkeypatch.setattr(session, "BROADCAST_FILE_BYTES", 1000)
+    for view in views:
+        rows = standard_views(TODAY)[view].report(spark, store)
+        assert not re.search("BroadcastHashJoin .*_lookup_", plan_of(rows))
+        assert values(rows) == wanted[view] != []
+
+
+def test_rows_counted_as_many_are_shuffled_however_well_they_compress(spark, monkeypatch):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 10)
+    many = session.materialize(spark.range(11))
+    assert "Broadcast" not in plan_of(spark.range(100).join(many.broadcast_if_few(), "id", "left_anti"))
