@@ -18,10 +18,10 @@ from crewledger.functions.parsing import as_date, as_local_time, as_truncated
 from crewledger.functions.periods import inclusive_days
 from crewledger.functions.text import clean_text, first_non_empty
 from crewledger.functions.totals import total
-from crewledger.loads.changes import find_changes, write_changes
+from crewledger.loads.changes import change_kind, find_changes, write_changes
 from crewledger.loads.keyed_load import check_batch
-from crewledger.operators.containment import BEFORE_ALL, RANGE, containing, last_inside, next_inside
-from crewledger.operators.keyed import INSERTED, UPDATED, latest, lookup
+from crewledger.operators.containment import BEFORE_ALL, RANGE, containing, highest_inside, last_inside, next_inside
+from crewledger.operators.keyed import INSERTED, UPDATED, latest, lookup, union_all
 from crewledger.operators.ordering import by_group_size, id_blocks, preceding, running_min
 from crewledger.operators.staff import by_employee_id
 from crewledger.operators.validation import conform, is_valid
@@ -40,6 +40,9 @@ _KIND_FALLBACKS = ("type_permission", "permission_type_code", "licence_type", "a
 # Every incident that a load has deleted, as it last was. `seq` is that of its record, if it came in the same load.
 DELETED_INCIDENTS = Table("deleted_incidents", [*INCIDENTS.fields, Field("seq", "bigint")])
 
+# The most batches to apply in one pass. Each adds a column to the search, and a version to an id's row.
+MAX_BATCHES = 16
+
 
 def has_id(name: str) -> Column:
     """Whether an id is set; the source sends 0 for none."""
@@ -88,14 +91,23 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=RANGE)
 
 
+def _stored_containing(store: Warehouse, arrivals: DataFrame) -> tuple[DataFrame, int]:
+    """The `id` and range of the stored rows that contain some arrival, and the number of arrivals.
+
+    Stored history is only scanned, in four columns, for rows that last until some arrival's end.
+    """
+    n_arrivals, first_end = arrivals.agg(F.count("*"), F.min("end_date")).first()
+    lasting = store.read_or_empty(INCIDENTS).select("id", *RANGE).where(F.col("end_date") >= F.lit(first_end))
+    return containing(_dated(lasting), arrivals, n_arrivals), n_arrivals
+
+
 def _verdicts(store: Warehouse, records: DataFrame) -> DataFrame:
     """Each id that the records concern: its last record, if any, as `sent`, and whether it is `superseded`.
 
     A stored row goes if it contains any record, and an id's last record if it contains a later one.
-    Stored history is only scanned, in four columns, for rows that last until some record's end.
     """
     arrivals = _dated(records)
-    n_arrivals, first_end = arrivals.agg(F.count("*"), F.min("end_date")).first()
+    wider, n_arrivals = _stored_containing(store, arrivals)
     last_versions = latest(records.select(*INCIDENTS.columns, "seq"), ["id"], ["seq"])
     sent = lookup(last_versions, shuffled_if_large(last_inside(arrivals, n_arrivals)), RANGE).select(
         "id",
@@ -103,9 +115,21 @@ def _verdicts(store: Warehouse, records: DataFrame) -> DataFrame:
         F.struct(*INCIDENTS.columns).alias("sent"),
         F.expr("coalesce(seq < inside_seq, false)").alias("superseded"),
     )
-    lasting = store.read_or_empty(INCIDENTS).select("id", *RANGE).where(F.col("end_date") >= F.lit(first_end))
-    wider = containing(_dated(lasting), arrivals, n_arrivals).select("id")
-    return sent.join(wider, "id", "full").fillna(True, ["superseded"])
+    return sent.join(wider.select("id"), "id", "full").fillna(True, ["superseded"])
+
+
+def _tallies() -> dict[str, Column]:
+    is_sent, is_stored = F.col("sent").isNotNull(), F.col("before").isNotNull()
+    return {
+        INSERTED: F.count_if(is_sent & ~is_stored),
+        UPDATED: F.count_if(is_sent & is_stored),
+        "superseded": F.count_if("superseded"),
+    }
+
+
+def _keep_deleted(store: Warehouse, verdicts: DataFrame) -> None:
+    gone = verdicts.where("superseded").select(F.coalesce("sent", "before").alias("row"), "seq")
+    store.append(DELETED_INCIDENTS, gone.select("row.*", "seq"))
 
 
 def apply_incidents(store: Warehouse, records: DataFrame) -> Saved:
@@ -114,32 +138,106 @@ def apply_incidents(store: Warehouse, records: DataFrame) -> Saved:
     Returns each changed `id` with its row `before` and `after` and its `change`, and the load's
     figures. What goes is added to `deleted_incidents`, unless the table stays as it was.
     """
-    is_sent, is_stored = F.col("sent").isNotNull(), F.col("before").isNotNull()
-    tallies = {
-        INSERTED: F.count_if(is_sent & ~is_stored),
-        UPDATED: F.count_if(is_sent & is_stored),
-        "superseded": F.count_if("superseded"),
-    }
     standing = F.when(~F.col("superseded"), F.col("sent"))
-    changes = find_changes(store, INCIDENTS, _verdicts(store, records), standing, **tallies)
+    changes = find_changes(store, INCIDENTS, _verdicts(store, records), standing, **_tallies())
     writes = [lambda: write_changes(store, INCIDENTS, changes)]
     if changes.measures["superseded"] and changes.measures["changed"]:
-        gone = changes.rows.where("superseded").select(F.coalesce("sent", "before").alias("row"), "seq")
-        writes.append(lambda: store.append(DELETED_INCIDENTS, gone.select("row.*", "seq")))
+        writes.append(lambda: _keep_deleted(store, changes.rows))
     written = in_parallel(store.spark, *writes)[0]
     net = changes.rows.where("change is not null").select("id", "before", "after", "change")
     return Saved(net, changes.measures | written)
 
 
-def load_incidents(store: Warehouse, feed: DataFrame, run_date: date) -> Saved:
-    """Apply raw records as `apply_incidents` does, filing those that do not fit as dead letters."""
+def _versions(store: Warehouse, records: DataFrame, batches: Sequence[date]) -> DataFrame:
+    """Each id that the batches concern, with its last record of each batch as `versions`, oldest first.
+
+    A version `ends` in the first batch that has a later record inside it, if it still stands then.
+    `stored_ends` says the same of the stored row.
+    """
+    arrivals, batch_date = _dated(records), F.col("batch_date")
+    wider, n_arrivals = _stored_containing(store, arrivals)
+    wider, found = materialize(wider)
+    days = {f"inside_{number}": batch for number, batch in enumerate(batches)}
+    offers = {name: F.when(batch_date == day, F.col("seq")) for name, day in days.items()}
+    inside = highest_inside(union_all([arrivals, wider]), n_arrivals + found["rows"], **offers)
+
+    def if_ends(name: str, day: date) -> Column:
+        is_earlier = batch_date.isNull() | (batch_date < day)
+        is_followed = (batch_date == day) & (F.col("seq") < F.col(name))
+        return F.when(F.col(name).isNotNull() & (is_earlier | is_followed), day)
+
+    sent = latest(records.select(*INCIDENTS.columns, "seq", "batch_date"), ["id", "batch_date"], ["seq"])
+    met = lookup(union_all([sent, wider]), shuffled_if_large(inside), RANGE)
+    ended = met.withColumn("ends", F.coalesce(*(if_ends(name, day) for name, day in days.items())))
+    version = F.struct("batch_date", "seq", "ends", F.struct(*INCIDENTS.columns).alias("row"))
+    return ended.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.when(batch_date.isNotNull(), version))).alias("versions"),
+        F.min(F.when(batch_date.isNull(), F.col("ends"))).alias("stored_ends"),
+    )
+
+
+def _verdicts_by_batch(paired: DataFrame) -> DataFrame:
+    """From an id's `versions` and stored row `before`, one row for each batch that sends or supersedes it."""
+    stored = "named_struct('batch_date', date(null), 'seq', bigint(null), 'ends', stored_ends, 'row', before)"
+    lined_up = paired.selectExpr("id", f"concat(array({stored}), versions) as old", "versions as new")
+    turns = lined_up.select("id", F.inline(F.arrays_zip("old", "new")))
+    ending = "if(old.ends = old.batch_date or old.ends >= new.batch_date, null, old.ends), null, old.row, null, true"
+    standing = "if(old.ends < new.batch_date, null, old.row)"
+    sending = f"new.batch_date, new.seq, {standing}, new.row, new.ends <=> new.batch_date"
+    verdicts = turns.selectExpr("id", f"stack(2, {ending}, {sending}) as (batch_date, seq, before, sent, superseded)")
+    verdicts = verdicts.where("batch_date is not null").withColumn("after", F.when(~F.col("superseded"), F.col("sent")))
+    return verdicts.withColumn("change", change_kind())
+
+
+def _counts_by_batch(rows: DataFrame, batches: Sequence[date], /, **counts: Column) -> dict[date, dict[str, int]]:
+    found = rows.groupBy("batch_date").agg(*counts.values()).collect()
+    counted = {batch: dict(zip(counts, figures)) for batch, *figures in found}
+    return {batch: counted.get(batch, dict.fromkeys(counts, 0)) for batch in batches}
+
+
+def apply_batches(store: Warehouse, records: DataFrame, batches: Sequence[date]) -> Saved:
+    """As `apply_incidents` on one `batch_date` after the other, but reading and writing `incidents` once.
+
+    `batches` are the records' dates, oldest first. The changes are returned for each `batch_date` and
+    `id`, and the figures by date. The rows `rewritten` count for the last batch.
+    """
+    standing = F.expr("if(try_element_at(versions, -1).ends is null, try_element_at(versions, -1).row, null)")
+    changes = find_changes(store, INCIDENTS, _versions(store, records, batches), standing)
+    verdicts = _verdicts_by_batch(changes.rows)
+
+    def account() -> dict[date, dict[str, int]]:
+        growth = F.count("after") - F.count("before")
+        counts = _counts_by_batch(verdicts, batches, changed=F.count("change"), growth=growth, **_tallies())
+        if deleting := [batch for batch in batches if counts[batch]["superseded"] and counts[batch]["changed"]]:
+            _keep_deleted(store, verdicts.where(F.col("batch_date").isin(deleting)))
+        return counts
+
+    written, figures = in_parallel(store.spark, lambda: write_changes(store, INCIDENTS, changes), account)
+    for batch in reversed(batches):
+        figures[batch] |= written
+        written = {"rows": written["rows"] - figures[batch].pop("growth"), "rewritten": 0}
+    net = verdicts.where("change is not null").select("batch_date", "id", "before", "after", "change")
+    return Saved(net, {str(batch): figures[batch] for batch in batches})
+
+
+def load_incidents(store: Warehouse, feed: DataFrame, run_date: date, batches: Sequence[date] = ()) -> Saved:
+    """Apply raw records as `apply_incidents` does, filing those that do not fit as dead letters.
+
+    Given the dates of their `batches`, it applies and reports them as `apply_batches` does.
+    """
     records, counts = check_batch(store, INCIDENTS, triage_incidents(feed, store.read(EMPLOYEES)), **_refusal_counts())
-    writes = [lambda: apply_incidents(store, records.where(F.col("outcome") == ACCEPTED))]
+    accepted = records.where(F.col("outcome") == ACCEPTED)
+    writes = [lambda: apply_batches(store, accepted, batches) if batches else apply_incidents(store, accepted)]
     if counts[REJECTED]:
         rejected = records.where(F.col("outcome") == REJECTED)
         writes.append(lambda: file_dead_letters(store, rejected, INCIDENTS, run_date))
     changes = in_parallel(store.spark, *writes)[0]
-    store.report("sync_incidents", received=counts.pop("rows"), **counts, **changes.measures)
+    if not batches:
+        store.report("sync_incidents", received=counts.pop("rows"), **counts, **changes.measures)
+        return changes
+    for batch, counted in _counts_by_batch(records, batches, received=F.count("*"), **_refusal_counts()).items():
+        changes.measures[str(batch)] |= counted
+        store.report("sync_incidents", **changes.measures[str(batch)])
     return changes
 
 

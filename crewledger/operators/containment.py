@@ -110,16 +110,23 @@ def _end_blocks() -> list[Column]:
 
 def last_inside(arrivals: DataFrame, n_arrivals: int | None = None) -> DataFrame:
     """Each distinct range with `inside_seq`, the highest `seq` among the arrivals that it contains."""
-    offered = F.when(F.col("offers"), F.col("seq"))
+    return highest_inside(arrivals, n_arrivals, inside_seq=F.col("seq"))
+
+
+def highest_inside(rows: DataFrame, at_most: int | None, /, **values: Column) -> DataFrame:
+    """Each distinct range with the highest of each of `values` among the rows that it contains, its own too."""
+    offered = {name: F.when(F.col("offers"), F.col(f"_own_{name}")) for name in values}
 
     def look_back(ranges: DataFrame, blocks: Sequence[Column]) -> DataFrame:
         cells = _in_cells(_ranked(ranges, bool(blocks), "start"), "start")
         order = ["end_date", F.desc("offers")]
-        seen = preceding(cells, ["employee_id", "start_cell"], order, blocks, inside_seq=running_max(offered))
-        return seen.where("asks").groupBy(*RANGE).agg(F.max(F.greatest("inside_seq", offered)).alias("inside_seq"))
+        figures = {name: running_max(offer) for name, offer in offered.items()}
+        seen = preceding(cells, ["employee_id", "start_cell"], order, blocks, **figures)
+        highest = [F.max(F.greatest(name, offer)).alias(name) for name, offer in offered.items()]
+        return seen.where("asks").groupBy(*RANGE).agg(*highest)
 
-    distinct = arrivals.groupBy(*RANGE).agg(F.max("seq").alias("seq"))
-    return by_group_size(distinct, ["employee_id"], _end_blocks(), look_back, n_arrivals)
+    distinct = rows.groupBy(*RANGE).agg(*(F.max(value).alias(f"_own_{name}") for name, value in values.items()))
+    return by_group_size(distinct, ["employee_id"], _end_blocks(), look_back, at_most)
 
 
 def next_inside(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ and opens only the parts of its result that this changes.
 from __future__ import annotations
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from crewledger.functions.parsing import as_date
 from crewledger.functions.text import fold_label
 from crewledger.functions.totals import total
 from crewledger.loads.changes import change_kind, find_changes, write_changes
-from crewledger.loads.incidents import has_id, load_incidents
+from crewledger.loads.incidents import MAX_BATCHES, has_id, load_incidents
 from crewledger.operators.keyed import earliest, lookup, union_all
 from crewledger.operators.staff import by_employee_id
 from crewledger.schemas import EMPLOYEES, INCIDENT_FEED, INCIDENTS
@@ -105,6 +106,16 @@ def _log_changes(store: Warehouse, changes: DataFrame, batch: date) -> None:
     store.replace_parts(INCIDENT_CHANGES, INCIDENT_CHANGES.shape(dated), [day])
 
 
+def _log_batches(store: Warehouse, changes: DataFrame, batches: list[date]) -> None:
+    """Log the changes of several batches, oldest first. Those that are newer than the log take one write."""
+    newest = max(store.parts(INCIDENT_CHANGES), default="")
+    for batch in batches:
+        if str(batch) <= newest:
+            _log_changes(store, changes.where(F.col("batch_date") == batch), batch)
+    if fresh := [batch for batch in batches if str(batch) > newest]:
+        store.replace_parts(INCIDENT_CHANGES, INCIDENT_CHANGES.shape(changes.where(F.col("batch_date").isin(fresh))))
+
+
 def logged_changes(store: Warehouse, since: date = date.min) -> DataFrame:
     """The changes of the batches from `since` on, each with the row after it or, if deleted, before it.
 
@@ -128,10 +139,10 @@ def stream_incident_changes(
 
     def load(draft: Warehouse, rows: DataFrame) -> None:
         records, found = materialize(rows, batches=F.collect_set("batch_date"))
-        for batch in sorted(found["batches"]):
-            changes, counts = load_incidents(draft, records.where(F.col("batch_date") == batch), run_date)
-            if counts["changed"]:
-                _log_changes(draft, changes, batch)
+        for batches in batched(sorted(found["batches"]), MAX_BATCHES):
+            feed = records.where(F.col("batch_date").isin(*batches))
+            changes, figures = load_incidents(draft, feed, run_date, batches)
+            _log_batches(draft, changes, [batch for batch in batches if figures[str(batch)]["changed"]])
 
     store = open_warehouse(spark, source)
     drain(store, "incident_changes", first_sightings(read_inbox(spark, inbox, INCIDENT_FEED)), load)

@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 
 from crewledger.loads.incidents import incident_load_metrics, sync_incidents
 from crewledger.operators import ordering
-from crewledger.schemas import DEAD_LETTERS
+from crewledger.schemas import DEAD_LETTERS, INCIDENT_FEED, INCIDENTS
+from crewledger.streaming.incidents import stream_incident_changes
 from tests.support import employee, incident, incident_record, jan, values
 
 KEY_AND_DATES = ("id", "employee_id", "start_date", "end_date")
@@ -83,3 +85,35 @@ def test_a_record_that_is_replaced_has_still_superseded(spark, warehouse):
     merged = sync_incidents(spark, store)
     assert values(merged, "id", "days_count", "type_permission") == [(2, 2, "x"), (3, None, None), (4, 0, "z")]
     assert store.note("sync_incidents").items() >= {"inserted": 2, "updated": 0, "superseded": 1}.items()
+
+
+def tables_by_night(history):
+    """The stored table, and the table after each of the three batches."""
+    stored, records, _, _ = history
+    tables = [{row[0]: row for row in stored}]
+    for night in (1, 2, 3):
+        table = dict(tables[-1])
+        for _, batch, is_oversized, (number, who, start, end) in records:
+            if batch == jan(night) and number and who in KNOWN and not is_oversized:
+                wider = {n for n, w, s, e, *_ in table.values() if w == who and e and end and s <= start and e >= end}
+                table = {n: row for n, row in table.items() if n not in wider} | {number: (number, who, start, end, 1)}
+        tables.append(table)
+    return tables
+
+
+@pytest.mark.parametrize("block_bits", [ordering.BLOCK_BITS, 2])
+def test_a_delivery_of_several_batches_logs_each_but_writes_the_table_once(
+    spark, store, history, tmp_path, monkeypatch, block_bits
+):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", block_bits)
+    tables, inbox = tables_by_night(history), str(tmp_path / "inbox")
+    wanted = [
+        (jan(night), *(old | new)[n][:4], "inserted" if n not in old else "updated" if n in new else "deleted")
+        for night, (old, new) in enumerate(pairwise(tables), 1)
+        for n in sorted(old | new)
+        if old.get(n) != new.get(n)
+    ]
+    store.read(INCIDENT_FEED).write.parquet(inbox)
+    assert values(stream_incident_changes(spark, store, inbox), "batch_date", *KEY_AND_DATES, "change") == wanted
+    assert values(store.read(INCIDENTS), *KEY_AND_DATES) == sorted(row[:4] for row in tables[-1].values())
+    assert len(list((tmp_path / "warehouse" / INCIDENTS.name).iterdir())) == 1
