@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.loads.employees import load_employees
-from crewledger.loads.incidents import load_incidents
+from crewledger.loads.incidents import MAX_BATCHES, load_incidents
 from crewledger.loads.payroll import replace_months, sound_extracts
 from crewledger.loads.reconcile import mark_absent
 from crewledger.schemas import EMPLOYEE_FEED, INCIDENT_FEED, PAYROLL_FEED, SETTLEMENT_ITEMS, SETTLEMENTS
 from crewledger.session import in_parallel, small_frame
-from crewledger.sources.landing import batch_records, land_feeds, load_pending
+from crewledger.sources.landing import batch_records, land_feeds, load_backlog, load_pending
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
 from crewledger.table import Table
 
@@ -50,8 +50,16 @@ BATCH_LOADS = {
 
 def catch_up(store: Warehouse, run_date: date, *feeds: Table) -> list[str]:
     """Load the pending batches of some raw tables, one table after the other; return their dates."""
-    loads = [(feed, partial(BATCH_LOADS[feed.name], run_date=run_date)) for feed in feeds]
-    return [batch for feed, load in loads for batch in load_pending(store, feed, load)]
+
+    def load_nights(draft: Warehouse, rows: DataFrame, batches: list[date]) -> dict[str, dict]:
+        return load_incidents(draft, rows, run_date, batches).measures
+
+    loaded = []
+    for feed in feeds:
+        if feed.name == INCIDENT_FEED.name:
+            loaded += load_backlog(store, feed, load_nights, MAX_BATCHES)
+        loaded += load_pending(store, feed, partial(BATCH_LOADS[feed.name], run_date=run_date))
+    return loaded
 
 
 def load_landed_batches(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

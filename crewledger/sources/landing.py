@@ -6,9 +6,11 @@ the record of what the source said.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ from crewledger.session import in_parallel, materialize
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
 from crewledger.table import Field, Table
 
+log = logging.getLogger(__name__)
+
 LOADED, FAILED = "loaded", "failed"
 
 
@@ -95,6 +99,36 @@ def load_pending(store: Warehouse, feed: Table, load: Callable[[Warehouse, DataF
     return pending
 
 
+def load_backlog(
+    store: Warehouse, feed: Table, load: Callable[[Warehouse, DataFrame, list[date]], dict[str, dict]], at_once: int
+) -> list[str]:
+    """Pass the pending batches to `load`, oldest first and up to `at_once` together; return the loaded dates.
+
+    `load` gives each batch's figures by date. A lone batch is left to `load_pending`. So is all from a
+    group that fails, of which nothing is published: one by one, the batches before the bad one still load.
+    """
+    loaded = []
+    for batches in batched(pending_batches(store, feed), at_once):
+        if len(batches) == 1:
+            break
+        days = [date.fromisoformat(batch) for batch in batches]
+        sizes = F.array(*(F.count_if(F.col("batch_date") == day) for day in days))
+        try:
+            with store.update() as draft:
+                rows, counts = materialize(draft.read_parts(landed(feed), batches), sizes=sizes)
+                figures = load(draft, rows, days)
+                for batch, size in zip(batches, counts["sizes"], strict=True):
+                    _note_batch(draft, feed, batch, {"outcome": LOADED, "records": size, **figures[batch]})
+        except Exception:
+            # The caller's own update may hold half of the group's writes, and has to be given up whole.
+            if store.is_draft:
+                raise
+            log.exception("Batches %s to %s of %s did not load together.", batches[0], batches[-1], feed.name)
+            break
+        loaded += batches
+    return loaded
+
+
 def land_feeds(store: Warehouse, run_date: date) -> None:
     """Land the new batches of the employee, incident and payroll feeds, as far as those tables exist."""
 

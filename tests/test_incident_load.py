@@ -7,9 +7,12 @@ from itertools import pairwise
 
 import pytest
 
-from crewledger.loads.incidents import incident_load_metrics, sync_incidents
+from crewledger import Warehouse
+from crewledger.loads.incidents import DELETED_INCIDENTS, incident_load_metrics, load_incidents, sync_incidents
 from crewledger.operators import ordering
+from crewledger.plans import catch_up
 from crewledger.schemas import DEAD_LETTERS, INCIDENT_FEED, INCIDENTS
+from crewledger.sources.landing import batch_records
 from crewledger.streaming.incidents import stream_incident_changes
 from tests.support import employee, incident, incident_record, jan, values
 
@@ -117,3 +120,33 @@ def test_a_delivery_of_several_batches_logs_each_but_writes_the_table_once(
     assert values(stream_incident_changes(spark, store, inbox), "batch_date", *KEY_AND_DATES, "change") == wanted
     assert values(store.read(INCIDENTS), *KEY_AND_DATES) == sorted(row[:4] for row in tables[-1].values())
     assert len(list((tmp_path / "warehouse" / INCIDENTS.name).iterdir())) == 1
+
+
+def test_a_backlog_is_written_once_and_accounted_for_as_night_by_night(spark, store, history, tmp_path, monkeypatch):
+    def outcome(target):
+        sizes = values(catch_up.load_landed_batches(spark, target), "batch_date", "table_rows")
+        figures = [record | {"rewritten": None} for record in batch_records(target, INCIDENT_FEED).values()]
+        letters = values(target.read(DEAD_LETTERS).drop("seq"))
+        return sizes, figures, letters, values(target.read(INCIDENTS)), values(target.read(DELETED_INCIDENTS))
+
+    together = outcome(store)
+    assert together[0] == [(jan(night), len(table)) for night, table in enumerate(tables_by_night(history)) if night]
+    assert len(list((tmp_path / "warehouse" / INCIDENTS.name).iterdir())) == 1
+    monkeypatch.setattr(catch_up, "MAX_BATCHES", 1)
+    assert together == outcome(Warehouse(spark, store.inputs, tmp_path / "nightly"))
+
+
+def test_the_batches_before_a_bad_one_in_a_backlog_still_load(spark, warehouse, monkeypatch):
+    def fail_on_the_second(draft, feed, *rest):
+        changes = load_incidents(draft, feed, *rest)
+        if jan(2) in values(feed, "batch_date"):
+            raise OSError("power cut")
+        return changes
+
+    feed = [incident_record(n, n, 1, jan(n), jan(n), batch_date=jan(n)) for n in (1, 2, 3)]
+    store = warehouse(employees=[employee(1)], incident_feed=feed)
+    monkeypatch.setattr(catch_up, "load_incidents", fail_on_the_second)
+    with pytest.raises(OSError):
+        catch_up.load_landed_batches(spark, store)
+    outcomes = [record.get("outcome") for record in batch_records(store, INCIDENT_FEED).values()]
+    assert (outcomes, values(store.read(INCIDENTS), "id")) == (["loaded", "failed", None], [1])
