@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.totals import total
 from crewledger.operators.keyed import lookup
 from crewledger.schemas import SETTLEMENT_ITEMS, SETTLEMENTS
 from crewledger.session import in_parallel
@@ -37,10 +38,13 @@ def _own_month() -> Column:
     return F.when(F.col("anio").between(1, 9999) & F.col("mes").between(1, 12), F.col("anio") * 100 + F.col("mes"))
 
 
-def summary(table: Table, counted: Column) -> Column:
-    """Aggregate: of the `counted` rows, their number, last id, range of payslip ids and own months."""
+def summary(table: Table, counted: Column, weight: str | None = None) -> Column:
+    """Aggregate: of the `counted` rows, their number, last id, range of payslip ids and own months.
+
+    A row that stands for several has their number in its `weight` column.
+    """
     figures = {
-        "rows": F.count_if(counted),
+        "rows": total(weight, counted) if weight else F.count_if(counted),
         "last_id": F.max(F.when(counted, F.col("id"))),
         "low": F.min(F.when(counted, F.col("liquidacion_id"))),
         "high": F.max(F.when(counted, F.col("liquidacion_id"))),
@@ -62,23 +66,36 @@ def note_summaries(store: Warehouse, table: Table, summaries: Summaries) -> None
     store.set_note(f"summaries/{table.name}", {folders[part]: known[part] for part in known if part in folders})
 
 
+def _per_payslip(table: Table, rows: DataFrame) -> DataFrame:
+    """One row for a payslip's `rows` of one day and part, from `first_id` to `id` and `first` to `last` date."""
+    day = _FILING_DATES[table.name]
+    if table is SETTLEMENTS:
+        return rows.withColumns({"rows": F.lit(1), "first_id": F.col("id"), "first": F.col(day), "last": F.col(day)})
+    payslips = rows.groupBy("liquidacion_id", "load_period", F.col(day).cast("date").alias("filed_on"))
+    ids = F.min("id").alias("first_id"), F.max("id").alias("id")
+    dates = F.min(day).alias("first"), F.max(day).alias("last")
+    return payslips.agg(F.count("*").alias("rows"), *ids, *dates).withColumnRenamed("filed_on", day)
+
+
 def _clear(
     store: Warehouse, table: Table, months: Sequence[date], unopened: Summaries, mark: Callable[[DataFrame], DataFrame]
 ) -> Cleared:
     """Rewrite the parts in which `mark` finds rows `due`. The months' own parts are left for the load to replace."""
     own, filing_date = [str(month) for month in months], F.col(_FILING_DATES[table.name])
-    goes = F.col("due") | table.part.isin(own)
-    parts = mark(store.read_without(table, unopened)).groupBy(table.part.alias("part"))
-    dates = F.min(filing_date).cast("string").alias("first"), F.max(filing_date).cast("string").alias("last")
-    found = parts.agg(F.count_if(goes).alias("removed"), summary(table, ~goes), *dates).collect()
+    payslips = mark(_per_payslip(table, store.read_without(table, unopened))).withColumn("part", table.part)
+    parts, goes = payslips.withColumn("goes", F.col("due") | F.col("part").isin(own)).groupBy("part"), F.col("goes")
+    dates = F.min("first").cast("string").alias("first"), F.max("last").cast("string").alias("last")
+    ids = F.min("first_id").alias("first_id"), F.max("id").alias("last_id")
+    found = parts.agg(total("rows", goes).alias("removed"), summary(table, ~goes, "rows"), *dates, *ids).collect()
 
     if touched := [part for part in found if part.removed and part.part not in own]:
-        # The plain dates reach the scan of the input, which the name of a part does not.
-        in_range = filing_date.isNull()
+        # Plain dates and ids let the scan skip most of the input, which times and the name of a part do not.
+        in_range, has_near_id = filing_date.isNull(), F.col("id").isNull()
         for part in touched:
             in_range |= filing_date.between(part.first, part.last)
+            has_near_id |= F.col("id").between(part.first_id, part.last_id)
         names = [part.part for part in touched]
-        staying = mark(store.read_parts(table, names).where(in_range)).where("not due")
+        staying = mark(store.read_parts(table, names).where(in_range & has_near_id)).where("not due")
         store.replace_parts(table, staying.drop("due"), names)
 
     summaries = unopened | {part.part: part.summary.asDict() for part in found}

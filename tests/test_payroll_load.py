@@ -1,13 +1,14 @@
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from crewledger.loads import payroll, peru
+from crewledger.loads.payroll_parts import clear_months
 from crewledger.loads.upkeep import purge_repeated_payslips
 from crewledger.schemas import DEAD_LETTERS, PAYROLL_FEED, SETTLEMENT_ITEMS, SETTLEMENTS
 from crewledger.sources.warehouse import Warehouse
-from tests.support import FEBRUARY, JANUARY, TODAY, payslip, response, values
+from tests.support import FEBRUARY, JANUARY, TODAY, payslip, response, values, work_done
 
 EARLIER = date(2024, 2, 27)
 
@@ -137,3 +138,14 @@ def test_purging_again_removes_nothing(spark, warehouse):
         purge_repeated_payslips(spark, store)
         assert store.note("purge_repeated_payslips") == {"headers": removed, "lines": removed}
     assert values(store.read(SETTLEMENT_ITEMS), "id") == [1, 2, 3, 4]
+
+
+def test_making_way_for_a_month_shuffles_payslips_and_not_their_lines(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    old = [{"id": n, "liquidacion_id": n // 100, "create_at": datetime(2023, 5, 1, 2, n % 60)} for n in range(4000)]
+    recent = [{"id": 4000 + n, "liquidacion_id": 101 + n % 2, "create_at": datetime(2024, 2, 9, n)} for n in range(6)]
+    store = warehouse(settlements=STORED["settlements"], settlement_items=old + recent)
+    with work_done(spark) as work, store.update() as draft:
+        assert clear_months(draft, {FEBRUARY: TODAY}) == [(1, 1), (3, 4004)]
+    assert values(store.read(SETTLEMENT_ITEMS), "id") == [*range(4000), 4000, 4002, 4004]
+    assert work["shuffled"] < len(old) / 10
