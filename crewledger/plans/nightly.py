@@ -34,7 +34,7 @@ from crewledger.plans.catch_up import catch_up
 from crewledger.plans.extraction import EMPLOYEES_FEED, PAYROLL_CHILE_FEED
 from crewledger.reports import absence_kpis, organisation, pay
 from crewledger.reports.cost_updates import update_employee_costs
-from crewledger.session import in_parallel
+from crewledger.session import in_parallel, write_parts_unsorted
 from crewledger.sources.feed_source import INCIDENT_FEEDS
 from crewledger.sources.warehouse import Source, Warehouse, open_warehouse
 from crewledger.table import Table
@@ -183,6 +183,7 @@ def daily_hr_run(spark: SparkSession, source: Source, run_date: date = DEFAULT_R
     A failed step blocks only the steps that need it. After the summary, `RunFailed` is raised.
     """
     store = open_warehouse(spark, source)
+    write_parts_unsorted(store.spark)
     records = run_steps(store, nightly_steps(run_date), run_date)
     summary = ", ".join(f"{name}: {record['outcome']}" for name, record in records.items())
     log.info("Summary for %s: %s", run_date, summary)

@@ -47,6 +47,10 @@ BROADCAST_FILE_BYTES = 8 * 2**20
 # A folder is used only after its write has returned, so it needs no file to say that it is finished.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# The most parts of a table that one task writes side by side. If it meets more, it sorts the rest of its rows.
+OPEN_PARTS = 16
+OPEN_PARTS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
 
 
@@ -82,6 +86,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def write_parts_unsorted(spark: SparkSession) -> None:
+    """Let tasks pass each row straight to its part's file, unless the session has its own setting for that.
+
+    By default a task first sorts all its rows by part, and so holds them uncompressed, at many times the
+    size of the files that it read. The setting is not taken back, since a write that another thread has
+    planned without the sort depends on it.
+    """
+    if spark.conf.get(OPEN_PARTS_SETTING, None) is None:
+        spark.conf.set(OPEN_PARTS_SETTING, OPEN_PARTS)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -83,6 +83,23 @@ def work_done(spark):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
 
 
+@contextmanager
+def plans_run(spark):
+    """Yield a list that afterwards holds the physical plans of the block's queries and writes, as text."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = store.executionsList().reverseIterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last = next((execution.executionId() for execution in executions()), -1)
+    yield plans
+    for execution in takewhile(lambda execution: execution.executionId() > last, executions()):
+        plans.append(execution.physicalPlanDescription())
+
+
 def table_of(columns, *rows):
     """Rows given as tuples of the named columns, with ids from 1."""
     return [{"id": number, **dict(zip(columns.split(), row, strict=True))} for number, row in enumerate(rows, 1)]
