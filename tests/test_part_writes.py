@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 
 from crewledger import Warehouse
+from crewledger.plans.catalog import publish_sql_catalog
 from crewledger.plans.nightly import daily_hr_run
 from crewledger.schemas import SETTLEMENT_ITEMS
 from crewledger.session import OPEN_PARTS, OPEN_PARTS_SETTING, write_parts_unsorted
@@ -53,3 +54,11 @@ def test_a_session_keeps_its_own_number_of_open_files(spark):
     spark.conf.set(OPEN_PARTS_SETTING, 0)
     write_parts_unsorted(spark)
     assert spark.conf.get(OPEN_PARTS_SETTING) == "0"
+
+
+def test_the_catalog_shows_history_that_was_copied_without_sorting(spark, warehouse):
+    with plans_run(spark) as plans:
+        profile = publish_sql_catalog(spark, warehouse(settlement_items=lines(3)))
+    assert line_writes(plans) and not any("Sort [part#" in plan for plan in plans)
+    payslips = profile.where("relation = 'settlement_items' and column_name = 'liquidacion_id'")
+    assert values(payslips, "stage", "row_count", "filled") == [("after", 20, 18), ("before", 20, 18)]
