@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crewledger.clock import DEFAULT_RUN_DATE, month_series, previous_month, run_time
 from crewledger.functions.parsing import as_measure, as_month
 from crewledger.functions.totals import total
-from crewledger.loads.payroll_parts import Cleared, clear_months, note_summaries, summary
+from crewledger.loads.payroll_parts import Cleared, InputParts, clear_months, note_summaries, summary
 from crewledger.operators import ordering
 from crewledger.operators.keyed import lookup, union_all
 from crewledger.operators.ordering import id_blocks, preceding, running_sum
@@ -113,11 +113,14 @@ def _with_places(payslips: DataFrame) -> DataFrame:
     return payslips.join(materialize(places).broadcast_if_few(), "seq")
 
 
-def replace_months(store: Warehouse, feed: DataFrame, extracts: Extracts, run_date: date) -> DataFrame:
+def replace_months(
+    store: Warehouse, feed: DataFrame, extracts: Extracts, run_date: date, input_parts: InputParts | None = None
+) -> DataFrame:
     """Replace each month that has a sound extract, in both tables; leave all other months alone.
 
     Lines load even if their header is rejected. Returns the `table` and `load_period` of every
-    rejected row; the rows themselves are filed as dead letters.
+    rejected row; the rows themselves are filed as dead letters. Reloads with no other write to the
+    payroll tables between them may share `input_parts`, so that only the first searches the whole input.
     """
 
     def write(table: Table, valid: DataFrame) -> int:
@@ -147,7 +150,8 @@ def replace_months(store: Warehouse, feed: DataFrame, extracts: Extracts, run_da
         return headers, payslip_lines(payslips, [*PAYSLIP_IDS, "lines_before"])
 
     sound = {month: batch for month, batch in extracts.items() if batch}
-    (for_headers, for_lines), (headers, lines) = in_parallel(store.spark, partial(clear_months, store, sound), unnest)
+    clear = partial(clear_months, store, sound, input_parts)
+    (for_headers, for_lines), (headers, lines) = in_parallel(store.spark, clear, unnest)
     return union_all(
         in_parallel(
             store.spark,

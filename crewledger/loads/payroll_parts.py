@@ -2,7 +2,7 @@
 
 A month's old payslips may lie in any part: inherited, or sent in another month's extract. So each
 written part has a summary of its rows, ids and months, and only parts that can match are opened.
-A part without one, and what is still in the input, is read in its few key columns.
+A part without one is read in its few key columns. So is what is still in the input, once in a run.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crewledger.functions.totals import total
@@ -23,6 +23,10 @@ from crewledger.table import Table
 
 Summaries = dict[str, dict]
 
+# By table, the parts that the last reload left in the input, each with its summary and its range of dates and ids.
+# They are handed from one reload of a run to the next and never noted, since another run may have another input.
+InputParts = dict[str, list[Row]]
+
 # The column by which a table's inherited rows are filed.
 _FILING_DATES = {SETTLEMENTS.name: "pay_period", SETTLEMENT_ITEMS.name: "create_at"}
 
@@ -66,6 +70,36 @@ def note_summaries(store: Warehouse, table: Table, summaries: Summaries) -> None
     store.set_note(f"summaries/{table.name}", {folders[part]: known[part] for part in known if part in folders})
 
 
+def _summaries(store: Warehouse, table: Table, input_parts: InputParts) -> Summaries:
+    given = {part.part: part.summary.asDict() for part in input_parts.get(table.name, [])}
+    return given | _noted_summaries(store, table)
+
+
+def _read_bounded(store: Warehouse, table: Table, parts: Sequence[Row]) -> DataFrame:
+    """Some parts' rows. Plain dates and ids let the scan skip most of the input, which the name of a part does not."""
+    filing_date = F.col(_FILING_DATES[table.name])
+    in_range, has_near_id = filing_date.isNull(), F.col("id").isNull()
+    for part in parts:
+        in_range |= filing_date.between(part.first, part.last)
+        has_near_id |= F.col("id").between(part.first_id, part.last_id)
+    return store.read_parts(table, [part.part for part in parts]).where(in_range & has_near_id)
+
+
+def _read_others(store: Warehouse, table: Table, unopened: Summaries, input_parts: InputParts) -> DataFrame:
+    """The rows of all parts but the `unopened`, whether those are written or in the input."""
+    if table.name not in input_parts:
+        return store.read_without(table, unopened)
+    written = store.read_parts(table, [part for part in store.parts(table) if part not in unopened])
+    given = [part for part in input_parts[table.name] if part.part not in unopened]
+    return written.unionByName(_read_bounded(store, table, given))
+
+
+def count_rows(store: Warehouse, table: Table, input_parts: InputParts) -> int:
+    """The size of a payroll table. Only parts without a summary are read."""
+    known = _summaries(store, table, input_parts)
+    return sum(figures["rows"] for figures in known.values()) + _read_others(store, table, known, input_parts).count()
+
+
 def _per_payslip(table: Table, rows: DataFrame) -> DataFrame:
     """One row for a payslip's `rows` of one day and part, from `first_id` to `id` and `first` to `last` date."""
     day = _FILING_DATES[table.name]
@@ -78,25 +112,28 @@ def _per_payslip(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _clear(
-    store: Warehouse, table: Table, months: Sequence[date], unopened: Summaries, mark: Callable[[DataFrame], DataFrame]
+    store: Warehouse,
+    table: Table,
+    months: Sequence[date],
+    unopened: Summaries,
+    mark: Callable[[DataFrame], DataFrame],
+    input_parts: InputParts,
 ) -> Cleared:
     """Rewrite the parts in which `mark` finds rows `due`. The months' own parts are left for the load to replace."""
-    own, filing_date = [str(month) for month in months], F.col(_FILING_DATES[table.name])
-    payslips = mark(_per_payslip(table, store.read_without(table, unopened))).withColumn("part", table.part)
+    own, opened = [str(month) for month in months], _read_others(store, table, unopened, input_parts)
+    payslips = mark(_per_payslip(table, opened)).withColumn("part", table.part)
     parts, goes = payslips.withColumn("goes", F.col("due") | F.col("part").isin(own)).groupBy("part"), F.col("goes")
     dates = F.min("first").cast("string").alias("first"), F.max("last").cast("string").alias("last")
     ids = F.min("first_id").alias("first_id"), F.max("id").alias("last_id")
     found = parts.agg(total("rows", goes).alias("removed"), summary(table, ~goes, "rows"), *dates, *ids).collect()
 
     if touched := [part for part in found if part.removed and part.part not in own]:
-        # Plain dates and ids let the scan skip most of the input, which times and the name of a part do not.
-        in_range, has_near_id = filing_date.isNull(), F.col("id").isNull()
-        for part in touched:
-            in_range |= filing_date.between(part.first, part.last)
-            has_near_id |= F.col("id").between(part.first_id, part.last_id)
-        names = [part.part for part in touched]
-        staying = mark(store.read_parts(table, names).where(in_range & has_near_id)).where("not due")
-        store.replace_parts(table, staying.drop("due"), names)
+        staying = mark(_read_bounded(store, table, touched)).where("not due")
+        store.replace_parts(table, staying.drop("due"), [part.part for part in touched])
+
+    replaced = {*own, *store.parts(table), *(part.part for part in touched)}
+    skipped = [part for part in input_parts.get(table.name, []) if part.part in unopened]
+    input_parts[table.name] = [part for part in skipped + found if part.part not in replaced]
 
     summaries = unopened | {part.part: part.summary.asDict() for part in found}
     others = {part: figures for part, figures in summaries.items() if part not in own}
@@ -105,11 +142,15 @@ def _clear(
     return Cleared(removed, max((figures["last_id"] for figures in others.values() if figures["rows"]), default=0))
 
 
-def clear_months(store: Warehouse, extracts: Mapping[date, date]) -> list[Cleared]:
+def clear_months(
+    store: Warehouse, extracts: Mapping[date, date], input_parts: InputParts | None = None
+) -> list[Cleared]:
     """Remove the headers whose own month is to be loaded, and the lines of their payslips; report on both tables.
 
     Loading the same extract again only replaces what it brought, so that a rerun changes nothing.
+    `input_parts` is brought up to date for the next reload.
     """
+    input_parts = {} if input_parts is None else input_parts
     months, numbers = list(extracts), {month.year * 100 + month.month for month in extracts}
     loaded = store.note("payroll_extracts", {})
     store.set_note("payroll_extracts", loaded | {str(month): str(batch) for month, batch in extracts.items()})
@@ -121,17 +162,18 @@ def clear_months(store: Warehouse, extracts: Mapping[date, date]) -> list[Cleare
     def mark_lines(rows: DataFrame) -> DataFrame:
         return lookup(rows, due_ids.distinct(), "liquidacion_id").fillna(False, ["due"])
 
-    headers = _noted_summaries(store, SETTLEMENTS)
+    headers = _summaries(store, SETTLEMENTS, input_parts)
     headers = {part: figures for part, figures in headers.items() if numbers.isdisjoint(figures["months"])}
-    due = mark_headers(store.read_without(SETTLEMENTS, headers)).where(F.col("due") & ~SETTLEMENTS.part.isin(repeated))
+    marked = mark_headers(_read_others(store, SETTLEMENTS, headers, input_parts))
+    due = marked.where(F.col("due") & ~SETTLEMENTS.part.isin(repeated))
     due_ids = due.select("liquidacion_id", "due")
 
-    if lines := _noted_summaries(store, SETTLEMENT_ITEMS):
+    if lines := _summaries(store, SETTLEMENT_ITEMS, input_parts):
         inside = [F.bool_or(F.col("liquidacion_id").between(part["low"], part["high"])) for part in lines.values()]
         may_match = due_ids.agg(F.array(*inside)).first()[0]
         lines = {part: figures for (part, figures), matches in zip(lines.items(), may_match) if not matches}
     return in_parallel(
         store.spark,
-        lambda: _clear(store, SETTLEMENTS, months, headers, mark_headers),
-        lambda: _clear(store, SETTLEMENT_ITEMS, months, lines, mark_lines),
+        lambda: _clear(store, SETTLEMENTS, months, headers, mark_headers, input_parts),
+        lambda: _clear(store, SETTLEMENT_ITEMS, months, lines, mark_lines, input_parts),
     )

@@ -11,6 +11,7 @@ from crewledger.clock import DEFAULT_RUN_DATE
 from crewledger.loads.employees import load_employees
 from crewledger.loads.incidents import MAX_BATCHES, load_incidents
 from crewledger.loads.payroll import replace_months, sound_extracts
+from crewledger.loads.payroll_parts import InputParts, count_rows
 from crewledger.loads.reconcile import mark_absent
 from crewledger.schemas import EMPLOYEE_FEED, INCIDENT_FEED, PAYROLL_FEED, SETTLEMENT_ITEMS, SETTLEMENTS
 from crewledger.session import in_parallel, small_frame
@@ -32,11 +33,12 @@ def _load_incidents(store: Warehouse, feed: DataFrame, run_date: date) -> dict:
     return store.note("sync_incidents")
 
 
-def _load_payroll(store: Warehouse, feed: DataFrame, run_date: date) -> dict:
+def _load_payroll(store: Warehouse, feed: DataFrame, run_date: date, input_parts: InputParts | None = None) -> dict:
+    input_parts = {} if input_parts is None else input_parts
     extracts = sound_extracts(feed)
     if any(extracts.values()):
-        replace_months(store, feed, extracts, run_date)
-    headers, lines = (store.read_or_empty(table).count() for table in (SETTLEMENTS, SETTLEMENT_ITEMS))
+        replace_months(store, feed, extracts, run_date, input_parts)
+    headers, lines = (count_rows(store, table, input_parts) for table in (SETTLEMENTS, SETTLEMENT_ITEMS))
     return {"rows": headers, "line_rows": lines}
 
 
@@ -58,7 +60,8 @@ def catch_up(store: Warehouse, run_date: date, *feeds: Table) -> list[str]:
     for feed in feeds:
         if feed.name == INCIDENT_FEED.name:
             loaded += load_backlog(store, feed, load_nights, MAX_BATCHES)
-        loaded += load_pending(store, feed, partial(BATCH_LOADS[feed.name], run_date=run_date))
+        shared = {"input_parts": {}} if feed.name == PAYROLL_FEED.name else {}
+        loaded += load_pending(store, feed, partial(BATCH_LOADS[feed.name], run_date=run_date, **shared))
     return loaded
 
 

@@ -6,9 +6,11 @@ import pytest
 from crewledger.loads import payroll, peru
 from crewledger.loads.payroll_parts import clear_months
 from crewledger.loads.upkeep import purge_repeated_payslips
+from crewledger.plans.catch_up import catch_up
 from crewledger.schemas import DEAD_LETTERS, PAYROLL_FEED, SETTLEMENT_ITEMS, SETTLEMENTS
+from crewledger.sources.landing import batch_records, land
 from crewledger.sources.warehouse import Warehouse
-from tests.support import FEBRUARY, JANUARY, TODAY, payslip, response, values, work_done
+from tests.support import FEBRUARY, JANUARY, TODAY, frame, payslip, response, values, work_done
 
 EARLIER = date(2024, 2, 27)
 
@@ -149,3 +151,47 @@ def test_making_way_for_a_month_shuffles_payslips_and_not_their_lines(spark, war
         assert clear_months(draft, {FEBRUARY: TODAY}) == [(1, 1), (3, 4004)]
     assert values(store.read(SETTLEMENT_ITEMS), "id") == [*range(4000), 4000, 4002, 4004]
     assert work["shuffled"] < len(old) / 10
+
+
+def load_batches(store, feed):
+    land(store, PAYROLL_FEED, frame(store.spark, PAYROLL_FEED, feed), TODAY)
+    catch_up(store, TODAY, PAYROLL_FEED)
+    return [(batch["rows"], batch["line_rows"]) for batch in batch_records(store, PAYROLL_FEED).values()]
+
+
+def test_a_backlog_of_payroll_reads_old_lines_once(spark, tmp_path):
+    old = spark.range(5000).selectExpr("id", "1000 + id as liquidacion_id", "timestamp_ntz'2023-05-01' as create_at")
+    SETTLEMENT_ITEMS.shape(old).write.parquet(str(tmp_path / "settlement_items.parquet"))
+    feed = [payslip(day, batch_date=date(2024, 2, day)) for day in (20, 21, 22)]
+    with work_done(spark) as work:
+        assert load_batches(Warehouse(spark, tmp_path, tmp_path / "output"), feed) == [(1, 5001)] * 3
+    assert 5000 <= work["read"] < 6000
+
+
+def test_a_backlog_over_untidy_history_equals_one_run_per_batch(spark, warehouse, tmp_path):
+    headers = [
+        *STORED["settlements"] * 2,
+        {"id": 3, "employee_id": 3, "anio": 2024, "mes": 2},
+        {"id": 4, "employee_id": 4, "liquidacion_id": 104},
+        {"id": 5, "employee_id": 5, "liquidacion_id": 105, "load_period": FEBRUARY},
+    ]
+    lines = [
+        *STORED["settlement_items"] * 2,
+        {"id": 4, "create_at": datetime(2023, 5, 1)},
+        {"id": 5, "liquidacion_id": 101, "create_at": datetime(2024, 1, 9)},
+        {"id": 6, "create_at": datetime(2024, 2, 9, 1, 2, 3, 4)},
+        {"id": 7, "liquidacion_id": 105, "load_period": FEBRUARY},
+        {"id": 90, "liquidacion_id": 102, "create_at": datetime(2024, 2, 9)},
+    ]
+    feed = [
+        payslip(1, batch_date=date(2024, 2, 19), fetch_error="timeout"),
+        payslip(2, JANUARY, batch_date=EARLIER),
+        payslip(3, amounts=["1", "2"]),
+    ]
+    together = warehouse(settlements=headers, settlement_items=lines)
+    apart, sizes = Warehouse(spark, together.inputs, tmp_path / "apart"), []
+    for record in feed:
+        load_batches(apart, [record])
+        sizes.append(tuple(map(len, both_tables(apart))))
+    assert load_batches(together, feed) == sizes == [(7, 11), (6, 9), (3, 7)]
+    assert both_tables(together) == both_tables(apart)
